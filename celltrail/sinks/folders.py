@@ -1,0 +1,77 @@
+"""The few file operations that restartable writes need, on any Hadoop-compatible storage."""
+
+import json
+from urllib.parse import quote
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder that holds data files and small JSON notes. Nothing here removes anything."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._spark = spark
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._to_path(self.path)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.path}/{name}")
+
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, as a catalog reports it."""
+        return self._files.makeQualified(self._root).toString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
+    def read_note(self, name: str) -> dict | None:
+        """The note of that name, or None if there is none."""
+        path = self._note_path(name, "json")
+        if not self._files.exists(path):
+            return None
+        stream = self._files.open(path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def add_note(self, name: str, content: dict) -> None:
+        """Write a note that does not exist yet. It appears whole or not at all."""
+        draft = self._note_path(name, "draft")
+        stream = self._files.create(draft, True)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        self._rename(draft, self._note_path(name, "json"))
+
+    def subfolders(self, depth: int) -> list[str]:
+        """The relative paths of the `name=value` folders `depth` levels down."""
+        level = [""]
+        for _ in range(depth):
+            level = [f"{up}{name}/" for up in level for name in self._names(up) if "=" in name]
+        return [path.rstrip("/") for path in level]
+
+    def move_data_files(self, subfolder: str, target: "Folder") -> None:
+        """Move the data files of a subfolder to the subfolder of the same name under `target`."""
+        source = self._to_path(f"{self.path}/{subfolder}")
+        destination = self._to_path(f"{target.path}/{subfolder}")
+        self._files.mkdirs(destination)
+        for name in self._names(subfolder):
+            self._rename(self._to_path(source, name), self._to_path(destination, name))
+
+    def _names(self, subfolder: str) -> list[str]:
+        entries = self._files.listStatus(self._to_path(f"{self.path}/{subfolder}"))
+        names = [entry.getPath().getName() for entry in entries]
+        return [name for name in names if not name.startswith(("_", "."))]
+
+    def _note_path(self, name: str, suffix: str):
+        # The underscore hides notes from Spark's file listing.
+        return self._to_path(self._root, f"_{quote(name, safe='')}.{suffix}")
+
+    def _rename(self, source, destination) -> None:
+        if not self._files.rename(source, destination):
+            raise OSError(f"could not move {source.toString()} to {destination.toString()}")
