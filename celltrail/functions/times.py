@@ -13,8 +13,7 @@ _LONG_MIN = -(2**63)
 _LONG_MAX = 2**63 - 1
 
 # A UTC date and an unpadded hour, such as 2023-10-01-5.
-_CLOCK_HOUR_LABEL = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}-(1?[0-9]|2[0-3])\z"
-_DATE_AND_NUMBER = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})-([0-9]{1,6})\z"
+_CLOCK_HOUR_LABEL = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})-(1?[0-9]|2[0-3])\z"
 
 
 def floor_div(value: Column, divisor: int) -> Column:
@@ -46,22 +45,14 @@ def elapsed(start: str, end: str) -> Column:
 
 
 def label_start(label: Column) -> Column:
-    """The first second of the hour that a label names, or null if it names none.
-
-    Reads leniently: the hour may be padded, and hour 24 is the first hour of the next day.
-    """
-    day = F.regexp_extract(label, _DATE_AND_NUMBER, 1).try_cast("date")
-    hour = F.regexp_extract(label, _DATE_AND_NUMBER, 2).try_cast("long")
+    """The first second of a label's hour; null unless it is a real date and an unpadded hour."""
+    day = F.regexp_extract(label, _CLOCK_HOUR_LABEL, 1).try_cast("date")
+    hour = F.regexp_extract(label, _CLOCK_HOUR_LABEL, 2).try_cast("long")
     return F.unix_date(day).cast("long") * DAY + hour * HOUR
 
 
-def strict_label_start(label: Column) -> Column:
-    """Like `label_start`, but null unless the hour is unpadded and between 0 and 23."""
-    return F.when(label.rlike(_CLOCK_HOUR_LABEL), label_start(label))
-
-
 def hour_start(label: str) -> int:
-    """The first second of the hour that a label given as a job argument names."""
+    """The first second of a label's hour. Hour 24 is read as the first hour of the next day."""
     day_text, _, hour_text = label.rpartition("-")
     try:
         day, hour = date.fromisoformat(day_text), int(hour_text)

@@ -4,15 +4,16 @@ Hours are independent of each other, so every job comes down to choosing hours,
 them in one Spark job and replacing exactly their partitions.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrail.functions.calls import date_hour
-from celltrail.functions.times import hour_start, label_start
+from celltrail.functions.times import hour_start
 from celltrail.jobs.hours import (
     TRIAL_DATE,
     TRIAL_HOUR,
@@ -23,7 +24,7 @@ from celltrail.jobs.hours import (
 )
 from celltrail.jobs.ingest import ingest_calls, ingest_events
 from celltrail.jobs.loads import calls_table, load_calls, register_events
-from celltrail.operators.rows import filled, greatest_per_key, stack
+from celltrail.operators.rows import greatest_per_key, stack
 from celltrail.plans.detection import (
     Variant,
     call_legs,
@@ -38,10 +39,12 @@ from celltrail.schemas import (
     DETECTED_CELLS,
     EVENTS,
     LATE_EVENTS,
+    TEXT,
+    struct,
 )
 from celltrail.scratch import materialise
 from celltrail.settings import Settings
-from celltrail.sinks.tables import PartitionedTable
+from celltrail.sinks.tables import Partition, PartitionedTable
 from celltrail.sources.feeds import Inputs, read_calls, read_events, read_feed
 from celltrail.sources.readers import TableSource
 
@@ -53,9 +56,24 @@ def detection_table(spark: SparkSession, settings: Settings, name: str) -> Parti
     return PartitionedTable(settings.open_warehouse(spark), name, DETECTED_CELLS, ["date_hour"])
 
 
-def _in_range(value: Column, first: str | int | None, last: str | int | None) -> Column:
-    from_first = F.lit(True) if first is None else value >= first
-    return from_first if last is None else from_first & (value <= last)
+def _partitions(labels: Collection[str]) -> list[Partition]:
+    return [(label,) for label in labels]
+
+
+def _known_hours(
+    settings: Settings,
+    table: PartitionedTable,
+    first_day: str | None = None,
+    last_day: str | None = None,
+) -> dict[str, str]:
+    """The day of each hour that has legs, or has stored rows and so may need emptying."""
+    wanted = F.col("part_hour").isNotNull() & (F.col("part_date") >= (first_day or ""))
+    if last_day is not None:
+        wanted &= F.col("part_date") <= last_day
+    filed = read_feed(table.spark, settings.inputs, CALLS, wanted, CALL_PARTITION).distinct()
+    days = {label: label.rpartition("-")[0] for (label,) in table.partitions()}
+    days.update(filed.select(date_hour(), "part_date").collect())
+    return {label: day for label, day in days.items() if (first_day or day) <= day <= (last_day or day)}
 
 
 def _detect_hours(
@@ -106,21 +124,14 @@ def detect_days(
     finished days again, pass a new `run_id`.
     """
     table = detection_table(spark, settings, TABLE_NAMES[variant])
-    in_range = _in_range(F.col("part_date"), first_day, last_day)
-    filed = read_feed(spark, settings.inputs, CALLS, in_range, CALL_PARTITION).distinct()
-    # Stored hours count too: one that has lost all its legs has to be emptied.
-    stored = table.read().select("date_hour").distinct()
-    stored = stored.withColumn("part_date", F.regexp_replace("date_hour", r"--?[0-9]+\z", ""))
-    hours = stack(filed.select("part_date", date_hour()), stored.where(in_range))
-
     labels_by_day = defaultdict(set)
-    for day, label in filled(hours, "date_hour").collect():
+    for label, day in _known_hours(settings, table, first_day, last_day).items():
         labels_by_day[day].add(label)
 
     for day, labels in sorted(labels_by_day.items()):
         if not table.has(commit := f"{run_id}-{day}"):
             cells = _detect_hours(spark, settings, labels, variant)
-            table.replace_and_record(cells, commit, in_hours(labels))
+            table.replace_and_record(cells, commit, _partitions(labels))
     return table
 
 
@@ -138,22 +149,34 @@ def backfill(
     """
     if first_hour is None and last_hour is None:
         return detect_all(spark, settings, variant, run_id)
-    first, last = (None if end is None else hour_start(end) for end in (first_hour, last_hour))
-    in_range = _in_range(label_start(F.col("date_hour")), first, last)
-    filed = read_feed(spark, settings.inputs, CALLS, columns=CALL_PARTITION)
-    labels = labels_of(filed.select(date_hour()).where(in_range))
+    first = -math.inf if first_hour is None else hour_start(first_hour)
+    last = math.inf if last_hour is None else hour_start(last_hour)
+
+    def in_range(label: str) -> bool:
+        try:
+            return first <= hour_start(label) <= last
+        except ValueError:
+            return False
+
     table = detection_table(spark, settings, TABLE_NAMES[variant])
-    table.replace_and_record(_detect_hours(spark, settings, labels, variant), run_id, in_range)
+    labels = list(filter(in_range, _known_hours(settings, table)))
+    cells = _detect_hours(spark, settings, labels, variant)
+    table.replace_and_record(cells, run_id, _partitions(labels))
     return table
 
 
 def _rerun(table: PartitionedTable, cells: DataFrame, labels: set[str], run_id: str) -> None:
     """Replace some hours and list them in `<table>_reruns`, also those left without rows."""
-    table.replace_and_record(cells, run_id, in_hours(labels))
+    table.replace_and_record(cells, run_id, _partitions(labels))
     hours = F.explode(F.lit(sorted(labels)).cast("array<string>")).alias("date_hour")
     table.log("reruns", run_id, table.spark.range(1).select(hours))
 
 
+def rerun_hours(table: PartitionedTable) -> set[str]:
+    """The hours that refreshes have detected again."""
+    return labels_of(table.side_table("reruns", struct(date_hour=TEXT)).read())
+
+
 def refresh_late_hours(
     spark: SparkSession,
     settings: Settings,
@@ -220,7 +243,7 @@ def load_and_detect(
         load_calls(spark, settings, run_id=run_id)
     registered = {
         CALLS.name: TableSource(calls.sql_name),
-        EVENTS.name: TableSource(register_events(spark, settings)),
+        EVENTS.name: TableSource(register_events(spark, settings).sql_name),
     }
     tables = []
     for variant, name in TABLE_NAMES.items():
@@ -274,7 +297,7 @@ def cell_detect_late_rerun(spark: SparkSession, inputs: Inputs) -> DataFrame:
     settings = Settings.trial(spark, inputs)
     detect_all(spark, settings)
     table = refresh_late_hours(spark, settings)
-    return table.read().withColumn("rerun", in_hours(labels_of(table.logged("reruns"))))
+    return table.read().withColumn("rerun", in_hours(rerun_hours(table)))
 
 
 def cell_detect_after_corrections(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from celltrail.schemas import CALL_LINES, CALLS, EVENT_LINES, EVENTS, Feed
-from celltrail.scratch import unique_name
 from celltrail.settings import Settings
-from celltrail.sinks.tables import SnapshotTable
+from celltrail.sinks.tables import SnapshotTable, store_snapshot
 from celltrail.sources.csv_exports import accepted_rows, rejected_lines
 from celltrail.sources.feeds import Inputs, read_feed
 
@@ -13,9 +12,8 @@ from celltrail.sources.feeds import Inputs, read_feed
 def _ingest(spark: SparkSession, settings: Settings, export: Feed, typed: Feed) -> SnapshotTable:
     lines = read_feed(spark, settings.inputs, export)
     rows = accepted_rows(lines, typed.schema)
-    table = SnapshotTable(settings.open_warehouse(spark), f"{typed.name}_from_csv", rows.schema)
+    table = store_snapshot(settings.open_warehouse(spark), f"{typed.name}_from_csv", rows)
     table.log("quarantine", "ingest", rejected_lines(lines, typed.schema))
-    table.rewrite(rows, unique_name())
     return table
 
 

@@ -20,8 +20,7 @@ from celltrail.schemas import (
     struct,
 )
 from celltrail.settings import Settings
-from celltrail.sinks.folders import Folder
-from celltrail.sinks.tables import BucketedTable, PartitionedTable, Table
+from celltrail.sinks.tables import BucketedTable, ExternalTable, PartitionedTable, Table
 from celltrail.sources.feeds import (
     Inputs,
     deliveries,
@@ -66,15 +65,15 @@ def load_calls(
     return table
 
 
-def register_events(spark: SparkSession, settings: Settings, table_name: str = EVENTS.name) -> str:
-    """Declare an external table over the event files where they lie, and return its SQL name."""
+def register_events(
+    spark: SparkSession, settings: Settings, table_name: str = EVENTS.name
+) -> ExternalTable:
+    """Check the event files and declare a table over them where they lie."""
     source = source_of(settings.inputs, EVENTS)
     if not isinstance(source, ParquetSource):
         raise ValueError(f"{EVENTS.name} must come from Parquet files to be registered")
     checked = read_events(spark, settings.inputs)
-    warehouse = settings.open_warehouse(spark)
-    warehouse.register(table_name, checked.schema, Folder(spark, source.path))
-    return warehouse.qualified(table_name)
+    return ExternalTable(settings.open_warehouse(spark), table_name, checked.schema, source.path)
 
 
 def append_events(
@@ -160,7 +159,7 @@ def load_call_legs(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def register_bearer_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Trial run of `register_events`."""
-    return spark.table(register_events(spark, Settings.trial(spark, inputs)))
+    return register_events(spark, Settings.trial(spark, inputs)).read()
 
 
 def append_late_events(spark: SparkSession, inputs: Inputs) -> DataFrame:

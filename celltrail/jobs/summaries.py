@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from celltrail.plans.estimates import area_subscribers, subscriber_sketches
-from celltrail.scratch import unique_name
 from celltrail.settings import Settings
-from celltrail.sinks.tables import SnapshotTable
+from celltrail.sinks.tables import SnapshotTable, store_snapshot
 from celltrail.sources.feeds import Inputs, read_events
 
 
@@ -14,9 +13,7 @@ def sketch_cells(
 ) -> SnapshotTable:
     """Store a subscriber sketch per cell and hour. `area_subscribers` combines any of them."""
     sketches = subscriber_sketches(read_events(spark, settings.inputs))
-    table = SnapshotTable(settings.open_warehouse(spark), table_name, sketches.schema)
-    table.rewrite(sketches, unique_name())
-    return table
+    return store_snapshot(settings.open_warehouse(spark), table_name, sketches)
 
 
 def approx_cell_subscribers(spark: SparkSession, inputs: Inputs) -> DataFrame:

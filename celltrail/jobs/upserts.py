@@ -14,11 +14,13 @@ from celltrail.schemas import (
     CALL_UPDATES,
     CALLS,
     LONG,
+    TEXT,
     USER_UPDATES,
     USERS,
     SchemaError,
     conform,
     extend,
+    struct,
 )
 from celltrail.settings import Settings
 from celltrail.sinks.tables import PartitionedTable, SnapshotTable
@@ -28,6 +30,14 @@ from celltrail.sources.feeds import Inputs, read_calls, read_feed
 CALL_RECORD = ("call_id", *CALL_PARTITION)
 
 _VERSIONED_CALLS = extend(CALLS.schema, ts=LONG)
+_COMMIT_RECORD = struct(
+    batch_no=LONG,
+    partition_path=TEXT,
+    rows_received=LONG,
+    num_inserts=LONG,
+    num_updates=LONG,
+    rows_after=LONG,
+)
 
 
 def merge_user_batch(
@@ -62,20 +72,21 @@ def unversioned(calls: DataFrame) -> DataFrame:
 
 def _commit_record(merged: DataFrame) -> DataFrame:
     """What a batch did to each partition, from the marks that `merge_call_batch` leaves."""
-    return merged.groupBy(partition_path()).agg(
+    record = merged.groupBy(partition_path()).agg(
         F.max("batch_no").alias("batch_no"),
         F.sum("versions").alias("rows_received"),
         (F.count("versions") - F.count("was_stored")).alias("num_inserts"),
         F.count("was_stored").alias("num_updates"),
         F.count("*").alias("rows_after"),
     )
+    return record.select(*_COMMIT_RECORD.fieldNames())
 
 
 def merge_call_batch(table: PartitionedTable, batch: DataFrame, commit: str) -> None:
     """Upsert one batch of legs, reading and rewriting only the partitions that it names."""
     batch = admit_calls(table, conform(batch, CALL_UPDATES.schema, f"call batch {commit}"), commit)
     partitions = table.partitions_of(batch)
-    stored = table.read().where(table.in_partitions(partitions))
+    stored = table.read(partitions)
 
     named = batch.select(*CALL_RECORD).distinct()
     kept = lookup(stored, named, CALL_RECORD, "left_anti")
@@ -105,15 +116,8 @@ def merge_calls(
 def commit_history(table: PartitionedTable) -> DataFrame:
     """The audit rows of `merge_calls`, each with the last earlier batch in its partition."""
     earlier = Window.partitionBy("partition_path").orderBy("batch_no")
-    return table.logged("audit").select(
-        "batch_no",
-        "partition_path",
-        "rows_received",
-        "num_inserts",
-        "num_updates",
-        "rows_after",
-        F.lag("batch_no").over(earlier).alias("previous_batch_no"),
-    )
+    audit = table.side_table("audit", _COMMIT_RECORD).read().drop("commit_id")
+    return audit.withColumn("previous_batch_no", F.lag("batch_no").over(earlier))
 
 
 def upsert_users(spark: SparkSession, inputs: Inputs) -> DataFrame:

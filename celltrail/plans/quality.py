@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from celltrail.functions.calls import INCOMING, OUTGOING, date_hour, subscriber
 from celltrail.functions.events import is_edge
 from celltrail.functions.phones import is_filled, normalise_phone
-from celltrail.functions.times import HOUR, floor_div, strict_label_start
+from celltrail.functions.times import HOUR, floor_div, label_start
 from celltrail.operators.joins import lookup
 from celltrail.operators.rows import filled, stack
 from celltrail.schemas import CALL_LINES, CALL_PARTITION, CALLS, EVENT_LINES, EVENTS, LONG, TEXT
@@ -140,7 +140,7 @@ def misfiled_events(events: DataFrame) -> DataFrame:
     clock_hour = F.when(time > 0, floor_div(time, HOUR)).alias("clock_hour")
     # Counting first means that a label is parsed once per clock hour, not once per event.
     counted = events.groupBy("date_hour", clock_hour).count()
-    label_hour = floor_div(strict_label_start(F.col("date_hour")), HOUR)
+    label_hour = floor_div(label_start(F.col("date_hour")), HOUR)
     hours_off = F.col("clock_hour") - F.col("label_hour")
     status = (
         F.when(F.isnull("label_hour"), "bad_label")

@@ -52,7 +52,7 @@ class Folder:
         """The relative paths of the `name=value` folders `depth` levels down."""
         level = [""]
         for _ in range(depth):
-            level = [f"{up}{name}/" for up in level for name in self._names(up) if "=" in name]
+            level = [f"{up}{name}/" for up in level for name in self.names_in(up) if "=" in name]
         return [path.rstrip("/") for path in level]
 
     def move_data_files(self, subfolder: str, target: "Folder") -> None:
@@ -60,13 +60,15 @@ class Folder:
         source = self._to_path(f"{self.path}/{subfolder}")
         destination = self._to_path(f"{target.path}/{subfolder}")
         self._files.mkdirs(destination)
-        for name in self._names(subfolder):
+        for name in self.names_in(subfolder):
             self._rename(self._to_path(source, name), self._to_path(destination, name))
 
-    def _names(self, subfolder: str) -> list[str]:
-        entries = self._files.listStatus(self._to_path(f"{self.path}/{subfolder}"))
-        names = [entry.getPath().getName() for entry in entries]
-        return [name for name in names if not name.startswith(("_", "."))]
+    def names_in(self, subfolder: str) -> set[str]:
+        """The names in a subfolder that Spark would read; none if the subfolder does not exist."""
+        path = self._to_path(f"{self.path}/{subfolder}")
+        entries = self._files.listStatus(path) if self._files.exists(path) else []
+        names = {entry.getPath().getName() for entry in entries}
+        return {name for name in names if not name.startswith(("_", "."))}
 
     def _note_path(self, name: str, suffix: str):
         # The underscore hides notes from Spark's file listing.

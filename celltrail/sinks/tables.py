@@ -5,15 +5,18 @@ when it is done. One job writes to a table at a time.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from operator import and_, or_
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from celltrail.schemas import TEXT, extend
+from celltrail.scratch import unique_name
+from celltrail.sinks.folders import Folder
 from celltrail.sinks.warehouse import Warehouse, column_list
 
 Partition = tuple[str | int, ...]
@@ -48,17 +51,17 @@ class Table:
 
     def log(self, kind: str, commit: str, rows: DataFrame) -> None:
         """Keep `rows` in the side table `<name>_<kind>`, in place of that commit's earlier ones."""
-        rows = rows.withColumn("commit_id", F.lit(commit))
-        side = PartitionedTable(self.warehouse, f"{self.name}_{kind}", rows.schema, ["commit_id"])
-        side.replace(rows, F.col("commit_id") == commit)
+        stamped = rows.withColumn("commit_id", F.lit(commit))
+        self.side_table(kind, rows.schema).replace(stamped, [(commit,)])
 
-    def logged(self, kind: str) -> DataFrame:
-        """The rows of a side table, with their `commit_id`."""
-        return self.warehouse.read(f"{self.name}_{kind}")
+    def side_table(self, kind: str, schema: StructType) -> "PartitionedTable":
+        """The table that `log` keeps rows of `schema` in, with their `commit_id`."""
+        name = f"{self.name}_{kind}"
+        return PartitionedTable(self.warehouse, name, extend(schema, commit_id=TEXT), ["commit_id"])
 
 
 class PartitionedTable(Table):
-    """A table in `column=value` folders. Partition values must be neither null nor empty.
+    """A table in `column=value` folders. Partition values are integers or non-empty text.
 
     `audit`, if given, turns the rows passed to `rewrite` into rows for the side table
     `<name>_audit`, which are stored as part of the same commit.
@@ -88,12 +91,18 @@ class PartitionedTable(Table):
             self.spark.catalog.recoverPartitions(self.sql_name)
         self._publish_staged()
 
+    def partitions(self) -> list[Partition]:
+        """The partitions that the table has now."""
+        return list(self._subfolders())
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` belong to."""
         return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
 
-    def in_partitions(self, partitions: Sequence[Partition]) -> Column:
-        """A filter that selects, and prunes scans to, exactly the given partitions."""
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The stored rows of some partitions, by default of all. Others are not scanned."""
+        if partitions is None:
+            return super().read()
         *outer_columns, inner_column = self.partition_by
         inner_values = defaultdict(list)
         for *outer, inner in partitions:
@@ -106,25 +115,29 @@ class PartitionedTable(Table):
             )
             for outer, values in inner_values.items()
         ]
-        return reduce(or_, branches, F.lit(False))
+        return super().read().where(reduce(or_, branches, F.lit(False)))
 
-    def replace(self, rows: DataFrame, scope: Column | None = None) -> None:
-        """Make `rows` the content of the partitions that `scope` selects, by default of all.
+    def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
+        """Replace the partitions that `rows` fall in, and empty the rest of `partitions`.
 
-        `rows` must lie within the scope and must not be read from this table. Old files stay until
-        all new ones are written. Partitions of the scope that get no rows are emptied.
+        By default that is the whole table. Old files stay until all new ones are written. `rows`
+        must not be read from this table.
         """
-        old_files = self._first_files(scope)
+        stored = self._subfolders()
+        wanted = stored.keys() if partitions is None else stored.keys() & set(partitions)
+        old_files = {partition: self.folder.names_in(stored[partition]) for partition in wanted}
         self._spread(rows).write.insertInto(self.sql_name, overwrite=True)
-        if old_files:
-            # Every write names its files anew, so a partition that kept a file was not written.
-            for partition, _ in old_files & self._first_files(scope):
+        for partition, names in old_files.items():
+            # Every write names its files anew, so a partition that kept its files got no rows.
+            if self.folder.names_in(stored[partition]) == names:
                 self._empty(partition)
 
-    def replace_and_record(self, rows: DataFrame, commit: str, scope: Column | None = None) -> None:
+    def replace_and_record(
+        self, rows: DataFrame, commit: str, partitions: Collection[Partition] | None = None
+    ) -> None:
         """`replace` as a commit, with the rows per partition in the side table `<name>_writes`."""
-        self.replace(rows, scope)
-        counts = self._within(scope).groupBy(*self.partition_by).count()
+        self.replace(rows, partitions)
+        counts = self.read(partitions).groupBy(*self.partition_by).count()
         self.log("writes", commit, counts.withColumnRenamed("count", "rows_written"))
         self.mark_done(commit)
 
@@ -132,7 +145,7 @@ class PartitionedTable(Table):
         """Add `rows` without touching stored files, exactly once per commit."""
         self._write_once(rows, commit, replaces=None)
 
-    def rewrite(self, rows: DataFrame, partitions: Sequence[Partition], commit: str) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Collection[Partition], commit: str) -> None:
         """Like `replace`, exactly once per commit, for rows derived from the table itself."""
         self._write_once(rows, commit, replaces=list(partitions))
 
@@ -163,7 +176,7 @@ class PartitionedTable(Table):
         else:
             reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
             staged = reader.parquet(self._staging.path)
-            self.replace(staged, self.in_partitions(note["replaces"]))
+            self.replace(staged, [tuple(partition) for partition in note["replaces"]])
             if self._audit:
                 self.log("audit", note["commit"], self._audit(staged))
         self.mark_done(note["commit"])
@@ -172,12 +185,8 @@ class PartitionedTable(Table):
         subfolders = self._staging.subfolders(len(self.partition_by))
         for subfolder in subfolders:
             self._staging.move_data_files(subfolder, self.folder)
-        partitions = [
-            tuple(unquote(level.partition("=")[2]) for level in subfolder.split("/"))
-            for subfolder in subfolders
-        ]
-        if partitions:
-            clauses, values = self._partition_clauses(partitions)
+        if subfolders:
+            clauses, values = self._partition_clauses(list(map(self._partition_in, subfolders)))
             self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {clauses}", values)
 
     def _empty(self, partition: Partition) -> None:
@@ -203,13 +212,16 @@ class PartitionedTable(Table):
         data_columns = [name for name in self.schema.fieldNames() if name not in self.partition_by]
         return rows.select(*data_columns, *self.partition_by).hint("rebalance", *self.partition_by)
 
-    def _within(self, scope: Column | None) -> DataFrame:
-        rows = self.warehouse.read(self.name)
-        return rows if scope is None else rows.where(scope)
+    def _subfolders(self) -> dict[Partition, str]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()
+        return {self._partition_in(subfolder): subfolder for (subfolder,) in listed}
 
-    def _first_files(self, scope: Column | None) -> set[tuple[Partition, str]]:
-        firsts = self._within(scope).groupBy(*self.partition_by).agg(F.min("_metadata.file_name"))
-        return {(tuple(partition), file_name) for *partition, file_name in firsts.collect()}
+    def _partition_in(self, subfolder: str) -> Partition:
+        texts = [unquote(level.partition("=")[2]) for level in subfolder.split("/")]
+        return tuple(
+            text if self.schema[name].dataType == TEXT else int(text)
+            for name, text in zip(self.partition_by, texts, strict=True)
+        )
 
 
 class SnapshotTable(Table):
@@ -223,8 +235,7 @@ class SnapshotTable(Table):
         super().__init__(warehouse, name, schema)
         self._sides = [self.folder / "even", self.folder / "odd"]
         if self._latest() is None:
-            empty = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            self._write_side(self.spark.range(0).select(*empty), "create", 0)
+            self._sides[0].add_note(_READY, {"commit": "create", "number": 0})
         location = warehouse.location(name)
         registered = [side for side in self._sides if side.uri == location]
         warehouse.register(name, schema, (registered or self._sides)[0])
@@ -254,6 +265,22 @@ class SnapshotTable(Table):
         return latest
 
 
+def store_snapshot(warehouse: Warehouse, name: str, rows: DataFrame) -> SnapshotTable:
+    """Make `rows` the content of an unpartitioned table, whatever it held before."""
+    table = SnapshotTable(warehouse, name, rows.schema)
+    table.rewrite(rows, unique_name())
+    return table
+
+
+class ExternalTable(Table):
+    """A table over Parquet files that somebody else writes."""
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, path: str):
+        super().__init__(warehouse, name, schema)
+        self.folder = Folder(self.spark, path)
+        warehouse.register(name, schema, self.folder)
+
+
 class BucketedTable(Table):
     """A table hashed into groups by one column and sorted by it inside each file.
 

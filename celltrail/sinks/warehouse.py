@@ -66,4 +66,4 @@ class Warehouse:
         elif location != folder.uri:
             raise ValueError(f"{name} is already registered at {location}, not at {folder.uri}")
         else:
-            conform(self.read(table), schema, name)
+            conform(self.read(table), schema.toNullable(), name)

@@ -62,10 +62,10 @@ def _follow_hours(
     def store(batch: DataFrame, commit: str) -> None:
         arrivals.append(batch, commit)
         hours = arrivals.partitions_of(batch)
-        rows = arrivals.read().where(arrivals.in_partitions(hours))
+        rows = arrivals.read(hours)
         is_leg = F.col("is_leg")
         matched = match(rows.where(is_leg).select(*LEG), rows.where(~is_leg).select(*EVENT_COLUMNS))
-        result.replace(matched.select("*", filed_under()), result.in_partitions(hours))
+        result.replace(matched.select("*", filed_under()), hours)
 
     run_stream(both, result, settings, store)
 

@@ -46,7 +46,7 @@ def follow_distinct_events(
     )
 
     def store(batch: DataFrame, commit: str) -> None:
-        stored = table.read().where(table.in_partitions(table.partitions_of(batch)))
+        stored = table.read(table.partitions_of(batch))
         unseen = batch.distinct().alias("new").join(stored.alias("old"), same_event, "left_anti")
         table.append(unseen, commit)
 
@@ -73,7 +73,7 @@ def follow_call_corrections(
         # Finding where the corrected legs are stored now reads the key column only.
         corrected = table.read().join(batch.select("call_id").distinct(), "call_id", "left_semi")
         partitions = table.partitions_of(stack(batch, corrected))
-        stored = table.read().where(table.in_partitions(partitions))
+        stored = table.read(partitions)
         merged = upsert(stored, batch, ["call_id"], version, Policy.NEWEST)
         table.rewrite(merged, partitions, commit)
 

@@ -12,7 +12,7 @@ from celltrail.operators.rows import filled, stack
 from celltrail.schemas import CALLS, EVENTS, LONG, TEXT, struct
 from celltrail.scratch import checkpoint
 from celltrail.settings import Settings
-from celltrail.sinks.tables import PartitionedTable, SnapshotTable
+from celltrail.sinks.tables import Partition, PartitionedTable, SnapshotTable
 from celltrail.sources.feeds import Inputs
 from celltrail.streaming.runner import open_stream, run_stream
 
@@ -63,10 +63,9 @@ def follow_cell_load(
             F.count("*").alias("event_rows"), F.count_if(is_activation()).alias("activations")
         )
         visits.append(counted, commit)
-        touched = table.in_partitions(table.partitions_of(batch))
+        touched = table.partitions_of(batch)
         load = (
-            visits.read()
-            .where(touched)
+            visits.read(touched)
             .groupBy(*period)
             .agg(
                 F.sum("event_rows").alias("event_rows"),
@@ -185,18 +184,19 @@ def follow_activity_sessions(
         first_day = batch.agg(floor_to(F.min("first_time") - max_silence, DAY)).first()[0]
         if first_day is None:
             return
-        reopened = F.col("last_day") >= first_day
-        stored = cells.read().where(reopened)
-        merged = merge_sessions(stack(batch, stored), max_silence)
+
+        def reopened(of: PartitionedTable) -> list[Partition]:
+            return [(day,) for (day,) in of.partitions() if day >= first_day]
+
+        merged = merge_sessions(stack(batch, cells.read(reopened(cells))), max_silence)
         merged = merged.withColumn("last_day", floor_to(F.col("last_time"), DAY))
-        cells.rewrite(merged, cells.partitions_of(stored), commit)
+        cells.rewrite(merged, reopened(cells), commit)
         sessions = (
-            cells.read()
-            .where(reopened)
+            cells.read(reopened(cells))
             .groupBy("msisdn", "first_time", "last_time", "last_day")
             .agg(F.sum("event_rows").alias("event_rows"), F.count("eci").alias("cells"))
         )
-        table.replace(sessions, reopened)
+        table.replace(sessions, reopened(table))
 
     events = open_stream(spark, settings, EVENTS)
     pieces = events.where(is_filled("msisdn") & (F.col("event_time") > 0)).select(
