@@ -2,9 +2,7 @@
 
 Joining on the key alone and testing the range afterwards compares every call of a subscriber with
 every one of their events, in a single task. These joins add a time slot to the key, so a busy
-subscriber is spread over many tasks and a row only meets rows that are close in time. The slot
-comes first in the key because a sort on a leading integer is much cheaper than on phone numbers
-with a common prefix.
+subscriber is spread over many tasks and a row only meets rows that are close in time.
 
 Both sides are shuffled directly under each join, which lets adaptive execution split any
 partition that is still too large, such as one holding many copies of a single row.
@@ -12,7 +10,7 @@ partition that is still too large, such as one holding many copies of a single r
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.functions.times import plus, within
@@ -21,6 +19,21 @@ _SLOT = "_slot"
 _KEY_HASH = "_key_hash"
 
 
+def keyed_slot(keys: Sequence[str], slot: Column) -> Column:
+    """A number that tells the slots of one key apart, and nearly always different keys too.
+
+    It goes in front of the keys in joins and windows. Sorting then rarely has to look beyond one
+    integer, which is much cheaper than comparing phone numbers that all begin alike.
+    """
+    return slot.bitwiseXOR(F.hash(*keys)) if keys else slot
+
+
+def _check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal numbers of different widths hash differently, and would silently fail to match."""
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
+
+
 def band_join(
     anchors: DataFrame,
     marks: DataFrame,
@@ -43,18 +56,23 @@ def band_join(
         raise ValueError(f"tolerance must not be negative, got {tolerance}")
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a band join cannot be of type {how!r}")
+    _check_key_types(anchors, marks, keys)
     # Slots of eight tolerances or more: at most a quarter of the marks reach into a second one.
     slot_bits = (8 * tolerance).bit_length()
     first, last = (
         F.shiftright(plus(F.col(mark_time), reach), slot_bits) for reach in (-tolerance, tolerance)
     )
     mark_keys = {key: f"_mark_{key}" for key in (_SLOT, *keys)}
-    offers = marks.withColumn(_SLOT, F.explode(F.sequence(first, last)))
+    offers = (
+        marks.withColumn(_SLOT, F.explode(F.sequence(first, last)))
+        .withColumn(_SLOT, keyed_slot(keys, F.col(_SLOT)))
+        .withColumnsRenamed(mark_keys)
+    )
     conditions = [F.col(key) == F.col(mark_key) for key, mark_key in mark_keys.items()]
     conditions.append(within(F.col(mark_time), F.col(anchor_time), tolerance))
     return (
-        anchors.withColumn(_SLOT, F.shiftright(anchor_time, slot_bits))
-        .join(offers.withColumnsRenamed(mark_keys), conditions, how)
+        anchors.withColumn(_SLOT, keyed_slot(keys, F.shiftright(anchor_time, slot_bits)))
+        .join(offers, conditions, how)
         .drop(_SLOT, *mark_keys.values())
     )
 
@@ -75,16 +93,21 @@ def interval_join(
     numbered around a ring, so an interval of any length, even one that starts at time 0, is copied
     at most `ring_slots` times. Reversed intervals and null keys or times give no rows.
     """
+    _check_key_types(intervals, points, keys)
+
+    def on_ring(slot: Column) -> Column:
+        return keyed_slot(keys, F.pmod(slot, F.lit(ring_slots)))
+
     first = F.shiftright(start, slot_bits)
     last = F.least(F.shiftright(end, slot_bits), plus(first, ring_slots - 1))
     covers = (
         intervals.where(F.col(start) <= F.col(end))
         .withColumn(_SLOT, F.explode(F.sequence(first, last)))
-        .withColumn(_SLOT, F.pmod(_SLOT, F.lit(ring_slots)))
+        .withColumn(_SLOT, on_ring(F.col(_SLOT)))
     )
-    point_slot = F.pmod(F.shiftright(point_time, slot_bits), F.lit(ring_slots))
+    placed = points.withColumn(_SLOT, on_ring(F.shiftright(point_time, slot_bits)))
     return (
-        covers.join(points.withColumn(_SLOT, point_slot), [_SLOT, *keys])
+        covers.join(placed, [_SLOT, *keys])
         .where(F.col(point_time).between(F.col(start), F.col(end)))
         .drop(_SLOT)
     )
@@ -96,9 +119,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     A plain join would reuse the aggregate's partitioning, and adaptive execution cannot split a
     skewed partition then. Joining on the keys' hash as well gives both sides their own shuffle.
     """
-    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
-    if any(row_types[key] != table_types[key] for key in keys):
-        raise TypeError(f"lookup keys {list(keys)} must have the same types on both sides")
+    _check_key_types(rows, table, keys)
     key_hash = F.hash(*keys)
     return (
         rows.withColumn(_KEY_HASH, key_hash)
