@@ -6,12 +6,13 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from enum import Enum
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
 from celltrail.graphs import networks
 from celltrail.jobs import detection as detection_jobs
-from celltrail.jobs import hours, ingest, loads, summaries, upserts
+from celltrail.jobs import grouped_detection, hours, ingest, loads, summaries, upserts
 from celltrail.models import abnormal_callers, call_drops, cell_profiles, load_forecast, next_cell
 from celltrail.plans import (
     calls,
@@ -29,7 +30,7 @@ from celltrail.settings import Settings
 from celltrail.sinks.tables import Table, store_snapshot
 from celltrail.streaming import detection as detection_streams
 from celltrail.streaming import loads as load_streams
-from celltrail.streaming import monitors
+from celltrail.streaming import monitors, sessions
 
 JOBS = (
     loads.load_calls,
@@ -49,6 +50,7 @@ JOBS = (
     detection_jobs.refresh_corrected_hours,
     detection_jobs.detect_from_exports,
     detection_jobs.load_and_detect,
+    grouped_detection.detect_from_groups,
     summaries.sketch_cells,
     load_streams.follow_calls,
     load_streams.follow_distinct_events,
@@ -57,7 +59,7 @@ JOBS = (
     detection_streams.follow_call_starts,
     monitors.follow_cell_load,
     monitors.follow_last_cells,
-    monitors.follow_activity_sessions,
+    sessions.follow_activity_sessions,
     monitors.follow_drop_alerts,
 )
 
@@ -137,7 +139,7 @@ def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
         command.add_argument(f"--{name}", type=kind, help="overrides the setting of that name")
     for parameter in _own_parameters(function):
         if parameter.name not in _SETTING_OVERRIDES:
-            kind = str if parameter.default is None else type(parameter.default)
+            kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=kind,

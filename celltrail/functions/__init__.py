@@ -1 +1 @@
-"""Column expressions for phones, times, calls, cells and CSV fields. All run inside the JVM."""
+"""Column expressions for phones, times, call legs and bearer events. All run inside the JVM."""

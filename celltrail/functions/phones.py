@@ -9,7 +9,9 @@ def normalise_phone(phone: Column | str) -> Column:
 
     This loses information, so it is a choice made by a job and never implied by a join.
     """
-    return F.nullif(F.regexp_replace(F.trim(phone), r"\A\+?0*", ""), F.lit(""))
+    trimmed = F.trim(phone)
+    unsigned = F.substr(trimmed, F.when(trimmed.startswith("+"), 2).otherwise(1))
+    return F.nullif(F.ltrim(unsigned, F.lit("0")), F.lit(""))
 
 
 def is_digits(phone: str) -> Column:

@@ -60,7 +60,7 @@ def _move_for_modularity(
     gain = F.col("weight") - F.col("volume") / total * others
     return (
         lookup(_pulls(edges, members), sizes, ["target"], "inner")
-        .where(stays | (chance(F.col("node"), F.lit(sweep)) < 0.8))
+        .where(stays | (chance(sweep, "node") < 0.8))
         .groupBy("node", "volume")
         .agg(F.max_by("target", F.struct(gain, stays, "target")).alias("cluster"))
     )

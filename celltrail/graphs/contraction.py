@@ -27,9 +27,17 @@ def without_loops(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst"))
 
 
-def chance(*seeds: Column) -> Column:
-    """A number from 0 to 1 that looks random but is the same whenever a task is retried."""
-    return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(2**53)
+def draw(step: int, *columns: Column | str) -> Column:
+    """A 64-bit number that looks random but is the same whenever a task is retried.
+
+    The step enters as text: a number would be compiled into the plan's code anew at every step.
+    """
+    return F.xxhash64(*columns, F.lit(str(step)))
+
+
+def chance(step: int, *columns: Column | str) -> Column:
+    """`draw` as a number from 0 to 1."""
+    return F.shiftrightunsigned(draw(step, *columns), 11) / float(2**53)
 
 
 def relabel(edges: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -73,8 +81,8 @@ def merge_with_favourites(edges: DataFrame, affinity: Column, level: int) -> Dat
     others wait for the next level, which keeps clusters compact. A little noise, the same in both
     directions, breaks ties and long chains of ever greater affinity.
     """
-    noise = chance(F.least("src", "dst"), F.greatest("src", "dst"), F.lit(level))
-    choices = (
+    noise = chance(level, F.least("src", "dst"), F.greatest("src", "dst"))
+    choices = materialise(
         without_loops(edges)
         .groupBy(F.col("src").alias("node"))
         .agg(F.max_by("dst", affinity * (1 + noise / 10)).alias("favourite"))
@@ -93,7 +101,8 @@ def merge_with_favourites(edges: DataFrame, affinity: Column, level: int) -> Dat
 def ancestry(nodes: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
     """Add to each `node` its `path`: its cluster at every level, from the top down to itself."""
     paths = None
-    for depth, members in enumerate([*reversed(levels), nodes.withColumn("cluster", F.col("node"))]):
+    singles = nodes.withColumn("cluster", F.col("node"))
+    for depth, members in enumerate([*reversed(levels), singles]):
         unmerged = F.array_repeat("cluster", depth)
         if paths is None:
             above = unmerged

@@ -7,7 +7,8 @@ from celltrail.functions.calls import is_answered
 from celltrail.functions.phones import is_digits, normalise_phone
 from celltrail.graphs.clustering import balanced_parts, communities
 from celltrail.graphs.contraction import undirected, without_loops
-from celltrail.graphs.traversal import connected_components, nearest_seeds, page_rank
+from celltrail.graphs.ranking import page_rank
+from celltrail.graphs.traversal import connected_components, nearest_seeds
 from celltrail.operators.joins import lookup
 from celltrail.operators.rows import filled
 from celltrail.plans.mobility import cell_links

@@ -1,23 +1,27 @@
-"""What can be reached from where: components, distances and PageRank."""
+"""What can be reached from where: components and distances."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltrail.graphs.contraction import ancestry, coarsen, undirected, without_loops
+from celltrail.graphs.contraction import ancestry, coarsen, draw, undirected, without_loops
 from celltrail.operators.joins import lookup
 from celltrail.operators.rows import stack
-from celltrail.scratch import checkpoint, materialise
+from celltrail.scratch import materialise
 
 
 def _merge_at_random(edges: DataFrame, level: int) -> DataFrame:
-    """Each node takes the id that hashes lowest among its own and its neighbours'."""
+    """Each node points to whichever of itself and its neighbours draws lowest.
 
-    def ticket(end: str):
-        return F.struct(F.xxhash64(end, F.lit(level)).alias("draw"), F.col(end).alias("node"))
+    Following two such pointers instead of one merges more nodes for each pass over the edges.
+    """
+
+    def ticket(end: str) -> Column:
+        return F.struct(draw(level, end).alias("draw"), F.col(end).alias("node"))
 
     lowest = F.min(F.least(ticket("src"), ticket("dst")))
-    by_node = without_loops(edges).groupBy(F.col("src").alias("node"))
-    return by_node.agg(lowest.node.alias("cluster"))
+    pointers = without_loops(edges).groupBy("src").agg(lowest.node)
+    second_step = pointers.toDF("via", "cluster")
+    return lookup(pointers.toDF("node", "via"), second_step, ["via"], "inner").drop("via")
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -46,64 +50,3 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFram
         nearest = F.min(F.struct("hops", "seed")).alias("nearest")
         reached = stack(reached, offers).groupBy("node").agg(nearest).select("node", "nearest.*")
     return reached
-
-
-def page_rank(
-    edges: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_shard: int = 100_000
-) -> DataFrame:
-    """Each `node` of a directed graph with its `weight_in`, `weight_out` and PageRank `score`.
-
-    A node without outgoing edges shares its score among all nodes. The edges are partitioned and
-    sorted once, so that only scores are shuffled in an iteration. A hub's edges are dealt into
-    shards of about `edges_per_shard`, and its score is sent to each of them.
-    """
-    edges = materialise(edges)
-    ends = stack(
-        edges.select(F.col("src").alias("node"), F.col("weight").alias("weight_out")),
-        edges.select(F.col("dst").alias("node"), F.col("weight").alias("weight_in")),
-    )
-    nodes = materialise(
-        ends.groupBy("node").agg(
-            *(F.coalesce(F.sum(way), F.lit(0)).alias(way) for way in ("weight_in", "weight_out")),
-            F.floor(F.count("weight_out") / edges_per_shard).cast("int").alias("last_shard"),
-        )
-    )
-    node_count = nodes.count()
-    if node_count == 0:
-        return nodes.drop("last_shard").withColumn("score", F.lit(0.0))
-
-    shares = edges.join(nodes, F.col("src") == F.col("node")).select(
-        "src",
-        F.pmod(F.hash("dst"), F.col("last_shard") + 1).alias("shard"),
-        F.col("dst").alias("node"),
-        (F.col("weight") / F.col("weight_out")).alias("share"),
-    )
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = (
-        shares.join(nodes.select("node", "last_shard"), "node")
-        .repartition(partitions, "src", "shard")
-        .sortWithinPartitions("src", "shard")
-        .persist()
-    )
-
-    # A score is `base`, which every node gets alike, plus the damped amount that it has received.
-    base = 1 / node_count
-    received = nodes.limit(0).select("node", "last_shard", F.lit(0.0).alias("amount"))
-    damped = damping * F.coalesce("amount", F.lit(0.0))
-    try:
-        for _ in range(iterations):
-            shards = F.explode(F.sequence(F.lit(0), "last_shard")).alias("shard")
-            senders = received.select(F.col("node").alias("src"), shards, "amount")
-            passed_on = Observation()
-            received = checkpoint(
-                shares.join(senders, ["src", "shard"], "left")
-                .groupBy("node", "last_shard")
-                .agg(F.sum(F.col("share") * (damped + base)).alias("amount"))
-                .observe(passed_on, F.sum("amount").alias("total"))
-            )
-            base = (1 - damping * passed_on.get["total"]) / node_count
-    finally:
-        shares.unpersist()
-    return nodes.join(received, ["node", "last_shard"], "left").select(
-        "node", "weight_in", "weight_out", (damped + base).alias("score")
-    )

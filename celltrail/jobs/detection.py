@@ -73,7 +73,9 @@ def _known_hours(
     filed = read_feed(table.spark, settings.inputs, CALLS, wanted, CALL_PARTITION).distinct()
     days = {label: label.rpartition("-")[0] for (label,) in table.partitions()}
     days.update(filed.select(date_hour(), "part_date").collect())
-    return {label: day for label, day in days.items() if (first_day or day) <= day <= (last_day or day)}
+    return {
+        label: day for label, day in days.items() if (first_day or day) <= day <= (last_day or day)
+    }
 
 
 def _detect_hours(
@@ -269,7 +271,10 @@ def hourly_summary(table: PartitionedTable) -> DataFrame:
 def cell_detect_hour_tightest(
     spark: SparkSession, inputs: Inputs, date: str = TRIAL_DATE, hour: int = TRIAL_HOUR
 ) -> DataFrame:
-    """Trial run of `detect_hour` with one window per leg."""
+    """The cells that each call of one hour used inside its tightest bearer window.
+
+    A trial run of `detect_hour`, which stores them in `cell_detect_01`.
+    """
     settings = Settings.trial(spark, inputs, date=date, hour=hour)
     return detect_hour(spark, settings, Variant.TIGHTEST).read()
 
@@ -277,23 +282,35 @@ def cell_detect_hour_tightest(
 def cell_detect_hour_pairs(
     spark: SparkSession, inputs: Inputs, date: str = TRIAL_DATE, hour: int = TRIAL_HOUR
 ) -> DataFrame:
-    """Trial run of `detect_hour` with every pair of edges."""
+    """The cells that each call of one hour used under every pair of its bearer edges.
+
+    A trial run of `detect_hour`, which stores them in `cell_detect_02`.
+    """
     settings = Settings.trial(spark, inputs, date=date, hour=hour)
     return detect_hour(spark, settings, Variant.PAIRS).read()
 
 
 def cell_detect_daily_runs(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `detect_days` over all days."""
+    """The detection table as the daily schedule leaves it after every day of the feeds.
+
+    A trial run of `detect_days`.
+    """
     return detect_days(spark, Settings.trial(spark, inputs)).read()
 
 
 def cell_detect_backfill_pairs(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `backfill` over all hours."""
+    """The every-pair detection table, filled for all hours at once.
+
+    A trial run of `backfill`.
+    """
     return backfill(spark, Settings.trial(spark, inputs)).read()
 
 
 def cell_detect_late_rerun(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `refresh_late_hours` after a full detection; `rerun` marks refreshed hours."""
+    """The detection table once late events are taken in; `rerun` marks the refreshed hours.
+
+    A trial run of `detect_all` followed by `refresh_late_hours`.
+    """
     settings = Settings.trial(spark, inputs)
     detect_all(spark, settings)
     table = refresh_late_hours(spark, settings)
@@ -301,17 +318,26 @@ def cell_detect_late_rerun(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def cell_detect_after_corrections(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `refresh_corrected_hours` after a full detection of the uncorrected legs."""
+    """The detection table once corrected legs are carried through, also to other hours.
+
+    A trial run of `detect_all` followed by `refresh_corrected_hours`.
+    """
     settings = Settings.trial(spark, inputs)
     detect_all(spark, settings)
     return refresh_corrected_hours(spark, settings).read()
 
 
 def cell_detect_from_csv(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `detect_from_exports`."""
+    """The cells of the calls in the two raw CSV exports, which spell phones differently.
+
+    A trial run of `detect_from_exports`.
+    """
     return detect_from_exports(spark, Settings.trial(spark, inputs)).read()
 
 
 def load_and_detect_both_variants(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `load_and_detect`, returning the hourly summary of both result tables."""
+    """Rows, calls and cells per hour of both detection tables, as a check of the whole flow.
+
+    A trial run of `load_and_detect`.
+    """
     return stack(*map(hourly_summary, load_and_detect(spark, Settings.trial(spark, inputs))))

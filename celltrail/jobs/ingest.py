@@ -28,10 +28,16 @@ def ingest_events(spark: SparkSession, settings: Settings) -> SnapshotTable:
 
 
 def ingest_call_legs_csv(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `ingest_calls`."""
+    """The typed call legs of a CSV export, with phones kept as text and bad lines set aside.
+
+    A trial run of `ingest_calls`.
+    """
     return ingest_calls(spark, Settings.trial(spark, inputs)).read()
 
 
 def ingest_bearer_events_csv(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `ingest_events`."""
+    """The typed events of a CSV export, with phones kept as text and bad lines set aside.
+
+    A trial run of `ingest_events`.
+    """
     return ingest_events(spark, Settings.trial(spark, inputs)).read()

@@ -17,6 +17,7 @@ from celltrail.schemas import (
     LATE_EVENTS,
     LONG,
     TEXT,
+    extend,
     struct,
 )
 from celltrail.settings import Settings
@@ -34,6 +35,9 @@ from celltrail.sources.readers import ParquetSource
 #: The commit that starts a table from its initial feed.
 BASE = "base"
 
+#: The number of subscriber groups, unless a job is given another.
+GROUPS = 4
+
 _STAMPED_CALLS = StructType(
     struct(commit_id=TEXT, commit_seqno=LONG, record_key=TEXT, partition_path=TEXT).fields
     + CALLS.schema.fields
@@ -119,59 +123,80 @@ def append_call_history(
     return table
 
 
+def subscriber_groups(
+    spark: SparkSession, settings: Settings, groups: int
+) -> tuple[BucketedTable, BucketedTable]:
+    """The tables of events and of legs in which a subscriber has the same group."""
+    warehouse = settings.open_warehouse(spark)
+
+    def table(feed: str, schema: StructType, key: str) -> BucketedTable:
+        return BucketedTable(warehouse, f"{feed}_in_{groups}_groups", schema, key, groups)
+
+    return (
+        table(EVENTS.name, EVENTS.schema, "msisdn"),
+        table(CALLS.name, extend(CALLS.schema, subscriber=TEXT), "subscriber"),
+    )
+
+
 def group_by_subscriber(
-    spark: SparkSession, settings: Settings, groups: int = 4
+    spark: SparkSession, settings: Settings, groups: int = GROUPS
 ) -> tuple[BucketedTable, BucketedTable]:
     """Store events and legs so that a subscriber has the same group in both, and return the two.
 
     Joins and aggregates on the subscriber then need no shuffle. They run one task per group, so
     raise `groups` with the data.
     """
-    warehouse = settings.open_warehouse(spark)
-
-    def store(name: str, rows: DataFrame, key: str) -> BucketedTable:
-        table = BucketedTable(warehouse, f"{name}_in_{groups}_groups", rows.schema, key, groups)
-        table.replace(rows)
-        return table
-
-    events = read_events(spark, settings.inputs)
-    calls = read_calls(spark, settings.inputs).select("*", subscriber())
-    return store(EVENTS.name, events, "msisdn"), store(CALLS.name, calls, "subscriber")
+    events, calls = subscriber_groups(spark, settings, groups)
+    events.replace(read_events(spark, settings.inputs))
+    calls.replace(read_calls(spark, settings.inputs).select("*", subscriber()))
+    return events, calls
 
 
 def subscriber_weights(events: BucketedTable, calls: BucketedTable) -> DataFrame:
     """Each subscriber's group and their rows in both stored tables."""
-    rows = stack(
-        events.read_with_groups().select(
-            F.col("msisdn").alias("subscriber"), "group_no", F.lit(True).alias("is_event")
-        ),
-        calls.read_with_groups().select("subscriber", "group_no", F.lit(False).alias("is_event")),
-    )
-    return rows.groupBy("subscriber", "group_no").agg(
-        F.count_if("is_event").alias("event_rows"), F.count_if(~F.col("is_event")).alias("leg_rows")
+    counts = stack(
+        events.count_keys().toDF("subscriber", "group_no", "event_rows"),
+        calls.count_keys().toDF("subscriber", "group_no", "leg_rows"),
     )
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("event_rows", "leg_rows"))
+    return counts.groupBy("subscriber", "group_no").agg(*totals)
 
 
 def load_call_legs(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `load_calls`."""
+    """The delivered call legs as read back from their table, partitioned by date and hour.
+
+    A trial run of `load_calls`.
+    """
     return load_calls(spark, Settings.trial(spark, inputs)).read()
 
 
 def register_bearer_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `register_events`."""
+    """The bearer events as SQL users see them: by table name, with their files left in place.
+
+    A trial run of `register_events`.
+    """
     return register_events(spark, Settings.trial(spark, inputs)).read()
 
 
 def append_late_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `append_events`."""
+    """The hourly event table after every late delivery has been added to it once.
+
+    A trial run of `append_events`.
+    """
     return append_events(spark, Settings.trial(spark, inputs)).read()
 
 
 def call_leg_audit_columns(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `append_call_history`."""
+    """Every delivered version of every leg, with the columns that trace it to its write.
+
+    A trial run of `append_call_history`.
+    """
     return append_call_history(spark, Settings.trial(spark, inputs)).read()
 
 
-def store_by_subscriber(spark: SparkSession, inputs: Inputs, groups: int = 4) -> DataFrame:
-    """Trial run of `group_by_subscriber`, returning each subscriber's weight."""
+def store_by_subscriber(spark: SparkSession, inputs: Inputs, groups: int = GROUPS) -> DataFrame:
+    """Each subscriber's group and weight once both feeds are stored for repeated matching.
+
+    A trial run of `group_by_subscriber`.
+    """
     return subscriber_weights(*group_by_subscriber(spark, Settings.trial(spark, inputs), groups))

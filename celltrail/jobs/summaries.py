@@ -17,5 +17,8 @@ def sketch_cells(
 
 
 def approx_cell_subscribers(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `sketch_cells`, returning subscribers per cell, per site and overall."""
+    """Estimated distinct subscribers per cell, per site and overall, from the stored sketches.
+
+    A trial run of `sketch_cells`.
+    """
     return area_subscribers(sketch_cells(spark, Settings.trial(spark, inputs)).read())

@@ -121,20 +121,32 @@ def commit_history(table: PartitionedTable) -> DataFrame:
 
 
 def upsert_users(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `merge_users` in which a delivered row always replaces the stored one."""
+    """The user table after all deliveries, in which a delivered row replaces the stored one.
+
+    A trial run of `merge_users`.
+    """
     return merge_users(spark, Settings.trial(spark, inputs), Policy.INCOMING).read()
 
 
 def upsert_users_newest(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `merge_users` in which a stale delivery cannot overwrite a newer row."""
+    """The user table after all deliveries, in which a stale row cannot overwrite a newer one.
+
+    A trial run of `merge_users`.
+    """
     return merge_users(spark, Settings.trial(spark, inputs), Policy.NEWEST).read()
 
 
 def upsert_call_legs(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `merge_calls`."""
+    """The call-leg table after all corrections, of which each rewrote only the hours it names.
+
+    A trial run of `merge_calls`.
+    """
     return merge_calls(spark, Settings.trial(spark, inputs)).read()
 
 
 def call_leg_write_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `merge_calls`, returning its commit history."""
+    """The inserts, updates and resulting rows of each delivery of corrections, per partition.
+
+    A trial run of `merge_calls`.
+    """
     return commit_history(merge_calls(spark, Settings.trial(spark, inputs)))

@@ -18,6 +18,8 @@ from celltrail.operators.rows import filled
 from celltrail.scratch import materialise
 from celltrail.sources.feeds import Inputs, read_calls, read_events
 
+_QUARTILES = [0.25, 0.5, 0.75]
+
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
@@ -73,7 +75,7 @@ def _standard_scores(profiles: DataFrame) -> dict[str, Column]:
     """Each trait in spreads above its median; 0 where it is unknown."""
     traits = _traits()
     quartiles = profiles.agg(
-        *(F.percentile_approx(trait, [0.25, 0.5, 0.75]).alias(name) for name, trait in traits.items())
+        *(F.percentile_approx(trait, _QUARTILES).alias(name) for name, trait in traits.items())
     ).first()
     scores = {}
     for name, trait in traits.items():

@@ -11,6 +11,7 @@ from celltrail.scratch import materialise
 from celltrail.sources.feeds import Inputs, read_events
 
 _HOURS = range(24)
+_STARTS = 10
 
 
 def daily_profiles(events: DataFrame) -> DataFrame:
@@ -30,15 +31,23 @@ def daily_profiles(events: DataFrame) -> DataFrame:
     )
 
 
+def _assigned(cells: DataFrame, clusters: int, first_seed: int) -> DataFrame:
+    """Add `cluster_no`. A start that leaves a cluster empty is repeated with the next seed."""
+    wanted = min(clusters, cells.select("profile").distinct().count())
+    if wanted < 2:
+        return cells.withColumn("cluster_no", F.lit(0))
+    for seed in range(first_seed, first_seed + _STARTS):
+        k_means = KMeans(k=wanted, predictionCol="cluster_no", seed=seed, maxIter=50, tol=5e-4)
+        model = k_means.fit(cells)
+        if all(model.summary.clusterSizes):
+            break
+    return model.transform(cells)
+
+
 def profile_clusters(events: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
     """Each cell with its k-means cluster and its `distance` from the cluster's mean profile."""
     cells = materialise(daily_profiles(events)).withColumn("features", array_to_vector("profile"))
-    if cells.isEmpty():
-        assigned = cells.withColumn("cluster_no", F.lit(0))
-    else:
-        k_means = KMeans(k=clusters, predictionCol="cluster_no", seed=seed, maxIter=50, tol=5e-4)
-        assigned = k_means.fit(cells).transform(cells)
-
+    assigned = _assigned(cells, clusters, seed)
     mean = F.array(*(F.avg(F.col("profile")[at]) for at in _HOURS))
     means = assigned.groupBy("cluster_no").agg(mean.alias("mean"))
     squares = F.zip_with("profile", "mean", lambda own, usual: (own - usual) ** 2)

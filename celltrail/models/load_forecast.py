@@ -8,7 +8,7 @@ quiet hours are about equally noisy.
 
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrail.functions.events import is_placed
@@ -56,7 +56,9 @@ def load_forecast(events: DataFrame, cutoff: int, history_days: int = 28) -> Dat
     shares = F.lit([part / (sum(rhythm) or 1) for part in rhythm])
 
     root = F.when(hour.isin(list(history)), F.sqrt("events")).otherwise(0)
-    usual_day = [F.sum(F.when(hour_of_day == at, root).otherwise(0)) / (days[at] or 1) for at in _HOURS]
+    usual_day = [
+        F.sum(F.when(hour_of_day == at, root).otherwise(0)) / (days[at] or 1) for at in _HOURS
+    ]
     last_two_days = F.collect_list(F.when(hour >= -24, F.struct(hour.cast("int"), "events")))
     cells = (
         counts.groupBy("eci")
@@ -69,7 +71,7 @@ def load_forecast(events: DataFrame, cutoff: int, history_days: int = 28) -> Dat
         .withColumn("level", F.aggregate("usual", F.lit(0.0), lambda total, part: total + part))
     )
 
-    def habit(distance: int):
+    def habit(distance: int) -> Column:
         at = F.pmod(hour + distance, F.lit(24))
         return F.col("usual")[at] - F.col("level") * shares[at]
 
@@ -84,6 +86,8 @@ def load_forecast(events: DataFrame, cutoff: int, history_days: int = 28) -> Dat
     )
 
 
-def forecast_cell_load(spark: SparkSession, inputs: Inputs, cutoff: int = TRIAL_CUTOFF) -> DataFrame:
+def forecast_cell_load(
+    spark: SparkSession, inputs: Inputs, cutoff: int = TRIAL_CUTOFF
+) -> DataFrame:
     """Each cell's forecast and actual events in the 24 hours from `cutoff`."""
     return load_forecast(read_events(spark, inputs), cutoff)

@@ -60,7 +60,9 @@ def next_cells(events: DataFrame, cutoff: int, min_z: float = 2.2) -> DataFrame:
     for context in _CONTEXTS:
         scored = lookup(scored, _habits(training, usual, context, min_z), [context, "from_eci"])
     prediction = F.coalesce(*(f"by_{context}" for context in _CONTEXTS), "usual")
-    return scored.select("imsi", "move_time", "from_eci", "to_eci", prediction.alias("predicted_eci"))
+    return scored.select(
+        "imsi", "move_time", "from_eci", "to_eci", prediction.alias("predicted_eci")
+    )
 
 
 def predict_next_cell(spark: SparkSession, inputs: Inputs, cutoff: int = TRIAL_CUTOFF) -> DataFrame:

@@ -1,5 +1,6 @@
 """Operators that collapse, choose and repeat whole rows."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -39,6 +40,29 @@ def greatest_per_key(
     )
 
 
+def heavy_values(
+    rows: DataFrame, column: str, min_share: float, within: Sequence[str] = ()
+) -> DataFrame:
+    """The non-null values of `column` that hold at least `min_share` of a group `within`.
+
+    Each comes with the group's exact `total_rows` and its own `estimated_rows`. Only a
+    frequent-items sketch per group is shuffled. It is off by at most an eighth of `min_share`, so
+    no heavy value is missed, and one with three quarters of that share may be listed too.
+    """
+    most_listed = math.ceil(2 / min_share)
+    sketch = F.call_function(
+        "approx_top_k", F.col(column), F.lit(most_listed), F.lit(16 * most_listed)
+    )
+    return (
+        filled(rows, column)
+        .groupBy(*within)
+        .agg(F.count("*").alias("total_rows"), sketch.alias("_top"))
+        .select(*within, "total_rows", F.inline("_top").alias(column, "estimated_rows"))
+        .where(F.col("estimated_rows") >= F.col("total_rows") * (min_share * 7 / 8))
+        .select(*within, column, "total_rows", "estimated_rows")
+    )
+
+
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:
     """Each row as often as its column `times` says, without that column.
 

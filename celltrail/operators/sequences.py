@@ -1,27 +1,53 @@
 """Ordered computations per key that never sort a whole key in one task.
 
 A plain window puts all rows of a key in one partition. Here each key is cut into blocks, and a
-block gets what it needs from its surroundings as a few extra context rows. `block` must never
-decrease along the order, for instance the time divided by a block length.
+block gets what it needs from its surroundings as a few extra context rows. `block` is an integer
+that never decreases along the order, for instance the time divided by a block length.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltrail.functions.times import DAY, floor_div
-from celltrail.operators.joins import lookup
+from celltrail.operators.joins import keyed_slot, lookup
+from celltrail.operators.rows import filled, stack
 
 _BLOCK = "_block"
 _CONTEXT = "_context"
 
+#: For each new column, the aggregate function and the value that it accumulates.
+_Totals = Mapping[str, tuple[Callable[[Column | str], Column], Column]]
+
 
 def day_block(time: str) -> Column:
     """Blocks for data already reduced to a row per key and second: at most 86,400 rows each."""
     return floor_div(F.col(time), DAY)
 
 
+def _with_context(blocked: DataFrame, context: DataFrame, keys: Sequence[str]) -> DataFrame:
+    rows = stack(blocked, context.withColumn(_CONTEXT, F.lit(True)))
+    return rows.withColumn(_BLOCK, keyed_slot(keys, F.col(_BLOCK)))
+
+
+def _without_context(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(_CONTEXT).isNull()).drop(_BLOCK, _CONTEXT)
+
+
+def _earlier_totals(
+    rows: DataFrame, keys: Sequence[str], block: Column, totals: _Totals
+) -> DataFrame:
+    """One context row per block, with the totals of all earlier blocks of its key."""
+    earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.groupBy(*keys, block.alias(_BLOCK))
+        .agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
+        .withColumns({name: combine(name).over(earlier) for name, (combine, _) in totals.items()})
+        .dropna(how="all", subset=list(totals))
+    )
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -30,36 +56,40 @@ def running(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     include_current: bool = True,
+    ungrouped: DataFrame | None = None,
 ) -> DataFrame:
     """Add running sums and maxima along `order`, under the names given.
 
-    `order` must be unique within a key. Each block starts with one context row that holds the
-    totals of all earlier blocks.
+    `order` must be unique within a key. If `rows` is an aggregate, pass its input as `ungrouped`:
+    the blocks' totals are then taken from there, and the aggregate is not computed twice.
     """
-    sums, maxima = sums or {}, maxima or {}
-    combine = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-    blocked = rows.withColumns({**sums, **maxima, _BLOCK: block})
-
-    earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    context = (
-        blocked.groupBy(*keys, _BLOCK)
-        .agg(*(function(name).alias(name) for name, function in combine.items()))
-        .withColumns({name: function(name).over(earlier) for name, function in combine.items()})
-        .dropna(how="all", subset=list(combine))
-        .withColumn(_CONTEXT, F.lit(True))
-    )
-
+    totals = {name: (F.sum, value) for name, value in (sums or {}).items()}
+    totals |= {name: (F.max, value) for name, value in (maxima or {}).items()}
+    context = _earlier_totals(rows if ungrouped is None else ungrouped, keys, block, totals)
+    values = {name: value for name, (_, value) in totals.items()}
+    framed = _with_context(rows.withColumns({**values, _BLOCK: block}), context, keys)
     so_far = (
-        Window.partitionBy(*keys, _BLOCK)
+        Window.partitionBy(_BLOCK, *keys)
         .orderBy(F.col(_CONTEXT).asc_nulls_last(), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
     )
-    return (
-        blocked.unionByName(context, allowMissingColumns=True)
-        .withColumns({name: function(name).over(so_far) for name, function in combine.items()})
-        .where(F.col(_CONTEXT).isNull())
-        .drop(_BLOCK, _CONTEXT)
-    )
+    results = {name: combine(name).over(so_far) for name, (combine, _) in totals.items()}
+    return _without_context(framed.withColumns(results))
+
+
+def running_counts(
+    rows: DataFrame, keys: Sequence[str], time: str, **conditions: Column
+) -> DataFrame:
+    """One row per key and second, with two counts for each named condition.
+
+    `<name>` counts the rows that meet it in that second, and `<name>_so_far` those up to the end of
+    that second.
+    """
+    ones = (F.when(met, 1).otherwise(0).alias(name) for name, met in conditions.items())
+    marked = rows.select(*keys, time, *ones)
+    seconds = marked.groupBy(*keys, time).agg(*(F.sum(name).alias(name) for name in conditions))
+    sums = {f"{name}_so_far": F.col(name) for name in conditions}
+    return running(seconds, keys, [time], day_block(time), sums, ungrouped=marked)
 
 
 def neighbours(
@@ -75,43 +105,45 @@ def neighbours(
     blocks = Window.partitionBy(*keys).orderBy(_BLOCK)
     frame = F.array(F.lag("_last").over(blocks), F.lead("_first").over(blocks))
     context = (
-        blocked.groupBy(*keys, _BLOCK)
+        blocked.groupBy(_BLOCK, *keys)
         .agg(F.min(position).alias("_first"), F.max(position).alias("_last"))
         .withColumn("_frame", frame)
-        .select(*keys, _BLOCK, F.inline(F.array_compact("_frame")), F.lit(True).alias(_CONTEXT))
-    )
-    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
-    return (
-        blocked.unionByName(context, allowMissingColumns=True)
-        .withColumns(
-            {"previous": F.lag(position).over(in_block), "next": F.lead(position).over(in_block)}
-        )
-        .where(F.col(_CONTEXT).isNull())
-        .drop(_BLOCK, _CONTEXT)
+        .select(*keys, _BLOCK, F.inline(F.array_compact("_frame")))
     )
+    in_block = Window.partitionBy(_BLOCK, *keys).orderBy(*order)
+    adjacent = {"previous": F.lag(position).over(in_block), "next": F.lead(position).over(in_block)}
+    return _without_context(_with_context(blocked, context, keys).withColumns(adjacent))
 
 
 def asof_join(
-    anchors: DataFrame, marks: DataFrame, keys: Sequence[str], anchor_time: str, mark_time: str
+    anchors: DataFrame,
+    marks: DataFrame,
+    keys: Sequence[str],
+    anchor_time: str,
+    mark_time: str,
+    value: str,
 ) -> DataFrame:
-    """Give each anchor the columns of the latest mark with equal keys at or before its time.
+    """Add to each anchor the time and `value` of the latest mark with equal keys up to its time.
 
-    Among marks of the same time, the greatest in their remaining columns wins. Anchors without a
-    mark, null keys and times included, stay with nulls. The mark may be of any age.
+    Among marks of the same time the greatest value wins, and marks without a value do not count.
+    The mark may be of any age. Anchors without one, null keys and times included, get nulls.
     """
-    payload = [name for name in marks.columns if name not in (*keys, mark_time)]
-    offered = marks.select(
-        *keys, F.col(mark_time).alias(anchor_time), F.struct(mark_time, *payload).alias("_mark")
+    moments = stack(
+        filled(marks, value).select(*keys, F.col(mark_time).alias(anchor_time), value),
+        anchors.select(*keys, anchor_time, F.lit(True).alias("_asked")),
     )
-    asked = anchors.select(*keys, anchor_time, F.lit(True).alias("_asked"))
-    seconds = (
-        offered.unionByName(asked, allowMissingColumns=True)
-        .dropna(subset=[*keys, anchor_time])
-        .groupBy(anchor_time, *keys)
-        .agg(F.max("_mark").alias("_mark"), F.max("_asked").alias("_asked"))
+    moments = filled(moments, *keys, anchor_time)
+    seconds = moments.groupBy(*keys, anchor_time).agg(
+        F.max(value).alias(value), F.max("_asked").alias("_asked")
     )
+    mark = F.when(F.isnotnull(value), F.struct(F.col(anchor_time).alias(mark_time), value))
     answers = running(
-        seconds, keys, [anchor_time], day_block(anchor_time), maxima={"_mark": F.col("_mark")}
+        seconds,
+        keys,
+        [anchor_time],
+        day_block(anchor_time),
+        maxima={"_mark": mark},
+        ungrouped=moments,
     )
     found = answers.where("_asked").select(*keys, anchor_time, "_mark.*")
     return lookup(anchors, found, [*keys, anchor_time])

@@ -7,9 +7,10 @@ from celltrail.functions.calls import INCOMING, OUTGOING, is_answered, is_droppe
 from celltrail.functions.times import DAY, HOUR, elapsed, floor_to
 from celltrail.operators.joins import band_join, lookup
 from celltrail.operators.rows import filled, stack
-from celltrail.operators.sequences import day_block, running
+from celltrail.operators.sequences import running_counts
 from celltrail.plans.detection import CALL_TIMES, TOLERANCE
 from celltrail.schemas import CALL_PARTITION
+from celltrail.scratch import materialise
 from celltrail.sources.feeds import Inputs, read_calls
 
 
@@ -126,41 +127,38 @@ def overlapping_legs(calls: DataFrame) -> DataFrame:
     """Each answered leg that overlaps legs of the same subscriber with another `call_id`.
 
     No pairs are formed. The legs that overlap a leg are those answered before it ends, less those
-    ended by the time it is answered: two running counts. They are taken once over the subscriber
-    and once over the leg's own `call_id`, and the second is subtracted from the first.
+    ended by the time it is answered: two running counts over the subscriber. Where a `call_id` has
+    several legs, the same counts over that id alone are subtracted.
     """
-    leg = ["call_id", "subscriber", "answer_ts", "end_call_ts"]
-    legs = (
+    call = ["call_id", "subscriber"]
+    leg = [*call, "answer_ts", "end_call_ts"]
+    legs = materialise(
         filled(calls.select("call_id", subscriber(), "answer_ts", "end_call_ts"), *leg)
         .where(F.col("answer_ts") < F.col("end_call_ts"))
         .distinct()
     )
-    at_answer, sign = F.col("at_answer"), F.col("sign")
-    scope = ["scope_id", "sign", "subscriber"]
-    moments = (
-        legs.withColumn("sign", F.explode(F.lit([1, -1])))
-        .withColumn("scope_id", F.when(sign < 0, F.col("call_id")).otherwise(0))
-        .withColumn("at_answer", F.explode(F.lit([True, False])))
-        .withColumn("time", F.when(at_answer, F.col("answer_ts")).otherwise(F.col("end_call_ts")))
-    )
-    seconds = moments.groupBy(*scope, "time").agg(
-        F.count_if(at_answer).alias("answers"), F.count_if(~at_answer).alias("ends")
+    restated = legs.groupBy(*call).count().where(F.col("count") > 1)
+    scoped = stack(
+        legs.withColumns({"sign": F.lit(1), "scope_id": F.lit(0)}),
+        lookup(legs, restated, call, "left_semi").withColumns(
+            {"sign": F.lit(-1), "scope_id": F.col("call_id")}
+        ),
     )
-    counts = running(
-        seconds,
-        scope,
-        ["time"],
-        day_block("time"),
-        sums={"answered": F.col("answers"), "ended": F.col("ends")},
+    at_answer, sign = F.col("at_answer"), F.col("sign")
+    moments = scoped.withColumn("at_answer", F.explode(F.lit([True, False]))).withColumn(
+        "time", F.when(at_answer, F.col("answer_ts")).otherwise(F.col("end_call_ts"))
     )
-    answered, ended = F.col("answered"), F.col("ended")
-    overlaps = F.when(at_answer, -ended).otherwise(answered - F.col("answers"))
+    scope = ["scope_id", "sign", "subscriber"]
+    counts = running_counts(moments, scope, "time", answers=at_answer, ends=~at_answer)
+
+    others_answered, ended = F.col("answers_so_far") - 1, F.col("ends_so_far")
+    overlaps = F.when(at_answer, -ended).otherwise(others_answered - F.col("answers"))
     return (
         lookup(moments, counts, [*scope, "time"], "inner")
         .groupBy(*leg)
         .agg(
             F.sum(sign * overlaps).alias("overlapping_legs"),
-            F.sum(F.when(at_answer, sign * (answered - ended))).alias("active_at_answer"),
+            F.sum(F.when(at_answer, sign * (others_answered - ended))).alias("active_at_answer"),
         )
         .where(F.col("overlapping_legs") > 0)
     )
@@ -171,9 +169,9 @@ def call_quality_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return quality_rollup(read_calls(spark, inputs))
 
 
-def pair_call_legs(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def pair_call_legs(spark: SparkSession, inputs: Inputs, tolerance: int = TOLERANCE) -> DataFrame:
     """Outgoing legs matched with incoming ones, so that calls inside the network count once."""
-    return paired_legs(read_calls(spark, inputs))
+    return paired_legs(read_calls(spark, inputs), tolerance)
 
 
 def peak_concurrent_calls(spark: SparkSession, inputs: Inputs) -> DataFrame:

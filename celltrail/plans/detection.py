@@ -8,7 +8,7 @@ of the subscriber inside that window then names a cell that served the call.
 from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from celltrail.functions.calls import date_hour, subscriber
@@ -202,7 +202,7 @@ def first_detections(
     hour's first rows. The others are not joined to their events.
     """
 
-    def in_hour(*order: str):
+    def in_hour(*order: str) -> WindowSpec:
         return Window.partitionBy("date_hour").orderBy(*map(F.asc_nulls_last, order))
 
     earliest = (
@@ -220,31 +220,48 @@ def first_detections(
     )
 
 
-def bearer_edge_matches(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def bearer_edge_matches(
+    spark: SparkSession, inputs: Inputs, tolerance: int = TOLERANCE
+) -> DataFrame:
     """Every activation near a call's start and deactivation near its end."""
-    return edge_matches(call_legs(read_calls(spark, inputs)), read_events(spark, inputs))
+    legs = call_legs(read_calls(spark, inputs))
+    return edge_matches(legs, read_events(spark, inputs), tolerance)
 
 
-def bearer_windows_tightest(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def bearer_windows_tightest(
+    spark: SparkSession, inputs: Inputs, tolerance: int = TOLERANCE
+) -> DataFrame:
     """The tightest bearer window of each leg, half-open and reversed ones included."""
-    return tightest_windows(call_legs(read_calls(spark, inputs)), read_events(spark, inputs))
+    legs = call_legs(read_calls(spark, inputs))
+    return tightest_windows(legs, read_events(spark, inputs), tolerance)
 
 
-def bearer_windows_pairs(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def bearer_windows_pairs(
+    spark: SparkSession, inputs: Inputs, tolerance: int = TOLERANCE
+) -> DataFrame:
     """Every candidate bearer window of each leg."""
-    return pair_windows(call_legs(read_calls(spark, inputs)), read_events(spark, inputs))
+    legs = call_legs(read_calls(spark, inputs))
+    return pair_windows(legs, read_events(spark, inputs), tolerance)
 
 
-def cell_detect_cross_hour(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def cell_detect_cross_hour(
+    spark: SparkSession, inputs: Inputs, tolerance: int = TOLERANCE
+) -> DataFrame:
     """Detection that also locates long calls and rows filed under another hour."""
-    return detect_cells(read_calls(spark, inputs), read_events(spark, inputs), keys=ANY_HOUR)
+    calls, events = read_calls(spark, inputs), read_events(spark, inputs)
+    return detect_cells(calls, events, tolerance=tolerance, keys=ANY_HOUR)
 
 
-def cell_detect_normalised(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def cell_detect_normalised(
+    spark: SparkSession, inputs: Inputs, tolerance: int = TOLERANCE
+) -> DataFrame:
     """Detection that also locates calls whose number the two feeds spell differently."""
-    return detect_cells_by_number(read_calls(spark, inputs), read_events(spark, inputs))
+    return detect_cells_by_number(read_calls(spark, inputs), read_events(spark, inputs), tolerance)
 
 
-def preview_detected_cells(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def preview_detected_cells(
+    spark: SparkSession, inputs: Inputs, tolerance: int = TOLERANCE
+) -> DataFrame:
     """The first five detection rows of every hour, as a quick look at a run."""
-    return first_detections(read_calls(spark, inputs), read_events(spark, inputs))
+    calls, events = read_calls(spark, inputs), read_events(spark, inputs)
+    return first_detections(calls, events, tolerance=tolerance)

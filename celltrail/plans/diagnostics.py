@@ -4,6 +4,8 @@ None of these reports joins a leg to the events inside its window. They work on
 one row per second, so their cost stays linear however busy a subscriber is.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from celltrail.functions.events import is_activation, is_deactivation, site_id
 from celltrail.functions.times import floor_div
 from celltrail.operators.joins import band_join, lookup
 from celltrail.operators.rows import filled, stack
-from celltrail.operators.sequences import asof_join, day_block, running
+from celltrail.operators.sequences import asof_join, running_counts
 from celltrail.plans.detection import (
     LEG,
     SAME_HOUR,
@@ -28,7 +30,7 @@ from celltrail.plans.detection import (
 from celltrail.sources.feeds import Inputs, read_calls, read_events
 
 
-def _total(items: Column, value) -> Column:
+def _total(items: Column, value: Callable[[Column], Column]) -> Column:
     """The sum of `value(item)` over an array."""
     return F.aggregate(items, F.lit(0).cast("long"), lambda total, item: total + value(item))
 
@@ -39,17 +41,13 @@ def _edge_positions(events: DataFrame) -> DataFrame:
     An activation's position counts the events before its second and a deactivation's those up to
     the end of its second, so their difference is the number of events in the window.
     """
-    seconds = (
-        filled(subscriber_events(events), *SAME_HOUR, "event_time")
-        .groupBy(*SAME_HOUR, "event_time")
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(is_activation()).alias("activations"),
-            F.count_if(is_deactivation()).alias("deactivations"),
-        )
-    )
-    counted = running(
-        seconds, SAME_HOUR, ["event_time"], day_block("event_time"), {"so_far": F.col("events")}
+    counted = running_counts(
+        filled(subscriber_events(events), *SAME_HOUR, "event_time"),
+        SAME_HOUR,
+        "event_time",
+        events=F.lit(True),
+        activations=is_activation(),
+        deactivations=is_deactivation(),
     )
 
     def edge(opens: bool, rows: str, position: Column) -> Column:
@@ -58,8 +56,8 @@ def _edge_positions(events: DataFrame) -> DataFrame:
         )
 
     both = F.array(
-        edge(True, "activations", F.col("so_far") - F.col("events")),
-        edge(False, "deactivations", F.col("so_far")),
+        edge(True, "activations", F.col("events_so_far") - F.col("events")),
+        edge(False, "deactivations", F.col("events_so_far")),
     )
     return counted.select(*SAME_HOUR, "event_time", F.inline(both)).where(F.col("rows") > 0)
 
@@ -145,7 +143,8 @@ def outcomes_by_tolerance(calls: DataFrame, events: DataFrame, widest: int = 10)
     patterns = stack(patterns, calls.sparkSession.range(1).toDF("legs"))
 
     tolerance = F.col("tolerance_seconds")
-    starts, ends = (F.filter(name, lambda at: F.abs(at) <= tolerance) for name in ("starts", "ends"))
+    starts = F.filter("starts", lambda offset: F.abs(offset) <= tolerance)
+    ends = F.filter("ends", lambda offset: F.abs(offset) <= tolerance)
     in_order = F.array_max(starts) <= F.col("duration") + F.array_min(ends)
 
     def legs_where(condition: Column) -> Column:
@@ -200,8 +199,7 @@ def clock_offsets(
 
 def with_last_cell(rows: DataFrame, events: DataFrame, time: str) -> DataFrame:
     """Add the `eci` and `event_time` at which a row's subscriber was last seen up to `time`."""
-    sightings = filled(subscriber_events(events), "eci").select("subscriber", "event_time", "eci")
-    return asof_join(rows, sightings, ["subscriber"], time, "event_time")
+    return asof_join(rows, subscriber_events(events), ["subscriber"], time, "event_time", "eci")
 
 
 def last_known_cells(calls: DataFrame, events: DataFrame) -> DataFrame:
@@ -234,14 +232,18 @@ def orphan_edges(calls: DataFrame, events: DataFrame, tolerance: int = TOLERANCE
     )
 
 
-def compare_detection_variants(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def compare_detection_variants(
+    spark: SparkSession, inputs: Inputs, tolerance: int = TOLERANCE
+) -> DataFrame:
     """The calls on which the two detection variants disagree, and by how many rows."""
-    return variant_differences(read_calls(spark, inputs), read_events(spark, inputs))
+    return variant_differences(read_calls(spark, inputs), read_events(spark, inputs), tolerance)
 
 
-def unlocated_call_reasons(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def unlocated_call_reasons(
+    spark: SparkSession, inputs: Inputs, tolerance: int = TOLERANCE
+) -> DataFrame:
     """Why each leg that detection loses has no cells."""
-    return unlocated_legs(read_calls(spark, inputs), read_events(spark, inputs))
+    return unlocated_legs(read_calls(spark, inputs), read_events(spark, inputs), tolerance)
 
 
 def tolerance_sweep(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -249,9 +251,11 @@ def tolerance_sweep(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return outcomes_by_tolerance(read_calls(spark, inputs), read_events(spark, inputs))
 
 
-def site_clock_offsets(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def site_clock_offsets(
+    spark: SparkSession, inputs: Inputs, tolerance: int = TOLERANCE
+) -> DataFrame:
     """How far each site's clock is off against the call records."""
-    return clock_offsets(read_calls(spark, inputs), read_events(spark, inputs))
+    return clock_offsets(read_calls(spark, inputs), read_events(spark, inputs), tolerance)
 
 
 def call_last_known_cell(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -259,6 +263,8 @@ def call_last_known_cell(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return last_known_cells(read_calls(spark, inputs), read_events(spark, inputs))
 
 
-def orphan_bearer_edges(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def orphan_bearer_edges(
+    spark: SparkSession, inputs: Inputs, tolerance: int = TOLERANCE
+) -> DataFrame:
     """Bearer edges per cell that belong to no call: data use, or missing call records."""
-    return orphan_edges(read_calls(spark, inputs), read_events(spark, inputs))
+    return orphan_edges(read_calls(spark, inputs), read_events(spark, inputs), tolerance)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from celltrail.functions.events import site_id
 from celltrail.functions.phones import is_filled
 from celltrail.functions.times import elapsed
-from celltrail.operators.joins import lookup
-from celltrail.operators.rows import filled, stack
+from celltrail.operators.rows import filled, heavy_values, stack
 from celltrail.plans.detection import SAME_HOUR, call_legs, subscriber_events
 from celltrail.schemas import CALL_PARTITION
 from celltrail.sources.feeds import Inputs, read_calls, read_events
@@ -66,19 +65,10 @@ def call_time_quantiles(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def heavy_subscribers(events: DataFrame, min_percent: float = 1) -> DataFrame:
-    """The numbers that hold at least `min_percent` of an hour's events."""
-    counts = (
-        filled(events, "date_hour", "msisdn")
-        .groupBy("date_hour", "msisdn")
-        .agg(F.count("*").alias("estimated_rows"))
-    )
-    hours = counts.groupBy("date_hour").agg(F.sum("estimated_rows").alias("hour_rows"))
-    return (
-        lookup(counts, hours, ["date_hour"], "inner")
-        .where(F.col("estimated_rows") * 100 >= F.col("hour_rows") * min_percent)
-        .select("date_hour", "msisdn", "hour_rows", "estimated_rows")
-    )
+def heavy_subscribers(events: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """The numbers that hold at least `min_share` of an hour's events, and some that come close."""
+    heavy = heavy_values(filled(events, "date_hour"), "msisdn", min_share, ["date_hour"])
+    return heavy.withColumnRenamed("total_rows", "hour_rows")
 
 
 def subscriber_overlap(calls: DataFrame, events: DataFrame) -> DataFrame:
@@ -92,13 +82,14 @@ def subscriber_overlap(calls: DataFrame, events: DataFrame) -> DataFrame:
         return filled(rows, *SAME_HOUR).select("date_hour", F.xxhash64("subscriber").alias(name))
 
     callers, seen = (F.theta_sketch_agg(name, _SKETCH_BITS) for name in ("caller", "seen"))
+    shared = F.theta_intersection(callers, seen)
     return (
         stack(side(call_legs(calls), "caller"), side(subscriber_events(events), "seen"))
         .groupBy("date_hour")
         .agg(
             F.theta_sketch_estimate(callers).alias("call_subscribers"),
             F.theta_sketch_estimate(seen).alias("event_subscribers"),
-            F.theta_sketch_estimate(F.theta_intersection(callers, seen)).alias("shared_subscribers"),
+            F.theta_sketch_estimate(shared).alias("shared_subscribers"),
         )
     )
 

@@ -34,12 +34,13 @@ def cell_paths(calls: DataFrame, events: DataFrame, tolerance: int = TOLERANCE)
     """
     windows = tightest_windows(call_legs(calls), events, tolerance)
     sightings = F.sort_array(F.collect_set(F.struct("event_time", "eci")))
-    cells, path = F.col("cells"), F.col("cell_path")
+    changes = F.filter("cells", lambda eci, at: ~eci.eqNullSafe(F.get("cells", at - 1)))
+    path = F.col("cell_path")
     return (
         events_in_windows(windows, _cell_sightings(events))
         .groupBy(*LEG)
         .agg(sightings.eci.alias("cells"))
-        .withColumn("cell_path", F.filter(cells, lambda eci, at: ~eci.eqNullSafe(F.get(cells, at - 1))))
+        .withColumn("cell_path", changes)
         .select(
             *LEG,
             path,
@@ -137,21 +138,23 @@ def call_flows(calls: DataFrame, events: DataFrame, tolerance: int = TOLERANCE)
     )
 
 
-def call_cell_paths(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def call_cell_paths(spark: SparkSession, inputs: Inputs, tolerance: int = TOLERANCE) -> DataFrame:
     """The ordered path of cells of each located call."""
-    return cell_paths(read_calls(spark, inputs), read_events(spark, inputs))
+    return cell_paths(read_calls(spark, inputs), read_events(spark, inputs), tolerance)
 
 
-def cell_call_traffic(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def cell_call_traffic(spark: SparkSession, inputs: Inputs, tolerance: int = TOLERANCE) -> DataFrame:
     """Voice load per cell and hour."""
-    return call_traffic(read_calls(spark, inputs), read_events(spark, inputs))
+    return call_traffic(read_calls(spark, inputs), read_events(spark, inputs), tolerance)
 
 
-def cell_drop_rates(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def cell_drop_rates(spark: SparkSession, inputs: Inputs, tolerance: int = TOLERANCE) -> DataFrame:
     """The cells in which answered calls end, ranked by dropped calls."""
-    return drop_rates(read_calls(spark, inputs), read_events(spark, inputs))
+    return drop_rates(read_calls(spark, inputs), read_events(spark, inputs), tolerance)
 
 
-def cell_to_cell_call_flows(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def cell_to_cell_call_flows(
+    spark: SparkSession, inputs: Inputs, tolerance: int = TOLERANCE
+) -> DataFrame:
     """Calls from each caller's cell to each callee's cell."""
-    return call_flows(read_calls(spark, inputs), read_events(spark, inputs))
+    return call_flows(read_calls(spark, inputs), read_events(spark, inputs), tolerance)

@@ -1,9 +1,10 @@
 """How handsets move between cells."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from celltrail.functions.times import floor_div, plus
+from celltrail.operators.joins import keyed_slot
 from celltrail.operators.rows import filled
 from celltrail.sources.feeds import Inputs, read_events
 
@@ -31,10 +32,11 @@ def moves(events: DataFrame, memory: int = 0, max_gap: int = MAX_MOVE_SECONDS) -
         .withColumn(
             "block", F.explode(F.sequence(own_block, floor_div(plus(time, reach), block_seconds)))
         )
+        .withColumn("slot", keyed_slot(["imsi"], block))
     )
-    along = Window.partitionBy("imsi", block).orderBy(time, "to_eci")
+    along = Window.partitionBy("slot", "imsi").orderBy(time, "to_eci")
 
-    def previous(column: str, seconds: int):
+    def previous(column: str, seconds: int) -> Column:
         recent = F.lag(time).over(along) >= plus(time, -seconds)
         return F.when(recent, F.lag(column).over(along))
 

@@ -5,6 +5,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from celltrail.functions.calls import INCOMING, OUTGOING, date_hour, subscriber
 from celltrail.functions.events import is_edge
@@ -63,15 +64,16 @@ def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
 
     All columns are turned into one list of values and counted in a single pass.
     """
-    fields = rows.schema.fields
-    values = [
-        F.struct(
-            F.lit(number).alias("column_no"),
-            (F.col(field.name) if field.dataType == LONG else F.lit(None).cast(LONG)).alias("whole"),
-            (F.col(field.name) if field.dataType == TEXT else F.lit(None).cast(TEXT)).alias("text"),
+
+    def value(number: int, field: StructField) -> Column:
+        slots = (
+            (F.col(field.name) if field.dataType == kind else F.lit(None).cast(kind)).alias(name)
+            for name, kind in (("whole", LONG), ("text", TEXT))
         )
-        for number, field in enumerate(fields, start=1)
-    ]
+        return F.struct(F.lit(number).alias("column_no"), *slots)
+
+    fields = rows.schema.fields
+    values = [value(number, field) for number, field in enumerate(fields, start=1)]
     counts = rows.select(F.inline(F.array(*values))).groupBy("column_no", "whole", "text").count()
     # A count of nothing for each column keeps it in the report when the table is empty.
     nothing = rows.sparkSession.range(1, len(fields) + 1, numPartitions=1).select(

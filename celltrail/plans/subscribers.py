@@ -10,6 +10,7 @@ from celltrail.functions.times import HOUR, elapsed, floor_div
 from celltrail.operators.rows import filled, greatest_per_key, stack
 from celltrail.operators.sequences import day_block, neighbours, running
 from celltrail.schemas import USER_UPDATES, USERS
+from celltrail.scratch import materialise
 from celltrail.sources.feeds import Inputs, read_calls, read_events, read_feed
 
 #: Hours by which the network's local time is ahead of UTC.
@@ -29,6 +30,7 @@ def rebuild_sessions(events: DataFrame) -> DataFrame:
     closes, time = F.col("closes"), F.col("event_time")
     is_closed = ~closes & F.col("next.closes")
     already_paired = closes & F.col("previous.closes").eqNullSafe(False)
+    status = F.when(closes, "unopened").when(is_closed, "closed").otherwise("unclosed")
     return (
         neighbours(edges, ["imsi"], ["event_time", "closes"], day_block("event_time"))
         .where(~already_paired)
@@ -36,7 +38,7 @@ def rebuild_sessions(events: DataFrame) -> DataFrame:
             "imsi",
             F.when(~closes, time).alias("activate_time"),
             F.when(closes, time).when(is_closed, F.col("next.event_time")).alias("deactivate_time"),
-            F.when(closes, "unopened").when(is_closed, "closed").otherwise("unclosed").alias("status"),
+            status.alias("status"),
         )
         .withColumn("duration_seconds", F.try_subtract("deactivate_time", "activate_time"))
     )
@@ -97,7 +99,7 @@ def phone_sims(events: DataFrame) -> DataFrame:
 
 def sim_sequence(events: DataFrame) -> DataFrame:
     """Each number's SIMs in order of first use: the `first`, a clean `swap`, or an `overlap`."""
-    spans = (
+    spans = materialise(
         phone_sims(events.where(F.col("event_time") > 0))
         .groupBy("phone", "imsi")
         .agg(

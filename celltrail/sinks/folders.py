@@ -1,13 +1,17 @@
 """The few file operations that restartable writes need, on any Hadoop-compatible storage."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+from celltrail.scratch import unique_name
+
 
 class Folder:
-    """A folder that holds data files and small JSON notes. Nothing here removes anything."""
+    """A folder that holds data files and small JSON notes."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -19,17 +23,33 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         """The absolute path with its scheme, as a catalog reports it."""
         return self._files.makeQualified(self._root).toString()
 
-    def exists(self) -> bool:
-        return self._files.exists(self._root)
+    def exists(self, relative: str = "") -> bool:
+        """Whether the folder exists, or a file or folder under it."""
+        return self._files.exists(self._under(relative))
+
+    @contextmanager
+    def temporary(self) -> Iterator["Folder"]:
+        """A subfolder with a new, random name, which is removed again if the block succeeds.
+
+        After a failure it stays, since the next run may need what it holds.
+        """
+        made = self / unique_name()
+        yield made
+        self._files.delete(made._root, True)
 
     def read_note(self, name: str) -> dict | None:
         """The note of that name, or None if there is none."""
-        path = self._note_path(name, "json")
+        path = self._note_path(name)
         if not self._files.exists(path):
             return None
         stream = self._files.open(path)
@@ -46,7 +66,19 @@ class Folder:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        self._rename(draft, self._note_path(name, "json"))
+        self._rename(draft, self._note_path(name))
+
+    def move_note(self, name: str, target: "Folder", new_name: str) -> None:
+        """Make a note one of `target` instead, in a single step."""
+        self._files.mkdirs(target._root)
+        self._rename(self._note_path(name), target._note_path(new_name))
+
+    def names_in(self, subfolder: str) -> Iterator[str]:
+        """The names in a subfolder that Spark would read; none if the subfolder does not exist."""
+        if self.exists(subfolder):
+            for entry in self._files.listStatus(self._under(subfolder)):
+                if not (name := entry.getPath().getName()).startswith(("_", ".")):
+                    yield name
 
     def subfolders(self, depth: int) -> list[str]:
         """The relative paths of the `name=value` folders `depth` levels down."""
@@ -57,22 +89,16 @@ class Folder:
 
     def move_data_files(self, subfolder: str, target: "Folder") -> None:
         """Move the data files of a subfolder to the subfolder of the same name under `target`."""
-        source = self._to_path(f"{self.path}/{subfolder}")
-        destination = self._to_path(f"{target.path}/{subfolder}")
-        self._files.mkdirs(destination)
+        self._files.mkdirs(target._under(subfolder))
         for name in self.names_in(subfolder):
-            self._rename(self._to_path(source, name), self._to_path(destination, name))
+            self._rename(self._under(f"{subfolder}/{name}"), target._under(f"{subfolder}/{name}"))
 
-    def names_in(self, subfolder: str) -> set[str]:
-        """The names in a subfolder that Spark would read; none if the subfolder does not exist."""
-        path = self._to_path(f"{self.path}/{subfolder}")
-        entries = self._files.listStatus(path) if self._files.exists(path) else []
-        names = {entry.getPath().getName() for entry in entries}
-        return {name for name in names if not name.startswith(("_", "."))}
+    def _under(self, relative: str):
+        return self._to_path(f"{self.path}/{relative}")
 
-    def _note_path(self, name: str, suffix: str):
+    def _note_path(self, name: str, suffix: str = "json"):
         # The underscore hides notes from Spark's file listing.
-        return self._to_path(self._root, f"_{quote(name, safe='')}.{suffix}")
+        return self._under(f"_{quote(name, safe='')}.{suffix}")
 
     def _rename(self, source, destination) -> None:
         if not self._files.rename(source, destination):

@@ -4,23 +4,30 @@ Every write that must happen exactly once has a commit name, such as `batch-3`,
 when it is done. One job writes to a table at a time.
 """
 
+import logging
+import math
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from celltrail.schemas import TEXT, extend
 from celltrail.scratch import unique_name
+from celltrail.session import shuffle_partitions
 from celltrail.sinks.folders import Folder
 from celltrail.sinks.warehouse import Warehouse, column_list
 
+logger = logging.getLogger(__name__)
+
+#: The values of a table's partition columns.
 Partition = tuple[str | int, ...]
 
+# The note that says that all files of a write are there.
 _READY = "ready"
 
 
@@ -35,10 +42,11 @@ class Table:
         self.schema = schema
         self.folder = warehouse.folder / name
         self._commits = warehouse.folder / f"_commits/{name}"
+        self._side_tables: dict[str, PartitionedTable] = {}
 
     def read(self) -> DataFrame:
         """The stored rows, read by the table's name, with columns in the declared order."""
-        return self.warehouse.read(self.name).select(*self.schema.fieldNames())
+        return self.spark.table(self.sql_name).select(*self.schema.fieldNames())
 
     def has(self, commit: str) -> bool:
         """Whether a commit has finished."""
@@ -48,6 +56,7 @@ class Table:
         """Note that everything belonging to a commit is stored."""
         if not self.has(commit):
             self._commits.add_note(commit, {"commit": commit})
+            logger.info("%s: commit %s is stored", self.sql_name, commit)
 
     def log(self, kind: str, commit: str, rows: DataFrame) -> None:
         """Keep `rows` in the side table `<name>_<kind>`, in place of that commit's earlier ones."""
@@ -56,8 +65,32 @@ class Table:
 
     def side_table(self, kind: str, schema: StructType) -> "PartitionedTable":
         """The table that `log` keeps rows of `schema` in, with their `commit_id`."""
-        name = f"{self.name}_{kind}"
-        return PartitionedTable(self.warehouse, name, extend(schema, commit_id=TEXT), ["commit_id"])
+        if kind not in self._side_tables:
+            self._side_tables[kind] = PartitionedTable(
+                self.warehouse, f"{self.name}_{kind}", extend(schema, commit_id=TEXT), ["commit_id"]
+            )
+        return self._side_tables[kind]
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """The conditions joined by OR as a balanced tree, which stays shallow for years of dates."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])
+
+
+def _in_partitions(columns: Sequence[str], partitions: Collection[Partition]) -> Column:
+    """A filter for some partitions, in a form that a catalog can answer from its own list."""
+    *outer_columns, inner_column = columns
+    inner_values = defaultdict(list)
+    for *outer, inner in partitions:
+        inner_values[tuple(outer)].append(inner)
+    branches = []
+    for outer, values in inner_values.items():
+        matches = (F.col(name) == value for name, value in zip(outer_columns, outer, strict=True))
+        branches.append(reduce(and_, matches, F.col(inner_column).isin(values)))
+    return _any_of(branches)
 
 
 class PartitionedTable(Table):
@@ -103,19 +136,7 @@ class PartitionedTable(Table):
         """The stored rows of some partitions, by default of all. Others are not scanned."""
         if partitions is None:
             return super().read()
-        *outer_columns, inner_column = self.partition_by
-        inner_values = defaultdict(list)
-        for *outer, inner in partitions:
-            inner_values[tuple(outer)].append(inner)
-        branches = [
-            reduce(
-                and_,
-                (F.col(name) == value for name, value in zip(outer_columns, outer, strict=True)),
-                F.col(inner_column).isin(values),
-            )
-            for outer, values in inner_values.items()
-        ]
-        return super().read().where(reduce(or_, branches, F.lit(False)))
+        return super().read().where(_in_partitions(self.partition_by, partitions))
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Replace the partitions that `rows` fall in, and empty the rest of `partitions`.
@@ -125,12 +146,14 @@ class PartitionedTable(Table):
         """
         stored = self._subfolders()
         wanted = stored.keys() if partitions is None else stored.keys() & set(partitions)
-        old_files = {partition: self.folder.names_in(stored[partition]) for partition in wanted}
+        # Every write names its files anew, so a partition that keeps an old file got no rows.
+        old_file = {part: next(self.folder.names_in(stored[part]), None) for part in wanted}
         self._spread(rows).write.insertInto(self.sql_name, overwrite=True)
-        for partition, names in old_files.items():
-            # Every write names its files anew, so a partition that kept its files got no rows.
-            if self.folder.names_in(stored[partition]) == names:
+        for partition, name in old_file.items():
+            if name and self.folder.exists(f"{stored[partition]}/{name}"):
                 self._empty(partition)
+        # A stream writes through a session of its own, so this one has not seen the change.
+        self.spark.catalog.refreshTable(self.sql_name)
 
     def replace_and_record(
         self, rows: DataFrame, commit: str, partitions: Collection[Partition] | None = None
@@ -141,52 +164,66 @@ class PartitionedTable(Table):
         self.log("writes", commit, counts.withColumnRenamed("count", "rows_written"))
         self.mark_done(commit)
 
-    def append(self, rows: DataFrame, commit: str) -> None:
-        """Add `rows` without touching stored files, exactly once per commit."""
-        self._write_once(rows, commit, replaces=None)
+    def append(self, rows: DataFrame, commit: str) -> list[Partition]:
+        """Add `rows` without touching stored files, exactly once per commit.
+
+        Returns the partitions that the commit added to, also if it was stored before.
+        """
+        return self._write_once(rows, commit, replaces=None)
+
+    def rewrite(
+        self, rows: DataFrame, partitions: Collection[Partition], commit: str
+    ) -> list[Partition]:
+        """Like `replace`, exactly once per commit, for rows derived from the table itself.
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[Partition], commit: str) -> None:
-        """Like `replace`, exactly once per commit, for rows derived from the table itself."""
-        self._write_once(rows, commit, replaces=list(partitions))
+        Returns the `partitions` that were given when the commit was stored.
+        """
+        return self._write_once(rows, commit, replaces=list(partitions))
 
-    def _write_once(self, rows: DataFrame, commit: str, replaces: list[Partition] | None) -> None:
+    def _write_once(
+        self, rows: DataFrame, commit: str, replaces: list[Partition] | None
+    ) -> list[Partition]:
         """Write to a staging folder, and touch the table only once the staged copy is whole.
 
         A stop before that point leaves the table as it was. After it, opening the table finishes
         the commit from the staged copy.
         """
         self._publish_staged()
-        if self.has(commit):
-            return
-        if replaces is None:
-            writer = self._spread(rows).write.partitionBy(*self.partition_by)
-        else:
-            writer = rows.write
-        writer.option("partitionOverwriteMode", "static").parquet(self._staging.path, "overwrite")
-        note = {"commit": commit, "replaces": replaces, "schema": rows.schema.jsonValue()}
-        self._staging.add_note(_READY, note)
-        self._publish_staged()
+        if not self.has(commit):
+            with self._staging.temporary() as staged:
+                note = {"commit": commit, "folder": staged.name, "appends": replaces is None}
+                if replaces is None:
+                    self._spread(rows).write.partitionBy(*self.partition_by).parquet(staged.path)
+                    subfolders = staged.subfolders(len(self.partition_by))
+                    note["partitions"] = [self._partition_in(path) for path in subfolders]
+                else:
+                    rows.write.parquet(staged.path)
+                    note |= {"partitions": replaces, "schema": rows.schema.jsonValue()}
+                self._staging.add_note(_READY, note)
+                self._publish_staged()
+        return [tuple(values) for values in self._commits.read_note(commit).get("partitions", [])]
 
     def _publish_staged(self) -> None:
         note = self._staging.read_note(_READY)
-        if note is None or self.has(note["commit"]):
+        if note is None:
             return
-        if note["replaces"] is None:
-            self._move_staged_files()
+        commit, staged = note["commit"], self._staging / note["folder"]
+        partitions = [tuple(values) for values in note["partitions"]]
+        if note["appends"]:
+            self._add_files(staged, partitions)
         else:
-            reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
-            staged = reader.parquet(self._staging.path)
-            self.replace(staged, [tuple(partition) for partition in note["replaces"]])
+            rows = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(staged.path)
+            self.replace(rows, partitions)
             if self._audit:
-                self.log("audit", note["commit"], self._audit(staged))
-        self.mark_done(note["commit"])
-
-    def _move_staged_files(self) -> None:
-        subfolders = self._staging.subfolders(len(self.partition_by))
-        for subfolder in subfolders:
-            self._staging.move_data_files(subfolder, self.folder)
-        if subfolders:
-            clauses, values = self._partition_clauses(list(map(self._partition_in, subfolders)))
+                self.log("audit", commit, self._audit(rows))
+        self._staging.move_note(_READY, self._commits, commit)
+        logger.info("%s: commit %s is stored", self.sql_name, commit)
+
+    def _add_files(self, staged: Folder, partitions: Sequence[Partition]) -> None:
+        for subfolder in staged.subfolders(len(self.partition_by)):
+            staged.move_data_files(subfolder, self.folder)
+        if partitions:
+            clauses, values = self._partition_clauses(partitions)
             self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {clauses}", values)
 
     def _empty(self, partition: Partition) -> None:
@@ -289,19 +326,28 @@ class BucketedTable(Table):
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType, key: str, groups: int):
         super().__init__(warehouse, name, schema)
+        self.key = key
+        self.groups = int(groups)
         column = column_list([key])
-        layout = f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {int(groups)} BUCKETS"
+        layout = f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {self.groups} BUCKETS"
         warehouse.register(name, schema, self.folder, layout)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's content.
 
-        Each task writes its own share of every group. Shuffling by group first would give fewer
-        files, but would leave a hot key's group to a single task.
+        Shuffles and groups use the same hash, so with a multiple of the groups as partitions each
+        task writes one file. Adaptive execution gives a hot key's partition to several tasks.
         """
-        rows.select(*self.schema.fieldNames()).write.insertInto(self.sql_name, overwrite=True)
-
-    def read_with_groups(self) -> DataFrame:
-        """The stored rows with `group_no`, taken from the name of the file that holds them."""
-        group = F.regexp_extract("_metadata.file_name", r"_([0-9]+)\.", 1).cast("int")
-        return self.warehouse.read(self.name).withColumn("group_no", group)
+        partitions = self.groups * math.ceil(shuffle_partitions(self.spark) / self.groups)
+        spread = rows.select(*self.schema.fieldNames()).hint("rebalance", partitions, self.key)
+        spread.write.insertInto(self.sql_name, overwrite=True)
+
+    def read_files(self) -> DataFrame:
+        """The stored rows in tasks of even size, where `read` may give a whole group to one."""
+        return self.spark.read.schema(self.schema).parquet(self.folder.path)
+
+    def count_keys(self) -> DataFrame:
+        """Each key's `count` of rows in each file, with the `group_no` in that file's name."""
+        counts = self.read_files().groupBy(self.key, "_metadata.file_name").count()
+        group = F.regexp_extract("file_name", r"_([0-9]+)\.", 1).cast("int")
+        return counts.select(self.key, group.alias("group_no"), "count")

@@ -4,7 +4,7 @@ import json
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from celltrail.schemas import conform
@@ -37,11 +37,6 @@ class Warehouse:
         """The name under which SQL finds a table."""
         return f"{self.database}.{checked_name(table)}"
 
-    def read(self, table: str) -> DataFrame:
-        """A table's current rows, read through the catalog."""
-        self.spark.catalog.refreshTable(self.qualified(table))
-        return self.spark.table(self.qualified(table))
-
     def location(self, table: str) -> str | None:
         """Where the catalog says a table's files are, or None if it does not know the table."""
         name = self.qualified(table)
@@ -66,4 +61,5 @@ class Warehouse:
         elif location != folder.uri:
             raise ValueError(f"{name} is already registered at {location}, not at {folder.uri}")
         else:
-            conform(self.read(table), schema.toNullable(), name)
+            self.spark.catalog.refreshTable(name)
+            conform(self.spark.table(name), schema.toNullable(), name)

@@ -60,8 +60,7 @@ def _follow_hours(
     )
 
     def store(batch: DataFrame, commit: str) -> None:
-        arrivals.append(batch, commit)
-        hours = arrivals.partitions_of(batch)
+        hours = arrivals.append(batch, commit)
         rows = arrivals.read(hours)
         is_leg = F.col("is_leg")
         matched = match(rows.where(is_leg).select(*LEG), rows.where(~is_leg).select(*EVENT_COLUMNS))
@@ -111,10 +110,16 @@ def follow_call_starts(
 
 
 def stream_cell_detect(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `follow_detection`."""
+    """The cells of all calls, detected continuously as legs and events arrive.
+
+    A trial run of `follow_detection`.
+    """
     return follow_detection(spark, Settings.trial(spark, inputs)).read()
 
 
 def stream_call_start_cells(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `follow_call_starts`."""
+    """The cell in which each arriving call started, or null if no bearer came up for it.
+
+    A trial run of `follow_call_starts`.
+    """
     return follow_call_starts(spark, Settings.trial(spark, inputs)).read().drop("filed_under")

@@ -1,8 +1,5 @@
 """Streams that load, deduplicate and correct the feeds."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,14 +38,11 @@ def follow_distinct_events(
     """
     schema = extend(EVENTS.schema, filed_under=TEXT)
     table = PartitionedTable(settings.open_warehouse(spark), table_name, schema, ["filed_under"])
-    same_event = reduce(
-        and_, (F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in EVENTS.columns)
-    )
 
     def store(batch: DataFrame, commit: str) -> None:
-        stored = table.read(table.partitions_of(batch))
-        unseen = batch.distinct().alias("new").join(stored.alias("old"), same_event, "left_anti")
-        table.append(unseen, commit)
+        stored = table.read(table.partitions_of(batch)).withColumn("stored", F.lit(True))
+        copies = stack(batch, stored).groupBy(*batch.columns).agg(F.count("stored").alias("stored"))
+        table.append(copies.where(F.col("stored") == 0), commit)
 
     events = stack(*(open_stream(spark, settings, feed) for feed in (EVENTS, LATE_EVENTS)))
     run_stream(events.select(*EVENTS.columns, filed_under()), table, settings, store)
@@ -82,16 +76,25 @@ def follow_call_corrections(
 
 
 def stream_load_call_legs(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `follow_calls`."""
+    """The partitioned call-leg table as a continuous load leaves it, with each row stored once.
+
+    A trial run of `follow_calls`.
+    """
     return follow_calls(spark, Settings.trial(spark, inputs)).read()
 
 
 def stream_dedupe_bearer_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `follow_distinct_events`."""
+    """Each event of the live and the late feed once, however often it was sent.
+
+    A trial run of `follow_distinct_events`.
+    """
     table = follow_distinct_events(spark, Settings.trial(spark, inputs))
     return table.read().select(*EVENTS.columns)
 
 
 def stream_upsert_call_legs(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `follow_call_corrections`."""
+    """The current row of each `call_id` once the stream of corrections has been consumed.
+
+    A trial run of `follow_call_corrections`.
+    """
     return follow_call_corrections(spark, Settings.trial(spark, inputs)).read()

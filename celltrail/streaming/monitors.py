@@ -1,18 +1,17 @@
 """Streams that keep running figures on cells, subscribers and dropped calls."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrail.functions.calls import is_answered, is_dropped
 from celltrail.functions.events import is_activation, is_deactivation, is_placed
 from celltrail.functions.phones import is_filled
-from celltrail.functions.times import DAY, HOUR, QUARTER_HOUR, floor_div, floor_to
-from celltrail.operators.joins import lookup
+from celltrail.functions.times import HOUR, QUARTER_HOUR, floor_to
 from celltrail.operators.rows import filled, stack
 from celltrail.schemas import CALLS, EVENTS, LONG, TEXT, struct
 from celltrail.scratch import checkpoint
 from celltrail.settings import Settings
-from celltrail.sinks.tables import Partition, PartitionedTable, SnapshotTable
+from celltrail.sinks.tables import PartitionedTable, SnapshotTable
 from celltrail.sources.feeds import Inputs
 from celltrail.streaming.runner import open_stream, run_stream
 
@@ -20,13 +19,12 @@ _CELL_VISITS = struct(
     eci=LONG, window_start=LONG, msisdn=TEXT, event_rows=LONG, activations=LONG, hour_start=LONG
 )
 _CELL_LOAD = struct(
-    eci=LONG, window_start=LONG, event_rows=LONG, activations=LONG, subscribers=LONG, hour_start=LONG
-)
-_SESSION_CELLS = struct(
-    msisdn=TEXT, first_time=LONG, last_time=LONG, eci=LONG, event_rows=LONG, last_day=LONG
-)
-_SESSIONS = struct(
-    msisdn=TEXT, first_time=LONG, last_time=LONG, event_rows=LONG, cells=LONG, last_day=LONG
+    eci=LONG,
+    window_start=LONG,
+    event_rows=LONG,
+    activations=LONG,
+    subscribers=LONG,
+    hour_start=LONG,
 )
 
 
@@ -62,8 +60,7 @@ def follow_cell_load(
         counted = batch.groupBy(*period, "msisdn").agg(
             F.count("*").alias("event_rows"), F.count_if(is_activation()).alias("activations")
         )
-        visits.append(counted, commit)
-        touched = table.partitions_of(batch)
+        touched = visits.append(counted, commit)
         load = (
             visits.read(touched)
             .groupBy(*period)
@@ -141,90 +138,25 @@ def follow_drop_alerts(
     return _keep_current(spark, settings, table_name, windows, "window_start")
 
 
-def merge_sessions(pieces: DataFrame, max_silence: int) -> DataFrame:
-    """Join spans of activity that are at most `max_silence` apart, keeping a row per cell.
-
-    Spans that start in the same period of `max_silence` seconds always belong together. So only
-    periods are put in order, and a subscriber has few of those however many events they send.
-    """
-    pieces = pieces.withColumn("period", floor_div(F.col("first_time"), max_silence))
-    along = Window.partitionBy("msisdn").orderBy("period")
-    silence = F.col("since") - F.max("until").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    begins = silence.isNull() | (silence > max_silence)
-    sessions = (
-        pieces.groupBy("period", "msisdn")
-        .agg(F.min("first_time").alias("since"), F.max("last_time").alias("until"))
-        .withColumn("first_time", F.when(begins, F.col("since")))
-        .withColumn("first_time", F.max("first_time").over(along))
-        .withColumn("last_time", F.max("until").over(Window.partitionBy("first_time", "msisdn")))
-    )
-    return (
-        lookup(pieces.drop("first_time", "last_time"), sessions, ["period", "msisdn"], "inner")
-        .groupBy("msisdn", "first_time", "last_time", "eci")
-        .agg(F.sum("event_rows").alias("event_rows"))
-    )
-
-
-def follow_activity_sessions(
-    spark: SparkSession,
-    settings: Settings,
-    table_name: str = "activity_sessions",
-    max_silence: int = 300,
-) -> PartitionedTable:
-    """Keep each subscriber's bursts of activity. A late event may join two of them into one.
+def stream_cell_load(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Events, bearer activations and distinct subscribers per cell and quarter hour.
 
-    `<table>_cells` holds a row per session and cell. Sessions are filed under the day they end,
-    so a batch reopens only the days from just before its own earliest event onwards.
+    A trial run of `follow_cell_load`.
     """
-    warehouse = settings.open_warehouse(spark)
-    table = PartitionedTable(warehouse, table_name, _SESSIONS, ["last_day"])
-    cells = PartitionedTable(warehouse, f"{table_name}_cells", _SESSION_CELLS, ["last_day"])
-
-    def store(batch: DataFrame, commit: str) -> None:
-        first_day = batch.agg(floor_to(F.min("first_time") - max_silence, DAY)).first()[0]
-        if first_day is None:
-            return
-
-        def reopened(of: PartitionedTable) -> list[Partition]:
-            return [(day,) for (day,) in of.partitions() if day >= first_day]
-
-        merged = merge_sessions(stack(batch, cells.read(reopened(cells))), max_silence)
-        merged = merged.withColumn("last_day", floor_to(F.col("last_time"), DAY))
-        cells.rewrite(merged, reopened(cells), commit)
-        sessions = (
-            cells.read(reopened(cells))
-            .groupBy("msisdn", "first_time", "last_time", "last_day")
-            .agg(F.sum("event_rows").alias("event_rows"), F.count("eci").alias("cells"))
-        )
-        table.replace(sessions, reopened(table))
-
-    events = open_stream(spark, settings, EVENTS)
-    pieces = events.where(is_filled("msisdn") & (F.col("event_time") > 0)).select(
-        "msisdn",
-        F.col("event_time").alias("first_time"),
-        F.col("event_time").alias("last_time"),
-        "eci",
-        F.lit(1).cast(LONG).alias("event_rows"),
-    )
-    run_stream(pieces, table, settings, store)
-    return table
-
-
-def stream_cell_load(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `follow_cell_load`."""
     return follow_cell_load(spark, Settings.trial(spark, inputs)).read().drop("hour_start")
 
 
 def stream_subscriber_last_cell(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `follow_last_cells`."""
+    """Each subscriber's last known cell, and whether they have a bearer open.
+
+    A trial run of `follow_last_cells`.
+    """
     return follow_last_cells(spark, Settings.trial(spark, inputs)).read()
 
 
 def stream_drop_alerts(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `follow_drop_alerts`."""
-    return follow_drop_alerts(spark, Settings.trial(spark, inputs)).read()
+    """The network's drop rate over sliding quarter hours, with an alert where it spikes.
 
-
-def stream_activity_sessions(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Trial run of `follow_activity_sessions`."""
-    return follow_activity_sessions(spark, Settings.trial(spark, inputs)).read().drop("last_day")
+    A trial run of `follow_drop_alerts`.
+    """
+    return follow_drop_alerts(spark, Settings.trial(spark, inputs)).read()

@@ -95,16 +95,16 @@ def awkward_feeds(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
 
     def user(user_id: int) -> dict:
-        texts = [None, "", "a", "B", "～", "\U0001f4f6"]
-        version = rng.choice([None, 1, 2, 3])
-        return {"user_id": user_id, "name": rng.choice(texts), "email": rng.choice(texts), "ts": version}
+        name, email = rng.choices([None, "", "a", "B", "～", "\U0001f4f6"], k=2)
+        return {"user_id": user_id, "name": name, "email": email, "ts": rng.choice([None, 1, 2, 3])}
 
     def delivered(rows: list[dict]) -> list[dict]:
         return [{**row, "batch_no": rng.choice([2, 10])} for row in rows]
 
     legs, events = _traffic(rng, 220)
     new_legs, late_events = _traffic(rng, 40)
-    corrections = [{**leg, "ts": rng.randint(1, 2)} for leg in new_legs + rng.choices(legs[:20], k=60)]
+    restated = rng.choices(legs[:20], k=60)
+    corrections = [{**leg, "ts": rng.randint(1, 2)} for leg in new_legs + restated]
     exported_legs, exported_events = _traffic(rng, 60)
     return {
         "sip_invite": _spoil(rng, legs),

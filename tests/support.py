@@ -143,16 +143,3 @@ def stopped_at(owner, method: str, when=lambda *arguments: True):
     with patch.object(owner, method, stop_or_go_on):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
-
-
-@contextmanager
-def session_options(spark, options: dict[str, str]):
-    """Change session options for the enclosed block."""
-    before = {name: spark.conf.get(name) for name in options}
-    try:
-        for name, value in options.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -5,7 +5,7 @@ import pytest
 from celltrail.graphs import networks, networks_sql
 from celltrail.jobs import detection as detection_jobs
 from celltrail.jobs import detection_sql as detection_jobs_sql
-from celltrail.jobs import hours, ingest, loads, loads_sql, upserts, upserts_sql
+from celltrail.jobs import grouped_detection, hours, ingest, loads, loads_sql, upserts, upserts_sql
 from celltrail.plans import (
     calls,
     calls_sql,
@@ -26,7 +26,7 @@ from celltrail.plans import (
 )
 from celltrail.streaming import detection as detection_streams
 from celltrail.streaming import loads as load_streams
-from celltrail.streaming import monitors
+from celltrail.streaming import monitors, sessions
 from celltrail.streaming import results_sql as streams_sql
 from tests.support import assert_matches_sql
 
@@ -43,6 +43,7 @@ CASES = [
     (detection_jobs.cell_detect_after_corrections, detection_jobs_sql.CELLS_OF_CORRECTED_CALLS),
     (detection_jobs.cell_detect_from_csv, detection_jobs_sql.CELLS_FROM_EXPORTS),
     (detection_jobs.load_and_detect_both_variants, detection_jobs_sql.HOURLY_SUMMARIES),
+    (grouped_detection.cell_detect_from_groups, detection_jobs_sql.TIGHTEST_CELLS),
     (hours.read_call_legs_hour, loads_sql.CALLS_OF_HOUR),
     (hours.read_bearer_events_hour, loads_sql.EVENTS_OF_HOUR),
     (ingest.ingest_call_legs_csv, loads_sql.INGESTED_CALLS),
@@ -97,7 +98,7 @@ CASES = [
     (monitors.stream_cell_load, streams_sql.CELL_LOAD),
     (monitors.stream_subscriber_last_cell, streams_sql.LAST_CELLS),
     (monitors.stream_drop_alerts, streams_sql.DROP_WINDOWS),
-    (monitors.stream_activity_sessions, streams_sql.ACTIVITY_SESSIONS),
+    (sessions.stream_activity_sessions, streams_sql.ACTIVITY_SESSIONS),
 ]
 
 every_case = pytest.mark.parametrize(
