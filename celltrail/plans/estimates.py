@@ -14,6 +14,9 @@ from celltrail.sources.feeds import Inputs, read_calls, read_events
 # Distinct-count sketches keep 2 ** 14 entries, for a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# A quantile sketch of this size is off by less than 0.1% in rank.
+_QUANTILE_SKETCH_SIZE = 4_096
+
 _CALL_PHASES = {
     "setup": ("start_ts", "ringing_ts"),
     "ringing": ("ringing_ts", "answer_ts"),
@@ -49,19 +52,20 @@ def area_subscribers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def call_time_quantiles(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Median and tail of each phase of a call per hour, off by about 1 / `accuracy` in rank."""
+def call_time_quantiles(calls: DataFrame) -> DataFrame:
+    """Median and tail of each phase of a call per hour. Each is a duration that really occurs."""
     durations = calls.select(
         *CALL_PARTITION, *(elapsed(*times).alias(phase) for phase, times in _CALL_PHASES.items())
     ).unpivot(list(CALL_PARTITION), list(_CALL_PHASES), "metric", "seconds")
-    quantiles = F.percentile_approx("seconds", list(_QUANTILES.values()), accuracy)
+    sketch = F.kll_sketch_agg_bigint("seconds", _QUANTILE_SKETCH_SIZE)
+    quantiles = (
+        F.kll_sketch_get_quantile_bigint(sketch, F.lit(share)).alias(name)
+        for name, share in _QUANTILES.items()
+    )
     return (
         filled(durations, "seconds")
         .groupBy(*CALL_PARTITION, "metric")
-        .agg(
-            F.count("*").alias("value_count"),
-            *(quantiles[at].alias(name) for at, name in enumerate(_QUANTILES)),
-        )
+        .agg(F.count("*").alias("value_count"), *quantiles)
     )
 
 

@@ -12,8 +12,18 @@ from tests.support import write_feeds
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    derby_log = tmp_path_factory.mktemp("logs") / "derby.log"
     options = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": (
+            "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+            f"-Dderby.stream.error.file={derby_log}"
+        ),
+        "spark.sql.codegen.cache.maxEntries": "10000",
+        # Uncompressed, the size of a shuffle partition tells how many rows it holds.
+        "spark.shuffle.compress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Not UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -1,8 +1,9 @@
 """Builders for small inputs, and comparisons of results. All rows are made up for the tests."""
 
+import io
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
 
@@ -10,10 +11,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from celltrail.schemas import ACTIVATE, DEACTIVATE, FEEDS, LONG, Feed
+from celltrail.schemas import ACTIVATE, DEACTIVATE, FEEDS, Feed
 
 HOUR_5 = "2023-10-01-5"
+LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 
 _KINDS = {"A": ACTIVATE, "D": DEACTIVATE, "R": "request"}
 _SQL_TYPES = {
@@ -51,8 +55,7 @@ def events(phone, timeline: str, label=HOUR_5, **others) -> list[dict]:
 
 
 def _arrow(feed: Feed, rows: list[dict]) -> pa.Table:
-    fields = [(f.name, pa.int64() if f.dataType == LONG else pa.string()) for f in feed.schema]
-    return pa.Table.from_pylist(rows, pa.schema(fields))
+    return pa.Table.from_pylist(rows, to_arrow_schema(feed.schema))
 
 
 def frame(spark, feed: Feed, rows: list[dict]):
@@ -60,6 +63,13 @@ def frame(spark, feed: Feed, rows: list[dict]):
     return spark.createDataFrame(_arrow(feed, rows))
 
 
+def table_of(spark, columns: str, rows):
+    """Tuples as a DataFrame with the columns of a DDL text."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)))
+
+
 def write_feeds(folder, **rows_by_feed) -> str:
     """Add one file to each named feed in `folder`. Feeds that do not exist yet start empty."""
     for feed in FEEDS:
@@ -81,6 +91,18 @@ def values_of(result, column) -> list:
     return sorted((row[0] for row in result.select(column).collect()), key=_value_order)
 
 
+def plan_of(result) -> str:
+    """The physical plan of a DataFrame as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def side_table(table, kind: str):
+    """The rows of `<table>_<kind>`, read by name as a SQL user would."""
+    return table.spark.table(f"{table.sql_name}_{kind}")
+
+
 def data_files(table, partition: str = "") -> set[Path]:
     """The Parquet files of a table, or of one of its partition folders."""
     return set(Path(table.folder.path, partition).rglob("*.parquet"))
