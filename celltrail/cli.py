@@ -12,11 +12,12 @@ from pyspark.sql import SparkSession
 
 from celltrail.graphs import networks
 from celltrail.jobs import detection as detection_jobs
-from celltrail.jobs import grouped_detection, hours, ingest, loads, summaries, upserts
+from celltrail.jobs import grouped_detection, hours, ingest, loads, refresh, summaries, upserts
 from celltrail.models import abnormal_callers, call_drops, cell_profiles, load_forecast, next_cell
 from celltrail.plans import (
     calls,
     cells,
+    clocks,
     detection,
     diagnostics,
     estimates,
@@ -46,8 +47,7 @@ JOBS = (
     detection_jobs.detect_days,
     detection_jobs.detect_all,
     detection_jobs.backfill,
-    detection_jobs.refresh_late_hours,
-    detection_jobs.refresh_corrected_hours,
+    refresh.refresh_hours,
     detection_jobs.detect_from_exports,
     detection_jobs.load_and_detect,
     grouped_detection.detect_from_groups,
@@ -81,9 +81,10 @@ REPORTS = (
     diagnostics.compare_detection_variants,
     diagnostics.unlocated_call_reasons,
     diagnostics.tolerance_sweep,
-    diagnostics.site_clock_offsets,
     diagnostics.call_last_known_cell,
     diagnostics.orphan_bearer_edges,
+    clocks.site_clock_offsets,
+    clocks.cell_detect_clock_corrected,
     located_calls.call_cell_paths,
     located_calls.cell_call_traffic,
     located_calls.cell_drop_rates,

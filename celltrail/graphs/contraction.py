@@ -11,15 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.operators.joins import lookup
+from celltrail.operators.rows import filled
 from celltrail.scratch import materialise
 
 
+def _both_directions() -> Column:
+    backwards = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return F.array(F.struct("src", "dst"), backwards)
+
+
 def undirected(edges: DataFrame) -> DataFrame:
     """Each link in both directions, with the weights of both directions added."""
-    directions = F.array(
-        F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
-    return _summed(edges.select(F.inline(directions), "weight"))
+    return _summed(edges.select(F.inline(_both_directions()), "weight"))
 
 
 def without_loops(edges: DataFrame) -> DataFrame:
@@ -75,27 +78,35 @@ def coarsen(
 
 
 def merge_with_favourites(edges: DataFrame, affinity: Column, level: int) -> DataFrame:
-    """Clusters formed by each node choosing the neighbour with the greatest `affinity`.
+    """Clusters formed by each node choosing the neighbour with the greatest mutual `affinity`.
 
     Two nodes that choose each other merge, and a node that nobody chooses joins its choice. The
     others wait for the next level, which keeps clusters compact. A little noise, the same in both
     directions, breaks ties and long chains of ever greater affinity.
     """
     noise = chance(level, F.least("src", "dst"), F.greatest("src", "dst"))
-    choices = materialise(
+    choices = (
         without_loops(edges)
-        .groupBy(F.col("src").alias("node"))
-        .agg(F.max_by("dst", affinity * (1 + noise / 10)).alias("favourite"))
+        .withColumn("pull", affinity * (1 + noise / 10))
+        .groupBy("src")
+        .agg(F.max_by("dst", "pull").alias("dst"), F.max("pull").alias("pull"))
     )
-    # Seen from the chosen node: who chose it, and whom it chose in turn.
-    node, favourite = F.col("node"), F.col("favourite")
-    answered = lookup(choices, choices.toDF("favourite", "answer"), ["favourite"], "inner")
-    centres = answered.groupBy(favourite.alias("centre")).agg(
-        F.least("centre", F.min(F.when(F.col("answer") == node, node))).alias("cluster")
+    # A favourite who returns a node's choice is also the strongest of those who chose it.
+    node, favourite, suitor = F.col("src"), F.col("favourite"), F.col("suitor")
+    is_own = node == F.col("chooser")
+    roles = (
+        filled(choices.select(F.inline(_both_directions()), node.alias("chooser"), "pull"), "src")
+        .groupBy(node)
+        .agg(
+            F.max(F.when(is_own, F.col("dst"))).alias("favourite"),
+            F.max_by("dst", F.when(~is_own, F.col("pull"))).alias("suitor"),
+        )
     )
-    unchosen = choices.join(centres, node == F.col("centre"), "left_anti")
-    followers = lookup(unchosen, centres.toDF("favourite", "cluster"), ["favourite"], "inner")
-    return centres.toDF("node", "cluster").unionByName(followers.drop("favourite"))
+    centre = F.when(suitor.isNull(), favourite).otherwise(node)
+    cluster = F.when(suitor == favourite, F.least(node, favourite)).otherwise(node)
+    centres = roles.select(node.alias("centre"), cluster.alias("cluster"))
+    members = roles.select(node.alias("node"), centre.alias("centre"))
+    return lookup(members, centres, ["centre"]).drop("centre")
 
 
 def ancestry(nodes: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:

@@ -26,7 +26,7 @@ def _nodes(edges: DataFrame, edges_per_shard: int) -> DataFrame:
     return materialise(nodes.withColumn("id", F.monotonically_increasing_id()))
 
 
-def _shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _shares(edges: DataFrame, nodes: DataFrame, partitions: int) -> DataFrame:
     """The `share` of its score that each `sender` and `shard` passes to each receiving `id`."""
     senders = nodes.select("node", "id", "last_shard", "weight_out")
     return (
@@ -39,7 +39,7 @@ def _shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             "last_shard",
             (F.col("weight") / F.col("sender_weight")).alias("share"),
         )
-        .repartition(shuffle_partitions(edges.sparkSession), "sender", "shard")
+        .repartition(partitions, "sender", "shard")
         .sortWithinPartitions("sender", "shard")
     )
 
@@ -62,7 +62,9 @@ def page_rank(
     received = nodes.where(F.lit(False)).select("id", "last_shard", F.lit(0.0).alias("amount"))
     damped = damping * F.coalesce("amount", F.lit(0.0))
     shards = F.explode(F.sequence(F.lit(0), "last_shard")).alias("shard")
-    shares = _shares(edges, nodes).persist()
+    # Two at least, since Spark would shuffle a single partition again for every join.
+    partitions = min(edges.count() // edges_per_shard + 2, shuffle_partitions(edges.sparkSession))
+    shares = _shares(edges, nodes, partitions).persist()
     try:
         for _ in range(iterations):
             senders = received.select(F.col("id").alias("sender"), shards, "amount")

@@ -1,4 +1,4 @@
-"""Jobs that store detected cells and keep them up to date.
+"""Jobs that detect the cells of calls and store them by hour.
 
 Hours are independent of each other, so every job comes down to choosing hours, detecting all of
 them in one Spark job and replacing exactly their partitions.
@@ -14,37 +14,19 @@ from pyspark.sql import functions as F
 
 from celltrail.functions.calls import date_hour
 from celltrail.functions.times import hour_start
-from celltrail.jobs.hours import (
-    TRIAL_DATE,
-    TRIAL_HOUR,
-    events_of_hours,
-    in_hours,
-    labels_of,
-    legs_of_hours,
-)
+from celltrail.jobs.hours import TRIAL_DATE, TRIAL_HOUR, events_of_hours, legs_of_hours
 from celltrail.jobs.ingest import ingest_calls, ingest_events
 from celltrail.jobs.loads import calls_table, load_calls, register_events
-from celltrail.operators.rows import greatest_per_key, stack
+from celltrail.operators.rows import stack
 from celltrail.plans.detection import (
     Variant,
-    call_legs,
     detect_cells,
     detect_cells_by_number,
     detect_leg_cells,
 )
-from celltrail.schemas import (
-    CALL_PARTITION,
-    CALL_UPDATES,
-    CALLS,
-    DETECTED_CELLS,
-    EVENTS,
-    LATE_EVENTS,
-    TEXT,
-    struct,
-)
-from celltrail.scratch import materialise
+from celltrail.schemas import CALL_PARTITION, CALLS, DETECTED_CELLS, EVENTS
 from celltrail.settings import Settings
-from celltrail.sinks.tables import Partition, PartitionedTable
+from celltrail.sinks.tables import PartitionedTable
 from celltrail.sources.feeds import Inputs, read_calls, read_events, read_feed
 from celltrail.sources.readers import TableSource
 
@@ -56,8 +38,11 @@ def detection_table(spark: SparkSession, settings: Settings, name: str) -> Parti
     return PartitionedTable(settings.open_warehouse(spark), name, DETECTED_CELLS, ["date_hour"])
 
 
-def _partitions(labels: Collection[str]) -> list[Partition]:
-    return [(label,) for label in labels]
+def replace_hours(
+    table: PartitionedTable, cells: DataFrame, labels: Collection[str], commit: str
+) -> None:
+    """Make `cells` the content of some hours, emptying those that got no rows."""
+    table.replace_and_record(cells, commit, [(label,) for label in labels])
 
 
 def _known_hours(
@@ -132,8 +117,7 @@ def detect_days(
 
     for day, labels in sorted(labels_by_day.items()):
         if not table.has(commit := f"{run_id}-{day}"):
-            cells = _detect_hours(spark, settings, labels, variant)
-            table.replace_and_record(cells, commit, _partitions(labels))
+            replace_hours(table, _detect_hours(spark, settings, labels, variant), labels, commit)
     return table
 
 
@@ -162,64 +146,7 @@ def backfill(
 
     table = detection_table(spark, settings, TABLE_NAMES[variant])
     labels = list(filter(in_range, _known_hours(settings, table)))
-    cells = _detect_hours(spark, settings, labels, variant)
-    table.replace_and_record(cells, run_id, _partitions(labels))
-    return table
-
-
-def _rerun(table: PartitionedTable, cells: DataFrame, labels: set[str], run_id: str) -> None:
-    """Replace some hours and list them in `<table>_reruns`, also those left without rows."""
-    table.replace_and_record(cells, run_id, _partitions(labels))
-    hours = F.explode(F.lit(sorted(labels)).cast("array<string>")).alias("date_hour")
-    table.log("reruns", run_id, table.spark.range(1).select(hours))
-
-
-def rerun_hours(table: PartitionedTable) -> set[str]:
-    """The hours that refreshes have detected again."""
-    return labels_of(table.side_table("reruns", struct(date_hour=TEXT)).read())
-
-
-def refresh_late_hours(
-    spark: SparkSession,
-    settings: Settings,
-    variant: Variant = Variant.TIGHTEST,
-    run_id: str = "late",
-) -> PartitionedTable:
-    """Detect again, with the late events added, only the hours that late events are filed under."""
-    labels = labels_of(read_feed(spark, settings.inputs, LATE_EVENTS, columns=["date_hour"]))
-    legs = legs_of_hours(spark, settings.inputs, labels)
-    events = stack(
-        events_of_hours(spark, settings.inputs, labels),
-        events_of_hours(spark, settings.inputs, labels, LATE_EVENTS),
-    )
-    table = detection_table(spark, settings, TABLE_NAMES[variant])
-    _rerun(table, detect_leg_cells(legs, events, variant, settings.tolerance), labels, run_id)
-    return table
-
-
-def refresh_corrected_hours(
-    spark: SparkSession,
-    settings: Settings,
-    variant: Variant = Variant.TIGHTEST,
-    run_id: str = "corrections",
-) -> PartitionedTable:
-    """Detect again, with corrections applied, only the hours that a corrected leg left or entered.
-
-    The newest correction of a `call_id` replaces all its legs, wherever they are filed.
-    """
-    updates = read_feed(spark, settings.inputs, CALL_UPDATES, F.col("call_id").isNotNull())
-    corrections = materialise(call_legs(greatest_per_key(updates, ["call_id"], ["ts", "batch_no"])))
-    corrected_ids = corrections.select("call_id")
-
-    filed = read_feed(spark, settings.inputs, CALLS, columns=("call_id", *CALL_PARTITION))
-    replaced = filed.join(corrected_ids, "call_id", "left_semi")
-    labels = labels_of(stack(replaced.select(date_hour()), corrections.select("date_hour")))
-
-    delivered = legs_of_hours(spark, settings.inputs, labels)
-    legs = stack(delivered.join(corrected_ids, "call_id", "left_anti"), corrections)
-    events = events_of_hours(spark, settings.inputs, labels)
-    table = detection_table(spark, settings, TABLE_NAMES[variant])
-    _rerun(table, detect_leg_cells(legs, events, variant, settings.tolerance), labels, run_id)
+    replace_hours(table, _detect_hours(spark, settings, labels, variant), labels, run_id)
     return table
 
 
@@ -306,27 +233,6 @@ def cell_detect_backfill_pairs(spark: SparkSession, inputs: Inputs) -> DataFrame
     return backfill(spark, Settings.trial(spark, inputs)).read()
 
 
-def cell_detect_late_rerun(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The detection table once late events are taken in; `rerun` marks the refreshed hours.
-
-    A trial run of `detect_all` followed by `refresh_late_hours`.
-    """
-    settings = Settings.trial(spark, inputs)
-    detect_all(spark, settings)
-    table = refresh_late_hours(spark, settings)
-    return table.read().withColumn("rerun", in_hours(rerun_hours(table)))
-
-
-def cell_detect_after_corrections(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The detection table once corrected legs are carried through, also to other hours.
-
-    A trial run of `detect_all` followed by `refresh_corrected_hours`.
-    """
-    settings = Settings.trial(spark, inputs)
-    detect_all(spark, settings)
-    return refresh_corrected_hours(spark, settings).read()
-
-
 def cell_detect_from_csv(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The cells of the calls in the two raw CSV exports, which spell phones differently.
 

@@ -15,22 +15,26 @@ TIGHTEST_CELLS = tightest_cells()
 
 PAIR_CELLS = pair_cells()
 
-CELLS_WITH_LATE_EVENTS = f"""
-WITH all_events AS (SELECT * FROM ebs UNION ALL SELECT * EXCLUDE (batch_no) FROM ebs_late)
-SELECT *, EXISTS (SELECT 1 FROM ebs_late WHERE date_hour = cells.date_hour) AS rerun
-FROM ({tightest_cells(events="all_events")}) cells
-"""
+_ALL_EVENTS = "all_events AS (FROM ebs UNION ALL SELECT * EXCLUDE (batch_no) FROM ebs_late)"
 
-CELLS_OF_CORRECTED_CALLS = f"""
-WITH corrections AS (
+_CORRECTED = f"""
+corrections AS (
     SELECT * EXCLUDE (ts, batch_no) FROM sip_invite_updates WHERE call_id IS NOT NULL
     {greatest("call_id", "ts", "batch_no", *CALLS.columns)}),
 corrected AS (
     SELECT * FROM corrections
-    UNION ALL SELECT * FROM sip_invite ANTI JOIN corrections USING (call_id))
-{tightest_cells("corrected")}
+    UNION ALL SELECT * FROM sip_invite ANTI JOIN corrections USING (call_id))"""
+
+CELLS_WITH_LATE_EVENTS = f"""
+WITH {_ALL_EVENTS}
+SELECT *, EXISTS (SELECT 1 FROM ebs_late WHERE date_hour = cells.date_hour) AS rerun
+FROM ({tightest_cells(events="all_events")}) cells
 """
 
+CELLS_OF_CORRECTED_CALLS = f"WITH {_CORRECTED} {tightest_cells('corrected')}"
+
+REFRESHED_CELLS = f"WITH {_ALL_EVENTS}, {_CORRECTED} {tightest_cells('corrected', 'all_events')}"
+
 CELLS_FROM_EXPORTS = f"""
 WITH calls AS MATERIALIZED ({INGESTED_CALLS}), radio_events AS MATERIALIZED ({INGESTED_EVENTS})
 {tightest_cells_by_number("calls", "radio_events")}

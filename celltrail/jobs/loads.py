@@ -24,7 +24,7 @@ from celltrail.settings import Settings
 from celltrail.sinks.tables import BucketedTable, ExternalTable, PartitionedTable, Table
 from celltrail.sources.feeds import (
     Inputs,
-    deliveries,
+    delivery_numbers,
     read_calls,
     read_events,
     read_feed,
@@ -46,9 +46,9 @@ _STAMPED_CALLS = StructType(
 
 def pending_deliveries(table: Table, rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     """The commit name and the rows of each delivery that `table` does not hold yet, in order."""
-    for number, delivery in deliveries(rows):
+    for number in delivery_numbers(rows):
         if not table.has(commit := f"batch-{number}"):
-            yield commit, delivery
+            yield commit, rows.where(F.col("batch_no") == number)
 
 
 def calls_table(

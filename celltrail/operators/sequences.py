@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from celltrail.functions.times import DAY, floor_div
+from celltrail.functions.times import HOUR, floor_div
 from celltrail.operators.joins import keyed_slot, lookup
 from celltrail.operators.rows import filled, stack
 
@@ -21,9 +21,9 @@ _CONTEXT = "_context"
 _Totals = Mapping[str, tuple[Callable[[Column | str], Column], Column]]
 
 
-def day_block(time: str) -> Column:
-    """Blocks for data already reduced to a row per key and second: at most 86,400 rows each."""
-    return floor_div(F.col(time), DAY)
+def time_block(time: str) -> Column:
+    """Four-hour blocks, for data with a row per key and second: at most 14,400 rows each."""
+    return floor_div(F.col(time), 4 * HOUR)
 
 
 def _with_context(blocked: DataFrame, context: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,7 +89,7 @@ def running_counts(
     marked = rows.select(*keys, time, *ones)
     seconds = marked.groupBy(*keys, time).agg(*(F.sum(name).alias(name) for name in conditions))
     sums = {f"{name}_so_far": F.col(name) for name in conditions}
-    return running(seconds, keys, [time], day_block(time), sums, ungrouped=marked)
+    return running(seconds, keys, [time], time_block(time), sums, ungrouped=marked)
 
 
 def neighbours(
@@ -141,7 +141,7 @@ def asof_join(
         seconds,
         keys,
         [anchor_time],
-        day_block(anchor_time),
+        time_block(anchor_time),
         maxima={"_mark": mark},
         ungrouped=moments,
     )

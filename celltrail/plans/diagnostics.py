@@ -1,4 +1,4 @@
-"""Why detection finds what it finds: lost calls, ambiguous windows, wrong clocks, stray edges.
+"""Why detection finds what it finds: lost calls, ambiguous windows and stray edges.
 
 None of these reports joins a leg to the events inside its window. They work on edges reduced to
 one row per second, so their cost stays linear however busy a subscriber is.
@@ -6,12 +6,11 @@ one row per second, so their cost stays linear however busy a subscriber is.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrail.functions.calls import subscriber
-from celltrail.functions.events import is_activation, is_deactivation, site_id
-from celltrail.functions.times import floor_div
+from celltrail.functions.events import is_activation, is_deactivation
 from celltrail.operators.joins import band_join, lookup
 from celltrail.operators.rows import filled, stack
 from celltrail.operators.sequences import asof_join, running_counts
@@ -162,41 +161,6 @@ def outcomes_by_tolerance(calls: DataFrame, events: DataFrame, widest: int = 10)
     )
 
 
-def clock_offsets(
-    calls: DataFrame, events: DataFrame, tolerance: int = TOLERANCE, reach: int = 15
-) -> DataFrame:
-    """Per site, the median distance from a call's start to its nearest activation within `reach`.
-
-    Offsets are whole seconds in a small range, so the exact median comes from a histogram.
-    """
-    activations = (
-        filled(subscriber_events(events).where(is_activation()), "eci")
-        .groupBy(*SAME_HOUR, "event_time")
-        .agg(F.min("eci").alias("eci"))
-    )
-    offset = F.col("event_time") - F.col("start_ts")
-    histogram = (
-        band_join(call_legs(calls), activations, SAME_HOUR, "start_ts", "event_time", reach)
-        .groupBy(*LEG)
-        .agg(F.min(F.struct(F.abs(offset), offset.alias("offset"), "eci")).alias("nearest"))
-        .groupBy(site_id("nearest.eci"), F.col("nearest.offset").alias("offset"))
-        .agg(F.count("*").alias("legs"))
-    )
-    site = Window.partitionBy("site_id")
-    middle = floor_div(F.sum("legs").over(site) + 1, 2)
-    return (
-        histogram.withColumn("upper_half", F.sum("legs").over(site.orderBy("offset")) >= middle)
-        .groupBy("site_id")
-        .agg(
-            F.sum("legs").alias("legs"),
-            F.min(F.when(F.col("upper_half"), F.col("offset"))).alias("median_offset"),
-            F.sum(F.when(F.abs("offset") > tolerance, F.col("legs")).otherwise(0)).alias(
-                "outside_tolerance"
-            ),
-        )
-    )
-
-
 def with_last_cell(rows: DataFrame, events: DataFrame, time: str) -> DataFrame:
     """Add the `eci` and `event_time` at which a row's subscriber was last seen up to `time`."""
     return asof_join(rows, subscriber_events(events), ["subscriber"], time, "event_time", "eci")
@@ -251,13 +215,6 @@ def tolerance_sweep(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return outcomes_by_tolerance(read_calls(spark, inputs), read_events(spark, inputs))
 
 
-def site_clock_offsets(
-    spark: SparkSession, inputs: Inputs, tolerance: int = TOLERANCE
-) -> DataFrame:
-    """How far each site's clock is off against the call records."""
-    return clock_offsets(read_calls(spark, inputs), read_events(spark, inputs), tolerance)
-
-
 def call_last_known_cell(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A fallback location for every call: where its subscriber was last seen."""
     return last_known_cells(read_calls(spark, inputs), read_events(spark, inputs))

@@ -68,19 +68,6 @@ FROM range(11) tolerances(t) LEFT JOIN windows USING (t)
 GROUP BY t
 """
 
-CLOCK_OFFSETS = f"""
-WITH nearest AS (
-    SELECT eci >> 8 AS site_id, event_time::HUGEINT - start_ts AS seconds
-    FROM {DISTINCT_LEGS} l JOIN ebs e ON {OWN_EVENT}
-    WHERE event_id = 'l_bearer_activate' AND eci IS NOT NULL AND abs(seconds) <= 15
-    QUALIFY row_number() OVER (PARTITION BY call_id, start_ts, end_call_ts, subscriber, l.date_hour
-                               ORDER BY abs(seconds), event_time, eci) = 1)
-SELECT site_id, count(*) AS legs,
-       list(seconds ORDER BY seconds)[(count(*) + 1) // 2]::BIGINT AS median_offset,
-       count(*) FILTER (abs(seconds) > 3) AS outside_tolerance
-FROM nearest GROUP BY site_id
-"""
-
 LAST_KNOWN_CELLS = f"""
 SELECT l.*, eci, event_time, TRY_CAST(start_ts::HUGEINT - event_time AS BIGINT) AS age_seconds
 FROM (SELECT DISTINCT call_id, start_ts, {SUBSCRIBER} AS subscriber FROM sip_invite) l

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -29,15 +29,17 @@ def phone_spellings(calls: DataFrame, events: DataFrame) -> DataFrame:
             F.lit(True).alias("in_leg"),
         ),
     )
-    spellings = (
+    # Spellings of one number differ only in their padding, so there are few however hot it is.
+    family = F.count("*").over(Window.partitionBy("normalised"))
+    return (
         filled(mentions, "spelling")
         .groupBy("spelling")
-        .agg(F.count("in_event").alias("event_rows"), F.count("in_leg").alias("leg_mentions"))
-        .withColumn("normalised", normalise_phone("spelling"))
-    )
-    families = spellings.groupBy("normalised").agg(F.count("*").alias("spellings"))
-    return lookup(spellings, families, ["normalised"]).select(
-        "spelling", "normalised", "event_rows", "leg_mentions", "spellings"
+        .agg(
+            normalise_phone("spelling").alias("normalised"),
+            F.count("in_event").alias("event_rows"),
+            F.count("in_leg").alias("leg_mentions"),
+        )
+        .withColumn("spellings", F.when(F.isnotnull("normalised"), family))
     )
 
 

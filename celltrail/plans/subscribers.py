@@ -8,7 +8,7 @@ from celltrail.functions.events import is_deactivation, is_edge, is_placed
 from celltrail.functions.phones import is_filled, normalise_phone
 from celltrail.functions.times import HOUR, elapsed, floor_div
 from celltrail.operators.rows import filled, greatest_per_key, stack
-from celltrail.operators.sequences import day_block, neighbours, running
+from celltrail.operators.sequences import neighbours, running, time_block
 from celltrail.schemas import USER_UPDATES, USERS
 from celltrail.scratch import materialise
 from celltrail.sources.feeds import Inputs, read_calls, read_events, read_feed
@@ -32,7 +32,7 @@ def rebuild_sessions(events: DataFrame) -> DataFrame:
     already_paired = closes & F.col("previous.closes").eqNullSafe(False)
     status = F.when(closes, "unopened").when(is_closed, "closed").otherwise("unclosed")
     return (
-        neighbours(edges, ["imsi"], ["event_time", "closes"], day_block("event_time"))
+        neighbours(edges, ["imsi"], ["event_time", "closes"], time_block("event_time"))
         .where(~already_paired)
         .select(
             "imsi",

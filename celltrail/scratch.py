@@ -1,6 +1,5 @@
 """Intermediate results on shared storage, where they outlive any single executor."""
 
-import re
 import tempfile
 import uuid
 
@@ -18,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="celltrail-")
     if context.getCheckpointDir() is None:

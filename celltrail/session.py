@@ -5,12 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on any of these. Adaptive execution is what splits oversized join and
-# write partitions, so it is pinned rather than left to the cluster's defaults.
+#: Results do not depend on any of these.
 SESSION_OPTIONS = {
+    # Adaptive execution is what splits oversized join and write partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join skips its sorts if every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A stream's state has a row per subscriber, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Deliveries, micro-batches and iterations run the same plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

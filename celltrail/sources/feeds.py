@@ -1,10 +1,9 @@
 """Reading a feed under its declared schema, wherever it comes from."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from celltrail.schemas import CALLS, EVENTS, Feed, SchemaError, conform
 from celltrail.scratch import checkpoint
@@ -65,10 +64,9 @@ def stream_feed(
     return conform(source_of(inputs, feed).stream(reader, feed), feed.schema, feed.name)
 
 
-def deliveries(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """The number and the rows of each delivery in a feed, by rising `batch_no`."""
+def delivery_numbers(rows: DataFrame) -> list[int]:
+    """The values of `batch_no` in a feed, in the order in which they are to be applied."""
     numbers = [row.batch_no for row in rows.select("batch_no").distinct().collect()]
     if None in numbers:
         raise SchemaError("batch_no must be filled in every delivered row")
-    for number in sorted(numbers):
-        yield number, rows.where(F.col("batch_no") == number)
+    return sorted(numbers)

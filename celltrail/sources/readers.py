@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from celltrail.operators.joins import lookup
-from celltrail.schemas import Feed
+from celltrail.schemas import Feed, struct
 
 Bounds = tuple[int, int]
 
@@ -32,12 +32,23 @@ class Source:
 
 @dataclass(frozen=True)
 class ParquetSource(Source):
-    """A Parquet file, or a folder of them."""
+    """A Parquet file, or a folder of them that may have `column=value` subfolders."""
 
     path: str
 
     def load(self, spark: SparkSession, feed: Feed, bounds: Bounds | None = None) -> DataFrame:
-        return spark.read.parquet(self.path)
+        rows = spark.read.parquet(self.path)
+        found = {column.name: column.dataType for column in rows.schema}
+        differing = [column for column in feed.schema if found.get(column.name) != column.dataType]
+        sample = rows.select("_metadata.file_path").first() if differing else None
+        if sample is None:
+            return rows
+        # Folder names have no type, so there the declared one replaces Spark's guess.
+        for column in differing:
+            if f"/{column.name}=" in sample.file_path:
+                found[column.name] = column.dataType
+        schema = struct(**{name: found[name] for name in rows.columns})
+        return spark.read.schema(schema).parquet(self.path)
 
     def stream(self, reader: DataStreamReader, feed: Feed) -> DataFrame:
         # A file stream rejects the plain path of a single file but accepts a pattern for it.

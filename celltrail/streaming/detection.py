@@ -15,7 +15,7 @@ from celltrail.functions.phones import is_filled
 from celltrail.jobs.detection import detection_table
 from celltrail.jobs.hours import EVENT_COLUMNS
 from celltrail.operators.joins import band_join
-from celltrail.operators.rows import stack
+from celltrail.operators.rows import repeat_rows, stack
 from celltrail.plans.detection import (
     LEG,
     SAME_HOUR,
@@ -29,7 +29,8 @@ from celltrail.schemas import CALLS, EVENTS, LONG, TEXT, struct
 from celltrail.settings import Settings
 from celltrail.sinks.tables import PartitionedTable
 from celltrail.sources.feeds import Inputs
-from celltrail.streaming.runner import filed_under, open_stream, run_stream
+from celltrail.streaming.filing import filed_under, filing_of
+from celltrail.streaming.runner import open_stream, run_stream
 
 _START_CELLS = struct(
     call_id=LONG,
@@ -60,11 +61,12 @@ def _follow_hours(
     )
 
     def store(batch: DataFrame, commit: str) -> None:
-        hours = arrivals.append(batch, commit)
+        hours = set(arrivals.append(batch, commit))
         rows = arrivals.read(hours)
         is_leg = F.col("is_leg")
         matched = match(rows.where(is_leg).select(*LEG), rows.where(~is_leg).select(*EVENT_COLUMNS))
-        result.replace(matched.select("*", filed_under()), hours)
+        outdated = [(label,) for (label,) in result.partitions() if (filing_of(label),) in hours]
+        result.replace(matched.select("*", filed_under()), outdated)
 
     run_stream(both, result, settings, store)
 
@@ -86,12 +88,21 @@ def follow_detection(
 
 
 def start_cells(legs: DataFrame, events: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
-    """Each leg with every activation near its start, or once with nulls if there is none."""
-    activations = subscriber_events(events.where(is_activation())).select(
-        *SAME_HOUR, F.col("event_time").alias("activate_time"), "eci"
+    """Each leg with every activation near its start, or once with nulls if there is none.
+
+    Copies of an activation are counted first and repeated last, since Spark cannot split a hot
+    partition on the optional side of a join.
+    """
+    activations = (
+        subscriber_events(events.where(is_activation()))
+        .groupBy(*SAME_HOUR, F.col("event_time").alias("activate_time"), "eci")
+        .count()
     )
     starts = legs.select("call_id", "start_ts", *SAME_HOUR)
-    return band_join(starts, activations, SAME_HOUR, "start_ts", "activate_time", tolerance, "left")
+    matched = band_join(
+        starts, activations, SAME_HOUR, "start_ts", "activate_time", tolerance, "left"
+    )
+    return repeat_rows(matched.fillna(1, ["count"]), "count")
 
 
 def follow_call_starts(

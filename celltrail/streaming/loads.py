@@ -12,7 +12,8 @@ from celltrail.schemas import CALL_PARTITION, CALL_UPDATES, CALLS, EVENTS, LATE_
 from celltrail.settings import Settings
 from celltrail.sinks.tables import PartitionedTable
 from celltrail.sources.feeds import Inputs, read_calls
-from celltrail.streaming.runner import filed_under, open_stream, run_stream
+from celltrail.streaming.filing import filed_under
+from celltrail.streaming.runner import open_stream, run_stream
 
 
 def follow_calls(

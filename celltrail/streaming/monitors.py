@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from celltrail.functions.calls import is_answered, is_dropped
 from celltrail.functions.events import is_activation, is_deactivation, is_placed
 from celltrail.functions.phones import is_filled
-from celltrail.functions.times import HOUR, QUARTER_HOUR, floor_to
+from celltrail.functions.times import QUARTER_HOUR, floor_to
 from celltrail.operators.rows import filled, stack
 from celltrail.schemas import CALLS, EVENTS, LONG, TEXT, struct
 from celltrail.scratch import checkpoint
 from celltrail.settings import Settings
 from celltrail.sinks.tables import PartitionedTable, SnapshotTable
 from celltrail.sources.feeds import Inputs
+from celltrail.streaming.filing import filing_hour
 from celltrail.streaming.runner import open_stream, run_stream
 
 _CELL_VISITS = struct(
@@ -78,7 +79,7 @@ def follow_cell_load(
         "event_id",
         F.nullif("msisdn", F.lit("")).alias("msisdn"),
         floor_to(F.col("event_time"), QUARTER_HOUR).alias("window_start"),
-        floor_to(F.col("event_time"), HOUR).alias("hour_start"),
+        filing_hour("event_time").alias("hour_start"),
     )
     run_stream(timed, table, settings, store)
     return table

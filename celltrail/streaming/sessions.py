@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from celltrail.functions.phones import is_filled
-from celltrail.functions.times import HOUR, floor_div, floor_to
+from celltrail.functions.times import HOUR, floor_div
 from celltrail.operators.joins import lookup
 from celltrail.operators.rows import stack
 from celltrail.schemas import EVENTS, LONG, TEXT, struct
 from celltrail.settings import Settings
 from celltrail.sinks.tables import Partition, PartitionedTable
 from celltrail.sources.feeds import Inputs
+from celltrail.streaming.filing import filing_hour
 from celltrail.streaming.runner import open_stream, run_stream
 
 _SESSION_CELLS = struct(
@@ -55,7 +56,7 @@ def merge_sessions(pieces: DataFrame, max_silence: int) -> DataFrame:
 
 
 def _filed(spans: DataFrame) -> DataFrame:
-    return spans.withColumn("last_hour", floor_to(F.col("last_time"), HOUR))
+    return spans.withColumn("last_hour", filing_hour("last_time"))
 
 
 def _hours_to_reopen(table: PartitionedTable, batch: DataFrame, max_silence: int) -> set[Partition]:

@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
             "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
             f"-Dderby.stream.error.file={derby_log}"
         ),
-        "spark.sql.codegen.cache.maxEntries": "10000",
         # Uncompressed, the size of a shuffle partition tells how many rows it holds.
         "spark.shuffle.compress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -5,12 +5,23 @@ import pytest
 from celltrail.graphs import networks, networks_sql
 from celltrail.jobs import detection as detection_jobs
 from celltrail.jobs import detection_sql as detection_jobs_sql
-from celltrail.jobs import grouped_detection, hours, ingest, loads, loads_sql, upserts, upserts_sql
+from celltrail.jobs import (
+    grouped_detection,
+    hours,
+    ingest,
+    loads,
+    loads_sql,
+    refresh,
+    upserts,
+    upserts_sql,
+)
 from celltrail.plans import (
     calls,
     calls_sql,
     cells,
     cells_sql,
+    clocks,
+    clocks_sql,
     detection,
     detection_sql,
     diagnostics,
@@ -39,8 +50,9 @@ CASES = [
     (detection_jobs.cell_detect_hour_pairs, detection_jobs_sql.PAIR_CELLS_OF_HOUR),
     (detection_jobs.cell_detect_daily_runs, detection_jobs_sql.TIGHTEST_CELLS),
     (detection_jobs.cell_detect_backfill_pairs, detection_jobs_sql.PAIR_CELLS),
-    (detection_jobs.cell_detect_late_rerun, detection_jobs_sql.CELLS_WITH_LATE_EVENTS),
-    (detection_jobs.cell_detect_after_corrections, detection_jobs_sql.CELLS_OF_CORRECTED_CALLS),
+    (refresh.cell_detect_late_rerun, detection_jobs_sql.CELLS_WITH_LATE_EVENTS),
+    (refresh.cell_detect_after_corrections, detection_jobs_sql.CELLS_OF_CORRECTED_CALLS),
+    (refresh.cell_detect_refreshed, detection_jobs_sql.REFRESHED_CELLS),
     (detection_jobs.cell_detect_from_csv, detection_jobs_sql.CELLS_FROM_EXPORTS),
     (detection_jobs.load_and_detect_both_variants, detection_jobs_sql.HOURLY_SUMMARIES),
     (grouped_detection.cell_detect_from_groups, detection_jobs_sql.TIGHTEST_CELLS),
@@ -70,7 +82,8 @@ CASES = [
     (diagnostics.compare_detection_variants, diagnostics_sql.VARIANT_DIFFERENCES),
     (diagnostics.unlocated_call_reasons, diagnostics_sql.UNLOCATED_LEGS),
     (diagnostics.tolerance_sweep, diagnostics_sql.OUTCOMES_BY_TOLERANCE),
-    (diagnostics.site_clock_offsets, diagnostics_sql.CLOCK_OFFSETS),
+    (clocks.site_clock_offsets, clocks_sql.CLOCK_OFFSETS),
+    (clocks.cell_detect_clock_corrected, clocks_sql.CELLS_ON_CALL_CLOCK),
     (diagnostics.call_last_known_cell, diagnostics_sql.LAST_KNOWN_CELLS),
     (diagnostics.orphan_bearer_edges, diagnostics_sql.ORPHAN_EDGES),
     (located_calls.call_cell_paths, located_calls_sql.CELL_PATHS),

@@ -11,7 +11,8 @@ from tests.support import call, events, values_of, write_feeds
 @pytest.fixture
 def run(spark, settings, tmp_path, monkeypatch):
     """Runs a command in the tests' session, on one call whose activation is two seconds early."""
-    write_feeds(settings.inputs, sip_invite=[call(1, 100, 200, "a")], ebs=events("a", "A7@98 D8@200"))
+    radio = events("a", "A7@98 D8@200")
+    write_feeds(settings.inputs, sip_invite=[call(1, 100, 200, "a")], ebs=radio)
     file = tmp_path / "settings.toml"
     file.write_text(
         f"""

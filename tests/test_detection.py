@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from celltrail.plans.clocks import clock_offsets, on_call_clock
 from celltrail.plans.detection import (
     ANY_HOUR,
     Variant,
@@ -120,3 +121,17 @@ def test_a_call_across_two_hours_is_only_found_when_filing_is_ignored(spark):
     calls, radio = feeds(spark, [call(1, 100, 9_000_000, "a")], radio)
     assert detect_cells(calls, radio).count() == 0
     assert values_of(detect_cells(calls, radio, keys=ANY_HOUR), "eci") == [1, 2, 3]
+
+
+def test_calls_at_a_site_with_a_wrong_clock_are_recovered(spark):
+    # Both sites are eight seconds ahead, but that of cell 999 has too few calls to tell.
+    cells = {start: 1 if start < 600 else 999 for start in range(100, 800, 100)}
+    timeline = " ".join(f"A{eci}@{start + 8} D{eci}@{start + 58}" for start, eci in cells.items())
+    legs = [call(start, start, start + 50, "a") for start in cells]
+    calls, radio = feeds(spark, legs, events("a", timeline))
+
+    assert detect_cells(calls, radio).count() == 0
+    corrected = on_call_clock(radio, clock_offsets(calls, radio))
+    assert cells_by_window(detect_cells(calls, corrected)) == {
+        (start, start, start + 50): [1, 1] for start in range(100, 600, 100)
+    }

@@ -1,11 +1,11 @@
 """Which hours the detection jobs write, leave alone and empty. All rows are made up."""
 
-from collections import Counter
 from dataclasses import replace
 
 import pytest
 
 from celltrail.jobs import detection, loads
+from celltrail.jobs.refresh import Changes, refresh_hours, rerun_hours
 from celltrail.plans.detection import Variant
 from celltrail.sinks.tables import PartitionedTable
 from tests.support import (
@@ -99,10 +99,10 @@ def test_late_events_refresh_only_their_hours(spark, settings):
     write_feeds(settings.inputs, ebs_late=late)
 
     with stopped_at(PartitionedTable, "_empty"):
-        detection.refresh_late_hours(spark, settings)
-    table = detection.refresh_late_hours(spark, settings)
+        refresh_hours(spark, settings, Changes.LATE_EVENTS)
+    table = refresh_hours(spark, settings, Changes.LATE_EVENTS)
     assert rows_per_hour(table) == {"2023-10-01-5": 3, "2023-10-01-7": 2}
-    assert detection.rerun_hours(table) == {"2023-10-01-5", "2023-10-01-6"}
+    assert rerun_hours(table) == {"2023-10-01-5", "2023-10-01-6"}
     assert untouched and untouched < data_files(table)
 
 
@@ -114,12 +114,30 @@ def test_a_corrected_leg_leaves_one_hour_and_enters_another(spark, settings):
     write_feeds(settings.inputs, sip_invite_updates=[moved, stale])
 
     with stopped_at(PartitionedTable, "_empty"):
-        detection.refresh_corrected_hours(spark, settings)
-    table = detection.refresh_corrected_hours(spark, settings)
+        refresh_hours(spark, settings, Changes.CORRECTIONS)
+    table = refresh_hours(spark, settings, Changes.CORRECTIONS)
     assert rows_per_hour(table) == {"2023-10-01-6": 4, "2023-10-01-7": 2}
     assert untouched and untouched < data_files(table)
 
 
+def test_a_refresh_takes_in_new_deliveries_without_undoing_earlier_ones(spark, settings):
+    deliver_calls(settings, *(f"2023-10-01-{hour}" for hour in (5, 6, 7, 8)))
+    detection.detect_all(spark, settings)
+    late = [row for hour in (7, 8) for row in events("a", "R9@100", f"2023-10-01-{hour}")]
+    write_feeds(
+        settings.inputs,
+        ebs_late=[{**row, "batch_no": 1} for row in late],
+        sip_invite_updates=[call(5, 100, 102, "a", hour=6, ts=1, batch_no=1)],
+    )
+    untouched = data_files(refresh_hours(spark, settings), "date_hour=2023-10-01-8")
+
+    moved_again = call(5, 100, 102, "a", hour=7, ts=2, batch_no=2)
+    write_feeds(settings.inputs, sip_invite_updates=[moved_again])
+    table = refresh_hours(spark, settings)
+    assert rows_per_hour(table) == {"2023-10-01-6": 2, "2023-10-01-7": 6, "2023-10-01-8": 3}
+    assert untouched and untouched < data_files(table) == data_files(refresh_hours(spark, settings))
+
+
 def test_the_whole_flow_goes_on_from_the_first_unfinished_table(spark, settings):
     deliver_calls(settings, "2023-10-01-5")
     with stopped_at(PartitionedTable, "replace", lambda table, *_: table.name == "cell_detect_02"):

@@ -25,7 +25,8 @@ def feeds():
     phones += ["storm"] * 30_000 + [""] * 1_010 + ["almost"] * 480
     rng.shuffle(phones)
     feeds["ebs"] += [
-        {"msisdn": phone, "eci": rng.choice([1, 1, 2, 300]), "date_hour": HOUR_5} for phone in phones
+        {"msisdn": phone, "eci": rng.choice([1, 1, 2, 300]), "date_hour": HOUR_5}
+        for phone in phones
     ]
     feeds["ebs"].append({"msisdn": "1", "eci": 1, "date_hour": "an hour without calls"})
     for phone in range(60_000, 100_000):

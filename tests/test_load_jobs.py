@@ -30,8 +30,8 @@ from tests.support import (
 
 def test_a_load_accounts_for_every_row_and_can_be_repeated(spark, settings):
     sound = [call(1, 1, 2, "a"), call(1, 1, 2, "a"), call(2, 1, 2, "a", hour=24)]
-    faulty = [call(None, 1, 2, "a"), call(3, 1, 2, "a", hour=None), call(4, 1, 2, "a", part_date="")]
-    write_feeds(settings.inputs, sip_invite=sound + faulty)
+    unfiled = [call(3, 1, 2, "a", hour=None), call(4, 1, 2, "a", part_date="")]
+    write_feeds(settings.inputs, sip_invite=[*sound, *unfiled, call(None, 1, 2, "a")])
     loads.load_calls(spark, settings)
     table = loads.load_calls(spark, settings)
 
@@ -89,7 +89,7 @@ def test_every_stored_leg_can_be_traced_to_its_write(spark, awkward_tables):
 
 def test_a_subscriber_has_one_group_in_both_tables(spark, awkward_tables):
     weights = loads.store_by_subscriber(spark, awkward_tables, groups=3)
-    assert assert_matches_sql(weights.drop("group_no"), awkward_tables, loads_sql.SUBSCRIBER_WEIGHTS)
+    assert_matches_sql(weights.drop("group_no"), awkward_tables, loads_sql.SUBSCRIBER_WEIGHTS)
     assert set(values_of(weights, "group_no")) == {0, 1, 2}
 
 
@@ -149,7 +149,8 @@ def test_user_upserts_go_on_from_the_last_complete_batch(spark, settings):
 def test_call_upserts_touch_only_their_hours_and_are_audited_once(spark, settings):
     stored = [call(1, 10, 20, "a"), call(1, 10, 20, "a"), call(1, 10, 20, "a", hour=6)]
     write_feeds(settings.inputs, sip_invite=stored)
-    other_hour = data_files(upserts.merge_calls(spark, settings), "part_date=2023-10-01/part_hour=6")
+    table = upserts.merge_calls(spark, settings)
+    other_hour = data_files(table, "part_date=2023-10-01/part_hour=6")
 
     corrections = [
         call(call_id, 10, end, "a", ts=end, batch_no=1)

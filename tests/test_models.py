@@ -162,7 +162,8 @@ def test_a_dialer_and_a_sim_box_are_flagged_and_a_busy_person_is_not(spark):
     def add(phone: str, calls_out: int, calls_in: int, friends: int, talk: int, cells: int):
         for at in range(calls_out + calls_in):
             friend, end = f"+77{at % friends}", 10 + int(talk * rng.uniform(0.5, 1.5))
-            caller, callee, kind = (phone, friend, "MO") if at < calls_out else (friend, phone, "MT")
+            kind = "MO" if at < calls_out else "MT"
+            caller, callee = (phone, friend) if kind == "MO" else (friend, phone)
             fields = {"to_phone_enc": callee, "call_type": kind, "answer_ts": 10}
             legs.append(call(len(legs), 1, end, caller, **fields))
         radio.extend(events(phone, " ".join(f"R{eci}@1" for eci in range(cells))))

@@ -15,6 +15,7 @@ from celltrail.operators.joins import lookup
 from celltrail.plans import (
     calls,
     cells,
+    clocks,
     detection,
     diagnostics,
     estimates,
@@ -107,15 +108,19 @@ def test_the_measure_notices_a_shuffle_by_subscriber(spark, hot_tables):
         detection.bearer_windows_pairs,
         detection.cell_detect_cross_hour,
         diagnostics.orphan_bearer_edges,
-        diagnostics.site_clock_offsets,
+        diagnostics.call_last_known_cell,
+        diagnostics.compare_detection_variants,
+        clocks.site_clock_offsets,
         diagnostics.tolerance_sweep,
         located_calls.call_cell_paths,
         located_calls.cell_call_traffic,
         located_calls.cell_drop_rates,
         located_calls.cell_to_cell_call_flows,
+        calls.overlapping_call_legs,
         calls.peak_concurrent_calls,
         cells.cell_busy_hours,
         mobility.ping_pong_cell_pairs,
+        subscribers.bearer_sessions,
         subscribers.subscriber_daily_usage,
         subscribers.subscriber_home_work_cells,
     ],

@@ -24,7 +24,7 @@ def test_results_are_stored_in_the_configured_folder(spark, store):
     assert set(folder.rglob("part-*")) - before
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://localhost:6443"])
 def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(session_without_a_folder(master))

@@ -11,7 +11,7 @@ from celltrail.schemas import CALLS, EVENT_LINES, EVENTS, LATE_EVENTS, LONG, TEX
 from celltrail.scratch import unique_name
 from celltrail.session import session_options
 from celltrail.sources.csv_exports import accepted_rows, rejected_lines
-from celltrail.sources.feeds import deliveries, read_feed, stream_feed
+from celltrail.sources.feeds import delivery_numbers, read_feed, stream_feed
 from celltrail.sources.readers import JdbcSource, TableSource, TextSource
 from tests.support import (
     HOUR_5,
@@ -65,7 +65,8 @@ def test_filters_and_columns_reach_the_database(spark, remote):
 
 
 def test_the_hourly_job_runs_on_remote_tables(spark, settings, remote):
-    table = detection.detect_hour(spark, replace(settings, inputs=remote, date="2023-10-01", hour=5))
+    settings = replace(settings, inputs=remote, date="2023-10-01", hour=5)
+    table = detection.detect_hour(spark, settings)
     assert rows_of(table.read(), "call_id", "eci") == Counter([(1, 1), (1, 2), (1, 3)])
 
 
@@ -87,6 +88,18 @@ def test_one_hour_of_a_registered_table_is_one_partition(spark, settings):
     assert [file.split("/")[-2] for file in legs.inputFiles()] == ["part_hour=5"]
 
 
+def test_partitioned_folders_keep_their_declared_types(spark, settings, tmp_path):
+    folder = tmp_path / "partitioned"
+    calls, radio = frame(spark, CALLS, CALL_ROWS), frame(spark, EVENTS, EVENT_ROWS)
+    calls.write.partitionBy("part_date", "part_hour").parquet(str(folder / "sip_invite.parquet"))
+    radio.write.partitionBy("date_hour").parquet(str(folder / "ebs.parquet"))
+
+    assert rows_of(read_feed(spark, folder, CALLS)) == rows_of(calls)
+    assert "PartitionFilters" in plan_of(hours.read_call_legs_hour(spark, folder))
+    registered = loads.register_events(spark, replace(settings, inputs=folder))
+    assert rows_of(registered.read()) == rows_of(radio)
+
+
 def test_unusable_sources_are_named(spark):
     with pytest.raises(ValueError, match="no source is configured for ebs"):
         read_feed(spark, {}, EVENTS)
@@ -96,10 +109,9 @@ def test_unusable_sources_are_named(spark):
 
 def test_deliveries_come_in_order_and_must_be_numbered(spark):
     late = [{"batch_no": number} for number in (10, 2, 10)]
-    found = [(number, rows.count()) for number, rows in deliveries(frame(spark, LATE_EVENTS, late))]
-    assert found == [(2, 1), (10, 2)]
+    assert delivery_numbers(frame(spark, LATE_EVENTS, late)) == [2, 10]
     with pytest.raises(ValueError, match="batch_no must be filled"):
-        list(deliveries(frame(spark, LATE_EVENTS, [*late, {"batch_no": None}])))
+        delivery_numbers(frame(spark, LATE_EVENTS, [*late, {"batch_no": None}]))
 
 
 def test_text_lines_keep_their_numbers_across_splits(spark, tmp_path):
@@ -107,8 +119,9 @@ def test_text_lines_keep_their_numbers_across_splits(spark, tmp_path):
     for name, length in lengths.items():
         lines = ("" if number % 7 == 0 else f"line {number}" for number in range(1, length + 1))
         (tmp_path / name).write_text("\r\n".join(lines) + "\r\n")
+    inputs = {EVENT_LINES.name: TextSource(str(tmp_path))}
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        rows = read_feed(spark, {EVENT_LINES.name: TextSource(str(tmp_path))}, EVENT_LINES).collect()
+        rows = read_feed(spark, inputs, EVENT_LINES).collect()
     assert Counter(row.file_name.split("/")[-1] for row in set(rows)) == lengths
     assert all(line == ("" if number % 7 == 0 else f"line {number}") for _, number, line in rows)
 

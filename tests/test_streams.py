@@ -32,6 +32,7 @@ STREAMS = [
     (sessions.follow_activity_sessions, ["ebs"], results_sql.ACTIVITY_SESSIONS),
 ]
 FILING_COLUMNS = ("filed_under", "hour_start", "last_hour")
+MIDNIGHT = 1_696_204_800
 
 
 def fail_after_storing(monkeypatch, batch_number: int):
@@ -94,15 +95,29 @@ def test_a_moved_leg_leaves_nothing_in_its_old_hour(spark, settings):
 
 
 def test_a_late_event_joins_two_sessions_and_reopens_no_others(spark, settings):
-    long_burst = " ".join(f"R2@{time}" for time in range(4_100, 20_001, 300))
-    write_feeds(settings.inputs, ebs=events("a", f"R1@3500 {long_burst} R1@90000"))
+    def seen(eci: int, *seconds: int) -> list[dict]:
+        return events("a", " ".join(f"R{eci}@{MIDNIGHT + second}" for second in seconds))
+
+    write_feeds(settings.inputs, ebs=seen(1, 3_500, 90_000) + seen(2, *range(4_100, 20_001, 300)))
     before = sessions.follow_activity_sessions(spark, settings)
     assert before.read().count() == 3
-    untouched = data_files(before, "last_hour=90000")
+    untouched = data_files(before, f"last_hour={MIDNIGHT + 90_000}")
 
-    write_feeds(settings.inputs, ebs=events("a", "R1@3800"))
+    write_feeds(settings.inputs, ebs=seen(1, 3_800))
     table = sessions.follow_activity_sessions(spark, settings)
     assert rows_of(table.read(), "first_time", "last_time", "event_rows", "cells") == Counter(
-        [(3_500, 20_000, 56, 2), (90_000, 90_000, 1, 1)]
+        [(MIDNIGHT + 3_500, MIDNIGHT + 20_000, 56, 2), (MIDNIGHT + 90_000, MIDNIGHT + 90_000, 1, 1)]
     )
     assert untouched and untouched < data_files(table)
+
+
+@pytest.mark.parametrize("job", [loads.follow_distinct_events, monitors.follow_cell_load])
+def test_junk_labels_and_times_share_one_partition(spark, settings, job):
+    # Deliberately corrupted: times in milliseconds, and labels too long for a folder name.
+    junk = [
+        {"eci": 1, "event_time": (MIDNIGHT + second) * 1_000, "date_hour": f"{second}" * 300}
+        for second in range(50)
+    ]
+    write_feeds(settings.inputs, ebs=junk)
+    table = job(spark, settings)
+    assert (table.read().count(), len(table.partitions())) == (50, 1)
