@@ -158,8 +158,9 @@ def balanced_parts(
     mean_load = total / -(-node_count // nodes_per_part)
 
     steps = coarsen(edges, lambda at, level: merge_with_favourites(at, F.col("weight"), level))
-    line = materialise(ancestry(nodes, [merges for merges, _ in islice(steps, max_levels)]))
-    along = running(line, [], ["path"], F.col("path")[0], sums={"so_far": F.col("load")})
+    paths = materialise(ancestry(nodes, [merges for merges, _ in islice(steps, max_levels)]))
+    line = materialise(paths.repartitionByRange("path").withColumn("block", F.spark_partition_id()))
+    along = running(line, [], ["path"], F.col("block"), sums={"so_far": F.col("load")})
     middle = F.col("so_far") - F.col("load") / 2
     members = along.select("node", "load", F.floor(middle / mean_load).alias("cluster"))
 

@@ -37,6 +37,10 @@ def _cell_loads(events: DataFrame) -> DataFrame:
     return filled(events, "eci").groupBy(F.col("eci").alias("node")).agg(F.count("*").alias("load"))
 
 
+def _sim_uses(events: DataFrame) -> DataFrame:
+    return materialise(phone_sims(events).select("phone", "imsi").distinct())
+
+
 def cell_clusters(events: DataFrame, min_moves: int = 5) -> DataFrame:
     """Each cell with the area that links of at least `min_moves` handovers join it to."""
     links = cell_links(events).toDF("src", "dst", "moves").where(F.col("moves") >= min_moves)
@@ -52,7 +56,7 @@ def identities(events: DataFrame) -> DataFrame:
 
     A number is represented by its least SIM, so only numbers with several SIMs add edges.
     """
-    uses = materialise(phone_sims(events).select("phone", "imsi").distinct())
+    uses = _sim_uses(events)
     uses = lookup(uses, uses.groupBy("phone").agg(F.min("imsi").alias("node")), ["phone"])
     links = without_loops(uses.select(F.col("node").alias("src"), F.col("imsi").alias("dst")))
     grouped = connected_components(uses, links).withColumnRenamed("component", "group_id")
@@ -70,7 +74,7 @@ def caller_influence(calls: DataFrame) -> DataFrame:
 
 def contact_rings(calls: DataFrame, events: DataFrame, max_hops: int = 3) -> DataFrame:
     """The numbers within `max_hops` calls of a suspect: a number that shared a SIM with another."""
-    uses = phone_sims(events).select("phone", "imsi").distinct().where(is_digits("phone"))
+    uses = _sim_uses(events).where(is_digits("phone"))
     shared = uses.groupBy("imsi").count().where(F.col("count") > 1)
     suspects = lookup(uses, shared, ["imsi"], "left_semi").select(F.col("phone").alias("node"))
     rings = nearest_seeds(undirected(call_graph(calls)), suspects.distinct(), max_hops)

@@ -2,9 +2,12 @@
 
 The edges are numbered, partitioned and sorted once, so that an iteration shuffles only scores. A
 hub's edges are dealt into shards, and its score is sent to each of them.
+
+A score is `base * (1 + bonus)`. The base is what every node gets alike, from random jumps and from
+nodes without outgoing edges. So only nodes that receive something need a row.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from celltrail.operators.rows import stack
@@ -44,6 +47,24 @@ def _shares(edges: DataFrame, nodes: DataFrame, partitions: int) -> DataFrame:
     )
 
 
+def _relative_score() -> Column:
+    return 1 + F.coalesce("bonus", F.lit(0.0))
+
+
+def _pass_on(shares: DataFrame, bonuses: DataFrame) -> tuple[DataFrame, float]:
+    """The `amount` of relative score that each node receives in an iteration, and their total."""
+    shards = F.explode(F.sequence(F.lit(0), "last_shard")).alias("shard")
+    senders = bonuses.select(F.col("id").alias("sender"), shards, "bonus")
+    observed = Observation()
+    received = checkpoint(
+        shares.join(senders.hint("merge"), ["sender", "shard"], "left")
+        .groupBy("id", "last_shard")
+        .agg(F.sum(F.col("share") * _relative_score()).alias("amount"))
+        .observe(observed, F.sum("amount").alias("total"))
+    )
+    return received, observed.get["total"]
+
+
 def page_rank(
     edges: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_shard: int = 20_000
 ) -> DataFrame:
@@ -57,27 +78,19 @@ def page_rank(
     if node_count == 0:
         return nodes.select("node", "weight_in", "weight_out", F.lit(0.0).alias("score"))
 
-    # A score is `base`, which every node gets alike, plus the damped amount that it has received.
-    base = 1 / node_count
-    received = nodes.where(F.lit(False)).select("id", "last_shard", F.lit(0.0).alias("amount"))
-    damped = damping * F.coalesce("amount", F.lit(0.0))
-    shards = F.explode(F.sequence(F.lit(0), "last_shard")).alias("shard")
     # Two at least, since Spark would shuffle a single partition again for every join.
     partitions = min(edges.count() // edges_per_shard + 2, shuffle_partitions(edges.sparkSession))
     shares = _shares(edges, nodes, partitions).persist()
+    base = 1 / node_count
+    bonuses = nodes.where(F.lit(False)).select("id", "last_shard", F.lit(0.0).alias("bonus"))
     try:
         for _ in range(iterations):
-            senders = received.select(F.col("id").alias("sender"), shards, "amount")
-            passed_on = Observation()
-            received = checkpoint(
-                shares.join(senders.hint("merge"), ["sender", "shard"], "left")
-                .groupBy("id", "last_shard")
-                .agg(F.sum(F.col("share") * (damped + base)).alias("amount"))
-                .observe(passed_on, F.sum("amount").alias("total"))
-            )
-            base = (1 - damping * passed_on.get["total"]) / node_count
+            received, total = _pass_on(shares, bonuses)
+            passed = damping * base
+            base = (1 - passed * total) / node_count
+            bonuses = received.withColumn("bonus", F.col("amount") * (passed / base))
     finally:
         shares.unpersist()
-    return nodes.join(received, "id", "left").select(
-        "node", "weight_in", "weight_out", (damped + base).alias("score")
+    return nodes.join(bonuses, "id", "left").select(
+        "node", "weight_in", "weight_out", (base * _relative_score()).alias("score")
     )

@@ -1,5 +1,8 @@
 """Setting aside rows that a table has no place for, so that no input row goes missing."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,19 +10,20 @@ from celltrail.functions.phones import is_filled
 from celltrail.sinks.tables import Table
 
 
-def _admit(table: Table, rows: DataFrame, commit: str, fault: Column) -> DataFrame:
-    table.log("quarantine", commit, rows.withColumn("reason", fault).where(fault.isNotNull()))
-    return rows.where(fault.isNull())
+def _admit(table: Table, rows: DataFrame, commit: str, **faults: Column) -> DataFrame:
+    """The rows without any of `faults`, which must never be null. The others are logged."""
+    is_faulty = reduce(or_, faults.values())
+    reason = F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
+    table.log("quarantine", commit, rows.where(is_faulty).withColumn("reason", reason))
+    return rows.where(~is_faulty)
 
 
 def admit_calls(table: Table, calls: DataFrame, commit: str) -> DataFrame:
     """The legs that have a key and a partition. The others go to `<table>_quarantine`."""
-    fault = F.when(F.col("call_id").isNull(), "missing_key").when(
-        ~is_filled("part_date") | F.col("part_hour").isNull(), "missing_partition"
-    )
-    return _admit(table, calls, commit, fault)
+    unfiled = ~is_filled("part_date") | F.isnull("part_hour")
+    return _admit(table, calls, commit, missing_key=F.isnull("call_id"), missing_partition=unfiled)
 
 
 def admit_events(table: Table, events: DataFrame, commit: str) -> DataFrame:
     """The events that have an hour label. The others go to `<table>_quarantine`."""
-    return _admit(table, events, commit, F.when(~is_filled("date_hour"), "missing_partition"))
+    return _admit(table, events, commit, missing_partition=~is_filled("date_hour"))

@@ -6,6 +6,9 @@ subscriber is spread over many tasks and a row only meets rows that are close in
 
 Both sides are shuffled directly under each join, which lets adaptive execution split any
 partition that is still too large, such as one holding many copies of a single row.
+
+The time joins are always merge joins. Both sides grow with the feeds, and Spark would find them
+fit for a broadcast by their compressed files, before the rows are copied into slots.
 """
 
 from collections.abc import Sequence
@@ -72,7 +75,7 @@ def band_join(
     conditions.append(within(F.col(mark_time), F.col(anchor_time), tolerance))
     return (
         anchors.withColumn(_SLOT, keyed_slot(keys, F.shiftright(anchor_time, slot_bits)))
-        .join(offers, conditions, how)
+        .join(offers.hint("merge"), conditions, how)
         .drop(_SLOT, *mark_keys.values())
     )
 
@@ -107,7 +110,7 @@ def interval_join(
     )
     placed = points.withColumn(_SLOT, on_ring(F.shiftright(point_time, slot_bits)))
     return (
-        covers.join(placed, [_SLOT, *keys])
+        covers.join(placed.hint("merge"), [_SLOT, *keys])
         .where(F.col(point_time).between(F.col(start), F.col(end)))
         .drop(_SLOT)
     )

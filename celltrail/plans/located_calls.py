@@ -53,22 +53,29 @@ def cell_paths(calls: DataFrame, events: DataFrame, tolerance: int = TOLERANCE)
 
 
 def call_traffic(calls: DataFrame, events: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
-    """Legs and bearer seconds per cell and hour. A cell holds a leg until its next sighting."""
+    """Legs and bearer seconds per cell and hour. A cell holds a leg until its next sighting.
+
+    A window's events are reduced to the cells that it visits, which count its legs, and to the last
+    cell of each second, which holds them. Only the seconds are put in order.
+    """
     windows = (
         tightest_windows(call_legs(calls), events, tolerance)
         .groupBy(*_WINDOW)
         .agg(F.count("*").alias("legs"))
     )
-    along = Window.partitionBy(*_WINDOW).orderBy("event_time", "eci")
+    window, details = windows.columns, ("visited", "event_time")
+    along = Window.partitionBy(*_WINDOW, "visited").orderBy("event_time")
     held = F.coalesce(F.lead("event_time").over(along), "deactivate_time") - F.col("event_time")
     return (
-        events_in_windows(windows, _cell_sightings(events).distinct())
-        .withColumn("held", held)
-        .groupBy(*_WINDOW, "legs", "eci")
-        .agg(F.sum("held").alias("held"))
+        events_in_windows(windows, _cell_sightings(events))
+        .withColumn("visited", F.col("eci"))
+        .groupingSets([[*window, detail] for detail in details], *window, *details)
+        .agg(F.max("eci").alias("eci"))
+        .withColumn("held", F.coalesce(held, F.lit(0)))
         .groupBy("eci", "date_hour")
         .agg(
-            F.sum("legs").alias("legs"), F.sum(F.col("legs") * F.col("held")).alias("call_seconds")
+            F.sum(F.when(F.isnotnull("visited"), F.col("legs"))).alias("legs"),
+            F.sum(F.col("legs") * F.col("held")).alias("call_seconds"),
         )
         .withColumn("erlangs", F.col("call_seconds") / HOUR)
     )

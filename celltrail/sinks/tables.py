@@ -5,7 +5,6 @@ when it is done. One job writes to a table at a time.
 """
 
 import logging
-import math
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from functools import reduce
@@ -18,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from celltrail.schemas import TEXT, extend
 from celltrail.scratch import unique_name
-from celltrail.session import shuffle_partitions
 from celltrail.sinks.folders import Folder
 from celltrail.sinks.warehouse import Warehouse, column_list
 
@@ -335,12 +333,13 @@ class BucketedTable(Table):
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's content.
 
-        Shuffles and groups use the same hash, so with a multiple of the groups as partitions each
-        task writes one file. Adaptive execution gives a hot key's partition to several tasks.
+        Each task gets an even stretch of the rows in order of group and key. A group then has few
+        files, and a hot key is cut by its place in the input and gets files of its own.
         """
-        partitions = self.groups * math.ceil(shuffle_partitions(self.spark) / self.groups)
-        spread = rows.select(*self.schema.fieldNames()).hint("rebalance", partitions, self.key)
-        spread.write.insertInto(self.sql_name, overwrite=True)
+        group = F.pmod(F.hash(self.key), F.lit(self.groups))
+        numbered = rows.withColumn("_place", F.monotonically_increasing_id())
+        spread = numbered.repartitionByRange(group, self.key, "_place")
+        spread.select(*self.schema.fieldNames()).write.insertInto(self.sql_name, overwrite=True)
 
     def read_files(self) -> DataFrame:
         """The stored rows in tasks of even size, where `read` may give a whole group to one."""

@@ -39,6 +39,12 @@ def _is_integer_or_empty(field: Column) -> Column:
     return (field == "") | (field.rlike(_INTEGER) & field.try_cast("long").isNotNull())
 
 
+def _is_plainly_sound(line: Column, schema: StructType) -> Column:
+    """A quick test that most sound lines pass: no quotes, and integers too short to overflow."""
+    fields = ("(?:-?[0-9]{1,18})?" if column.dataType == LONG else '[^",]*+' for column in schema)
+    return line.rlike(rf"\A{','.join(fields)}\z")
+
+
 def _classify(lines: DataFrame, schema: StructType) -> DataFrame:
     """Every line but the header, with its `fields` and a `reason` that is null if it is sound."""
     fields = F.col("fields")
@@ -73,5 +79,6 @@ def accepted_rows(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def rejected_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Each unsound line with its first fault: `quoting`, `field_count` or `bad_integer`."""
-    unsound = _classify(lines, schema).where(F.col("reason").isNotNull())
+    doubtful = lines.where(~_is_plainly_sound(F.col("line"), schema))
+    unsound = _classify(doubtful, schema).where(F.col("reason").isNotNull())
     return unsound.select("file_name", "line_no", "line", "reason")

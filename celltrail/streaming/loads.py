@@ -41,12 +41,13 @@ def follow_distinct_events(
     table = PartitionedTable(settings.open_warehouse(spark), table_name, schema, ["filed_under"])
 
     def store(batch: DataFrame, commit: str) -> None:
-        stored = table.read(table.partitions_of(batch)).withColumn("stored", F.lit(True))
-        copies = stack(batch, stored).groupBy(*batch.columns).agg(F.count("stored").alias("stored"))
-        table.append(copies.where(F.col("stored") == 0), commit)
+        hours = table.partitions_of(batch.select("date_hour").distinct().select(filed_under()))
+        both = stack(batch, table.read(hours).withColumn("stored", F.lit(True)))
+        copies = both.groupBy(*EVENTS.columns).agg(F.count("stored").alias("stored"))
+        table.append(copies.where(F.col("stored") == 0).select("*", filed_under()), commit)
 
     events = stack(*(open_stream(spark, settings, feed) for feed in (EVENTS, LATE_EVENTS)))
-    run_stream(events.select(*EVENTS.columns, filed_under()), table, settings, store)
+    run_stream(events.select(*EVENTS.columns), table, settings, store)
     return table
 
 

@@ -1,5 +1,7 @@
 """Every result that SQL can state, compared with that SQL on usual, awkward and empty input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from celltrail.graphs import networks, networks_sql
@@ -114,21 +116,27 @@ CASES = [
     (sessions.stream_activity_sessions, streams_sql.ACTIVITY_SESSIONS),
 ]
 
-every_case = pytest.mark.parametrize(
-    ("query", "statement"), CASES, ids=[query.__name__ for query, _ in CASES]
-)
-
 
-@every_case
-def test_usual_input(spark, small_tables, query, statement):
-    assert_matches_sql(query(spark, small_tables), small_tables, statement)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run side by side because one alone leaves most cores idle."""
 
+    def compare(query, statement, folder) -> int:
+        return assert_matches_sql(query(spark, folder), folder, statement)
 
-@every_case
-def test_awkward_input(spark, awkward_tables, query, statement):
-    assert assert_matches_sql(query(spark, awkward_tables), awkward_tables, statement) > 0
+    pool, started = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            case = test.callspec.params
+            folder = request.getfixturevalue(case["tables"])
+            started[test.name] = pool.submit(compare, case["query"], case["statement"], folder)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@every_case
-def test_empty_input(spark, empty_tables, query, statement):
-    assert_matches_sql(query(spark, empty_tables), empty_tables, statement)
+@pytest.mark.parametrize(("query", "statement"), CASES, ids=[query.__name__ for query, _ in CASES])
+@pytest.mark.parametrize("tables", ["awkward_tables", "empty_tables", "small_tables"])
+def test_result_equals_its_sql(request, comparisons, tables, query, statement):
+    compared_rows = comparisons[request.node.name].result()
+    if tables == "awkward_tables":
+        assert compared_rows > 0

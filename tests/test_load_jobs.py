@@ -93,6 +93,11 @@ def test_a_subscriber_has_one_group_in_both_tables(spark, awkward_tables):
     assert set(values_of(weights, "group_no")) == {0, 1, 2}
 
 
+@pytest.mark.parametrize("trial", [loads.call_leg_audit_columns, loads.store_by_subscriber])
+def test_empty_feeds_give_empty_tables(spark, empty_tables, trial):
+    assert trial(spark, empty_tables).count() == 0
+
+
 def test_grouped_files_are_sorted_and_replaced(spark, settings):
     phones = [str(number * 7 % 31) for number in range(90)]
     write_feeds(

@@ -26,7 +26,7 @@ from celltrail.plans import (
 from celltrail.schemas import ACTIVATE, CALLS, DEACTIVATE
 from celltrail.session import session_options
 from celltrail.sinks.tables import PartitionedTable
-from celltrail.sources.feeds import read_events
+from celltrail.sources.feeds import read_calls, read_events
 from tests.support import HOUR_5, plan_of
 
 CLUSTER = {
@@ -131,11 +131,19 @@ def test_a_hot_key_is_spread_or_reduced_before_any_shuffle(spark, hot_tables, re
     assert worst_share(result) < 0.15
 
 
+@pytest.mark.parametrize("variant", detection.Variant)
+def test_feeds_are_never_broadcast_however_small_their_files(spark, hot_tables, variant):
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        feeds = read_calls(spark, hot_tables), read_events(spark, hot_tables)
+        plan = plan_of(detection.detect_cells(*feeds, variant))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_the_hot_partition_of_a_lookup_is_split(spark, hot_tables):
     rows = read_events(spark, hot_tables)
     result = lookup(rows, rows.groupBy("msisdn").count(), ["msisdn"])
     shuffles(result)
-    assert "SortMergeJoin(skew=true)" in plan_of(result)
+    assert "Join(skew=true)" in plan_of(result)
 
 
 def test_a_sketch_shuffles_a_fraction_of_its_input(spark, hot_tables):
