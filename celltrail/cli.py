@@ -29,6 +29,7 @@ from celltrail.plans import (
 from celltrail.session import build_session
 from celltrail.settings import Settings
 from celltrail.sinks.tables import Table, store_snapshot
+from celltrail.sources.feeds import within_days
 from celltrail.streaming import detection as detection_streams
 from celltrail.streaming import loads as load_streams
 from celltrail.streaming import monitors, sessions
@@ -160,7 +161,10 @@ def build_parser() -> argparse.ArgumentParser:
     report_command = commands.add_parser("report", help="Compute a report and store it as a table.")
     reports = report_command.add_subparsers(required=True, metavar="REPORT")
     for report in REPORTS:
-        _add_command(reports, report).add_argument(
+        command = _add_command(reports, report)
+        command.add_argument("--first-day", help="leave out legs and events filed before this day")
+        command.add_argument("--last-day", help="leave out legs and events filed after this day")
+        command.add_argument(
             "--show", type=int, metavar="ROWS", help="print the schema and some rows, store nothing"
         )
     return parser
@@ -182,7 +186,8 @@ def _run(spark: SparkSession, settings: Settings, arguments: argparse.Namespace)
     if function in JOBS:
         written = function(spark, settings, **options)
         return [written] if isinstance(written, Table) else list(written)
-    rows = function(spark, settings.inputs, **options)
+    inputs = within_days(settings.inputs, arguments.first_day, arguments.last_day)
+    rows = function(spark, inputs, **options)
     if arguments.show is None:
         return [store_snapshot(settings.open_warehouse(spark), function.__name__, rows)]
     rows.printSchema()

@@ -1,13 +1,17 @@
 """The few file operations that restartable writes need, on any Hadoop-compatible storage."""
 
 import json
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
-from celltrail.scratch import unique_name
+
+def unique_name() -> str:
+    """A name that no other run uses, valid both for a folder and for a database."""
+    return f"celltrail_{uuid.uuid4().hex}"
 
 
 class Folder:
@@ -37,6 +41,17 @@ class Folder:
         """Whether the folder exists, or a file or folder under it."""
         return self._files.exists(self._under(relative))
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a single file."""
+        return self._files.isFile(self._root)
+
+    def until_exit(self) -> "Folder":
+        """A subfolder with a new, random name, which is removed when the application ends."""
+        made = self / unique_name()
+        self._files.mkdirs(made._root)
+        self._files.deleteOnExit(made._root)
+        return made
+
     @contextmanager
     def temporary(self) -> Iterator["Folder"]:
         """A subfolder with a new, random name, which is removed again if the block succeeds.

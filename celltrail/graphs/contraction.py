@@ -110,15 +110,18 @@ def merge_with_favourites(edges: DataFrame, affinity: Column, level: int) -> Dat
 
 
 def ancestry(nodes: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
-    """Add to each `node` its `path`: its cluster at every level, from the top down to itself."""
-    paths = None
-    singles = nodes.withColumn("cluster", F.col("node"))
-    for depth, members in enumerate([*reversed(levels), singles]):
-        unmerged = F.array_repeat("cluster", depth)
-        if paths is None:
-            above = unmerged
-        else:
-            members = lookup(members, paths.toDF("cluster", "path"), ["cluster"])
-            above = F.coalesce("path", unmerged)
-        paths = members.withColumn("path", F.concat(above, F.array("cluster"))).drop("cluster")
+    """Add to each `node` its `path`: its cluster at every level, from the top down to itself.
+
+    Paths are built from the top, where levels are smallest, so that the nodes are joined once.
+    """
+    top, *lower = *reversed(levels), nodes.withColumn("cluster", F.col("node"))
+    paths = top.withColumn("path", F.array("cluster")).drop("cluster")
+    for depth, members in enumerate(lower, start=1):
+        # A cluster that took no part in the levels above is its own ancestor in all of them.
+        above = F.coalesce("path", F.array_repeat("cluster", depth))
+        paths = (
+            lookup(members, paths.toDF("cluster", "path"), ["cluster"])
+            .withColumn("path", F.concat(above, F.array("cluster")))
+            .drop("cluster")
+        )
     return paths

@@ -4,6 +4,7 @@ Hours are independent of each other, so every job comes down to choosing hours,
 them in one Spark job and replacing exactly their partitions.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Collection
@@ -30,7 +31,7 @@ from celltrail.sinks.tables import PartitionedTable
 from celltrail.sources.feeds import Inputs, read_calls, read_events, read_feed
 from celltrail.sources.readers import TableSource
 
-TABLE_NAMES = {Variant.TIGHTEST: "cell_detect_01", Variant.PAIRS: "cell_detect_02"}
+logger = logging.getLogger(__name__)
 
 
 def detection_table(spark: SparkSession, settings: Settings, name: str) -> PartitionedTable:
@@ -45,6 +46,13 @@ def replace_hours(
     table.replace_and_record(cells, commit, [(label,) for label in labels])
 
 
+def _is_due(table: PartitionedTable, commit: str) -> bool:
+    if table.has(commit):
+        logger.info("%s: skipping %s, which is already stored", table.sql_name, commit)
+        return False
+    return True
+
+
 def _known_hours(
     settings: Settings,
     table: PartitionedTable,
@@ -79,7 +87,7 @@ def detect_hour(
         raise ValueError("the hourly job needs the settings date and hour")
     label = f"{settings.date}-{settings.hour}"
     cells = _detect_hours(spark, settings, [label], variant)
-    table = detection_table(spark, settings, TABLE_NAMES[variant])
+    table = detection_table(spark, settings, settings.result_table(variant))
     table.replace_and_record(cells, f"hourly-{label}")
     return table
 
@@ -92,7 +100,7 @@ def detect_all(
 ) -> PartitionedTable:
     """Detect every hour of the feeds and make that the whole content of the result table."""
     calls, events = read_calls(spark, settings.inputs), read_events(spark, settings.inputs)
-    table = detection_table(spark, settings, TABLE_NAMES[variant])
+    table = detection_table(spark, settings, settings.result_table(variant))
     table.replace_and_record(detect_cells(calls, events, variant, settings.tolerance), run_id)
     return table
 
@@ -110,13 +118,13 @@ def detect_days(
     Days that `run_id` has finished are skipped, which is how a stopped run goes on. To detect
     finished days again, pass a new `run_id`.
     """
-    table = detection_table(spark, settings, TABLE_NAMES[variant])
+    table = detection_table(spark, settings, settings.result_table(variant))
     labels_by_day = defaultdict(set)
     for label, day in _known_hours(settings, table, first_day, last_day).items():
         labels_by_day[day].add(label)
 
     for day, labels in sorted(labels_by_day.items()):
-        if not table.has(commit := f"{run_id}-{day}"):
+        if _is_due(table, commit := f"{run_id}-{day}"):
             replace_hours(table, _detect_hours(spark, settings, labels, variant), labels, commit)
     return table
 
@@ -144,7 +152,7 @@ def backfill(
         except ValueError:
             return False
 
-    table = detection_table(spark, settings, TABLE_NAMES[variant])
+    table = detection_table(spark, settings, settings.result_table(variant))
     labels = list(filter(in_range, _known_hours(settings, table)))
     replace_hours(table, _detect_hours(spark, settings, labels, variant), labels, run_id)
     return table
@@ -168,17 +176,18 @@ def load_and_detect(
     Tables that `run_id` has finished are skipped, which is how a stopped run goes on.
     """
     calls = calls_table(spark, settings)
-    if not calls.has(run_id):
+    if _is_due(calls, run_id):
         load_calls(spark, settings, run_id=run_id)
     registered = {
         CALLS.name: TableSource(calls.sql_name),
         EVENTS.name: TableSource(register_events(spark, settings).sql_name),
     }
     tables = []
-    for variant, name in TABLE_NAMES.items():
-        tables.append(detection_table(spark, settings, name))
-        if not tables[-1].has(run_id):
+    for variant in Variant:
+        table = detection_table(spark, settings, settings.result_table(variant))
+        if _is_due(table, run_id):
             detect_all(spark, replace(settings, inputs=registered), variant, run_id)
+        tables.append(table)
     return tables
 
 

@@ -46,6 +46,8 @@ def detect_from_groups(
     work skips the row groups that hold only the other's rows.
     """
     events, calls = subscriber_groups(spark, settings, groups)
+    if not (events.is_whole() and calls.is_whole()):
+        raise ValueError(f"first store both feeds in {groups} groups with group_by_subscriber")
     heavy = sorted(_heavy_subscribers(events) | _heavy_subscribers(calls))
 
     def detect(call_rows: DataFrame, event_rows: DataFrame, are_heavy: bool) -> DataFrame:

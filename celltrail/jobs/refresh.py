@@ -11,11 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrail.functions.calls import date_hour
-from celltrail.jobs.detection import TABLE_NAMES, detect_all, detection_table, replace_hours
+from celltrail.jobs.detection import detect_all, detection_table, replace_hours
 from celltrail.jobs.hours import events_of_hours, in_hours, labels_of, legs_of_hours
 from celltrail.operators.rows import greatest_per_key, stack
 from celltrail.plans.detection import Variant, call_legs, detect_leg_cells
-from celltrail.schemas import CALL_PARTITION, CALL_UPDATES, CALLS, EVENTS, LATE_EVENTS, TEXT, struct
+from celltrail.schemas import (
+    CALL_PARTITION,
+    CALL_UPDATES,
+    CALLS,
+    EVENTS,
+    LATE_EVENTS,
+    TEXT,
+    Feed,
+    struct,
+)
 from celltrail.scratch import materialise
 from celltrail.settings import Settings
 from celltrail.sinks.tables import PartitionedTable
@@ -30,11 +39,13 @@ class Changes(StrEnum):
     BOTH = "both"
 
 
-_CHANGE_FEEDS = {
-    Changes.LATE_EVENTS: [LATE_EVENTS],
-    Changes.CORRECTIONS: [CALL_UPDATES],
-    Changes.BOTH: [LATE_EVENTS, CALL_UPDATES],
-}
+def _new_deliveries(
+    table: PartitionedTable, inputs: Inputs, feed: Feed, run_id: str
+) -> dict[int, str]:
+    """The number and the commit name of each delivery that `run_id` has not taken in yet."""
+    delivered = delivery_numbers(read_feed(table.spark, inputs, feed, columns=["batch_no"]))
+    commits = {number: f"{run_id}-{feed.name}-{number}" for number in delivered}
+    return {number: commit for number, commit in commits.items() if not table.has(commit)}
 
 
 def _newest(updates: DataFrame) -> DataFrame:
@@ -61,6 +72,18 @@ def _corrections(
     return newest, labels_of(moved.select(date_hour()))
 
 
+def _store(
+    table: PartitionedTable, cells: DataFrame, labels: set[str], commits: Sequence[str]
+) -> None:
+    """Replace some hours in one write, which is recorded under the first of its deliveries."""
+    first, *others = commits
+    hours = F.explode(F.lit(sorted(labels)).cast("array<string>")).alias("date_hour")
+    table.log("reruns", first, table.spark.range(1).select(hours))
+    replace_hours(table, cells, labels, first)
+    for commit in others:
+        table.mark_done(commit)
+
+
 def refresh_hours(
     spark: SparkSession,
     settings: Settings,
@@ -74,36 +97,28 @@ def refresh_hours(
     are listed in `<table>_reruns`, also those left without rows. Deliveries that `run_id` has taken
     in are not new, so pass another one after the table has been detected afresh.
     """
-    inputs, table = settings.inputs, detection_table(spark, settings, TABLE_NAMES[variant])
-    new, commits = {}, []
-    for feed in _CHANGE_FEEDS[changes]:
-        delivered = delivery_numbers(read_feed(spark, inputs, feed, columns=["batch_no"]))
-        names = {number: f"{run_id}-{feed.name}-{number}" for number in delivered}
-        new[feed.name] = [number for number in delivered if not table.has(names[number])]
-        commits += [names[number] for number in new[feed.name]]
-    if not commits:
-        return table
-
-    labels, event_feeds, corrections = set(), [EVENTS], None
-    if LATE_EVENTS.name in new:
-        labels |= _late_hours(spark, inputs, new[LATE_EVENTS.name])
+    table = detection_table(spark, settings, settings.result_table(variant))
+    inputs, event_feeds, corrections = settings.inputs, [EVENTS], None
+    labels, commits = set(), []
+    if changes in (Changes.LATE_EVENTS, Changes.BOTH):
+        new = _new_deliveries(table, inputs, LATE_EVENTS, run_id)
         event_feeds.append(LATE_EVENTS)
-    if CALL_UPDATES.name in new:
-        corrections, corrected_hours = _corrections(spark, inputs, new[CALL_UPDATES.name])
+        labels |= _late_hours(spark, inputs, list(new))
+        commits += new.values()
+    if changes in (Changes.CORRECTIONS, Changes.BOTH):
+        new = _new_deliveries(table, inputs, CALL_UPDATES, run_id)
+        corrections, corrected_hours = _corrections(spark, inputs, list(new))
         labels |= corrected_hours
+        commits += new.values()
+    if not commits:
+        return table
 
     events = stack(*(events_of_hours(spark, inputs, labels, feed) for feed in event_feeds))
     legs = legs_of_hours(spark, inputs, labels)
     if corrections is not None:
         corrected = call_legs(corrections).where(in_hours(labels))
         legs = stack(legs.join(corrections, "call_id", "left_anti"), corrected)
-
-    first, *others = commits
-    hours = F.explode(F.lit(sorted(labels)).cast("array<string>")).alias("date_hour")
-    table.log("reruns", first, spark.range(1).select(hours))
-    replace_hours(table, detect_leg_cells(legs, events, variant, settings.tolerance), labels, first)
-    for commit in others:
-        table.mark_done(commit)
+    _store(table, detect_leg_cells(legs, events, variant, settings.tolerance), labels, commits)
     return table
 
 

@@ -1,19 +1,32 @@
 """A job that keeps small hourly summaries, from which distinct counts over any period follow."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from celltrail.plans.estimates import area_subscribers, subscriber_sketches
 from celltrail.settings import Settings
-from celltrail.sinks.tables import SnapshotTable, store_snapshot
-from celltrail.sources.feeds import Inputs, read_events
+from celltrail.sinks.tables import PartitionedTable
+from celltrail.sources.feeds import Inputs, read_events, within_days
+
+_LABEL_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def sketch_cells(
-    spark: SparkSession, settings: Settings, table_name: str = "cell_hour_sketches"
-) -> SnapshotTable:
-    """Store a subscriber sketch per cell and hour. `area_subscribers` combines any of them."""
-    sketches = subscriber_sketches(read_events(spark, settings.inputs))
-    return store_snapshot(settings.open_warehouse(spark), table_name, sketches)
+    spark: SparkSession,
+    settings: Settings,
+    day: str | None = None,
+    table_name: str = "cell_hour_sketches",
+) -> PartitionedTable:
+    """Store a subscriber sketch per cell and hour of one day, by default of all days.
+
+    Other days stay as they are. `area_subscribers` combines any choice of the stored rows.
+    """
+    sketches = subscriber_sketches(read_events(spark, within_days(settings.inputs, day, day)))
+    label_date = F.regexp_substr("date_hour", F.lit(_LABEL_DATE))
+    dated = sketches.withColumn("day", F.coalesce(label_date, F.lit("undated")))
+    table = PartitionedTable(settings.open_warehouse(spark), table_name, dated.schema, ["day"])
+    table.replace(dated, None if day is None else [(day,)])
+    return table
 
 
 def approx_cell_subscribers(spark: SparkSession, inputs: Inputs) -> DataFrame:

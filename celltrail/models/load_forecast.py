@@ -2,11 +2,14 @@
 
 Yesterday's count is a noisy guide for a single cell. The forecast starts from the whole network's
 daily rhythm at the cell's own level, and adds the cell's habit of being busier or quieter than
-that, smoothed over neighbouring hours. It works on square roots of counts, on which busy and
-quiet hours are about equally noisy.
+that, smoothed over neighbouring hours. It works on activity, the square root of a count, in which
+busy and quiet hours are about equally noisy.
+
+Hours are numbered from the cutoff: -1 is the last one to learn from, and 0 to 23 are forecast.
 """
 
 from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,63 +29,83 @@ _SMOOTHING = {-2: 0.1, -1: 0.2, 0: 0.35, 1: 0.2, 2: 0.1}
 def _network_history(counts: DataFrame, history_days: int) -> dict[int, float]:
     """The network's activity in each recent hour that the feed really covers.
 
-    An hour with under a tenth of the events of the same hour on the best day is a hole in the feed
-    or a stray clock, and says nothing about load.
+    An hour with under a quarter as many active cells as the same hour on the best day is a hole in
+    the feed or a stray clock, and says nothing about load. Cells are compared rather than events,
+    so that a storm in one cell does not make the ordinary days look like holes.
     """
     recent = counts.where(F.col("hour").between(-24 * history_days, -1))
-    hours = recent.groupBy("hour").agg(F.sum("events"), F.sum(F.sqrt("events"))).collect()
+    hours = recent.groupBy("hour").agg(F.count("*"), F.sum(F.sqrt("events"))).collect()
     best = Counter()
-    for hour, events, _ in hours:
-        best[hour % 24] = max(best[hour % 24], events)
-    return {hour: activity for hour, events, activity in hours if events * 10 >= best[hour % 24]}
+    for hour, cells, _ in hours:
+        best[hour % 24] = max(best[hour % 24], cells)
+    return {hour: activity for hour, cells, activity in hours if cells * 4 >= best[hour % 24]}
 
 
-def load_forecast(events: DataFrame, cutoff: int, history_days: int = 28) -> DataFrame:
-    """The 24 hours from `cutoff` for each cell seen before it: forecast, actual and day before."""
-    if cutoff % HOUR:
-        raise ValueError(f"the cutoff must be the start of an hour, got {cutoff}")
-    hour, hour_of_day = F.col("hour"), F.pmod("hour", F.lit(24))
-    counts = materialise(
-        events.where(is_placed() & (F.col("event_time") < cutoff + DAY))
-        .groupBy("eci", floor_div(F.col("event_time") - cutoff, HOUR).alias("hour"))
-        .agg(F.count("*").alias("events"))
-    )
+def _network_rhythm(history: Mapping[int, float]) -> list[float]:
+    """Each hour's share of the network's activity on a usual day."""
+    days = Counter(hour % 24 for hour in history)
+    usual_day = [0.0] * 24
+    for hour, activity in sorted(history.items()):
+        usual_day[hour % 24] += activity / days[hour % 24]
+    return [activity / (sum(usual_day) or 1) for activity in usual_day]
 
-    history = _network_history(counts, history_days)
-    days = Counter(past % 24 for past in history)
-    rhythm = [0.0] * 24
-    for past, activity in sorted(history.items()):
-        rhythm[past % 24] += activity / days[past % 24]
-    shares = F.lit([part / (sum(rhythm) or 1) for part in rhythm])
 
-    root = F.when(hour.isin(list(history)), F.sqrt("events")).otherwise(0)
+def _known_cells(counts: DataFrame, history: Mapping[int, float]) -> DataFrame:
+    """Each cell seen before the cutoff, with its `usual_day` of activity and that day's `level`.
+
+    `counted` maps the hours from -24 on to their events. It is only reported, never learned from.
+    """
+    hour, days = F.col("hour"), Counter(past % 24 for past in history)
+    activity = F.when(hour.isin(list(history)), F.sqrt("events")).otherwise(0)
     usual_day = [
-        F.sum(F.when(hour_of_day == at, root).otherwise(0)) / (days[at] or 1) for at in _HOURS
+        F.sum(F.when(F.pmod(hour, F.lit(24)) == at, activity).otherwise(0)) / (days[at] or 1)
+        for at in _HOURS
     ]
     last_two_days = F.collect_list(F.when(hour >= -24, F.struct(hour.cast("int"), "events")))
-    cells = (
+    return (
         counts.groupBy("eci")
         .agg(
-            F.array(*usual_day).alias("usual"),
+            F.array(*usual_day).alias("usual_day"),
             F.map_from_entries(last_two_days).alias("counted"),
             F.min(hour).alias("first_hour"),
         )
         .where(F.col("first_hour") < 0)
-        .withColumn("level", F.aggregate("usual", F.lit(0.0), lambda total, part: total + part))
+        .withColumn("level", F.aggregate("usual_day", F.lit(0.0), lambda total, part: total + part))
     )
 
+
+def _expected_events(hour: Column, rhythm: Sequence[float]) -> Column:
+    """The forecast for an hour from 0 to 23, on a row of `_known_cells`."""
+    shares = F.lit(list(rhythm))
+
+    def like_the_network(at: Column) -> Column:
+        return F.col("level") * shares[at]
+
     def habit(distance: int) -> Column:
         at = F.pmod(hour + distance, F.lit(24))
-        return F.col("usual")[at] - F.col("level") * shares[at]
+        return F.col("usual_day")[at] - like_the_network(at)
 
     habits = sum(weight * habit(distance) for distance, weight in _SMOOTHING.items())
-    forecast = F.greatest(F.col("level") * shares[hour] + habits, F.lit(0.0)) ** 2
-    return cells.withColumn("hour", F.explode(F.lit(list(_HOURS)))).select(
+    return F.greatest(like_the_network(hour) + habits, F.lit(0.0)) ** 2
+
+
+def load_forecast(events: DataFrame, cutoff: int, history_days: int = 28) -> DataFrame:
+    """The 24 hours from `cutoff` for each cell seen before it: forecast, actual and day before."""
+    if cutoff % HOUR:
+        raise ValueError(f"the cutoff must be the start of an hour, got {cutoff}")
+    counts = materialise(
+        events.where(is_placed() & (F.col("event_time") < cutoff + DAY))
+        .groupBy("eci", floor_div(F.col("event_time") - cutoff, HOUR).alias("hour"))
+        .agg(F.count("*").alias("events"))
+    )
+    history, hour = _network_history(counts, history_days), F.col("hour")
+    cell_hours = _known_cells(counts, history).withColumn("hour", F.explode(F.lit(list(_HOURS))))
+    return cell_hours.select(
         "eci",
         (hour.cast("long") * HOUR + cutoff).alias("hour_start"),
         F.coalesce(F.col("counted")[hour], F.lit(0)).alias("actual_events"),
         F.coalesce(F.col("counted")[hour - 24], F.lit(0)).alias("previous_day_events"),
-        forecast.alias("forecast_events"),
+        _expected_events(hour, _network_rhythm(history)).alias("forecast_events"),
     )
 
 

@@ -1,6 +1,6 @@
 """Declared schemas of the input feeds, and the check that holds data to them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
@@ -29,11 +29,14 @@ def extend(schema: StructType, **columns: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class Feed:
-    """A named input. A remote read is split into parallel fetches along `split_column`."""
+    """A named input."""
 
     name: str
     schema: StructType
+    #: The integer column along which a remote read is split into parallel fetches.
     split_column: str
+    #: The text column that begins with the date a row is filed under, if there is one.
+    date_column: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -43,9 +46,10 @@ class Feed:
 EVENTS = Feed(
     "ebs",
     struct(event_id=TEXT, msisdn=TEXT, imsi=LONG, eci=LONG, event_time=LONG, date_hour=TEXT),
-    "event_time",
+    split_column="event_time",
+    date_column="date_hour",
 )
-LATE_EVENTS = Feed("ebs_late", extend(EVENTS.schema, batch_no=LONG), "event_time")
+LATE_EVENTS = replace(EVENTS, name="ebs_late", schema=extend(EVENTS.schema, batch_no=LONG))
 
 CALLS = Feed(
     "sip_invite",
@@ -65,9 +69,12 @@ CALLS = Feed(
         part_date=TEXT,
         part_hour=LONG,
     ),
-    "start_ts",
+    split_column="start_ts",
+    date_column="part_date",
+)
+CALL_UPDATES = replace(
+    CALLS, name="sip_invite_updates", schema=extend(CALLS.schema, ts=LONG, batch_no=LONG)
 )
-CALL_UPDATES = Feed("sip_invite_updates", extend(CALLS.schema, ts=LONG, batch_no=LONG), "start_ts")
 CALL_PARTITION = ("part_date", "part_hour")
 
 CSV_LINES = struct(file_name=TEXT, line_no=LONG, line=TEXT)

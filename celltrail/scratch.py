@@ -1,10 +1,11 @@
 """Intermediate results on shared storage, where they outlive any single executor."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from celltrail.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -25,11 +26,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def unique_name() -> str:
-    """A name that no other run uses, valid both for a folder and for a database."""
-    return f"celltrail_{uuid.uuid4().hex}"
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, store them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -42,6 +38,6 @@ def materialise(rows: DataFrame) -> DataFrame:
     Spark then broadcasts the result if it is under the session's threshold and shuffles it if not.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/{unique_name()}"
+    path = (Folder(spark, shared_folder(spark)).until_exit() / "rows").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

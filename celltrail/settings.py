@@ -7,9 +7,10 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from celltrail.plans.detection import TOLERANCE
+from celltrail.folders import unique_name
+from celltrail.plans.detection import TOLERANCE, Variant
 from celltrail.schemas import FEEDS
-from celltrail.scratch import shared_folder, unique_name
+from celltrail.scratch import shared_folder
 from celltrail.sinks.warehouse import Warehouse
 from celltrail.sources.feeds import Inputs
 from celltrail.sources.readers import JdbcSource, ParquetSource, Source, TableSource, TextSource
@@ -32,6 +33,9 @@ class Settings:
     warehouse: str
     #: The database in which tables are registered.
     database: str = "default"
+    #: The tables that the two variants of detection write.
+    tightest_table: str = "cell_detect_01"
+    pairs_table: str = "cell_detect_02"
     #: The UTC date and hour that the hourly jobs work on.
     date: str | None = None
     hour: int | None = None
@@ -45,6 +49,8 @@ class Settings:
     def __post_init__(self):
         if self.tolerance < 0:
             raise ValueError(f"tolerance must not be negative, got {self.tolerance}")
+        if self.tightest_table.lower() == self.pairs_table.lower():
+            raise ValueError("the two variants need a table each, or one would replace the other")
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Settings":
@@ -70,6 +76,10 @@ class Settings:
         name = unique_name()
         return cls(inputs, f"{shared_folder(spark)}/{name}", name, **parameters)
 
+    def result_table(self, variant: Variant) -> str:
+        """The name of the table that a variant of detection writes."""
+        return self.pairs_table if Variant(variant) == Variant.PAIRS else self.tightest_table
+
     def open_warehouse(self, spark: SparkSession) -> Warehouse:
         """The configured warehouse, with its database created if need be."""
         return Warehouse(spark, self.warehouse, self.database)

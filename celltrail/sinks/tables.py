@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from celltrail.folders import Folder, unique_name
 from celltrail.schemas import TEXT, extend
-from celltrail.scratch import unique_name
-from celltrail.sinks.folders import Folder
 from celltrail.sinks.warehouse import Warehouse, column_list
 
 logger = logging.getLogger(__name__)
@@ -340,6 +339,11 @@ class BucketedTable(Table):
         numbered = rows.withColumn("_place", F.monotonically_increasing_id())
         spread = numbered.repartitionByRange(group, self.key, "_place")
         spread.select(*self.schema.fieldNames()).write.insertInto(self.sql_name, overwrite=True)
+        self.folder.add_note(_READY, {"groups": self.groups})
+
+    def is_whole(self) -> bool:
+        """Whether the table has been written, and its last `replace` has finished."""
+        return self.folder.read_note(_READY) is not None
 
     def read_files(self) -> DataFrame:
         """The stored rows in tasks of even size, where `read` may give a whole group to one."""

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from celltrail.folders import Folder
 from celltrail.schemas import conform
-from celltrail.sinks.folders import Folder
 
 
 def checked_name(name: str) -> str:

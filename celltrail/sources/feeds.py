@@ -1,13 +1,14 @@
 """Reading a feed under its declared schema, wherever it comes from."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from celltrail.schemas import CALLS, EVENTS, Feed, SchemaError, conform
+from celltrail.schemas import CALLS, EVENTS, FEEDS, Feed, SchemaError, conform
 from celltrail.scratch import checkpoint
-from celltrail.sources.readers import Bounds, ParquetSource, Source
+from celltrail.sources.readers import Bounds, DaysOf, ParquetSource, Source
 
 #: A folder that holds each feed as `<feed name>.parquet`, or a source for each feed name.
 Inputs = str | PathLike | Mapping[str, Source]
@@ -22,6 +23,19 @@ def source_of(inputs: Inputs, feed: Feed) -> Source:
     return inputs[feed.name]
 
 
+def within_days(inputs: Inputs, first_day: str | None, last_day: str | None) -> Inputs:
+    """`inputs` with legs and events limited to those filed in a range of days, ends included."""
+    if first_day is None and last_day is None:
+        return inputs
+    days = [None if day is None else date.fromisoformat(day) for day in (first_day, last_day)]
+    sources = {}
+    for feed in FEEDS:
+        if not isinstance(inputs, Mapping) or feed.name in inputs:
+            source = source_of(inputs, feed)
+            sources[feed.name] = DaysOf(source, *days) if feed.date_column else source
+    return sources
+
+
 def read_feed(
     spark: SparkSession,
     inputs: Inputs,
@@ -58,10 +72,8 @@ def stream_feed(
     spark: SparkSession, inputs: Inputs, feed: Feed, files_per_batch: int | None = None
 ) -> DataFrame:
     """A feed as a stream under its declared schema, at most `files_per_batch` files at a time."""
-    reader = spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return conform(source_of(inputs, feed).stream(reader, feed), feed.schema, feed.name)
+    options = {} if files_per_batch is None else {"maxFilesPerTrigger": str(files_per_batch)}
+    return conform(source_of(inputs, feed).stream(spark, feed, options), feed.schema, feed.name)
 
 
 def delivery_numbers(rows: DataFrame) -> list[int]:

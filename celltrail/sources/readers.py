@@ -4,13 +4,15 @@ import os
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from celltrail.folders import Folder
 from celltrail.operators.joins import lookup
-from celltrail.schemas import Feed, struct
+from celltrail.schemas import Feed, conform, struct
 
 Bounds = tuple[int, int]
 
@@ -25,7 +27,7 @@ class Source:
         """All rows, lazily. `bounds` says where most wanted values of the split column lie."""
         raise NotImplementedError
 
-    def stream(self, reader: DataStreamReader, feed: Feed) -> DataFrame:
+    def stream(self, spark: SparkSession, feed: Feed, options: Mapping[str, str]) -> DataFrame:
         """The rows as a stream."""
         raise ValueError(f"{feed.name} cannot be streamed from a {type(self).__name__}")
 
@@ -50,11 +52,23 @@ class ParquetSource(Source):
         schema = struct(**{name: found[name] for name in rows.columns})
         return spark.read.schema(schema).parquet(self.path)
 
-    def stream(self, reader: DataStreamReader, feed: Feed) -> DataFrame:
-        # A file stream rejects the plain path of a single file but accepts a pattern for it.
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
-        literal_name = re.sub(r"([,{}])", r"\\\1", name)
-        return reader.schema(feed.schema).parquet(f"{parent}{slash}{{{literal_name}}}")
+    def stream(self, spark: SparkSession, feed: Feed, options: Mapping[str, str]) -> DataFrame:
+        self._check_present_files(spark, feed)
+        path = self.path
+        if Folder(spark, path).is_file():
+            # A file stream rejects the plain path of a single file but accepts a pattern for it.
+            parent, slash, name = path.rpartition("/")
+            literal_name = re.sub(r"([,{}])", r"\\\1", name)
+            path = f"{parent}{slash}{{{literal_name}}}"
+        return spark.readStream.options(**options).schema(feed.schema).parquet(path)
+
+    def _check_present_files(self, spark: SparkSession, feed: Feed) -> None:
+        """A stream would read a missing column as null. It may start before the first file."""
+        try:
+            conform(self.load(spark, feed), feed.schema, feed.name)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
 
 
 @dataclass(frozen=True)
@@ -66,8 +80,8 @@ class TableSource(Source):
     def load(self, spark: SparkSession, feed: Feed, bounds: Bounds | None = None) -> DataFrame:
         return spark.table(self.name)
 
-    def stream(self, reader: DataStreamReader, feed: Feed) -> DataFrame:
-        return reader.table(self.name)
+    def stream(self, spark: SparkSession, feed: Feed, options: Mapping[str, str]) -> DataFrame:
+        return spark.readStream.options(**options).table(self.name)
 
 
 @dataclass(frozen=True)
@@ -142,3 +156,25 @@ class TextSource(Source):
         )
         line_no = (F.col("id") + F.col("shift")).alias("line_no")
         return lookup(lines, shifts, split).select("file_name", line_no, "line")
+
+
+@dataclass(frozen=True)
+class DaysOf(Source):
+    """The rows of another source that are filed from `first_day` to `last_day`."""
+
+    source: Source
+    first_day: date | None
+    last_day: date | None
+
+    @property
+    def remote(self) -> bool:
+        return self.source.remote
+
+    def load(self, spark: SparkSession, feed: Feed, bounds: Bounds | None = None) -> DataFrame:
+        # Comparing the text itself, unlike parsing it, is a filter that every source can apply.
+        rows, filed = self.source.load(spark, feed, bounds), F.col(feed.date_column)
+        if self.first_day:
+            rows = rows.where(filed >= str(self.first_day))
+        if self.last_day:
+            rows = rows.where(filed < str(self.last_day + timedelta(days=1)))
+        return rows

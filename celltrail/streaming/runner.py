@@ -29,6 +29,7 @@ def run_stream(
         trigger = {"processingTime": f"{settings.trigger_seconds} seconds"}
     query = (
         rows.writeStream.outputMode("update")
+        .queryName(table.sql_name)
         .foreachBatch(lambda batch, number: store(batch, f"stream-{number}"))
         .option("checkpointLocation", (table.warehouse.folder / f"_streams/{table.name}").path)
         .trigger(**trigger)

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from celltrail.scratch import unique_name
+from celltrail.folders import unique_name
 from celltrail.session import build_session
 from celltrail.settings import Settings
 from tests.awkward import awkward_feeds

@@ -33,12 +33,14 @@ def test_a_job_prints_the_table_that_it_wrote(spark, settings, run, capsys):
     assert values_of(spark.table(table), "eci") == [7, 8]
 
 
-def test_a_report_is_stored_under_its_name_and_follows_the_tolerance(spark, settings, run):
+def test_a_report_is_stored_under_its_name_and_follows_its_options(spark, settings, run):
     table = f"{settings.database}.bearer_edge_matches"
     run("report bearer-edge-matches")
     assert values_of(spark.table(table), "offset_seconds") == [-2, 0]
     run("report bearer-edge-matches --tolerance 1")
     assert values_of(spark.table(table), "offset_seconds") == [0]
+    run("report bearer-edge-matches --first-day 2023-10-02")
+    assert spark.table(table).count() == 0
 
 
 def test_a_read_check_shows_its_schema_and_stores_nothing(spark, settings, run, capsys):
@@ -85,6 +87,7 @@ def test_each_feed_may_have_its_own_source(tmp_path):
     [
         ("", "missing settings .*: inputs"),
         ('inputs = "in"\ntolerence = 3', "unknown settings .*: tolerence"),
+        ('inputs = "in"\npairs_table = "cell_detect_01"', "need a table each"),
         ('inputs.radio = { path = "in" }', "unknown feed radio"),
         ('inputs.ebs = { kind = "orc" }', "kind of ebs must be one of"),
         ('inputs.ebs = { kind = "table", path = "in" }', "bad options for ebs"),

@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from celltrail.jobs import detection, loads
+from celltrail.jobs.grouped_detection import detect_from_groups
 from celltrail.jobs.refresh import Changes, refresh_hours, rerun_hours
 from celltrail.plans.detection import Variant
 from celltrail.sinks.tables import PartitionedTable
@@ -138,6 +139,18 @@ def test_a_refresh_takes_in_new_deliveries_without_undoing_earlier_ones(spark, s
     assert untouched and untouched < data_files(table) == data_files(refresh_hours(spark, settings))
 
 
+def test_grouped_detection_needs_the_groups_and_serves_both_variants(spark, settings):
+    deliver_calls(settings, "2023-10-01-5")
+    with pytest.raises(ValueError, match="first store both feeds in 4 groups"):
+        detect_from_groups(spark, settings)
+
+    radio = events("fleet", "A1@99 A1@100 D1@200") + events("fleet", "R1@150") * 50
+    write_feeds(settings.inputs, sip_invite=[call(1, 100, 200, "fleet")] * 20, ebs=radio)
+    loads.group_by_subscriber(spark, settings)
+    table = detect_from_groups(spark, settings, variant=Variant.PAIRS)
+    assert rows_of(table.read(), "msisdn") == {("a",): 2, ("fleet",): 20 * (53 + 52)}
+
+
 def test_the_whole_flow_goes_on_from_the_first_unfinished_table(spark, settings):
     deliver_calls(settings, "2023-10-01-5")
     with stopped_at(PartitionedTable, "replace", lambda table, *_: table.name == "cell_detect_02"):

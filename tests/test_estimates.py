@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from celltrail.jobs.summaries import approx_cell_subscribers
+from celltrail.jobs.summaries import approx_cell_subscribers, sketch_cells
 from celltrail.plans import estimates
 from tests.awkward import awkward_feeds
 from tests.support import HOUR_5, call, write_feeds
@@ -54,6 +54,17 @@ def test_distinct_subscribers_per_area(spark, feeds, tables):
     assert sorted(map(tuple, approx_cell_subscribers(spark, tables).collect())) == wanted
 
 
+def test_sketches_of_separate_days_combine(spark, settings):
+    days = {"2023-10-01": ["a", "b"], "2023-10-02": ["b", "c"], "2023-10-03": ["d"]}
+    radio = [
+        {"msisdn": phone, "eci": 1, "date_hour": f"{day}-5"} for day in days for phone in days[day]
+    ]
+    write_feeds(settings.inputs, ebs=radio)
+    for day in ("2023-10-01", "2023-10-02", "2023-10-02"):
+        table = sketch_cells(spark, settings, day)
+    assert ("all", 0, 4, 3) in estimates.area_subscribers(table.read()).collect()
+
+
 def test_quantiles_of_call_phases(spark, feeds, tables):
     durations = defaultdict(list)
     for leg in feeds["sip_invite"]:

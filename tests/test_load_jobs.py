@@ -10,9 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from celltrail.folders import Folder
 from celltrail.jobs import ingest, loads, loads_sql, upserts
 from celltrail.schemas import USERS, SchemaError
-from celltrail.sinks.folders import Folder
 from celltrail.sinks.tables import SnapshotTable
 from tests.support import (
     assert_matches_sql,

@@ -4,8 +4,10 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from celltrail.scratch import CHECKPOINT_SETTING, checkpoint, materialise, shared_folder
+from tests.support import rows_of
 
 
 def session_without_a_folder(master: str) -> Mock:
@@ -24,6 +26,20 @@ def test_results_are_stored_in_the_configured_folder(spark, store):
     assert set(folder.rglob("part-*")) - before
 
 
+@pytest.mark.parametrize("store", [checkpoint, materialise])
+def test_stored_results_do_not_depend_on_any_executor(spark, store):
+    # The clock would give other values if the rows were computed again.
+    clock = F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).alias("clock")
+    stored = store(spark.range(20).select(clock).repartition(3))
+    before = rows_of(stored)
+
+    local_executor = spark.sparkContext._jsc.sc().env()
+    local_executor.mapOutputTracker().removeOutputsOnExecutor(local_executor.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert rows_of(stored) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://localhost:6443"])
 def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -6,12 +6,12 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from celltrail.folders import unique_name
 from celltrail.jobs import detection, hours, loads
-from celltrail.schemas import CALLS, EVENT_LINES, EVENTS, LATE_EVENTS, LONG, TEXT, struct
-from celltrail.scratch import unique_name
+from celltrail.schemas import CALLS, EVENT_LINES, EVENTS, LATE_EVENTS, LONG, TEXT, USERS, struct
 from celltrail.session import session_options
 from celltrail.sources.csv_exports import accepted_rows, rejected_lines
-from celltrail.sources.feeds import delivery_numbers, read_feed, stream_feed
+from celltrail.sources.feeds import delivery_numbers, read_feed, stream_feed, within_days
 from celltrail.sources.readers import JdbcSource, TableSource, TextSource
 from tests.support import (
     HOUR_5,
@@ -100,6 +100,24 @@ def test_partitioned_folders_keep_their_declared_types(spark, settings, tmp_path
     assert rows_of(registered.read()) == rows_of(radio)
 
 
+@pytest.mark.parametrize(
+    ("first_day", "last_day", "kept"),
+    [("2023-09-30", "2023-09-30", [1]), ("2023-09-30", None, [1, 2]), (None, "2023-09-30", [0, 1])],
+)
+def test_feeds_can_be_limited_to_some_days(spark, settings, first_day, last_day, kept):
+    days = list(enumerate(["2023-09-29", "2023-09-30", "2023-10-01"]))
+    write_feeds(
+        settings.inputs,
+        sip_invite=[{}, *({"call_id": number, "part_date": day} for number, day in days)],
+        ebs=[{}, *({"eci": number, "date_hour": f"{day}-9"} for number, day in days)],
+        user_profiles=[{"user_id": 1}],
+    )
+    inputs = within_days(settings.inputs, first_day, last_day)
+    assert values_of(read_feed(spark, inputs, CALLS), "call_id") == kept
+    assert values_of(read_feed(spark, inputs, EVENTS), "eci") == kept
+    assert read_feed(spark, inputs, USERS).count() == 1
+
+
 def test_unusable_sources_are_named(spark):
     with pytest.raises(ValueError, match="no source is configured for ebs"):
         read_feed(spark, {}, EVENTS)

@@ -1,11 +1,17 @@
 """Streams end with the same tables however their input is cut, ordered and interrupted."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
+from celltrail.jobs.loads import register_events
+from celltrail.schemas import CALLS, SchemaError
+from celltrail.sources.readers import TableSource
 from celltrail.streaming import detection, loads, monitors, results_sql, sessions
 from tests.awkward import awkward_feeds
 from tests.support import (
@@ -13,6 +19,7 @@ from tests.support import (
     call,
     data_files,
     events,
+    frame,
     rows_of,
     side_table,
     values_of,
@@ -75,6 +82,51 @@ def test_each_file_can_be_a_commit_of_its_own(spark, settings):
     assert list(rows_of(side_table(table, "quarantine"), "commit_id").values()) == [1, 1]
 
 
+def test_a_partitioned_folder_is_followed_from_before_its_first_file(spark, settings, tmp_path):
+    folder = tmp_path / "arriving" / "sip_invite.parquet"
+    folder.mkdir(parents=True)
+    settings = replace(settings, inputs=folder.parent)
+    assert loads.follow_calls(spark, settings).read().count() == 0
+
+    legs = frame(spark, CALLS, [call(1, 1, 2, "a"), call(2, 1, 2, "a", hour=6)])
+    legs.write.partitionBy("part_date", "part_hour").parquet(str(folder), "append")
+    assert rows_of(loads.follow_calls(spark, settings).read()) == rows_of(legs)
+
+
+def test_a_registered_table_is_followed_until_the_stream_is_stopped(spark, settings):
+    registered = {"ebs": TableSource(register_events(spark, settings).sql_name)}
+    endless = replace(settings, inputs=registered, trigger_seconds=1)
+    name = f"{settings.database}.subscriber_last_cell"
+
+    def deliver(timeline: str) -> list:
+        # Written elsewhere first, so that the running stream never sees half a file.
+        staged = Path(write_feeds(Path(settings.inputs, timeline), ebs=events("a", timeline)))
+        (file,) = (staged / "ebs.parquet").iterdir()
+        file.rename(Path(settings.inputs, "ebs.parquet", f"{timeline}.parquet"))
+        # Twice, since the first wait may end with a listing made before the file arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return values_of(spark.table(name), "eci")
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(monitors.follow_last_cells, spark, endless)
+        while not (job.done() or spark.streams.active):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            assert query.name == name
+            assert [deliver("A1@10"), deliver("R2@20")] == [[1], [2]]
+        finally:
+            query.stop()
+    assert job.result().sql_name == name
+
+
+def test_a_stream_does_not_start_on_files_that_lack_a_column(spark, settings, tmp_path):
+    frame(spark, CALLS, [{}]).drop("call_id").write.parquet(str(tmp_path / "sip_invite.parquet"))
+    with pytest.raises(SchemaError, match="column call_id is missing"):
+        loads.follow_calls(spark, replace(settings, inputs=tmp_path))
+
+
 def test_a_late_edge_takes_back_the_rows_of_a_wider_window(spark, settings):
     radio = events("a", "A1@98 R2@99 D3@200")
     write_feeds(settings.inputs, sip_invite=[call(1, 100, 200, "a")], ebs=radio)

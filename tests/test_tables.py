@@ -1,13 +1,14 @@
 """Table writes, also when they are stopped half-way and repeated."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from celltrail.folders import Folder
 from celltrail.schemas import LONG, TEXT, SchemaError, struct
 from celltrail.session import session_options
-from celltrail.sinks.folders import Folder
 from celltrail.sinks.tables import ExternalTable, PartitionedTable, SnapshotTable
 from tests.support import data_files, rows_of, stopped_at, table_of, values_of
 
@@ -174,6 +175,15 @@ def test_a_stopped_snapshot_keeps_a_complete_commit(warehouse, rows, owner, step
     assert values_of(table.read(), "item") == [3]
 
 
+def test_a_warehouse_may_have_spaces_and_signs_in_its_path(spark, settings, rows):
+    warehouse = replace(settings, warehouse=f"{settings.warehouse} 100%/").open_warehouse(spark)
+    for commit in ("first", "second"):
+        partitioned, snapshot = by_hour(warehouse), SnapshotTable(warehouse, "copy", SCHEMA)
+        partitioned.append(rows(("d", 1, 10)), commit)
+        snapshot.rewrite(partitioned.read(), commit)
+    assert values_of(snapshot.read(), "item") == [10, 10]
+
+
 def test_somebody_elses_table_is_reported_not_replaced(warehouse, tmp_path):
     by_hour(warehouse)
     with pytest.raises(ValueError, match="already registered"):
