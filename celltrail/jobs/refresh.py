@@ -4,7 +4,7 @@ Only the hours that new deliveries touch are detected again. They are detected w
 so far, so a later refresh never undoes an earlier one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +13,9 @@ from pyspark.sql import functions as F
 from celltrail.functions.calls import date_hour
 from celltrail.jobs.detection import detect_all, detection_table, replace_hours
 from celltrail.jobs.hours import events_of_hours, in_hours, labels_of, legs_of_hours
-from celltrail.operators.rows import greatest_per_key, stack
+from celltrail.operators.rows import filled, greatest_per_key, stack
 from celltrail.plans.detection import Variant, call_legs, detect_leg_cells
-from celltrail.schemas import (
-    CALL_PARTITION,
-    CALL_UPDATES,
-    CALLS,
-    EVENTS,
-    LATE_EVENTS,
-    TEXT,
-    Feed,
-    struct,
-)
+from celltrail.schemas import CALL_PARTITION, CALL_UPDATES, CALLS, LATE_EVENTS, TEXT, struct
 from celltrail.scratch import materialise
 from celltrail.settings import Settings
 from celltrail.sinks.tables import PartitionedTable
@@ -39,43 +30,37 @@ class Changes(StrEnum):
     BOTH = "both"
 
 
-def _new_deliveries(
-    table: PartitionedTable, inputs: Inputs, feed: Feed, run_id: str
-) -> dict[int, str]:
-    """The number and the commit name of each delivery that `run_id` has not taken in yet."""
-    delivered = delivery_numbers(read_feed(table.spark, inputs, feed, columns=["batch_no"]))
-    commits = {number: f"{run_id}-{feed.name}-{number}" for number in delivered}
+def _new_deliveries(table: PartitionedTable, rows: DataFrame, prefix: str) -> dict[int, str]:
+    """The number and the commit name of each delivery that the table has not taken in yet."""
+    commits = {number: f"{prefix}-{number}" for number in delivery_numbers(rows)}
     return {number: commit for number, commit in commits.items() if not table.has(commit)}
 
 
 def _newest(updates: DataFrame) -> DataFrame:
-    return greatest_per_key(updates, ["call_id"], ["ts", "batch_no"])
-
-
-def _late_hours(spark: SparkSession, inputs: Inputs, new: Sequence[int]) -> set[str]:
-    """The hours that the `new` deliveries of late events are filed under."""
-    is_new = F.col("batch_no").isin(new)
-    return labels_of(read_feed(spark, inputs, LATE_EVENTS, is_new, ["date_hour"]))
+    return greatest_per_key(filled(updates, "call_id"), ["call_id"], ["ts", "batch_no"])
 
 
 def _corrections(
-    spark: SparkSession, inputs: Inputs, new: Sequence[int]
+    filed: DataFrame, updates: DataFrame, new: Collection[int]
 ) -> tuple[DataFrame, set[str]]:
     """Each call's newest correction, and the hours that `new` deliveries made it leave or enter."""
-    is_new = F.col("batch_no").isin(new)
-    updates = read_feed(spark, inputs, CALL_UPDATES, F.col("call_id").isNotNull())
+    is_new = F.col("batch_no").isin(list(new))
     newest = materialise(_newest(updates))
-    filed = read_feed(spark, inputs, CALLS, columns=("call_id", *CALL_PARTITION))
-    before = stack(filed, _newest(updates.where(~is_new)))
-    after = newest.where(is_new)
+    before, after = stack(filed, _newest(updates.where(~is_new))), newest.where(is_new)
     moved = stack(before.join(after, "call_id", "left_semi"), after)
     return newest, labels_of(moved.select(date_hour()))
 
 
+def rerun_hours(table: PartitionedTable, commits: Sequence[str] | None = None) -> set[str]:
+    """The hours that refreshes have set out to detect again, by default under any commit."""
+    partitions = None if commits is None else [(commit,) for commit in commits]
+    return labels_of(table.side_table("reruns", struct(date_hour=TEXT)).read(partitions))
+
+
 def _store(
     table: PartitionedTable, cells: DataFrame, labels: set[str], commits: Sequence[str]
 ) -> None:
-    """Replace some hours in one write, which is recorded under the first of its deliveries."""
+    """List some hours and then replace them, in one write named after its first delivery."""
     first, *others = commits
     hours = F.explode(F.lit(sorted(labels)).cast("array<string>")).alias("date_hour")
     table.log("reruns", first, table.spark.range(1).select(hours))
@@ -98,23 +83,28 @@ def refresh_hours(
     in are not new, so pass another one after the table has been detected afresh.
     """
     table = detection_table(spark, settings, settings.result_table(variant))
-    inputs, event_feeds, corrections = settings.inputs, [EVENTS], None
-    labels, commits = set(), []
+    labels, commits, late, corrections = set(), [], None, None
     if changes in (Changes.LATE_EVENTS, Changes.BOTH):
-        new = _new_deliveries(table, inputs, LATE_EVENTS, run_id)
-        event_feeds.append(LATE_EVENTS)
-        labels |= _late_hours(spark, inputs, list(new))
+        late = read_feed(spark, settings.inputs, LATE_EVENTS)
+        new = _new_deliveries(table, late, f"{run_id}-late")
+        labels |= labels_of(late.where(F.col("batch_no").isin(list(new))))
         commits += new.values()
     if changes in (Changes.CORRECTIONS, Changes.BOTH):
-        new = _new_deliveries(table, inputs, CALL_UPDATES, run_id)
-        corrections, corrected_hours = _corrections(spark, inputs, list(new))
+        updates = read_feed(spark, settings.inputs, CALL_UPDATES)
+        filed = read_feed(spark, settings.inputs, CALLS, columns=("call_id", *CALL_PARTITION))
+        new = _new_deliveries(table, updates, f"{run_id}-corrections")
+        corrections, corrected_hours = _corrections(filed, updates, new)
         labels |= corrected_hours
         commits += new.values()
     if not commits:
         return table
+    # An attempt that was stopped may have put a leg into an hour that it has since left.
+    labels |= rerun_hours(table, commits)
 
-    events = stack(*(events_of_hours(spark, inputs, labels, feed) for feed in event_feeds))
-    legs = legs_of_hours(spark, inputs, labels)
+    events = events_of_hours(spark, settings.inputs, labels)
+    if late is not None:
+        events = stack(events, late.where(in_hours(labels)))
+    legs = legs_of_hours(spark, settings.inputs, labels)
     if corrections is not None:
         corrected = call_legs(corrections).where(in_hours(labels))
         legs = stack(legs.join(corrections, "call_id", "left_anti"), corrected)
@@ -122,11 +112,6 @@ def refresh_hours(
     return table
 
 
-def rerun_hours(table: PartitionedTable) -> set[str]:
-    """The hours that refreshes have detected again."""
-    return labels_of(table.side_table("reruns", struct(date_hour=TEXT)).read())
-
-
 def _detect_and_refresh(spark: SparkSession, inputs: Inputs, changes: Changes) -> PartitionedTable:
     settings = Settings.trial(spark, inputs)
     detect_all(spark, settings)

@@ -109,10 +109,11 @@ def interval_join(
         .withColumn(_SLOT, on_ring(F.col(_SLOT)))
     )
     placed = points.withColumn(_SLOT, on_ring(F.shiftright(point_time, slot_bits)))
+    # A merge join holds one slot of its right side in memory, so the many points go on the left.
     return (
-        covers.join(placed.hint("merge"), [_SLOT, *keys])
+        placed.join(covers.hint("merge"), [_SLOT, *keys])
         .where(F.col(point_time).between(F.col(start), F.col(end)))
-        .drop(_SLOT)
+        .select(*intervals.columns, *(name for name in points.columns if name not in keys))
     )
 
 

@@ -11,8 +11,12 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Even a little data may be many hours, whose files are better written side by side.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A join skips its sorts if every partition of one side turns out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # By default a merge join never spills the rows of a hot key.
+    "spark.sql.sortMergeJoinExec.buffer.in.memory.threshold": "500000",
     # A stream's state has a row per subscriber, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,6 +27,7 @@ SESSION_OPTIONS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -139,6 +139,17 @@ def test_a_refresh_takes_in_new_deliveries_without_undoing_earlier_ones(spark, s
     assert untouched and untouched < data_files(table) == data_files(refresh_hours(spark, settings))
 
 
+def test_a_stopped_refresh_leaves_nothing_behind_when_a_newer_correction_comes(spark, settings):
+    deliver_calls(settings, *(f"2023-10-01-{hour}" for hour in (5, 6, 7)))
+    detection.detect_all(spark, settings)
+    write_feeds(settings.inputs, sip_invite_updates=[call(5, 100, 102, "a", 6, ts=1, batch_no=1)])
+    with stopped_at(PartitionedTable, "mark_done"):
+        refresh_hours(spark, settings)
+
+    write_feeds(settings.inputs, sip_invite_updates=[call(5, 100, 102, "a", 7, ts=2, batch_no=2)])
+    assert rows_per_hour(refresh_hours(spark, settings)) == {"2023-10-01-6": 2, "2023-10-01-7": 4}
+
+
 def test_grouped_detection_needs_the_groups_and_serves_both_variants(spark, settings):
     deliver_calls(settings, "2023-10-01-5")
     with pytest.raises(ValueError, match="first store both feeds in 4 groups"):
