@@ -44,11 +44,11 @@ def _sim_uses(events: DataFrame) -> DataFrame:
 def cell_clusters(events: DataFrame, min_moves: int = 5) -> DataFrame:
     """Each cell with the area that links of at least `min_moves` handovers join it to."""
     links = cell_links(events).toDF("src", "dst", "moves").where(F.col("moves") >= min_moves)
-    cells = connected_components(materialise(_cell_loads(events)), links)
-    sizes = cells.groupBy("component").agg(F.count("*").alias("cluster_cells"))
-    return lookup(cells, sizes, ["component"]).select(
-        F.col("node").alias("eci"), F.col("component").alias("cluster_id"), "cluster_cells"
+    cells = connected_components(_cell_loads(events).select("node"), links)
+    clusters = cells.groupBy("component").agg(
+        F.min("node").alias("cluster_id"), F.count("*").alias("cluster_cells")
     )
+    return lookup(cells, clusters, ["component"]).drop("component").withColumnRenamed("node", "eci")
 
 
 def identities(events: DataFrame) -> DataFrame:
@@ -59,12 +59,13 @@ def identities(events: DataFrame) -> DataFrame:
     uses = _sim_uses(events)
     uses = lookup(uses, uses.groupBy("phone").agg(F.min("imsi").alias("node")), ["phone"])
     links = without_loops(uses.select(F.col("node").alias("src"), F.col("imsi").alias("dst")))
-    grouped = connected_components(uses, links).withColumnRenamed("component", "group_id")
-    sizes = grouped.groupBy("group_id").agg(
+    grouped = connected_components(uses, links)
+    groups = grouped.groupBy("component").agg(
+        F.min("imsi").alias("group_id"),
         F.count_if(F.col("imsi") == F.col("node")).alias("group_phones"),
         F.count_distinct("imsi").alias("group_sims"),
     )
-    return lookup(grouped, sizes, ["group_id"]).select("phone", "imsi", *sizes.columns)
+    return lookup(grouped, groups, ["component"]).drop("component", "node")
 
 
 def caller_influence(calls: DataFrame) -> DataFrame:

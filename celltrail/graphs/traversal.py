@@ -25,16 +25,15 @@ def _merge_at_random(edges: DataFrame, level: int) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add `component` to each row of `nodes`: the least `node` that chains of `links` join it to.
+    """Add to each `node` a `component` id, shared by exactly those that chains of `links` join.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020) needs a number of levels that is
     logarithmic in the size of a component, however long its chains are.
     """
     edges = materialise(undirected(links.withColumn("weight", F.lit(1))))
     levels = [merges for merges, _ in coarsen(edges, _merge_at_random)]
-    rooted = ancestry(nodes, levels).withColumn("root", F.col("path")[0]).drop("path")
-    least = rooted.groupBy("root").agg(F.min("node").alias("component"))
-    return materialise(lookup(rooted, least, ["root"]).drop("root"))
+    paths = ancestry(nodes, levels)
+    return materialise(paths.withColumn("component", F.col("path")[0]).drop("path"))
 
 
 def nearest_seeds(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from celltrail.functions.calls import partition_path
 from celltrail.jobs.loads import BASE, pending_deliveries
 from celltrail.jobs.quarantine import admit_calls
-from celltrail.operators.joins import lookup
 from celltrail.operators.merge import Policy, upsert
 from celltrail.operators.rows import greatest_per_key, stack
 from celltrail.schemas import (
@@ -22,6 +21,7 @@ from celltrail.schemas import (
     extend,
     struct,
 )
+from celltrail.scratch import materialise
 from celltrail.settings import Settings
 from celltrail.sinks.tables import PartitionedTable, SnapshotTable
 from celltrail.sources.feeds import Inputs, read_calls, read_feed
@@ -40,14 +40,20 @@ _COMMIT_RECORD = struct(
 )
 
 
+def _checked_users(rows: DataFrame, commit: str) -> DataFrame:
+    users = conform(rows, USERS.schema, f"user batch {commit}")
+    if not users.where(F.col("user_id").isNull()).isEmpty():
+        raise SchemaError(f"user batch {commit} has rows without a user_id")
+    return users
+
+
 def merge_user_batch(
     table: SnapshotTable, batch: DataFrame, commit: str, policy: Policy = Policy.INCOMING
 ) -> None:
     """Upsert one batch of user rows, read from files or built with `createDataFrame`."""
-    batch = conform(batch, USERS.schema, f"user batch {commit}")
-    if not batch.where(F.col("user_id").isNull()).isEmpty():
-        raise SchemaError(f"user batch {commit} has rows without a user_id")
-    table.rewrite(upsert(table.read(), batch, ["user_id"], ["ts"], policy), commit)
+    users = _checked_users(batch, commit)
+    merged = upsert(table.read(), users, ["user_id"], ["ts"], policy, measure_batch=True)
+    table.rewrite(merged, commit)
 
 
 def merge_users(
@@ -59,7 +65,8 @@ def merge_users(
     """Start the user table from the profiles if need be, then upsert each new delivery."""
     table = SnapshotTable(settings.open_warehouse(spark), table_name, USERS.schema)
     if not table.has(BASE):
-        merge_user_batch(table, read_feed(spark, settings.inputs, USERS), BASE, policy)
+        profiles = _checked_users(read_feed(spark, settings.inputs, USERS), BASE)
+        table.rewrite(greatest_per_key(profiles, ["user_id"], ["ts"]), BASE)
     for commit, batch in pending_deliveries(table, read_feed(spark, settings.inputs, USER_UPDATES)):
         merge_user_batch(table, batch, commit, policy)
     return table
@@ -85,16 +92,13 @@ def _commit_record(merged: DataFrame) -> DataFrame:
 def merge_call_batch(table: PartitionedTable, batch: DataFrame, commit: str) -> None:
     """Upsert one batch of legs, reading and rewriting only the partitions that it names."""
     batch = admit_calls(table, conform(batch, CALL_UPDATES.schema, f"call batch {commit}"), commit)
-    partitions = table.partitions_of(batch)
-    stored = table.read(partitions)
-
-    named = batch.select(*CALL_RECORD).distinct()
-    kept = lookup(stored, named, CALL_RECORD, "left_anti")
-    replaced = lookup(stored.select(*CALL_RECORD), named, CALL_RECORD, "left_semi").distinct()
-    winners = greatest_per_key(batch, CALL_RECORD, ["ts"], count_as="versions").join(
-        replaced.withColumn("was_stored", F.lit(True)), list(CALL_RECORD), "left"
-    )
-    table.rewrite(stack(winners, kept), partitions, commit)
+    winners = materialise(greatest_per_key(batch, CALL_RECORD, ["ts"], count_as="versions"))
+    partitions = table.partitions_of(winners)
+    stored, record = table.read(partitions), list(CALL_RECORD)
+
+    replaced = stored.join(winners, record, "left_semi").select(*record).distinct()
+    marked = winners.join(replaced.withColumn("was_stored", F.lit(True)), record, "left")
+    table.rewrite(stack(marked, stored.join(winners, record, "left_anti")), partitions, commit)
 
 
 def merge_calls(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from celltrail.operators.joins import lookup
 from celltrail.operators.rows import greatest_per_key
 from celltrail.schemas import SchemaError
+from celltrail.scratch import materialise
 
 
 class Policy(StrEnum):
@@ -24,6 +25,7 @@ def upsert(
     keys: Sequence[str],
     ordering: Sequence[str],
     policy: Policy = Policy.INCOMING,
+    measure_batch: bool = False,
 ) -> DataFrame:
     """`stored` with exactly one row for every key of `batch`; other keys keep all their rows.
 
@@ -32,17 +34,19 @@ def upsert(
     stays. Keys must not be null.
 
     Only the batch's keys are joined to the stored rows, so a small batch does not shuffle them.
+    Spark cannot tell that a batch is small when it is a filter over a large feed. `measure_batch`
+    stores its winners first, which gives their real size.
     """
     missing = [name for name in (*keys, *ordering, *stored.columns) if name not in batch.columns]
     if missing:
         raise SchemaError(f"the batch lacks columns: {', '.join(dict.fromkeys(missing))}")
-    batch = batch.select(*stored.columns)
-    named = batch.select(*keys).distinct()
+    winners = greatest_per_key(batch.select(*stored.columns), keys, ordering)
+    if measure_batch:
+        winners = materialise(winners)
+    named = winners.select(*keys)
 
     if policy == Policy.NEWEST:
         rivals = lookup(stored, named, keys, "left_semi").withColumn("_incoming", F.lit(False))
-        candidates = batch.withColumn("_incoming", F.lit(True)).unionByName(rivals)
+        candidates = winners.withColumn("_incoming", F.lit(True)).unionByName(rivals)
         winners = greatest_per_key(candidates, keys, [*ordering, "_incoming"]).drop("_incoming")
-    else:
-        winners = greatest_per_key(batch, keys, ordering)
     return winners.unionByName(lookup(stored, named, keys, "left_anti"))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from celltrail.folders import Folder
-from celltrail.operators.joins import lookup
 from celltrail.schemas import Feed, conform, struct
+from celltrail.scratch import materialise
 
 Bounds = tuple[int, int]
 
@@ -149,13 +149,13 @@ class TextSource(Source):
         )
         so_far = Window.partitionBy("file_name").orderBy("split_start")
         lines_before = F.sum("lines").over(so_far) - F.col("lines")
-        shifts = (
+        shifts = materialise(
             lines.groupBy(*split)
             .agg(F.count("*").alias("lines"), F.min("id").alias("first_id"))
             .select(*split, (lines_before + 1 - F.col("first_id")).alias("shift"))
         )
         line_no = (F.col("id") + F.col("shift")).alias("line_no")
-        return lookup(lines, shifts, split).select("file_name", line_no, "line")
+        return lines.join(shifts, split, "left").select("file_name", line_no, "line")
 
 
 @dataclass(frozen=True)

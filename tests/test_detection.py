@@ -19,15 +19,16 @@ from tests.support import call, events, frame, rows_of, values_of
 
 WINDOW = ("call_id", "activate_time", "deactivate_time")
 
+# Three sample calls with five events each. Several edges lie exactly at the tolerance.
 PLAIN_CALLS = [
-    call(10001, 40, 60, "+0981", to_phone_enc="+1231"),
-    call(10002, 38, 49, "+0982", to_phone_enc="+1232", call_type="MT"),
-    call(10003, 42, 60, "+0983", to_phone_enc="+1233"),
+    call(10001, 40, 60, "+09876543210", to_phone_enc="+12345678900"),
+    call(10002, 38, 49, "+09876543211", to_phone_enc="+12345678901", call_type="MT"),
+    call(10003, 42, 60, "+09876543212", to_phone_enc="+12345678902"),
 ]
 PLAIN_EVENTS = [
-    *events("+0981", "A11@37 R12@38 R13@39 R14@40 D15@60"),
-    *events("+1232", "A21@35 R22@36 R23@37 R24@38 D25@47"),
-    *events("+0983", "A31@39 R32@40 R33@41 R34@42 D35@57"),
+    *events("+09876543210", "A74559@37 R31333@38 R31397@39 R61529@40 D21621@60"),
+    *events("+12345678901", "A24090@35 R98274@36 R22678@37 R11478@38 D87873@47"),
+    *events("+09876543212", "A54867@39 R92717@40 R29812@41 R66282@42 D43763@57"),
 ]
 
 HARD_CALLS = [
@@ -65,9 +66,9 @@ def test_both_variants_agree_on_plain_calls(spark, variant):
     detected = detect_cells(*feeds(spark, PLAIN_CALLS, PLAIN_EVENTS), variant)
     assert detected.schema == DETECTED_CELLS
     assert cells_by_window(detected) == {
-        (10001, 37, 60): [11, 12, 13, 14, 15],
-        (10002, 35, 47): [21, 22, 23, 24, 25],
-        (10003, 39, 57): [31, 32, 33, 34, 35],
+        (10001, 37, 60): [21621, 31333, 31397, 61529, 74559],
+        (10002, 35, 47): [11478, 22678, 24090, 87873, 98274],
+        (10003, 39, 57): [29812, 43763, 54867, 66282, 92717],
     }
 
 
@@ -77,9 +78,9 @@ def test_spelling_matters_unless_numbers_are_normalised(spark):
     calls, radio = feeds(spark, without_plus, PLAIN_EVENTS)
     assert detect_cells(calls, radio).count() == 0
     assert rows_of(detect_cells_by_number(calls, radio), "msisdn") == {
-        ("981",): 5,
-        ("1232",): 5,
-        ("983",): 5,
+        ("9876543210",): 5,
+        ("12345678901",): 5,
+        ("9876543212",): 5,
     }
 
 

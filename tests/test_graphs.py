@@ -37,7 +37,9 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
         table_of(spark, "node long", [(node,) for node in wanted]),
         table_of(spark, "src long, dst long", links + links[:50]),
     )
-    assert sorted(found.collect()) == sorted(wanted.items())
+    rows, least = sorted(found.collect()), {}
+    named = [(node, least.setdefault(component, node)) for node, component in rows]
+    assert named == sorted(wanted.items())
 
 
 def test_page_rank_with_a_hub_cut_into_shards(spark):

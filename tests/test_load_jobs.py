@@ -113,7 +113,7 @@ def test_grouped_files_are_sorted_and_replaced(spark, settings):
 
 
 def test_an_ingest_accounts_for_every_line_and_can_be_repeated(spark, settings):
-    # Deliberately broken lines, after a header and a sound one.
+    # Made up for the test: a header, a sound line and three broken ones.
     texts = ["header", "request,+007,1,2,3,hour", '"open,,,,,', "", "request,a,1.0,2,3,hour"]
     lines = [{"file_name": "f", "line_no": at, "line": text} for at, text in enumerate(texts, 1)]
     write_feeds(settings.inputs, ebs_csv=lines)

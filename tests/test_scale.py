@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from celltrail.jobs import grouped_detection, hours, loads
 from celltrail.operators.joins import lookup
+from celltrail.operators.merge import upsert
 from celltrail.plans import (
     calls,
     cells,
@@ -146,6 +147,15 @@ def test_the_hot_partition_of_a_lookup_is_split(spark, hot_tables):
     assert "Join(skew=true)" in plan_of(result)
 
 
+def test_a_small_batch_of_a_large_feed_does_not_shuffle_the_stored_rows(spark, hot_tables):
+    stored, feed = read_calls(spark, hot_tables), read_calls(spark, hot_tables)
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        batch = feed.where(F.col("call_id") < 10)
+        merged = upsert(stored, batch, ["call_id"], ["start_ts"], measure_batch=True)
+        assert shuffles(merged) == []
+    assert merged.count() == LEGS
+
+
 def test_a_sketch_shuffles_a_fraction_of_its_input(spark, hot_tables):
     (sketches,) = shuffles(estimates.approx_heavy_subscribers(spark, hot_tables))
     (rows,) = shuffles(read_events(spark, hot_tables).repartition("msisdn"))

@@ -75,7 +75,7 @@ def test_credentials_come_from_the_environment(spark, remote, monkeypatch):
     monkeypatch.delenv("RADIO_DB_USER", raising=False)
     with pytest.raises(ValueError, match="RADIO_DB_USER must hold the database user"):
         read_feed(spark, inputs, EVENTS)
-    # The default user of the embedded database.
+    # The variable is made up for the test, and holds the embedded database's default user.
     monkeypatch.setenv("RADIO_DB_USER", "APP")
     assert read_feed(spark, inputs, EVENTS).count() == len(EVENT_ROWS)
 
@@ -152,7 +152,7 @@ def test_csv_lines_are_typed_strictly(spark):
         f" é\U0001f4f6 ,{LONG_MIN}": (" é\U0001f4f6 ", LONG_MIN),
         '"' + 'x""' * 20_000 + '",0': ('x"' * 20_000, 0),
     }
-    # Deliberately broken lines.
+    # Broken lines, made up for the test.
     rejected = {
         **dict.fromkeys(['"open,1', 'in"side,1', '"early"end,1', '"a",1,2"'], "quoting"),
         **dict.fromkeys(["", "a", "a,1,", '"a,1"', "a,x,y"], "field_count"),

@@ -165,7 +165,7 @@ def test_a_late_event_joins_two_sessions_and_reopens_no_others(spark, settings):
 
 @pytest.mark.parametrize("job", [loads.follow_distinct_events, monitors.follow_cell_load])
 def test_junk_labels_and_times_share_one_partition(spark, settings, job):
-    # Deliberately corrupted: times in milliseconds, and labels too long for a folder name.
+    # Made up for the test: times in milliseconds, and labels too long for a folder name.
     junk = [
         {"eci": 1, "event_time": (MIDNIGHT + second) * 1_000, "date_hour": f"{second}" * 300}
         for second in range(50)
