@@ -1,8 +1,8 @@
 """Detection from the tables that `group_by_subscriber` stores, without shuffling them again.
 
-Most of the cost of detection is bringing a subscriber's legs and events together. The grouped
-tables have paid it once, which is worth while when the same period is detected repeatedly, say
-under several tolerances.
+Detection moves every event across the network to meet its subscriber's legs. The grouped tables
+have done that once, which pays where shuffles are the bottleneck and the same period is detected
+repeatedly, say under several tolerances.
 """
 
 from pyspark.sql import DataFrame, SparkSession
