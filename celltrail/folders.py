@@ -76,13 +76,14 @@ class Folder:
     def add_note(self, name: str, content: dict) -> None:
         """Write a note that does not exist yet. It appears whole or not at all."""
         draft = self._note_path(name, "draft")
-        stream = self._files.create(draft, True)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
+        self._write(draft, json.dumps(content).encode())
         self._rename(draft, self._note_path(name))
 
+    def add_file(self, name: str, content: bytes) -> str:
+        """Write a small file, and return its absolute path."""
+        self._write(self._under(name), content)
+        return (self / name).uri
+
     def move_note(self, name: str, target: "Folder", new_name: str) -> None:
         """Make a note one of `target` instead, in a single step."""
         self._files.mkdirs(target._root)
@@ -115,6 +116,13 @@ class Folder:
         # The underscore hides notes from Spark's file listing.
         return self._under(f"_{quote(name, safe='')}.{suffix}")
 
+    def _write(self, path, content: bytes) -> None:
+        stream = self._files.create(path, True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def _rename(self, source, destination) -> None:
         if not self._files.rename(source, destination):
             raise OSError(f"could not move {source.toString()} to {destination.toString()}")

@@ -1,13 +1,21 @@
 """Intermediate results on shared storage, where they outlive any single executor."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from celltrail.folders import Folder
+from celltrail.folders import Folder, unique_name
+from celltrail.session import session_options
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+#: Once a result is on shared storage, nothing reads the shuffles that made it again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_workspace: ContextVar[Folder | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -26,6 +34,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new folder in the shared one, which lasts as long as the application."""
+    return Folder(spark, shared_folder(spark)).until_exit()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, store them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -38,6 +51,23 @@ def materialise(rows: DataFrame) -> DataFrame:
     Spark then broadcasts the result if it is under the session's threshold and shuffles it if not.
     """
     spark = rows.sparkSession
-    path = (Folder(spark, shared_folder(spark)).until_exit() / "rows").path
-    rows.write.parquet(path)
+    path = ((_workspace.get() or scratch_folder(spark)) / unique_name()).path
+    with session_options(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result and then remove all it materialised on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        with (_workspace.get() or scratch_folder(rows.sparkSession)).temporary() as folder:
+            outer = _workspace.set(folder)
+            try:
+                result = operator(rows, *args, **kwargs)
+            finally:
+                _workspace.reset(outer)
+            return materialise(result)
+
+    return run

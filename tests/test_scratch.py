@@ -2,11 +2,18 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from celltrail.scratch import CHECKPOINT_SETTING, checkpoint, materialise, shared_folder
+from celltrail.scratch import (
+    CHECKPOINT_SETTING,
+    checkpoint,
+    frees_scratch,
+    materialise,
+    shared_folder,
+)
 from tests.support import rows_of
 
 
@@ -40,6 +47,21 @@ def test_stored_results_do_not_depend_on_any_executor(spark, store):
     assert rows_of(stored) == before
 
 
+def test_an_operator_frees_its_own_steps_and_nothing_else(spark):
+    steps = []
+
+    @frees_scratch
+    def doubled(rows):
+        step = materialise(rows.select((F.col("id") * 2).alias("id")))
+        steps.extend(step.inputFiles())
+        return step
+
+    given = materialise(spark.range(3))
+    assert rows_of(doubled(doubled(given))) == rows_of(spark.range(0, 12, 4))
+    assert steps and not any(Path(urlparse(file).path).exists() for file in steps)
+    assert given.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://localhost:6443"])
 def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
