@@ -64,28 +64,42 @@ def _count(items: Column, condition: Callable[[Column], Column]) -> Column:
     return F.size(F.filter(items, condition))
 
 
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another has too. Items must sort by their key."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
+            before, after = (key(F.get(ordered, rank + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(items), twins)
+
+
 def _repeat_words(words: Column) -> Column:
     """The words that lie in a three-word window which the text has more than once."""
-    n_windows = F.size(words) - 2
 
-    def window(at: Column) -> Column:
-        phrase = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
-        return F.struct(phrase.alias("phrase"), at.alias("at"))
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            neighbours = (F.get(ordered, rank + step).phrase for step in (-1, 1))
-            return window.phrase.isin(*neighbours)
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.hash(*window(at)).cast("long"), 32) + at
 
-        return F.sort_array(F.filter(ordered, has_twin).at)
+    def spelled_out(suspect: Column) -> Column:
+        at = suspect.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("phrase"), at.alias("at"))
 
     def covered(starts: Column) -> Column:
         # `least` skips the null before the first start.
         new = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(3)))
         return F.aggregate(new, F.lit(0), lambda total, more: total + more)
 
-    ordered = F.sort_array(F.transform(F.sequence(F.lit(0), n_windows - 1), window))
-    return F.when(n_windows > 1, _let(_let(ordered, repeated_starts), covered)).otherwise(0)
+    # Sorting numbers is cheap, so only windows with equal hashes are compared as text.
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    suspects = _with_twins(windows, lambda suspect: F.shiftright(suspect, 32))
+    repeated = _with_twins(F.transform(suspects, spelled_out), lambda suspect: suspect.phrase)
+    return F.when(F.size(words) > 3, _let(F.sort_array(repeated.at), covered)).otherwise(0)
 
 
 def _measures(text: Column, words: Column, lines: Column, stop_words: Sequence[str]) -> Column:

@@ -3,8 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltrail.llm import packing, quality_classifier, quality_rules, token_counts
+from celltrail.llm import (
+    identifiers,
+    packing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    token_counts,
+)
 from celltrail.llm.corpus import read_table, whole_text
+from celltrail.llm.decontamination import flag_contaminated
+from celltrail.llm.main_text import with_main_text
 from celltrail.llm.near_duplicates import near_duplicate_groups
 from celltrail.llm.repeated_passages import remove_repeated_passages
 
@@ -61,6 +70,26 @@ def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's formatted identifiers, counted and digested, and a list of all its spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
+
+    documents = read_table(spark, folder, "documents")
+    classifier = personal_data.train_span_classifier(documents)
+    return personal_data.with_personal_spans(documents, classifier).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in identifiers.KINDS),
+        F.sha2(listed(of_kinds(*identifiers.KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def strip_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats 100 earlier bytes, and a digest of what is left."""
     return remove_repeated_passages(read_table(spark, folder, "documents")).select(
@@ -72,6 +101,18 @@ def strip_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, as plain text."""
+    pages = with_main_text(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document gives an item of the benchmark away, and which."""
+    documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(documents, benchmark)
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group, linking those with nine tenths of their word triples in common."""
     documents = read_table(spark, folder, "documents")

@@ -64,7 +64,7 @@ def _cut(window: int, anchor_bytes: int, texts: pa.RecordBatch) -> pa.RecordBatc
     """The segments of texts. One that has its anchor twice may repeat itself, so is contested."""
     data, bounds = Ragged.of_bytes(texts["bytes"])
     strings = _sliding(_joined_hash, octets(data).copy(), _SHORTEST_ANCHOR, anchor_bytes)
-    anchors = _sliding(np.minimum, strings, anchor_bytes, window)
+    anchors = _sliding(np.minimum, strings, 1, window - anchor_bytes + 1)
     window_ends = np.maximum(bounds[1:] - window + 1, bounds[:-1])
 
     is_cut = np.zeros(len(data) + 1, bool)
