@@ -50,15 +50,18 @@ def materialise(rows: DataFrame) -> DataFrame:
 
     Spark then broadcasts the result if it is under the session's threshold and shuffles it if not.
     """
-    spark = rows.sparkSession
-    path = ((_workspace.get() or scratch_folder(spark)) / unique_name()).path
-    with session_options(spark, _RELEASE_SHUFFLES):
+    spark, workspace = rows.sparkSession, _workspace.get()
+    path = ((workspace or scratch_folder(spark)) / unique_name()).path
+    with session_options(spark, _RELEASE_SHUFFLES if workspace else {}):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make an operator store its result and then remove all it materialised on the way."""
+    """Make an operator store its result and then remove all it materialised on the way.
+
+    Its shuffle files go step by step, so it needs the disk of its largest step and not of all.
+    """
 
     @wraps(operator)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
