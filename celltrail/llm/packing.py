@@ -2,14 +2,14 @@
 
     sequences = assemble_sequences(pack_pieces(cut_pieces(documents)))
 
-A document is cut only where it is longer than a sequence. What is left of it after its full
-sequences shares a sequence with other such pieces.
+A document is cut only if it is longer than a sequence. Its end then gives a few short fillers,
+without which the sequences could not be evened out to less than a short document.
 """
 
 import heapq
 import math
+from collections.abc import Sequence
 from functools import partial
-from itertools import count
 from operator import itemgetter
 
 import numpy as np
@@ -17,35 +17,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltrail.llm.arrays import Ragged, bounds_of, owners, ranges
+from celltrail.llm.arrays import Ragged, bounds_of, owners
 from celltrail.llm.byte_pairs import SLICE_BYTES, encoder_for, read_definition
 from celltrail.llm.corpus import whole_text
 from celltrail.llm.tasks import Batches, map_batches, text_slices
 
 CAPACITY = 2048
+FILLERS = (128, 64, 32, 16)
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _ID_BYTES = 4
 #: So many pieces are balanced against each other. More would leave hardly less padding.
 _POOL_PIECES = 4096
-_NEARLY_FULL = 0.988
 
 #: A window's load, and the numbers of the pieces in it.
 Window = tuple[int, list[int]]
 
 
+def _piece_lengths(n_tokens: int, capacity: int, fillers: Sequence[int]) -> list[int]:
+    if n_tokens <= capacity:
+        return [n_tokens]
+    n_full, rest = divmod(n_tokens - sum(fillers) - 1, capacity)
+    return [*[capacity] * n_full, rest + 1, *fillers]
+
+
 def cut_pieces(
     documents: DataFrame,
     capacity: int = CAPACITY,
+    fillers: Sequence[int] = FILLERS,
     end_id: int = 1,
     tokenizer_file: str | None = None,
 ) -> DataFrame:
-    """Each document's token ids and then `end_id`, in pieces of `capacity` ids and a shorter rest.
+    """Each document's token ids and then `end_id`: whole, or in full pieces, a rest and `fillers`.
 
     A piece has `doc_id`, the `start` and `length` of its ids among the document's `doc_tokens`, and
     the `ids` as little-endian unsigned 32-bit numbers. A null or empty text is `end_id` alone. Each
     row is a document, even if its id is null or repeated; other columns are ignored.
     """
+    if sum(fillers) > capacity:
+        raise ValueError(f"the fillers must add up to at most {capacity} tokens")
     definition = read_definition(tokenizer_file)
 
     def cut(batches: Batches) -> Batches:
@@ -53,16 +63,14 @@ def cut_pieces(
             for part in text_slices(batch["text"], SLICE_BYTES):
                 tokens = encoder_for(definition).ids(batch["text"][part])
                 ids = np.insert(tokens.values, tokens.bounds[1:], end_id)
-                n_pieces = tokens.lengths // capacity + 1
-                document, start = owners(n_pieces), ranges(0, n_pieces) * capacity
-                doc_tokens = tokens.lengths[document] + 1
-                length = np.minimum(doc_tokens - start, capacity)
+                cuts = [_piece_lengths(n + 1, capacity, fillers) for n in tokens.lengths.tolist()]
+                document, length = owners(list(map(len, cuts))), np.concatenate(cuts)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][part].take(document),
-                        "start": start,
+                        "start": bounds_of(length)[:-1] - bounds_of(tokens.lengths + 1)[document],
                         "length": length,
-                        "doc_tokens": doc_tokens,
+                        "doc_tokens": tokens.lengths[document] + 1,
                         "ids": Ragged(ids, bounds_of(length)).to_binary(),
                     }
                 )
@@ -93,28 +101,19 @@ def balance(lengths: dict[int, int], n_windows: int) -> list[Window]:
 
 
 def fill_windows(lengths: list[int], capacity: int) -> list[Window]:
-    """Windows within `capacity` that hold every piece.
-
-    The pieces are balanced over as few windows as their total allows. Whenever one overflows,
-    those that came out nearly full are closed and the rest are balanced over more windows.
-    """
+    """Balance pieces over as few windows as they allow, and over more whenever one overflows."""
     if not all(0 < length <= capacity for length in lengths):
         raise ValueError(f"a piece must hold from 1 to {capacity} tokens")
-    closed, windows = [], [(length, [piece]) for piece, length in enumerate(lengths)]
-    for spare_windows in count():
-        loose = {}
-        for load, pieces in windows:
-            if _NEARLY_FULL * capacity <= load <= capacity:
-                closed.append((load, pieces))
-            else:
-                loose.update((piece, lengths[piece]) for piece in pieces)
-        if not loose:
-            return closed
-        over_half = sum(2 * length > capacity for length in loose.values())
-        fewest = max(math.ceil(sum(loose.values()) / capacity), over_half)
-        windows = balance(loose, fewest + spare_windows + spare_windows**2 // 16)
-        if windows[-1][0] <= capacity:
-            return closed + windows
+    full = [(length, [piece]) for piece, length in enumerate(lengths) if length == capacity]
+    short = {piece: length for piece, length in enumerate(lengths) if length < capacity}
+    if not short:
+        return full
+    over_half = sum(2 * length > capacity for length in short.values())
+    n_windows = max(math.ceil(sum(short.values()) / capacity), over_half)
+    while (windows := balance(short, n_windows))[-1][0] > capacity:
+        # Half of what would take the overflow off if every window had it.
+        n_windows += math.ceil(n_windows * (windows[-1][0] / capacity - 1) / 2)
+    return full + windows
 
 
 def _pools(batches: Batches) -> Batches:
@@ -134,7 +133,7 @@ def _pack_partition(capacity: int, batches: Batches) -> Batches:
     for pool in _pools(batches):
         windows = fill_windows(pool["length"].to_pylist(), capacity)
         placed = pool.take([piece for _, pieces in windows for piece in pieces])
-        window = owners(np.array([len(pieces) for _, pieces in windows]))
+        window = owners([len(pieces) for _, pieces in windows])
         window_starts = bounds_of([load for load, _ in windows])
         offset = bounds_of(placed["length"].to_numpy())[:-1] - window_starts[window]
         sequence_id = placed["sequence_id"].to_numpy() + n_sequences + window
