@@ -39,12 +39,20 @@ _QUALIFIERS = ("has", "with", "no", "without", "tag", "category")
 #: Elements that hold a paragraph, and those that only arrange paragraphs within a text.
 _PARAGRAPHS = HEADINGS | frozenset("p pre li dd dt figcaption address".split())
 _ARRANGEMENTS = frozenset("ul ol dl blockquote figure hgroup header".split())
+_SUBHEADINGS = HEADINGS - {"h1"}
 
+#: A heading such as "12 comments", under which readers have their say.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*+(?:reader |leave a )?(?:comments?|replies|reply|kommentare|commentaires|comentarios)"
+    r"[\W\d]*+",
+    re.IGNORECASE,
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 #: The share of a paragraph's points that reaches its container, and each level above that.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 10
+_TITLE_FACTOR = 3
 _SIBLING_SHARE = 0.2
 _MOSTLY_LINKS = 0.5
 _SENTENCE_CHARS = 80
@@ -92,17 +100,21 @@ def _summed_upwards(page: Page, own: Counter) -> Counter:
 
 def _clutter(page: Page) -> set[Element]:
     """The elements that lie in something other than the article."""
-    prose = Counter()
+    prose, comment_headings = Counter(), set()
     for text, element in page.runs:
         if text and not element.in_link:
             prose[element] += len(text.strip())
+            if element.tag in _SUBHEADINGS and _COMMENTS_HEADING.fullmatch(text):
+                comment_headings.add(element)
     prose = _summed_upwards(page, prose)
     landmarks = Counter(element for element in page.elements if element.tag in ("main", "h1"))
     landmarks = _summed_upwards(page, landmarks)
 
-    root, clutter, in_article = page.elements[0], set(), set()
+    root, clutter, in_article, ended = page.elements[0], set(), set(), set()
     for element in page.elements[1:]:
-        if element.parent in clutter or element.tag in _CLUTTER_TAGS:
+        if element in comment_headings:
+            ended.add(element.parent)
+        if element.parent in clutter or element.parent in ended or element.tag in _CLUTTER_TAGS:
             clutter.add(element)
             continue
         names = _names(element)
@@ -155,6 +167,9 @@ class _Scores:
                 ancestor = ancestor.parent
         self.chars = _summed_upwards(page, chars)
         self._link_chars = _summed_upwards(page, link_chars)
+        titles = [block.element for block in blocks if block.element.tag == "h1"]
+        self._titled = {containers[title] for title in titles}
+        self.titles = _summed_upwards(page, Counter(titles))
 
     def link_density(self, element: Element) -> float:
         return self._link_chars[element] / max(self.chars[element], 1)
@@ -163,6 +178,8 @@ class _Scores:
         points = self._points[element]
         if points and not _names(element).isdisjoint(_ARTICLE_WORDS):
             points = 1.5 * points + _ARTICLE_BONUS
+        if element in self._titled:
+            points *= _TITLE_FACTOR
         return points * (1 - self.link_density(element))
 
     def best(self) -> Element:
@@ -188,8 +205,14 @@ def _kept_elements(page: Page, scores: _Scores) -> set[Element]:
             return sibling.tag == "h1"
         if sibling.tag in _PARAGRAPHS or sibling.tag in _ARRANGEMENTS:
             return sibling.tag in HEADINGS or scores.chars[sibling] >= _SENTENCE_CHARS
-        same_class = sibling.attributes.get("class", "") == container.attributes.get("class")
-        return same_class or scores.score(sibling) >= _SIBLING_SHARE * scores.score(best)
+        own_class, other_class = (each.attributes.get("class") for each in (container, sibling))
+        if own_class and own_class == other_class:
+            return True
+        # What has the title and most of the text is not continued by a box of another class.
+        if scores.titles[container] and own_class != other_class:
+            return False
+        is_weighty = scores.score(sibling) >= _SIBLING_SHARE * scores.score(best)
+        return is_weighty or scores.titles[sibling] > scores.titles[container]
 
     kept = set()
     for element in filter(scores.chars.__contains__, page.elements):

@@ -28,7 +28,8 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 #: What is assumed of a labeler and of a kind's candidates, and how many examples that is worth.
 _PRIOR_ACCURACY, _PRIOR_SHARE, _PRIOR_EXAMPLES = 0.85, 0.1, 50
 #: Agreement alone cannot rule out that most labelers are wrong, so estimates are kept in bounds.
-_ACCURACY_BOUNDS, _SHARE_BOUNDS = (0.8, 0.99), (0.07, 0.5)
+#: Within these, two unopposed votes always carry, and one only if it has proved more accurate.
+_ACCURACY_BOUNDS, _SHARE_BOUNDS = (0.8, 0.99), (0.07, 0.13)
 _EM_ROUNDS, _NEWTON_STEPS = 200, 25
 
 
@@ -46,7 +47,9 @@ def _log_odds(probability: np.ndarray) -> np.ndarray:
     return np.log(probability / (1 - probability))
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def estimate_reliabilities(
+    votes: np.ndarray, counts: np.ndarray, share_bounds: tuple[float, float] = (0.01, 0.99)
+) -> tuple[np.ndarray, np.ndarray]:
     """Each labeler's accuracy, and for each row of `votes` the chance that the truth is yes."""
     accuracy, share = np.full(votes.shape[1], _PRIOR_ACCURACY), _PRIOR_SHARE
     for _ in range(_EM_ROUNDS):
@@ -55,7 +58,7 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.nd
         n_right += _PRIOR_ACCURACY * _PRIOR_EXAMPLES
         accuracy = np.clip(n_right / (counts @ (votes != 0) + _PRIOR_EXAMPLES), *_ACCURACY_BOUNDS)
         n_true = counts @ chance + _PRIOR_SHARE * _PRIOR_EXAMPLES
-        share = np.clip(n_true / (counts.sum() + _PRIOR_EXAMPLES), *_SHARE_BOUNDS)
+        share = np.clip(n_true / (counts.sum() + _PRIOR_EXAMPLES), *share_bounds)
     return accuracy, chance
 
 
@@ -120,7 +123,8 @@ def train_span_classifier(documents: DataFrame) -> SpanClassifier:
     kinds, votes, shapes = _all_patterns()
     reliabilities, chances = {}, np.zeros(len(counts))
     for name, of_kind in zip(labelers.KINDS, kinds.T > 0):
-        accuracy, chances[of_kind] = estimate_reliabilities(votes[of_kind], counts[of_kind])
+        seen = votes[of_kind], counts[of_kind]
+        accuracy, chances[of_kind] = estimate_reliabilities(*seen, _SHARE_BOUNDS)
         reliabilities[name] = dict(zip(labelers.LABELERS, accuracy.reshape(2, -1).T.tolist()))
 
     votes_by_kind = (kinds[:, :, None] * votes[:, None, :]).reshape(len(counts), -1)
