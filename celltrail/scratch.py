@@ -1,7 +1,8 @@
 """Intermediate results on shared storage, where they outlive any single executor."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
@@ -50,27 +51,41 @@ def materialise(rows: DataFrame) -> DataFrame:
 
     Spark then broadcasts the result if it is under the session's threshold and shuffles it if not.
     """
-    spark, workspace = rows.sparkSession, _workspace.get()
-    path = ((workspace or scratch_folder(spark)) / unique_name()).path
-    with session_options(spark, _RELEASE_SHUFFLES if workspace else {}):
+    spark, folder = rows.sparkSession, _workspace.get()
+    path = ((folder or scratch_folder(spark)) / unique_name()).path
+    with session_options(spark, _RELEASE_SHUFFLES if folder else {}):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make an operator store its result and then remove all it materialised on the way.
+@contextmanager
+def _storing_in(folder: Folder | None) -> Iterator[None]:
+    before = _workspace.set(folder)
+    try:
+        yield
+    finally:
+        _workspace.reset(before)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialised in the enclosed block once the block has succeeded.
 
-    Its shuffle files go step by step, so it needs the disk of its largest step and not of all.
+    Shuffle files go step by step, so the block needs the disk of its largest step and not of all.
     """
+    with (_workspace.get() or scratch_folder(spark)).temporary() as folder, _storing_in(folder):
+        yield
+
+
+def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run an operator in a `workspace` of its own, and store its result outside of that."""
 
     @wraps(operator)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        with (_workspace.get() or scratch_folder(rows.sparkSession)).temporary() as folder:
-            outer = _workspace.set(folder)
-            try:
-                result = operator(rows, *args, **kwargs)
-            finally:
-                _workspace.reset(outer)
-            return materialise(result)
+        outside = _workspace.get()
+        with workspace(rows.sparkSession):
+            result = operator(rows, *args, **kwargs)
+            with _storing_in(outside):
+                return materialise(result)
 
     return run
