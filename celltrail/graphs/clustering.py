@@ -1,6 +1,7 @@
 """Splitting an undirected graph into parts that keep most of the weight inside."""
 
-from itertools import islice
+from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,10 @@ from celltrail.graphs.contraction import (
 from celltrail.operators.joins import lookup
 from celltrail.operators.rows import stack
 from celltrail.operators.sequences import running
-from celltrail.scratch import materialise
+from celltrail.scratch import frees_scratch, materialise
+
+#: Sums of the same terms in another order may differ by this much.
+_ROUNDING = 1e-13
 
 
 def _volumes(edges: DataFrame) -> DataFrame:
@@ -50,57 +54,83 @@ def _merge_for_modularity(edges: DataFrame, level: int, total: float) -> DataFra
     return merge_with_favourites(edges.where(gain > 0), gain / F.sqrt(product), level)
 
 
-def _move_for_modularity(
-    edges: DataFrame, members: DataFrame, sweep: int, total: float
-) -> DataFrame:
-    """Move nodes to the cluster that suits them best. Some sit out, so that pairs do not swap."""
+def _merge_clusters(edges: DataFrame, members: DataFrame, total: float) -> DataFrame | None:
+    """The members at the best level of merging, or None if no level beats what they have."""
+    between = materialise(relabel(edges, members))
+    levels, qualities = [], [_modularity(between, total) + _ROUNDING]
+    for merges, merged in coarsen(between, lambda at, step: _merge_for_modularity(at, step, total)):
+        levels.append(merges)
+        qualities.append(_modularity(merged, total))
+    if not (levels := levels[: qualities.index(max(qualities))]):
+        return None
+    named = members.select(F.col("node").alias("member"), "volume", F.col("cluster").alias("node"))
+    merged = ancestry(named, levels).select("member", "volume", F.col("path")[0])
+    return materialise(merged.toDF("node", "volume", "cluster"))
+
+
+def _wishes(edges: DataFrame, members: DataFrame, total: float) -> DataFrame:
+    """Each `node` that would raise modularity by moving alone, with its best `target`."""
     sizes = members.groupBy(F.col("cluster").alias("target")).agg(F.sum("volume").alias("size"))
     stays = F.col("target") == F.col("cluster")
     others = F.col("size") - F.when(stays, F.col("volume")).otherwise(0)
-    gain = F.col("weight") - F.col("volume") / total * others
+    gain = F.col("weight") * total - F.col("volume").cast("double") * others
     return (
         lookup(_pulls(edges, members), sizes, ["target"], "inner")
-        .where(stays | (chance(sweep, "node") < 0.8))
-        .groupBy("node", "volume")
-        .agg(F.max_by("target", F.struct(gain, stays, "target")).alias("cluster"))
+        .groupBy("node", "cluster")
+        .agg(F.max_by("target", F.struct(gain, stays, "target")).alias("target"))
+        .where(~stays)
+        .drop("cluster")
     )
 
 
-def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def _moved(members: DataFrame, moves: DataFrame) -> DataFrame:
+    moved = members.join(moves.select("node", "target"), "node", "left")
+    return moved.withColumn("cluster", F.coalesce("target", "cluster")).drop("target")
+
+
+def _ever_fewer(wishes: DataFrame, n_wishes: int, sweep: int) -> Iterator[DataFrame]:
+    """Random parts of the wishes. Even the first leaves some out, so that pairs do not swap."""
+    share = 0.8
+    while share * n_wishes > 1:
+        yield wishes.where(chance(sweep, "node") < share)
+        share /= 2
+
+
+def _move_nodes(edges: DataFrame, members: DataFrame, total: float) -> DataFrame:
+    """Move nodes until none can gain. Where moves spoil each other, fewer are made at a time."""
+    quality = _modularity(relabel(edges, members), total)
+    for sweep in count():
+        wishes = materialise(_wishes(edges, members, total))
+        if not (n_wishes := wishes.count()):
+            return members
+        # A single move cannot lose, so every sweep gains and the sweeps come to an end.
+        for moves in (*_ever_fewer(wishes, n_wishes, sweep), wishes.orderBy("node").limit(1)):
+            moved = materialise(_moved(members, moves))
+            if (reached := _modularity(relabel(edges, moved), total)) > quality + _ROUNDING:
+                break
+        members, quality = moved, reached
+
+
+@frees_scratch
+def communities(edges: DataFrame) -> DataFrame:
     """Each `node` with its `volume` (total weight) and `community`, named by its least node.
 
     Neighbours merge while that raises modularity. Single nodes then move between communities,
-    which undoes early mistakes. Each phase ends with the first step that gains under `min_gain`.
+    which undoes early mistakes. The two take turns until neither can gain any more.
     """
     edges = materialise(edges)
-    nodes = _volumes(edges)
     total = edges.agg(F.sum("weight").cast("double")).first()[0]
-    if total is None:
-        return nodes.withColumn("community", F.col("node"))
-
-    levels, quality = [], -1.0
-    for merges, merged in coarsen(edges, lambda at, level: _merge_for_modularity(at, level, total)):
-        gain = _modularity(merged, total) - quality
-        if gain > 0:
-            levels.append(merges)
-            quality += gain
-        if gain < min_gain:
-            break
-    top = F.col("path")[0].alias("cluster")
-    members = materialise(ancestry(nodes, levels).select("node", "volume", top))
-
-    sweep, gain = 0, min_gain
-    while gain >= min_gain:
-        moved = materialise(_move_for_modularity(edges, members, sweep, total))
-        gain = _modularity(relabel(edges, moved), total) - quality
-        if gain > 0:
-            members, quality = moved, quality + gain
-        sweep += 1
-
+    members = materialise(_volumes(edges).withColumn("cluster", F.col("node")))
+    while total and (merged := _merge_clusters(edges, members, total)) is not None:
+        members = _move_nodes(edges, merged, total)
     names = members.groupBy("cluster").agg(F.min("node").alias("community"))
     return lookup(members, names, ["cluster"]).drop("cluster")
 
 
+def _crossing_weight(edges: DataFrame, members: DataFrame) -> int:
+    return without_loops(relabel(edges, members)).agg(F.sum("weight")).first()[0] or 0
+
+
 def _move_across_borders(
     edges: DataFrame, members: DataFrame, upwards: bool, lightest: float, heaviest: float
 ) -> DataFrame:
@@ -132,24 +162,19 @@ def _move_across_borders(
         .withColumn("spared", F.col("own_load") - moved_so_far(part) >= lightest)
         .where("spared")
     )
-    return members.join(granted.select("node", target), "node", "left").select(
-        "node", "load", F.coalesce(target, part).alias("cluster")
-    )
+    return _moved(members, granted)
 
 
+@frees_scratch
 def balanced_parts(
-    nodes: DataFrame,
-    edges: DataFrame,
-    nodes_per_part: int,
-    slack: float = 0.1,
-    max_levels: int = 8,
-    sweeps: int = 4,
+    nodes: DataFrame, edges: DataFrame, nodes_per_part: int, slack: float = 0.1
 ) -> DataFrame:
     """Add a `part` to each `node`, so that parts have similar `load` and few edges cross them.
 
     Follows the linear embedding of Aydin, Bateni and Mirrokni (2016): merging along heavy edges
     puts the nodes in a line on which neighbours are close, the line is cut into equal loads, and
-    border nodes change sides while every load stays within `slack` of the mean.
+    border nodes change sides while every load stays within `slack` of the mean. Merging goes on
+    until each connected piece is one cluster, and moving until neither direction gains.
     """
     nodes, edges = materialise(nodes), materialise(edges)
     node_count, total = nodes.agg(F.count("*"), F.sum("load")).first()
@@ -158,13 +183,18 @@ def balanced_parts(
     mean_load = total / -(-node_count // nodes_per_part)
 
     steps = coarsen(edges, lambda at, level: merge_with_favourites(at, F.col("weight"), level))
-    paths = materialise(ancestry(nodes, [merges for merges, _ in islice(steps, max_levels)]))
+    paths = materialise(ancestry(nodes, [merges for merges, _ in steps]))
     line = materialise(paths.repartitionByRange("path").withColumn("block", F.spark_partition_id()))
     along = running(line, [], ["path"], F.col("block"), sums={"so_far": F.col("load")})
     middle = F.col("so_far") - F.col("load") / 2
     members = along.select("node", "load", F.floor(middle / mean_load).alias("cluster"))
 
     bounds = (1 - slack) * mean_load, (1 + slack) * mean_load
-    for sweep in range(sweeps):
-        members = _move_across_borders(edges, materialise(members), sweep % 2 == 0, *bounds)
-    return materialise(members.withColumnRenamed("cluster", "part"))
+    members, upwards, idle_sweeps = materialise(members), True, 0
+    crossing = _crossing_weight(edges, members)
+    while idle_sweeps < 2:
+        moved = materialise(_move_across_borders(edges, members, upwards, *bounds))
+        upwards, idle_sweeps = not upwards, idle_sweeps + 1
+        if (reached := _crossing_weight(edges, moved)) < crossing:
+            members, crossing, idle_sweeps = moved, reached, 0
+    return members.withColumnRenamed("cluster", "part")

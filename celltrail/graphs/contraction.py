@@ -75,6 +75,8 @@ def coarsen(
             return
         edges = materialise(relabel(edges, merges))
         yield merges, edges
+        if without_loops(edges).isEmpty():
+            return
 
 
 def merge_with_favourites(edges: DataFrame, affinity: Column, level: int) -> DataFrame:

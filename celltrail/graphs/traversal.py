@@ -6,24 +6,26 @@ from pyspark.sql import functions as F
 from celltrail.graphs.contraction import ancestry, coarsen, draw, undirected, without_loops
 from celltrail.operators.joins import lookup
 from celltrail.operators.rows import stack
-from celltrail.scratch import materialise
+from celltrail.scratch import frees_scratch, materialise
 
 
 def _merge_at_random(edges: DataFrame, level: int) -> DataFrame:
     """Each node points to whichever of itself and its neighbours draws lowest.
 
     Following two such pointers instead of one merges more nodes for each pass over the edges.
+    A draw lasts three levels, since a star collapses at once when its centre has drawn lowest.
     """
 
     def ticket(end: str) -> Column:
-        return F.struct(draw(level, end).alias("draw"), F.col(end).alias("node"))
+        return F.struct(draw(level // 3, end).alias("draw"), F.col(end).alias("node"))
 
     lowest = F.min(F.least(ticket("src"), ticket("dst")))
-    pointers = without_loops(edges).groupBy("src").agg(lowest.node)
+    pointers = materialise(without_loops(edges).groupBy("src").agg(lowest.node))
     second_step = pointers.toDF("via", "cluster")
     return lookup(pointers.toDF("node", "via"), second_step, ["via"], "inner").drop("via")
 
 
+@frees_scratch
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each `node` a `component` id, shared by exactly those that chains of `links` join.
 
@@ -32,8 +34,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     edges = materialise(undirected(links.withColumn("weight", F.lit(1))))
     levels = [merges for merges, _ in coarsen(edges, _merge_at_random)]
-    paths = ancestry(nodes, levels)
-    return materialise(paths.withColumn("component", F.col("path")[0]).drop("path"))
+    return ancestry(nodes, levels).withColumn("component", F.col("path")[0]).drop("path")
 
 
 def nearest_seeds(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:

@@ -7,6 +7,8 @@ from itertools import pairwise, product
 import pytest
 
 from celltrail.graphs import networks
+from celltrail.graphs.clustering import balanced_parts, communities
+from celltrail.graphs.contraction import undirected
 from celltrail.graphs.ranking import page_rank
 from celltrail.graphs.traversal import connected_components
 from celltrail.schemas import CALLS, EVENTS
@@ -83,6 +85,32 @@ def test_communities_recover_planted_circles(spark):
     assert modularity(pairs, community.get) >= 0.9 * modularity(pairs, lambda phone: phone[:2])
 
 
+def test_large_communities_are_found_although_they_gain_slowly(spark):
+    rng, size = random.Random(4), 5_000
+    pairs = [
+        (first + rng.randrange(size), rng.randrange(*reach))
+        for first in range(0, 8 * size, size)
+        for reach in rng.choices([(first, first + size), (8 * size,)], [3, 1], k=10 * size)
+    ]
+    edges = table_of(spark, "src long, dst long, weight long", [(*pair, 1) for pair in pairs])
+    found = dict(communities(undirected(edges)).select("node", "community").collect())
+    assert modularity(pairs, lambda node: node // size) > 0.6
+    assert modularity(pairs, found.get) >= 0.4
+
+
+def test_a_chain_that_takes_many_levels_is_cut_in_few_places(spark):
+    # Weights like the marks of a ruler, so that each of the eleven levels merges just pairs.
+    chain = random.Random(5).sample(range(9_000), 2**11)
+    links = [(*pair, 2**11 // (at & -at)) for at, pair in enumerate(pairwise(chain), start=1)]
+    parts = balanced_parts(
+        table_of(spark, "node long, load long", [(node, 1) for node in chain]),
+        undirected(table_of(spark, "src long, dst long, weight long", links)),
+        nodes_per_part=2**10,
+    )
+    part = dict(parts.select("node", "part").collect())
+    assert [weight for first, second, weight in links if part[first] != part[second]] == [2]
+
+
 def test_tracking_areas_on_a_grid_are_balanced_and_compact(spark):
     side = 16
     cell_ids = random.Random(3).sample(range(1, 9_000), side * side)
