@@ -4,6 +4,7 @@ Drops cluster on sites, cells and handsets. The past drop rate of each is a feat
 regression learns how much each one counts.
 """
 
+import logging
 import math
 
 from pyspark.ml.classification import LogisticRegression
@@ -20,6 +21,9 @@ from celltrail.plans.diagnostics import with_last_cell
 from celltrail.scratch import materialise
 from celltrail.sources.feeds import Inputs, read_calls, read_events
 
+logger = logging.getLogger(__name__)
+
+_MAX_ROUNDS = 200
 _LEG = ("call_id", "answer_ts", "subscriber")
 _RISK_KEYS = ("subscriber", "eci", "site_id")
 _FEATURES = [f"{key}_risk" for key in _RISK_KEYS]
@@ -52,7 +56,9 @@ def _with_risk(legs: DataFrame, history: DataFrame, key: str, base_rate: float)
 def _fitted_log_odds(training: DataFrame) -> Column:
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(training)
     labelled = vectors.withColumn("label", F.col("dropped").cast("double"))
-    model = LogisticRegression(regParam=0.02, maxIter=20, tol=1e-4).fit(labelled)
+    model = LogisticRegression(regParam=0.02, maxIter=_MAX_ROUNDS, tol=1e-4).fit(labelled)
+    if model.summary.totalIterations >= _MAX_ROUNDS:
+        logger.warning("the drop model had not converged after %d rounds", _MAX_ROUNDS)
     weights = zip(_FEATURES, model.coefficients, strict=True)
     return sum((F.col(name) * float(weight) for name, weight in weights), F.lit(model.intercept))
 

@@ -1,5 +1,7 @@
 """Kinds of cell, such as residential or business, told apart by the shape of their day."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +12,11 @@ from celltrail.functions.times import DAY, HOUR, floor_div
 from celltrail.scratch import materialise
 from celltrail.sources.feeds import Inputs, read_events
 
+logger = logging.getLogger(__name__)
+
 _HOURS = range(24)
 _STARTS = 10
+_MAX_ROUNDS = 300
 
 
 def daily_profiles(events: DataFrame) -> DataFrame:
@@ -37,10 +42,14 @@ def _assigned(cells: DataFrame, clusters: int, first_seed: int) -> DataFrame:
     if wanted < 2:
         return cells.withColumn("cluster_no", F.lit(0))
     for seed in range(first_seed, first_seed + _STARTS):
-        k_means = KMeans(k=wanted, predictionCol="cluster_no", seed=seed, maxIter=50, tol=5e-4)
-        model = k_means.fit(cells)
+        k_means = KMeans(k=wanted, predictionCol="cluster_no", seed=seed, tol=5e-4)
+        model = k_means.setMaxIter(_MAX_ROUNDS).fit(cells)
         if all(model.summary.clusterSizes):
             break
+    else:
+        logger.warning("each of %d starts left a cluster empty", _STARTS)
+    if model.summary.numIter >= _MAX_ROUNDS:
+        logger.warning("the clusters were still moving after %d rounds", _MAX_ROUNDS)
     return model.transform(cells)
 
 

@@ -8,10 +8,9 @@ busy and quiet hours are about equally noisy.
 Hours are numbered from the cutoff: -1 is the last one to learn from, and 0 to 23 are forecast.
 """
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from celltrail.functions.events import is_placed
@@ -26,46 +25,52 @@ _HOURS = range(24)
 _SMOOTHING = {-2: 0.1, -1: 0.2, 0: 0.35, 1: 0.2, 2: 0.1}
 
 
-def _network_history(counts: DataFrame, history_days: int) -> dict[int, float]:
-    """The network's activity in each recent hour that the feed really covers.
+def _past_hours(counts: DataFrame, half_weight_days: float) -> DataFrame:
+    """Each hour before the cutoff, with the network's `activity` and the `weight` that it gets.
 
-    An hour with under a quarter as many active cells as the same hour on the best day is a hole in
-    the feed or a stray clock, and says nothing about load. Cells are compared rather than events,
-    so that a storm in one cell does not make the ordinary days look like holes.
+    Older hours weigh less, but never nothing. So do hours with few active cells, which are holes in
+    the feed or stray clocks. Cells are counted rather than events, so that a storm in one cell does
+    not make the ordinary days look like holes. Each hour of the day has a total weight of 1.
     """
-    recent = counts.where(F.col("hour").between(-24 * history_days, -1))
-    hours = recent.groupBy("hour").agg(F.count("*"), F.sum(F.sqrt("events"))).collect()
-    best = Counter()
-    for hour, cells, _ in hours:
-        best[hour % 24] = max(best[hour % 24], cells)
-    return {hour: activity for hour, cells, activity in hours if cells * 4 >= best[hour % 24]}
+    age = -F.col("hour") / (24 * half_weight_days)
+    weight, same_time = F.col("weight"), Window.partitionBy(_hour_of_day())
+    return (
+        counts.where(F.col("hour") < 0)
+        .groupBy("hour")
+        .agg(F.sum(F.sqrt("events")), F.count("*") ** 2 / (1 + age**2))
+        .toDF("hour", "activity", "weight")
+        .withColumn("weight", weight / F.sum(weight).over(same_time))
+    )
+
+
+def _hour_of_day() -> Column:
+    return F.pmod("hour", F.lit(24))
 
 
-def _network_rhythm(history: Mapping[int, float]) -> list[float]:
+def _usual_day(activity: Column) -> Column:
+    """An aggregate: the weighted mean of `activity` at each hour of the day."""
+    sums = (F.sum(F.when(_hour_of_day() == at, F.col("weight") * activity)) for at in _HOURS)
+    return F.array(*(F.coalesce(total, F.lit(0.0)) for total in sums))
+
+
+def _network_rhythm(past: DataFrame) -> list[float]:
     """Each hour's share of the network's activity on a usual day."""
-    days = Counter(hour % 24 for hour in history)
-    usual_day = [0.0] * 24
-    for hour, activity in sorted(history.items()):
-        usual_day[hour % 24] += activity / days[hour % 24]
+    usual_day = past.agg(_usual_day(F.col("activity"))).first()[0]
     return [activity / (sum(usual_day) or 1) for activity in usual_day]
 
 
-def _known_cells(counts: DataFrame, history: Mapping[int, float]) -> DataFrame:
+def _known_cells(counts: DataFrame, past: DataFrame) -> DataFrame:
     """Each cell seen before the cutoff, with its `usual_day` of activity and that day's `level`.
 
     `counted` maps the hours from -24 on to their events. It is only reported, never learned from.
     """
-    hour, days = F.col("hour"), Counter(past % 24 for past in history)
-    activity = F.when(hour.isin(list(history)), F.sqrt("events")).otherwise(0)
-    usual_day = [
-        F.sum(F.when(F.pmod(hour, F.lit(24)) == at, activity).otherwise(0)) / (days[at] or 1)
-        for at in _HOURS
-    ]
+    hour = F.col("hour")
     last_two_days = F.collect_list(F.when(hour >= -24, F.struct(hour.cast("int"), "events")))
     return (
-        counts.groupBy("eci")
+        counts.join(past, "hour", "left")
+        .groupBy("eci")
         .agg(
-            F.array(*usual_day).alias("usual_day"),
+            _usual_day(F.sqrt("events")).alias("usual_day"),
             F.map_from_entries(last_two_days).alias("counted"),
             F.min(hour).alias("first_hour"),
         )
@@ -89,8 +94,11 @@ def _expected_events(hour: Column, rhythm: Sequence[float]) -> Column:
     return F.greatest(like_the_network(hour) + habits, F.lit(0.0)) ** 2
 
 
-def load_forecast(events: DataFrame, cutoff: int, history_days: int = 28) -> DataFrame:
-    """The 24 hours from `cutoff` for each cell seen before it: forecast, actual and day before."""
+def load_forecast(events: DataFrame, cutoff: int, half_weight_days: float = 14) -> DataFrame:
+    """The 24 hours from `cutoff` for each cell seen before it: forecast, actual and day before.
+
+    All earlier rows are learned from. Those `half_weight_days` old count half as much as new ones.
+    """
     if cutoff % HOUR:
         raise ValueError(f"the cutoff must be the start of an hour, got {cutoff}")
     counts = materialise(
@@ -98,19 +106,19 @@ def load_forecast(events: DataFrame, cutoff: int, history_days: int = 28) -> Dat
         .groupBy("eci", floor_div(F.col("event_time") - cutoff, HOUR).alias("hour"))
         .agg(F.count("*").alias("events"))
     )
-    history, hour = _network_history(counts, history_days), F.col("hour")
-    cell_hours = _known_cells(counts, history).withColumn("hour", F.explode(F.lit(list(_HOURS))))
+    past, hour = materialise(_past_hours(counts, half_weight_days)), F.col("hour")
+    cell_hours = _known_cells(counts, past).withColumn("hour", F.explode(F.lit(list(_HOURS))))
     return cell_hours.select(
         "eci",
         (hour.cast("long") * HOUR + cutoff).alias("hour_start"),
         F.coalesce(F.col("counted")[hour], F.lit(0)).alias("actual_events"),
         F.coalesce(F.col("counted")[hour - 24], F.lit(0)).alias("previous_day_events"),
-        _expected_events(hour, _network_rhythm(history)).alias("forecast_events"),
+        _expected_events(hour, _network_rhythm(past)).alias("forecast_events"),
     )
 
 
 def forecast_cell_load(
-    spark: SparkSession, inputs: Inputs, cutoff: int = TRIAL_CUTOFF
+    spark: SparkSession, inputs: Inputs, cutoff: int = TRIAL_CUTOFF, half_weight_days: float = 14
 ) -> DataFrame:
     """Each cell's forecast and actual events in the 24 hours from `cutoff`."""
-    return load_forecast(read_events(spark, inputs), cutoff)
+    return load_forecast(read_events(spark, inputs), cutoff, half_weight_days)

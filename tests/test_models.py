@@ -127,6 +127,20 @@ def test_a_steady_rhythm_is_forecast_whatever_comes_later(spark):
     )
 
 
+def test_rows_of_any_age_count_in_the_forecast_but_older_ones_less(spark):
+    days_seen = {1: range(1, 41), 2: range(1, 13), 3: range(29, 41), 4: [400]}
+    radio = [
+        {"eci": eci, "event_time": CUTOFF - day * DAY + hour * HOUR}
+        for eci, days in days_seen.items()
+        for day in days
+        for hour in range(24)
+    ]
+    forecast = load_forecast(frame(spark, EVENTS, radio * 4), CUTOFF)
+    totals = dict(forecast.groupBy("eci").sum("forecast_events").collect())
+    assert totals[1] == pytest.approx(96, rel=0.01)
+    assert totals[1] > totals[2] > totals[3] > 1 > totals[4] > 0
+
+
 def test_cells_lie_nearest_to_their_own_cluster(spark, medium_tables):
     hourly = f"SELECT eci, event_time // 3600 % 24, count(*) FROM {PLACED_EVENTS} GROUP BY ALL"
     counts = defaultdict(lambda: np.zeros(24))
