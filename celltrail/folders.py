@@ -4,10 +4,12 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
+from celltrail.stand_ins import usable_name
+
 
 def unique_name() -> str:
     """A name that no other run uses, valid both for a folder and for a database."""
@@ -73,6 +75,12 @@ class Folder:
         finally:
             stream.close()
 
+    def note_names(self) -> list[str]:
+        """The names of the folder's notes, in order."""
+        entries = self._files.listStatus(self._root) if self.exists() else []
+        files = (entry.getPath().getName() for entry in entries)
+        return sorted(unquote(file[1:-5]) for file in files if file.endswith(".json"))
+
     def add_note(self, name: str, content: dict) -> None:
         """Write a note that does not exist yet. It appears whole or not at all."""
         draft = self._note_path(name, "draft")
@@ -114,7 +122,7 @@ class Folder:
 
     def _note_path(self, name: str, suffix: str = "json"):
         # The underscore hides notes from Spark's file listing.
-        return self._under(f"_{quote(name, safe='')}.{suffix}")
+        return self._under(f"_{quote(usable_name(name), safe='')}.{suffix}")
 
     def _write(self, path, content: bytes) -> None:
         stream = self._files.create(path, True)

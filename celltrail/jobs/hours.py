@@ -40,17 +40,19 @@ def _time_span(labels: Collection[str]) -> Bounds | None:
     """The seconds that some hours cover, or None if that cannot be told from their labels."""
     try:
         starts = [hour_start(label) for label in labels]
-        return min(starts), max(starts) + HOUR
+        first, end = min(starts), max(starts) + HOUR
     except ValueError:
         return None
+    return (first, end) if end < 2**63 else None
 
 
 def _filings(label: str) -> Iterator[tuple[str, int]]:
     """The dates and hours that could spell a label. A doubled '-' may be a negative hour's sign."""
-    if match := re.fullmatch(r"(.*)-([0-9]{1,18})", label, re.DOTALL):
+    if match := re.fullmatch(r"(.*)-([0-9]{1,19})", label, re.DOTALL):
         date, hour = match[1], int(match[2])
-        yield date, hour
-        if date.endswith("-"):
+        if hour < 2**63:
+            yield date, hour
+        if date.endswith("-") and hour <= 2**63:
             yield date[:-1], -hour
 
 

@@ -4,25 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltrail.schemas import CALL_LINES, CALLS, EVENT_LINES, EVENTS, Feed
 from celltrail.settings import Settings
-from celltrail.sinks.tables import SnapshotTable, store_snapshot
+from celltrail.sinks.tables import PlainTable
 from celltrail.sources.csv_exports import accepted_rows, rejected_lines
 from celltrail.sources.feeds import Inputs, read_feed
 
 
-def _ingest(spark: SparkSession, settings: Settings, export: Feed, typed: Feed) -> SnapshotTable:
+def _ingest(spark: SparkSession, settings: Settings, export: Feed, typed: Feed) -> PlainTable:
     lines = read_feed(spark, settings.inputs, export)
     rows = accepted_rows(lines, typed.schema)
-    table = store_snapshot(settings.open_warehouse(spark), f"{typed.name}_from_csv", rows)
+    table = PlainTable(settings.open_warehouse(spark), f"{typed.name}_from_csv", rows.schema)
+    table.replace(rows)
     table.log("quarantine", "ingest", rejected_lines(lines, typed.schema))
     return table
 
 
-def ingest_calls(spark: SparkSession, settings: Settings) -> SnapshotTable:
+def ingest_calls(spark: SparkSession, settings: Settings) -> PlainTable:
     """Replace `sip_invite_from_csv` with the export's sound lines and quarantine the others."""
     return _ingest(spark, settings, CALL_LINES, CALLS)
 
 
-def ingest_events(spark: SparkSession, settings: Settings) -> SnapshotTable:
+def ingest_events(spark: SparkSession, settings: Settings) -> PlainTable:
     """Replace `ebs_from_csv` with the export's sound lines and quarantine the others."""
     return _ingest(spark, settings, EVENT_LINES, EVENTS)
 

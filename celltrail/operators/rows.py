@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.functions.times import floor_div
@@ -40,25 +40,29 @@ def greatest_per_key(
     )
 
 
-def heavy_values(
-    rows: DataFrame, column: str, min_share: float, within: Sequence[str] = ()
-) -> DataFrame:
-    """The non-null values of `column` that hold at least `min_share` of a group `within`.
+def frequent_items(column: str, min_share: float) -> Column:
+    """An aggregate: the `item` and estimated `count` of the non-null values with `min_share`.
 
-    Each comes with the group's exact `total_rows` and its own `estimated_rows`. Only a
-    frequent-items sketch per group is shuffled. It is off by at most an eighth of `min_share`, so
-    no heavy value is missed, and one with three quarters of that share may be listed too.
+    Only a sketch is shuffled. It is off by at most an eighth of `min_share`, so no heavy value is
+    missed, and one with three quarters of that share may be listed too.
     """
     most_listed = math.ceil(2 / min_share)
     sketch = F.call_function(
         "approx_top_k", F.col(column), F.lit(most_listed), F.lit(16 * most_listed)
     )
+    enough = F.count(column) * (min_share * 7 / 8)
+    return F.filter(sketch, lambda found: found.item.isNotNull() & (found["count"] >= enough))
+
+
+def heavy_values(
+    rows: DataFrame, column: str, min_share: float, within: Sequence[str] = ()
+) -> DataFrame:
+    """The `frequent_items` of each group `within`, as `estimated_rows` of its exact `total_rows`."""
     return (
         filled(rows, column)
         .groupBy(*within)
-        .agg(F.count("*").alias("total_rows"), sketch.alias("_top"))
+        .agg(F.count("*").alias("total_rows"), frequent_items(column, min_share).alias("_top"))
         .select(*within, "total_rows", F.inline("_top").alias(column, "estimated_rows"))
-        .where(F.col("estimated_rows") >= F.col("total_rows") * (min_share * 7 / 8))
         .select(*within, column, "total_rows", "estimated_rows")
     )
 

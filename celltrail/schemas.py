@@ -3,7 +3,7 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, LongType, StringType, StructField, StructType
 
 LONG = LongType()
 TEXT = StringType()
@@ -103,19 +103,23 @@ DETECTED_CELLS = struct(
 def conform(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
     """The declared columns of `rows`, in the declared order and spelling.
 
-    Names compare without regard to case, since many databases report them in upper case. Types
-    are never coerced: a phone number that arrives as an integer has already lost its zeros.
+    Names compare without regard to case, since many databases report them in upper case. Narrow
+    integers are widened. Nothing else is coerced: a phone number that arrives as an integer has
+    already lost its zeros.
     """
     found = {field.name.lower(): field.dataType for field in rows.schema}
-    problems = []
+    problems, narrow = [], []
     for field in schema:
         actual = found.get(field.name.lower())
         if actual is None:
             problems.append(f"column {field.name} is missing")
+        elif actual != field.dataType == LONG and isinstance(actual, IntegralType):
+            narrow.append(field.name)
         elif actual != field.dataType:
             expected = field.dataType.simpleString()
             problems.append(f"column {field.name} is {actual.simpleString()}, not {expected}")
     if problems:
         raise SchemaError(f"{name} does not match its declared schema: {'; '.join(problems)}")
     names = schema.fieldNames()
-    return rows if rows.columns == names else rows.select(*names).toDF(*names)
+    rows = rows if rows.columns == names else rows.select(*names).toDF(*names)
+    return rows.withColumns({name: rows[name].cast(LONG) for name in narrow}) if narrow else rows

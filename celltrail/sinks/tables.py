@@ -11,13 +11,15 @@ from functools import reduce
 from operator import and_
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from celltrail.folders import Folder, unique_name
+from celltrail.operators.rows import frequent_items
 from celltrail.schemas import TEXT, extend
 from celltrail.sinks.warehouse import Warehouse, column_list
+from celltrail.stand_ins import in_full, is_stand_in, stored_columns, usable_name, with_full_values
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +29,9 @@ Partition = tuple[str | int, ...]
 # The note that says that all files of a write are there.
 _READY = "ready"
 
+# The least share of a table that makes a key heavy. It bounds the list of them.
+_MIN_HEAVY_SHARE = 0.001
+
 
 class Table:
     """A registered table that remembers its finished commits."""
@@ -63,7 +68,7 @@ class Table:
     def side_table(self, kind: str, schema: StructType) -> "PartitionedTable":
         """The table that `log` keeps rows of `schema` in, with their `commit_id`."""
         if kind not in self._side_tables:
-            self._side_tables[kind] = PartitionedTable(
+            self._side_tables[kind] = _SideTable(
                 self.warehouse, f"{self.name}_{kind}", extend(schema, commit_id=TEXT), ["commit_id"]
             )
         return self._side_tables[kind]
@@ -90,8 +95,22 @@ def _in_partitions(columns: Sequence[str], partitions: Collection[Partition]) ->
     return _any_of(branches)
 
 
+def _as_stored(partitions: Collection[Partition]) -> set[Partition]:
+    return {
+        tuple(usable_name(value) if isinstance(value, str) else value for value in partition)
+        for partition in partitions
+    }
+
+
+def _has_stand_in(partition: Partition) -> bool:
+    return any(map(is_stand_in, partition))
+
+
 class PartitionedTable(Table):
-    """A table in `column=value` folders. Partition values are integers or non-empty text.
+    """A table in `column=value` folders. Partition values are integers or any text, not null.
+
+    Text that cannot name a folder is stored as `stand_ins` describes. The methods here take and
+    return the true values.
 
     `audit`, if given, turns the rows passed to `rewrite` into rows for the side table
     `<name>_audit`, which are stored as part of the same commit.
@@ -109,10 +128,13 @@ class PartitionedTable(Table):
         self.partition_by = list(partition_by)
         self._audit = audit
         self._staging = warehouse.folder / f"_staging/{name}"
+        self._text_keys = [key for key in partition_by if schema[key].dataType == TEXT]
+        stored = self._stored_schema()
+        self._data_columns = [column for column in stored.names if column not in partition_by]
         written_before = self.folder.exists()
         warehouse.register(
             name,
-            schema,
+            stored,
             self.folder,
             "OPTIONS (partitionOverwriteMode 'dynamic') "
             f"PARTITIONED BY ({column_list(partition_by)})",
@@ -123,7 +145,7 @@ class PartitionedTable(Table):
 
     def partitions(self) -> list[Partition]:
         """The partitions that the table has now."""
-        return list(self._subfolders())
+        return self._true_values(list(self._subfolders()))
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` belong to."""
@@ -131,9 +153,7 @@ class PartitionedTable(Table):
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows of some partitions, by default of all. Others are not scanned."""
-        if partitions is None:
-            return super().read()
-        return super().read().where(_in_partitions(self.partition_by, partitions))
+        return self._read_stored(None if partitions is None else _as_stored(partitions))
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Replace the partitions that `rows` fall in, and empty the rest of `partitions`.
@@ -141,10 +161,9 @@ class PartitionedTable(Table):
         By default that is the whole table. Old files stay until all new ones are written. `rows`
         must not be read from this table.
         """
-        stored = self._subfolders()
-        wanted = stored.keys() if partitions is None else stored.keys() & set(partitions)
+        stored = self._subfolders(None if partitions is None else _as_stored(partitions))
         # Every write names its files anew, so a partition that keeps an old file got no rows.
-        old_file = {part: next(self.folder.names_in(stored[part]), None) for part in wanted}
+        old_file = {part: next(self.folder.names_in(stored[part]), None) for part in stored}
         self._spread(rows).write.insertInto(self.sql_name, overwrite=True)
         for partition, name in old_file.items():
             if name and self.folder.exists(f"{stored[partition]}/{name}"):
@@ -198,7 +217,9 @@ class PartitionedTable(Table):
                     note |= {"partitions": replaces, "schema": rows.schema.jsonValue()}
                 self._staging.add_note(_READY, note)
                 self._publish_staged()
-        return [tuple(values) for values in self._commits.read_note(commit).get("partitions", [])]
+        note = self._commits.read_note(commit)
+        partitions = [tuple(values) for values in note.get("partitions", [])]
+        return self._true_values(partitions) if note.get("appends") else partitions
 
     def _publish_staged(self) -> None:
         note = self._staging.read_note(_READY)
@@ -224,7 +245,7 @@ class PartitionedTable(Table):
             self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {clauses}", values)
 
     def _empty(self, partition: Partition) -> None:
-        nothing = ", ".join(["NULL"] * (len(self.schema) - len(self.partition_by)))
+        nothing = ", ".join(["NULL"] * len(self._data_columns))
         clause, values = self._partition_clauses([partition])
         self.spark.sql(
             f"INSERT OVERWRITE {self.sql_name} {clause} SELECT {nothing} WHERE false", values
@@ -243,12 +264,32 @@ class PartitionedTable(Table):
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """`rows` in storage order. Small partitions get one file, large ones many writers."""
-        data_columns = [name for name in self.schema.fieldNames() if name not in self.partition_by]
-        return rows.select(*data_columns, *self.partition_by).hint("rebalance", *self.partition_by)
-
-    def _subfolders(self) -> dict[Partition, str]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()
-        return {self._partition_in(subfolder): subfolder for (subfolder,) in listed}
+        for key in self._text_keys:
+            rows = rows.withColumns(stored_columns(key))
+        ordered = rows.select(*self._data_columns, *self.partition_by)
+        return ordered.hint("rebalance", *self.partition_by)
+
+    def _stored_schema(self) -> StructType:
+        return extend(self.schema, **{in_full(key): TEXT for key in self._text_keys})
+
+    def _read_stored(self, partitions: Collection[Partition] | None) -> DataFrame:
+        rows = self.spark.table(self.sql_name)
+        if partitions is not None:
+            rows = rows.where(_in_partitions(self.partition_by, partitions))
+        if partitions is None or any(map(_has_stand_in, partitions)):
+            rows = with_full_values(rows)
+        return rows.select(*self.schema.fieldNames())
+
+    def _true_values(self, stored: list[Partition]) -> list[Partition]:
+        odd = list(filter(_has_stand_in, stored))
+        ordinary = [partition for partition in stored if not _has_stand_in(partition)]
+        return ordinary + (self.partitions_of(self._read_stored(odd)) if odd else [])
+
+    def _subfolders(self, among: set[Partition] | None = None) -> dict[Partition, str]:
+        clause, values = self._partition_clauses(list(among) if among and len(among) == 1 else [])
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name} {clause}", values).collect()
+        found = {self._partition_in(subfolder): subfolder for (subfolder,) in listed}
+        return found if among is None else {part: found[part] for part in among & found.keys()}
 
     def _partition_in(self, subfolder: str) -> Partition:
         texts = [unquote(level.partition("=")[2]) for level in subfolder.split("/")]
@@ -258,6 +299,25 @@ class PartitionedTable(Table):
         )
 
 
+class _SideTable(PartitionedTable):
+    """Rows by commit. A commit's stand-in identifies it well enough, so no more is kept."""
+
+    def _stored_schema(self) -> StructType:
+        return self.schema
+
+
+class PlainTable(Table):
+    """A table that is one folder of Parquet files, which any reader can open by its path."""
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType):
+        super().__init__(warehouse, name, schema)
+        warehouse.register(name, schema, self.folder)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the table's content. A stop leaves it empty until this is repeated."""
+        rows.select(*self.schema.fieldNames()).write.insertInto(self.sql_name, overwrite=True)
+
+
 class SnapshotTable(Table):
     """An unpartitioned table that each commit writes anew.
 
@@ -332,14 +392,22 @@ class BucketedTable(Table):
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's content.
 
-        Each task gets an even stretch of the rows in order of group and key. A group then has few
-        files, and a hot key is cut by its place in the input and gets files of its own.
+        A large group is shared among several writers. On their way the rows pass through a sketch,
+        which finds the `heavy_keys`.
         """
-        group = F.pmod(F.hash(self.key), F.lit(self.groups))
-        numbered = rows.withColumn("_place", F.monotonically_increasing_id())
-        spread = numbered.repartitionByRange(group, self.key, "_place")
+        sketched = Observation()
+        min_share = max(0.5 / self.groups, _MIN_HEAVY_SHARE)
+        spread = (
+            rows.withColumn("_group", F.pmod(F.hash(self.key), F.lit(self.groups)))
+            .hint("rebalance", "_group")
+            .observe(sketched, frequent_items(self.key, min_share).item.alias("heavy"))
+        )
         spread.select(*self.schema.fieldNames()).write.insertInto(self.sql_name, overwrite=True)
-        self.folder.add_note(_READY, {"groups": self.groups})
+        self.folder.add_note(_READY, {"groups": self.groups, **sketched.get})
+
+    def heavy_keys(self) -> set[str]:
+        """The keys that would fill more than half of an average group on their own."""
+        return set(self.folder.read_note(_READY).get("heavy") or ())
 
     def is_whole(self) -> bool:
         """Whether the table has been written, and its last `replace` has finished."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from celltrail.folders import Folder
 from celltrail.schemas import Feed, conform, struct
 from celltrail.scratch import materialise
+from celltrail.stand_ins import with_full_values
 
 Bounds = tuple[int, int]
 
@@ -78,10 +79,10 @@ class TableSource(Source):
     name: str
 
     def load(self, spark: SparkSession, feed: Feed, bounds: Bounds | None = None) -> DataFrame:
-        return spark.table(self.name)
+        return with_full_values(spark.table(self.name))
 
     def stream(self, spark: SparkSession, feed: Feed, options: Mapping[str, str]) -> DataFrame:
-        return spark.readStream.options(**options).table(self.name)
+        return with_full_values(spark.readStream.options(**options).table(self.name))
 
 
 @dataclass(frozen=True)
@@ -139,14 +140,16 @@ class TextSource(Source):
 
     def load(self, spark: SparkSession, feed: Feed, bounds: Bounds | None = None) -> DataFrame:
         # A large file is read in several splits. Ids are consecutive within a split, and the
-        # lines before a split are summed from one count per split.
+        # lines before a split are summed from one count per split. The next scan may be split
+        # differently, so the lines are stored with their ids first.
         split = ["file_name", "split_start"]
-        lines = spark.read.text(self.path).select(
+        scanned = spark.read.text(self.path).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("id"),
             F.col("value").alias("line"),
         )
+        lines = materialise(scanned)
         so_far = Window.partitionBy("file_name").orderBy("split_start")
         lines_before = F.sum("lines").over(so_far) - F.col("lines")
         shifts = materialise(
@@ -154,7 +157,8 @@ class TextSource(Source):
             .agg(F.count("*").alias("lines"), F.min("id").alias("first_id"))
             .select(*split, (lines_before + 1 - F.col("first_id")).alias("shift"))
         )
-        line_no = (F.col("id") + F.col("shift")).alias("line_no")
+        shift = F.coalesce("shift", F.raise_error(F.lit(f"a line of {feed.name} has no number")))
+        line_no = (F.col("id") + shift).alias("line_no")
         return lines.join(shifts, split, "left").select("file_name", line_no, "line")
 
 

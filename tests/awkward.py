@@ -23,8 +23,18 @@ _JUNK = {
     "part_date": ["", " 2023-10-01"],
     "part_hour": [24, -1],
 }
+_JUNK["date_hour"] += ["__HIVE_DEFAULT_PARTITION__", "x" * 300]
 _JUNK["to_phone_enc"] = _JUNK["from_phone_enc"] = _JUNK["msisdn"]
-_ODD_FILINGS = [("a/b=c%20 'd'", 7), ("", 5), ("2023-10-01", -1), ("2023-10-01", 24)]
+_ODD_FILINGS = [
+    ("a/b=c%20 'd'", 7),
+    ("", 5),
+    ("2023-10-01", -1),
+    ("2023-10-01", 24),
+    ("2023-10-01", 2**63 - 1),
+    ("2023-10-01", -(2**63)),
+    ("long é" * 50, 5),
+    ("__HIVE_DEFAULT_PARTITION__", 5),
+]
 
 
 def _spoil(rng: random.Random, rows: list[dict], protected=()) -> list[dict]:
@@ -44,7 +54,7 @@ def _traffic(rng: random.Random, calls: int) -> tuple[list[dict], list[dict]]:
         start = rng.choice(_BUSY_TIMES) + rng.choice([1, 1, 1, 15]) * rng.randint(-60, 60)
         end = start + rng.choice([0, 1, 2, 5, 20, 61, 130, 4_000])
         clock = datetime.fromtimestamp(start, UTC)
-        day, hour = rng.choice([(f"{clock:%Y-%m-%d}", clock.hour)] * 30 + _ODD_FILINGS)
+        day, hour = rng.choice([(f"{clock:%Y-%m-%d}", clock.hour)] * 45 + _ODD_FILINGS)
         caller, callee = rng.choices(_PHONES, k=2)
         for call_type, phone in rng.sample([("MO", caller), ("MT", callee)], rng.randint(1, 2)):
             values = (

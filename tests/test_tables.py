@@ -10,6 +10,7 @@ from celltrail.folders import Folder
 from celltrail.schemas import LONG, TEXT, SchemaError, struct
 from celltrail.session import session_options
 from celltrail.sinks.tables import ExternalTable, PartitionedTable, SnapshotTable
+from celltrail.stand_ins import usable_name
 from tests.support import data_files, rows_of, stopped_at, table_of, values_of
 
 SCHEMA = struct(day=TEXT, hour=LONG, item=LONG)
@@ -30,11 +31,14 @@ def by_hour(warehouse, **options) -> PartitionedTable:
 
 
 def test_partition_values_come_back_unchanged(warehouse, rows):
-    days = ["2023-10-01", "007", "a/b=c%20 'd'", " padded ", "line\n", "[*]{?}:"]
+    days = ["2023-10-01", "007", "a/b=c%20 'd'", " padded ", "line\n", "[*]{?}:", "%" * 64]
+    days += ["x" * 300, "__HIVE_DEFAULT_PARTITION__", "", "\0", "é", usable_name("é"), "a._COPYING_"]
     stored = [(day, hour, 1) for day in days for hour in (-1, 2**40)]
     table = by_hour(warehouse)
     table.replace(rows(*stored[::2]))
-    table.append(rows(*stored[1::2]), "more")
+    added_to = table.append(rows(*stored[1::2]), "more " * 99)
+    assert set(added_to) == {row[:2] for row in stored[1::2]}
+    assert rows_of(table.read([("é", -1), ("007", -1)]), "day") == {("é",): 1, ("007",): 1}
     assert set(rows_of(table.read())) == set(stored)
     assert set(table.partitions()) == {row[:2] for row in stored}
 
@@ -53,6 +57,14 @@ def test_replacing_some_partitions_leaves_the_others_alone(warehouse, rows):
     assert ("d", 2) not in table.partitions()
 
 
+def test_a_filter_prunes_partitions_although_some_have_stand_ins(warehouse, rows):
+    table = by_hour(warehouse)
+    table.replace(rows(("d", 1, 10), ("e", 1, 20), ("x" * 300, 1, 30)))
+    (unwanted,) = data_files(table, "day=e")
+    unwanted.write_text("made unreadable for the test")
+    assert values_of(table.read().where(F.col("day").isin("d", "x" * 300)), "item") == [10, 30]
+
+
 def test_years_of_partitions_can_be_asked_for(warehouse, rows):
     table = by_hour(warehouse)
     table.replace(rows(("7", 1, 10), ("7", 2, 20)))
