@@ -11,26 +11,16 @@ from pyspark.sql import functions as F
 from celltrail.functions.calls import date_hour
 from celltrail.jobs.detection import detection_table
 from celltrail.jobs.loads import GROUPS, group_by_subscriber, subscriber_groups
-from celltrail.operators.rows import heavy_values, stack
+from celltrail.operators.rows import stack
 from celltrail.plans.detection import Variant, detect_leg_cells
 from celltrail.session import session_options, shuffle_partitions
 from celltrail.settings import Settings
-from celltrail.sinks.tables import BucketedTable, PartitionedTable
+from celltrail.sinks.tables import PartitionedTable
 from celltrail.sources.feeds import Inputs
 
 # Lets a join on subscriber, hour and time slot use a layout by subscriber alone.
 _REUSE_LAYOUT = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
-# The least share of a table that makes a subscriber heavy. It bounds the list of them.
-_MIN_HEAVY_SHARE = 0.0001
-
-
-def _heavy_subscribers(table: BucketedTable) -> set[str]:
-    """The subscribers who would fill more than half of an average group on their own."""
-    min_share = max(0.5 / table.groups, _MIN_HEAVY_SHARE)
-    heavy = heavy_values(table.read_files(), table.key, min_share)
-    return {row[table.key] for row in heavy.collect()}
-
 
 def detect_from_groups(
     spark: SparkSession,
@@ -48,7 +38,7 @@ def detect_from_groups(
     events, calls = subscriber_groups(spark, settings, groups)
     if not (events.is_whole() and calls.is_whole()):
         raise ValueError(f"first store both feeds in {groups} groups with group_by_subscriber")
-    heavy = sorted(_heavy_subscribers(events) | _heavy_subscribers(calls))
+    heavy = sorted(events.heavy_keys() | calls.heavy_keys())
 
     def detect(call_rows: DataFrame, event_rows: DataFrame, are_heavy: bool) -> DataFrame:
         def chosen(rows: DataFrame, phone: str) -> DataFrame:
@@ -56,12 +46,12 @@ def detect_from_groups(
             return rows.where(is_heavy if are_heavy else ~is_heavy)
 
         legs = chosen(call_rows, calls.key).select("*", date_hour())
-        return detect_leg_cells(legs, chosen(event_rows, events.key), variant, settings.tolerance)
+        radio = chosen(event_rows, events.key)
+        return detect_leg_cells(legs, radio, variant, settings.tolerance, count_copies=are_heavy)
 
-    cells = stack(
-        detect(calls.read(), events.read(), are_heavy=False),
-        detect(calls.read_files(), events.read_files(), are_heavy=True),
-    )
+    cells = detect(calls.read(), events.read(), are_heavy=False)
+    if heavy:
+        cells = stack(cells, detect(calls.read_files(), events.read_files(), are_heavy=True))
     table = detection_table(spark, settings, table_name)
     with session_options(spark, _REUSE_LAYOUT):
         table.replace_and_record(cells, "grouped")

@@ -17,8 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.functions.times import plus, within
+from celltrail.operators.rows import stack
+from celltrail.scratch import materialise
 
 _SLOT = "_slot"
+_SLOT_BITS = "_slot_bits"
 _KEY_HASH = "_key_hash"
 
 
@@ -80,43 +83,74 @@ def band_join(
     )
 
 
-def interval_join(
+def _join_by_slot(
     intervals: DataFrame,
     points: DataFrame,
     keys: Sequence[str],
-    start: str,
-    end: str,
-    point_time: str,
-    slot_bits: int = 6,
-    ring_slots: int = 4_096,
+    times: Sequence[str],
+    slot_bits: int,
+    ring_slots: int | None = None,
 ) -> DataFrame:
-    """Join each interval to the points with equal keys from `start` to `end`, both included.
+    def keyed(slot: Column) -> Column:
+        return keyed_slot(keys, F.pmod(slot, F.lit(ring_slots)) if ring_slots else slot)
 
-    Slots last 2 ** `slot_bits` seconds, which should be near the usual interval length. They are
-    numbered around a ring, so an interval of any length, even one that starts at time 0, is copied
-    at most `ring_slots` times. Reversed intervals and null keys or times give no rows.
-    """
     _check_key_types(intervals, points, keys)
-
-    def on_ring(slot: Column) -> Column:
-        return keyed_slot(keys, F.pmod(slot, F.lit(ring_slots)))
-
-    first = F.shiftright(start, slot_bits)
-    last = F.least(F.shiftright(end, slot_bits), plus(first, ring_slots - 1))
+    start, end, point_time = map(F.col, times)
+    first, last, own = (F.shiftright(time, slot_bits) for time in times)
+    if ring_slots:
+        last = F.least(last, plus(first, ring_slots - 1))
     covers = (
-        intervals.where(F.col(start) <= F.col(end))
+        intervals.where(start <= end)
         .withColumn(_SLOT, F.explode(F.sequence(first, last)))
-        .withColumn(_SLOT, on_ring(F.col(_SLOT)))
+        .withColumn(_SLOT, keyed(F.col(_SLOT)))
     )
-    placed = points.withColumn(_SLOT, on_ring(F.shiftright(point_time, slot_bits)))
     # A merge join holds one slot of its right side in memory, so the many points go on the left.
     return (
-        placed.join(covers.hint("merge"), [_SLOT, *keys])
-        .where(F.col(point_time).between(F.col(start), F.col(end)))
+        points.withColumn(_SLOT, keyed(own))
+        .join(covers.hint("merge"), [_SLOT, *keys])
+        .where(point_time.between(start, end))
         .select(*intervals.columns, *(name for name in points.columns if name not in keys))
     )
 
 
+def interval_join(
+    intervals: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    point_time: str,
+    slot_bits: int = 6,
+    max_slots: int = 4_096,
+    short_history: bool = False,
+) -> DataFrame:
+    """Join each interval to the points with equal keys from `start` to `end`, both included.
+
+    Slots last 2 ** `slot_bits` seconds, which should be near the usual interval length. An interval
+    that covers more than `max_slots` of them, such as one from time 0, gets coarser slots, to which
+    only the points of its key are offered. Reversed intervals and null keys or times give no rows.
+
+    `short_history` says that a key's points mostly span less than `max_slots`, as when an hour is
+    part of the key. Numbering the slots around a ring then does as well, and saves a pass.
+    """
+    times = start, end, point_time
+    if short_history:
+        return _join_by_slot(intervals, points, keys, times, slot_bits, ring_slots=max_slots)
+
+    def fits(bits: int) -> Column:
+        return F.try_subtract(F.shiftright(end, bits), F.shiftright(start, bits)) < max_slots
+
+    finest = F.coalesce(*(F.when(fits(bits), bits) for bits in range(slot_bits, 63, 6)), F.lit(63))
+    graded = materialise(intervals.where(F.col(start) <= F.col(end)).withColumn(_SLOT_BITS, finest))
+    parts = []
+    for bits in {slot_bits, *(bits for (bits,) in graded.select(_SLOT_BITS).distinct().collect())}:
+        level = graded.where(F.col(_SLOT_BITS) == bits).drop(_SLOT_BITS)
+        wanted = level.select(*keys).distinct()
+        offered = points if bits == slot_bits else lookup(points, wanted, keys, "left_semi")
+        parts.append(_join_by_slot(level, offered, keys, times, bits))
+    return stack(*parts)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to an aggregate `table` that has one row per key, even if one key is hot.
 

@@ -36,16 +36,43 @@ def _without_context(rows: DataFrame) -> DataFrame:
 
 
 def _earlier_totals(
-    rows: DataFrame, keys: Sequence[str], block: Column, totals: _Totals
+    rows: DataFrame, keys: Sequence[str], block: Column, totals: _Totals, span: int | None
 ) -> DataFrame:
     """One context row per block, with the totals of all earlier blocks of its key."""
-    earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        rows.groupBy(*keys, block.alias(_BLOCK))
-        .agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
-        .withColumns({name: combine(name).over(earlier) for name, (combine, _) in totals.items()})
-        .dropna(how="all", subset=list(totals))
+    blocks = rows.groupBy(*keys, block.alias("_inner")).agg(
+        *(combine(value).alias(name) for name, (combine, value) in totals.items())
     )
+    of_blocks = {name: (combine, F.col(name)) for name, (combine, _) in totals.items()}
+    if span:
+        outer = floor_div(F.col("_inner"), span)
+        context = _earlier_totals(blocks, keys, outer, of_blocks, None)
+        blocks = _accumulate(blocks, context, keys, ["_inner"], outer, of_blocks, upto=-1)
+    else:
+        along = Window.partitionBy(*keys).orderBy("_inner")
+        earlier = along.rowsBetween(Window.unboundedPreceding, -1)
+        sums = {name: combine(name).over(earlier) for name, (combine, _) in totals.items()}
+        blocks = blocks.withColumns(sums)
+    return blocks.withColumnRenamed("_inner", _BLOCK).dropna(how="all", subset=list(totals))
+
+
+def _accumulate(
+    rows: DataFrame,
+    context: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    totals: _Totals,
+    upto: int,
+) -> DataFrame:
+    values = {name: value for name, (_, value) in totals.items()}
+    framed = _with_context(rows.withColumns({**values, _BLOCK: block}), context, keys)
+    so_far = (
+        Window.partitionBy(_BLOCK, *keys)
+        .orderBy(F.col(_CONTEXT).asc_nulls_last(), *order)
+        .rowsBetween(Window.unboundedPreceding, upto)
+    )
+    results = {name: combine(name).over(so_far) for name, (combine, _) in totals.items()}
+    return _without_context(framed.withColumns(results))
 
 
 def running(
@@ -57,24 +84,19 @@ def running(
     maxima: Mapping[str, Column] | None = None,
     include_current: bool = True,
     ungrouped: DataFrame | None = None,
+    block_span: int | None = None,
 ) -> DataFrame:
     """Add running sums and maxima along `order`, under the names given.
 
     `order` must be unique within a key. If `rows` is an aggregate, pass its input as `ungrouped`:
-    the blocks' totals are then taken from there, and the aggregate is not computed twice.
+    the blocks' totals are then taken from there, and the aggregate is not computed twice. If a key
+    has too many blocks for one task, `block_span` puts them in outer blocks of so many.
     """
     totals = {name: (F.sum, value) for name, value in (sums or {}).items()}
     totals |= {name: (F.max, value) for name, value in (maxima or {}).items()}
-    context = _earlier_totals(rows if ungrouped is None else ungrouped, keys, block, totals)
-    values = {name: value for name, (_, value) in totals.items()}
-    framed = _with_context(rows.withColumns({**values, _BLOCK: block}), context, keys)
-    so_far = (
-        Window.partitionBy(_BLOCK, *keys)
-        .orderBy(F.col(_CONTEXT).asc_nulls_last(), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
-    )
-    results = {name: combine(name).over(so_far) for name, (combine, _) in totals.items()}
-    return _without_context(framed.withColumns(results))
+    source = rows if ungrouped is None else ungrouped
+    context = _earlier_totals(source, keys, block, totals, block_span)
+    return _accumulate(rows, context, keys, order, block, totals, upto=0 if include_current else -1)
 
 
 def running_counts(

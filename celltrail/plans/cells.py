@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from celltrail.functions.events import is_placed, site_id
 from celltrail.functions.times import DAY, HOUR, QUARTER_HOUR, floor_div, floor_to
 from celltrail.operators.joins import interval_join
-from celltrail.scratch import materialise
 from celltrail.sources.feeds import Inputs, read_events
 
 
@@ -23,10 +22,8 @@ def silence_gaps(events: DataFrame, min_gap: int = 3 * HOUR) -> DataFrame:
         F.min(time).alias("silent_until"), F.max(time).alias("last_time")
     )
     last_before = F.lag("last_time").over(Window.partitionBy("eci").orderBy("period"))
-    gaps = materialise(
-        periods.select("eci", last_before.alias("silent_from"), "silent_until").where(
-            F.col("silent_until") - F.col("silent_from") >= min_gap
-        )
+    gaps = periods.select("eci", last_before.alias("silent_from"), "silent_until").where(
+        F.col("silent_until") - F.col("silent_from") >= min_gap
     )
     # A site has at most 256 cells, which bounds the gaps that one event can be evidence for.
     evidence = interval_join(
@@ -37,7 +34,6 @@ def silence_gaps(events: DataFrame, min_gap: int = 3 * HOUR) -> DataFrame:
         "silent_until",
         "event_time",
         slot_bits=min_gap.bit_length(),
-        ring_slots=64,
     )
     return evidence.groupBy("eci", "silent_from", "silent_until").agg(
         F.count_if((F.col("seen_eci") == F.col("eci")) & (time <= F.col("silent_from"))).alias(

@@ -8,11 +8,11 @@ of the subscriber inside that window then names a cell that served the call.
 from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from celltrail.functions.calls import date_hour, subscriber
-from celltrail.functions.events import is_activation, is_deactivation, is_edge
+from celltrail.functions.events import is_activation, is_edge
 from celltrail.functions.phones import normalise_phone
 from celltrail.operators.joins import band_join, interval_join
 from celltrail.operators.rows import repeat_rows
@@ -117,39 +117,81 @@ def tightest_windows(
     )
 
 
-def pair_windows(
+def matched_edges(
     legs: DataFrame,
     events: DataFrame,
     tolerance: int = TOLERANCE,
     keys: Sequence[str] = SAME_HOUR,
 ) -> DataFrame:
-    """Each row of `legs` with every pair of a matching activation and a matching deactivation.
+    """Each distinct leg with an edge: its `leg_rows`, and its `activations` and `deactivations`.
 
-    Edges are counted per second before they are joined, so a leg meets a bounded number of rows.
-    Only finished pairs are repeated, as often as their two edges occur.
+    Edges are counted per second before they are joined, so either list has a bounded length. Both
+    variants' windows follow from these rows; see `windows_of`.
     """
+    seconds = bearer_edges(events).groupBy(*keys, "opens", "event_time").count()
+
+    def listed(side: Column) -> Column:
+        return F.collect_set(F.when(side, F.struct("event_time", "count")))
 
-    def join_edge(rows: DataFrame, edges: DataFrame, leg_time: str, edge: str) -> DataFrame:
-        seconds = edges.groupBy(*keys, F.col("event_time").alias(f"{edge}_time"))
-        counted = seconds.agg(F.count("*").alias(f"{edge}_rows"))
-        return band_join(rows, counted, keys, leg_time, f"{edge}_time", tolerance)
-
-    events = subscriber_events(events)
-    opened = join_edge(legs, events.where(is_activation()), "start_ts", "activate")
-    closed = join_edge(opened, events.where(is_deactivation()), "end_call_ts", "deactivate")
-    pairs = (F.col("activate_rows") * F.col("deactivate_rows")).alias("pairs")
-    return repeat_rows(
-        closed.select(*legs.columns, "activate_time", "deactivate_time", pairs), "pairs"
+    opening, closing = listed(F.col("opens")), listed(~F.col("opens"))
+    leg_rows = F.call_function("div", F.count("*"), F.size(opening) + F.size(closing))
+    return (
+        match_edges(legs, seconds, tolerance, keys)
+        .groupBy(*legs.columns)
+        .agg(leg_rows, opening, closing)
+        .toDF(*legs.columns, "leg_rows", "activations", "deactivations")
     )
 
 
+def windows_of(matched: DataFrame, variant: Variant) -> DataFrame:
+    """The windows of a variant, from `matched_edges`."""
+    leg = matched.drop("leg_rows", "activations", "deactivations").columns
+    if Variant(variant) == Variant.TIGHTEST:
+        latest = F.array_max("activations.event_time").alias("activate_time")
+        earliest = F.array_min("deactivations.event_time").alias("deactivate_time")
+        return matched.select(*leg, latest, earliest)
+    opened = matched.select("*", F.inline("activations").alias("activate_time", "opened"))
+    closed = opened.select("*", F.inline("deactivations").alias("deactivate_time", "closed"))
+    pairs = (F.col("leg_rows") * F.col("opened") * F.col("closed")).alias("pairs")
+    return repeat_rows(closed.select(*leg, "activate_time", "deactivate_time", pairs), "pairs")
+
+
+def pair_windows(
+    legs: DataFrame,
+    events: DataFrame,
+    tolerance: int = TOLERANCE,
+    keys: Sequence[str] = SAME_HOUR,
+) -> DataFrame:
+    """Each row of `legs` with every pair of a matching activation and a matching deactivation."""
+    return windows_of(matched_edges(legs, events, tolerance, keys), Variant.PAIRS)
+
+
 def events_in_windows(
     windows: DataFrame, events: DataFrame, keys: Sequence[str] = SAME_HOUR
 ) -> DataFrame:
     """Each window with every event inside it. Incomplete and reversed windows give no rows."""
-    return interval_join(
-        windows, subscriber_events(events), keys, "activate_time", "deactivate_time", "event_time"
-    )
+    times = "activate_time", "deactivate_time", "event_time"
+    by_hour = "date_hour" in keys
+    return interval_join(windows, subscriber_events(events), keys, *times, short_history=by_hour)
+
+
+def cells_in_windows(
+    windows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str] = SAME_HOUR,
+    count_copies: bool = False,
+) -> DataFrame:
+    """The detection rows of some windows.
+
+    `count_copies` joins equal events as one row and repeats them afterwards. That is worth its two
+    shuffles for stored tables, where all copies of a row lie together and one task reads them.
+    """
+    if count_copies:
+        counted = events.groupBy("event_id", "eci", "msisdn", "event_time", "date_hour").count()
+        cells = repeat_rows(events_in_windows(windows, counted, keys), "count")
+    else:
+        cells = events_in_windows(windows, events, keys)
+    return cells.withColumnRenamed("subscriber", "msisdn").select(*DETECTED_CELLS.fieldNames())
 
 
 def detect_cells(
@@ -173,15 +215,14 @@ def detect_leg_cells(
     variant: Variant = Variant.TIGHTEST,
     tolerance: int = TOLERANCE,
     keys: Sequence[str] = SAME_HOUR,
+    count_copies: bool = False,
 ) -> DataFrame:
     """`detect_cells` for rows that `call_legs` has already reduced to legs."""
     find_windows = pair_windows if Variant(variant) == Variant.PAIRS else tightest_windows
-    windows = find_windows(legs.select(*CALL_TIMES, *keys), events, tolerance, keys)
-    return (
-        events_in_windows(windows, events, keys)
-        .withColumnRenamed("subscriber", "msisdn")
-        .select(*DETECTED_CELLS.fieldNames())
-    )
+    legs = legs.select(*CALL_TIMES, *keys)
+    if count_copies and find_windows is tightest_windows:
+        legs = legs.distinct()
+    return cells_in_windows(find_windows(legs, events, tolerance, keys), events, keys, count_copies)
 
 
 def detect_cells_by_number(

@@ -7,7 +7,8 @@ from celltrail.functions.calls import OUTGOING, date_hour, is_answered, is_dropp
 from celltrail.functions.events import is_activation, is_deactivation
 from celltrail.functions.times import HOUR
 from celltrail.operators.joins import band_join, lookup
-from celltrail.operators.rows import filled
+from celltrail.operators.rows import filled, stack
+from celltrail.operators.sequences import asof_join, neighbours, running, time_block
 from celltrail.plans.detection import (
     CALL_TIMES,
     LEG,
@@ -18,29 +19,43 @@ from celltrail.plans.detection import (
     subscriber_events,
     tightest_windows,
 )
+from celltrail.scratch import materialise
 from celltrail.sources.feeds import Inputs, read_calls, read_events
 
-_WINDOW = ("activate_time", "deactivate_time", *SAME_HOUR)
+
+def _located_legs(calls: DataFrame, events: DataFrame, tolerance: int) -> DataFrame:
+    windows = tightest_windows(call_legs(calls), events, tolerance)
+    return materialise(windows.where(F.col("activate_time") <= F.col("deactivate_time")))
 
 
-def _cell_sightings(events: DataFrame) -> DataFrame:
-    return filled(events, "eci").select("msisdn", "date_hour", "event_time", "eci")
+def _sightings(events: DataFrame) -> DataFrame:
+    """The distinct seconds and cells in which each subscriber was seen."""
+    columns = (*SAME_HOUR, "event_time", "eci")
+    return materialise(filled(subscriber_events(events), *columns).select(*columns).distinct())
 
 
 def cell_paths(calls: DataFrame, events: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """Each located leg with the cells it passed through, in order.
 
-    The set gathered for a leg is its path plus at most one entry per second of its window.
+    A leg meets only its first sighting and the changes of cell, so no more rows than its path has.
     """
-    windows = tightest_windows(call_legs(calls), events, tolerance)
-    sightings = F.sort_array(F.collect_set(F.struct("event_time", "eci")))
-    changes = F.filter("cells", lambda eci, at: ~eci.eqNullSafe(F.get("cells", at - 1)))
+    legs, sightings = _located_legs(calls, events, tolerance), _sightings(events)
+    ordered = neighbours(sightings, SAME_HOUR, ["event_time", "eci"], time_block("event_time"))
+    changes = ordered.where(~F.col("eci").eqNullSafe(F.col("previous.eci")))
+
+    def mirrored(rows: DataFrame, *names: str) -> DataFrame:
+        return rows.withColumns({name: F.bitwise_not(name) for name in names})
+
+    # In mirrored time, the first sighting from a moment on is the latest up to it.
+    asked, seen = mirrored(legs, "activate_time"), mirrored(sightings, "event_time", "eci")
+    answers = asof_join(asked, seen, SAME_HOUR, "activate_time", "event_time", "eci")
+    firsts = mirrored(answers, "event_time", "eci").where("event_time <= deactivate_time")
+
+    steps = stack(firsts, events_in_windows(legs, changes.select(*sightings.columns)))
     path = F.col("cell_path")
     return (
-        events_in_windows(windows, _cell_sightings(events))
-        .groupBy(*LEG)
-        .agg(sightings.eci.alias("cells"))
-        .withColumn("cell_path", changes)
+        steps.groupBy(*LEG)
+        .agg(F.sort_array(F.collect_set(F.struct("event_time", "eci"))).eci.alias("cell_path"))
         .select(
             *LEG,
             path,
@@ -52,31 +67,66 @@ def cell_paths(calls: DataFrame, events: DataFrame, tolerance: int = TOLERANCE)
     )
 
 
-def call_traffic(calls: DataFrame, events: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
-    """Legs and bearer seconds per cell and hour. A cell holds a leg until its next sighting.
+def first_visits(legs: DataFrame, sightings: DataFrame) -> DataFrame:
+    """For each second in which windows open, the first sighting of each cell before all close.
 
-    A window's events are reduced to the cells that it visits, which count its legs, and to the last
-    cell of each second, which holds them. Only the seconds are put in order.
+    `endings` tells how many of those `legs` last `until` when. A second and a cell meet once,
+    however many legs and events there are.
     """
-    windows = (
-        tightest_windows(call_legs(calls), events, tolerance)
-        .groupBy(*_WINDOW)
+    openings = (
+        legs.groupBy(*SAME_HOUR, "activate_time", F.col("deactivate_time").alias("until"))
         .agg(F.count("*").alias("legs"))
+        .groupBy(*SAME_HOUR, "activate_time")
+        .agg(
+            F.max("until").alias("deactivate_time"),
+            F.collect_list(F.struct("until", "legs")).alias("endings"),
+        )
     )
-    window, details = windows.columns, ("visited", "event_time")
-    along = Window.partitionBy(*_WINDOW, "visited").orderBy("event_time")
-    held = F.coalesce(F.lead("event_time").over(along), "deactivate_time") - F.col("event_time")
+    in_cell = neighbours(sightings, [*SAME_HOUR, "eci"], ["event_time"], time_block("event_time"))
+    seen = in_cell.select(*sightings.columns, F.col("previous.event_time").alias("seen_before"))
+    is_first = F.isnull("seen_before") | (F.col("seen_before") < F.col("activate_time"))
+    return events_in_windows(openings, seen).where(is_first).drop("seen_before")
+
+
+def _held_seconds(visits: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Rows of `call_seconds`: between two moments, the last cell seen holds all open legs."""
+    time, legs = F.col("event_time"), F.col("legs")
+    # A leg is held from its first sighting, which may come after its window opens.
+    spans = (
+        visits.groupBy(*SAME_HOUR, "activate_time", "endings")
+        .agg(F.min(time).alias("since"))
+        .select(*SAME_HOUR, "since", F.inline("endings"))
+        .where("since < until")
+    )
+    ends = F.stack(F.lit(2), "since", legs, "until", -legs).alias("event_time", "opened")
+    marks = stack(spans.select(*SAME_HOUR, ends), sightings)
+    moments = marks.groupBy(*SAME_HOUR, time).agg(
+        F.sum("opened").alias("opened"), F.max("eci").alias("eci")
+    )
+    before = running(
+        moments,
+        SAME_HOUR,
+        ["event_time"],
+        time_block("event_time"),
+        sums={"open_legs": F.col("opened")},
+        maxima={"last_moment": time, "holder": F.when(F.isnotnull("eci"), F.struct(time, "eci"))},
+        include_current=False,
+        ungrouped=marks,
+    )
+    seconds = (F.col("open_legs") * (time - F.col("last_moment"))).alias("call_seconds")
+    return before.where("open_legs > 0").select("holder.eci", "date_hour", seconds)
+
+
+def call_traffic(calls: DataFrame, events: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
+    """Legs and bearer seconds per cell and hour. A cell holds a leg until its next sighting."""
+    sightings = _sightings(events)
+    visits = materialise(first_visits(_located_legs(calls, events, tolerance), sightings))
+    still_open = F.filter("endings", lambda ending: ending.until >= F.col("event_time")).legs
+    legs = F.aggregate(still_open, F.lit(0).cast("long"), lambda total, more: total + more)
     return (
-        events_in_windows(windows, _cell_sightings(events))
-        .withColumn("visited", F.col("eci"))
-        .groupingSets([[*window, detail] for detail in details], *window, *details)
-        .agg(F.max("eci").alias("eci"))
-        .withColumn("held", F.coalesce(held, F.lit(0)))
+        stack(visits.select("eci", "date_hour", legs.alias("legs")), _held_seconds(visits, sightings))
         .groupBy("eci", "date_hour")
-        .agg(
-            F.sum(F.when(F.isnotnull("visited"), F.col("legs"))).alias("legs"),
-            F.sum(F.col("legs") * F.col("held")).alias("call_seconds"),
-        )
+        .agg(F.sum("legs").alias("legs"), F.zeroifnull(F.sum("call_seconds")).alias("call_seconds"))
         .withColumn("erlangs", F.col("call_seconds") / HOUR)
     )
 

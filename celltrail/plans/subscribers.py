@@ -108,7 +108,8 @@ def sim_sequence(events: DataFrame) -> DataFrame:
             F.count("*").alias("event_rows"),
         )
     )
-    # A fleet shares one number among very many SIMs, so even this short list is cut into blocks.
+    # A fleet shares one number among very many SIMs, so even this short list is cut into seconds,
+    # and those into hours.
     ordered = running(
         spans,
         ["phone"],
@@ -117,6 +118,7 @@ def sim_sequence(events: DataFrame) -> DataFrame:
         sums={"earlier_sims": F.lit(1)},
         maxima={"previous": F.struct("first_seen", "imsi"), "used_until": F.col("last_seen")},
         include_current=False,
+        block_span=HOUR,
     )
     status = (
         F.when(F.isnull("earlier_sims"), "first")

@@ -60,8 +60,9 @@ def test_band_join(spark, how, tolerance):
     assert wanted and rows_of(joined) == wanted
 
 
-@pytest.mark.parametrize(("slot_bits", "ring_slots"), [(6, 4_096), (2, 4), (0, 1)])
-def test_interval_join(spark, slot_bits, ring_slots):
+@pytest.mark.parametrize("short_history", [False, True])
+@pytest.mark.parametrize(("slot_bits", "max_slots"), [(6, 4_096), (2, 4), (0, 1)])
+def test_interval_join(spark, slot_bits, max_slots, short_history):
     points, ends = timed_rows(3, 80, 200), timed_rows(4, 50, 200)
     intervals = [
         (key, start, end)
@@ -83,7 +84,8 @@ def test_interval_join(spark, slot_bits, ring_slots):
         "until",
         "seen",
         slot_bits,
-        ring_slots,
+        max_slots,
+        short_history,
     )
     assert wanted and rows_of(joined) == wanted
 

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from celltrail.jobs import grouped_detection, hours, loads
-from celltrail.operators.joins import lookup
+from celltrail.operators import joins
+from celltrail.operators.joins import interval_join, lookup
 from celltrail.operators.merge import upsert
 from celltrail.plans import (
     calls,
@@ -24,11 +25,11 @@ from celltrail.plans import (
     mobility,
     subscribers,
 )
-from celltrail.schemas import ACTIVATE, CALLS, DEACTIVATE
+from celltrail.schemas import ACTIVATE, CALLS, DEACTIVATE, EVENTS
 from celltrail.session import session_options
 from celltrail.sinks.tables import PartitionedTable
 from celltrail.sources.feeds import read_calls, read_events
-from tests.support import HOUR_5, plan_of
+from tests.support import HOUR_5, call, events, frame, plan_of
 
 CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -122,11 +123,15 @@ def test_the_measure_notices_a_shuffle_by_subscriber(spark, hot_tables):
         cells.cell_busy_hours,
         mobility.ping_pong_cell_pairs,
         subscribers.bearer_sessions,
+        subscribers.sim_history,
         subscribers.subscriber_daily_usage,
         subscribers.subscriber_home_work_cells,
     ],
 )
-def test_a_hot_key_is_spread_or_reduced_before_any_shuffle(spark, hot_tables, report):
+def test_a_hot_key_is_spread_or_reduced_before_any_shuffle(spark, hot_tables, monkeypatch, report):
+    # Steps that were stored would not show in the plan.
+    for module in (joins, located_calls):
+        monkeypatch.setattr(module, "materialise", lambda rows: rows)
     result = report(spark, hot_tables)
     assert not re.search("CartesianProduct|NestedLoop|Broadcast|Python", plan_of(result))
     assert worst_share(result) < 0.15
@@ -140,6 +145,39 @@ def test_feeds_are_never_broadcast_however_small_their_files(spark, hot_tables,
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_a_year_of_one_number_never_shares_a_slot(spark):
+    # Every 2 ** 18 seconds, all of which a ring of 4,096 slots would put into one.
+    times = spark.range(120 * 50).select(F.lit("a").alias("key"), (F.col("id") % 120 * 2**18))
+    points = times.toDF("key", "seen")
+    intervals = points.select("key", "seen", F.col("seen") + 9).toDF("key", "since", "until")
+    assert worst_share(interval_join(intervals, points, ["key"], "since", "until", "seen")) < 0.15
+
+
+def test_a_fleets_sims_are_not_sorted_in_one_task(spark):
+    fleet = spark.range(1, 40_000).select(
+        F.lit("1").alias("msisdn"), F.col("id").alias("imsi"), (F.col("id") * 9).alias("event_time")
+    )
+    assert worst_share(subscribers.sim_sequence(fleet)) < 0.15
+
+
+def test_a_hot_numbers_legs_meet_each_cell_once_and_not_each_event(spark, monkeypatch):
+    legs = [call(number, number % 100, 300 + number % 7, "a") for number in range(2_000)]
+    edges = [f"A1@{second}" for second in range(100)] + [f"D5@{300 + late}" for late in range(7)]
+    timeline = " ".join(edges + [f"R{max(1, second // 50)}@{second}" for second in range(300)])
+    feeds = frame(spark, CALLS, legs), frame(spark, EVENTS, events("a", timeline) * 50)
+
+    joined, join = [], located_calls.events_in_windows
+    monkeypatch.setattr(
+        located_calls, "events_in_windows", lambda *sides: joined.append(join(*sides)) or joined[-1]
+    )
+    assert located_calls.cell_paths(*feeds).where("handovers = 4").count() == 2_000
+    assert joined[0].count() <= 5 * 2_000
+
+    windows = detection.tightest_windows(detection.call_legs(feeds[0]), feeds[1])
+    seen = detection.subscriber_events(feeds[1]).drop("event_id", "imsi").distinct()
+    assert located_calls.first_visits(windows, seen).count() <= 5 * 100
+
+
 def test_the_hot_partition_of_a_lookup_is_split(spark, hot_tables):
     rows = read_events(spark, hot_tables)
     result = lookup(rows, rows.groupBy("msisdn").count(), ["msisdn"])
