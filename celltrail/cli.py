@@ -85,6 +85,7 @@ REPORTS = (
     diagnostics.call_last_known_cell,
     diagnostics.orphan_bearer_edges,
     clocks.site_clock_offsets,
+    clocks.site_clock_corrections,
     clocks.cell_detect_clock_corrected,
     located_calls.call_cell_paths,
     located_calls.cell_call_traffic,

@@ -4,31 +4,43 @@ Call legs are timed by one clock and events by that of their site. A site that i
 the tolerance loses nearly all its calls, and a wider tolerance would blur all other sites too.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from celltrail.functions.events import is_activation, site_id
-from celltrail.functions.times import floor_div
+from celltrail.functions.times import HOUR, floor_div
 from celltrail.operators.joins import band_join
-from celltrail.operators.rows import filled
+from celltrail.operators.rows import filled, stack
 from celltrail.plans.detection import (
     LEG,
     SAME_HOUR,
     TOLERANCE,
     call_legs,
     detect_cells,
+    edge_seconds,
     subscriber_events,
 )
 from celltrail.scratch import materialise
 from celltrail.sources.feeds import Inputs, read_calls, read_events
 
+logger = logging.getLogger(__name__)
+
+#: Seconds around a call's start in which its activation is looked for first.
+REACH = 15
+#: An offset that fewer legs agree on is chance, and one of fewer seconds is jitter.
+MIN_LEGS = 5
+MIN_OFFSET = 2
+
 
 def clock_offsets(
-    calls: DataFrame, events: DataFrame, tolerance: int = TOLERANCE, reach: int = 15
+    legs: DataFrame, events: DataFrame, tolerance: int = TOLERANCE, reach: int = REACH
 ) -> DataFrame:
-    """Per site, the median distance from a call's start to its nearest activation within `reach`.
+    """Per site, the median distance from a leg's start to its nearest activation within `reach`.
 
-    Offsets are whole seconds in a small range, so the exact median comes from a histogram.
+    The `agreeing` legs are within `tolerance` of it. Offsets are whole seconds in a limited range,
+    so the exact median comes from a histogram.
     """
     activations = (
         filled(subscriber_events(events).where(is_activation()), "eci")
@@ -37,7 +49,7 @@ def clock_offsets(
     )
     offset = F.col("event_time") - F.col("start_ts")
     histogram = (
-        band_join(call_legs(calls), activations, SAME_HOUR, "start_ts", "event_time", reach)
+        band_join(legs, activations, SAME_HOUR, "start_ts", "event_time", reach)
         .groupBy(*LEG)
         .agg(F.min(F.struct(F.abs(offset), offset.alias("offset"), "eci")).alias("nearest"))
         .groupBy(site_id("nearest.eci"), F.col("nearest.offset").alias("offset"))
@@ -45,32 +57,66 @@ def clock_offsets(
     )
     site = Window.partitionBy("site_id")
     middle = floor_div(F.sum("legs").over(site) + 1, 2)
+    median = F.min(F.when(F.col("upper_half"), F.col("offset"))).over(site)
+
+    def legs_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("legs")).otherwise(0))
+
     return (
         histogram.withColumn("upper_half", F.sum("legs").over(site.orderBy("offset")) >= middle)
+        .withColumn("median", median)
         .groupBy("site_id")
         .agg(
             F.sum("legs").alias("legs"),
-            F.min(F.when(F.col("upper_half"), F.col("offset"))).alias("median_offset"),
-            F.sum(F.when(F.abs("offset") > tolerance, F.col("legs")).otherwise(0)).alias(
-                "outside_tolerance"
-            ),
+            F.min("median").alias("median_offset"),
+            legs_where(F.abs("offset") > tolerance).alias("outside_tolerance"),
+            legs_where(F.abs(F.col("offset") - F.col("median")) <= tolerance).alias("agreeing"),
         )
     )
 
 
-def on_call_clock(
-    events: DataFrame, offsets: DataFrame, min_legs: int = 5, min_offset: int = 2
+def clock_corrections(
+    calls: DataFrame,
+    events: DataFrame,
+    reach: int = REACH,
+    wide_reach: int = HOUR,
+    min_legs: int = MIN_LEGS,
+    min_offset: int = MIN_OFFSET,
 ) -> DataFrame:
-    """`events` with each site's median offset taken out of `event_time`.
+    """Every site with its `median_offset`, and a `status`: `corrected`, `on_time` or `unknown`.
 
-    An offset that rests on fewer than `min_legs` legs, or is under `min_offset` seconds, is noise.
+    An offset holds if `min_legs` legs, and half of those measured, agree on it. Sites that have
+    none within `reach` are measured again within `wide_reach`, against the legs that still lack
+    an activation.
     """
-    faulty = offsets.where((F.col("legs") >= min_legs) & (F.abs("median_offset") >= min_offset))
-    shifts = materialise(faulty.select("site_id", "median_offset"))
+    legs, agreeing = call_legs(calls), F.col("agreeing")
+    holds = (agreeing >= min_legs) & (2 * agreeing >= F.col("legs"))
+    near = materialise(clock_offsets(legs, events, reach=reach).where(holds))
+
+    opened = edge_seconds(events.where(is_activation()))
+    lost = band_join(legs, opened, SAME_HOUR, "start_ts", "event_time", TOLERANCE, "left_anti")
+    located = filled(events, "eci").select("*", site_id())
+    far = clock_offsets(lost, located.join(near, "site_id", "left_anti"), reach=wide_reach)
+
+    status = (
+        F.when(F.isnull("median_offset"), "unknown")
+        .when(F.abs("median_offset") >= min_offset, "corrected")
+        .otherwise("on_time")
+    )
+    sites = located.select("site_id").distinct()
+    measured = sites.join(stack(near, far.where(holds)), "site_id", "left")
+    return measured.select("site_id", "median_offset", status.alias("status"))
+
+
+def on_call_clock(events: DataFrame, corrections: DataFrame) -> DataFrame:
+    """`events` with the offset of each `corrected` site taken out of `event_time`."""
+    corrections, status = materialise(corrections), F.col("status")
+    if n_unknown := corrections.where(status == "unknown").count():
+        logger.warning("%d sites stay uncorrected; site_clock_corrections lists them", n_unknown)
     time = F.try_subtract("event_time", F.coalesce("median_offset", F.lit(0)))
     return (
         events.select("*", site_id())
-        .join(shifts, "site_id", "left")
+        .join(corrections.where(status == "corrected"), "site_id", "left")
         .withColumn("event_time", time)
         .select(*events.columns)
     )
@@ -80,13 +126,33 @@ def site_clock_offsets(
     spark: SparkSession, inputs: Inputs, tolerance: int = TOLERANCE
 ) -> DataFrame:
     """How far each site's clock is off against the call records."""
-    return clock_offsets(read_calls(spark, inputs), read_events(spark, inputs), tolerance)
+    legs = call_legs(read_calls(spark, inputs))
+    return clock_offsets(legs, read_events(spark, inputs), tolerance).drop("agreeing")
+
+
+def site_clock_corrections(
+    spark: SparkSession,
+    inputs: Inputs,
+    reach: int = REACH,
+    wide_reach: int = HOUR,
+    min_legs: int = MIN_LEGS,
+    min_offset: int = MIN_OFFSET,
+) -> DataFrame:
+    """Which sites' clocks are corrected and by how much, and which cannot be measured."""
+    feeds = read_calls(spark, inputs), read_events(spark, inputs)
+    return clock_corrections(*feeds, reach, wide_reach, min_legs, min_offset)
 
 
 def cell_detect_clock_corrected(
-    spark: SparkSession, inputs: Inputs, tolerance: int = TOLERANCE
+    spark: SparkSession,
+    inputs: Inputs,
+    tolerance: int = TOLERANCE,
+    reach: int = REACH,
+    wide_reach: int = HOUR,
+    min_legs: int = MIN_LEGS,
+    min_offset: int = MIN_OFFSET,
 ) -> DataFrame:
     """Detection on corrected event times, which also locates calls at sites with a wrong clock."""
     calls, events = read_calls(spark, inputs), read_events(spark, inputs)
-    corrected = on_call_clock(events, clock_offsets(calls, events))
-    return detect_cells(calls, corrected, tolerance=tolerance)
+    corrections = clock_corrections(calls, events, reach, wide_reach, min_legs, min_offset)
+    return detect_cells(calls, on_call_clock(events, corrections), tolerance=tolerance)

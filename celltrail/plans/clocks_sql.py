@@ -1,22 +1,44 @@
 """Clock offsets, and detection without them, stated in plain DuckDB SQL."""
 
-from celltrail.plans.detection_sql import DISTINCT_LEGS, OWN_EVENT, tightest_cells
-
-CLOCK_OFFSETS = f"""
-WITH nearest AS (
-    SELECT eci >> 8 AS site_id, event_time::HUGEINT - start_ts AS seconds
-    FROM {DISTINCT_LEGS} l JOIN ebs e ON {OWN_EVENT}
-    WHERE event_id = 'l_bearer_activate' AND eci IS NOT NULL AND abs(seconds) <= 15
-    QUALIFY row_number() OVER (PARTITION BY call_id, start_ts, end_call_ts, subscriber, l.date_hour
-                               ORDER BY abs(seconds), event_time, eci) = 1)
-SELECT site_id, count(*) AS legs,
-       list(seconds ORDER BY seconds)[(count(*) + 1) // 2]::BIGINT AS median_offset,
-       count(*) FILTER (abs(seconds) > 3) AS outside_tolerance
-FROM nearest GROUP BY site_id
+from celltrail.plans.detection_sql import DISTINCT_LEGS, NEAR_START, OWN_EVENT, tightest_cells
+
+
+def _offsets(legs: str = DISTINCT_LEGS, reach: int = 15, sites: str = "true") -> str:
+    return f"""(
+    WITH nearest AS (
+        SELECT eci >> 8 AS site_id, event_time::HUGEINT - start_ts AS seconds
+        FROM {legs} l JOIN ebs e ON {OWN_EVENT}
+        WHERE event_id = 'l_bearer_activate' AND eci IS NOT NULL AND abs(seconds) <= {reach}
+          AND {sites}
+        QUALIFY row_number() OVER (
+            PARTITION BY call_id, start_ts, end_call_ts, subscriber, l.date_hour
+            ORDER BY abs(seconds), event_time, eci) = 1),
+    listed AS (SELECT site_id, list(seconds ORDER BY seconds) AS offsets FROM nearest GROUP BY ALL)
+    SELECT site_id, len(offsets) AS legs, offsets[(legs + 1) // 2]::BIGINT AS median_offset,
+           len([s FOR s IN offsets IF abs(s) > 3]) AS outside_tolerance,
+           len([s FOR s IN offsets IF abs(s - median_offset) <= 3]) AS agreeing
+    FROM listed)"""
+
+
+_LOST_LEGS = f"(SELECT l.* FROM {DISTINCT_LEGS} l ANTI JOIN ebs e ON {OWN_EVENT} AND {NEAR_START})"
+_HOLDS = "agreeing >= 5 AND 2 * agreeing >= legs"
+
+CLOCK_OFFSETS = f"SELECT * EXCLUDE (agreeing) FROM {_offsets()}"
+
+CLOCK_CORRECTIONS = f"""
+WITH near AS MATERIALIZED (SELECT * FROM {_offsets()} WHERE {_HOLDS}),
+far AS (
+    SELECT * FROM {_offsets(_LOST_LEGS, 3600, "eci >> 8 NOT IN (SELECT site_id FROM near)")}
+    WHERE {_HOLDS})
+SELECT site_id, median_offset,
+       CASE WHEN median_offset IS NULL THEN 'unknown'
+            WHEN abs(median_offset) >= 2 THEN 'corrected' ELSE 'on_time' END AS status
+FROM (SELECT DISTINCT eci >> 8 AS site_id FROM ebs WHERE eci IS NOT NULL)
+LEFT JOIN (FROM near UNION ALL FROM far) USING (site_id)
 """
 
 CELLS_ON_CALL_CLOCK = f"""
-WITH faulty AS (SELECT * FROM ({CLOCK_OFFSETS}) WHERE legs >= 5 AND abs(median_offset) >= 2),
+WITH faulty AS (SELECT * FROM ({CLOCK_CORRECTIONS}) WHERE status = 'corrected'),
 corrected AS MATERIALIZED (
     SELECT ebs.* REPLACE (
         TRY_CAST(event_time::HUGEINT - coalesce(median_offset, 0) AS BIGINT) AS event_time)

@@ -85,6 +85,7 @@ CASES = [
     (diagnostics.unlocated_call_reasons, diagnostics_sql.UNLOCATED_LEGS),
     (diagnostics.tolerance_sweep, diagnostics_sql.OUTCOMES_BY_TOLERANCE),
     (clocks.site_clock_offsets, clocks_sql.CLOCK_OFFSETS),
+    (clocks.site_clock_corrections, clocks_sql.CLOCK_CORRECTIONS),
     (clocks.cell_detect_clock_corrected, clocks_sql.CELLS_ON_CALL_CLOCK),
     (diagnostics.call_last_known_cell, diagnostics_sql.LAST_KNOWN_CELLS),
     (diagnostics.orphan_bearer_edges, diagnostics_sql.ORPHAN_EDGES),

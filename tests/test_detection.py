@@ -1,10 +1,10 @@
-"""Cell detection on cases that are small enough to work out by hand. All numbers are made up."""
+"""Cell detection on cases that are small enough to work out by hand."""
 
 from collections import Counter, defaultdict
 
 import pytest
 
-from celltrail.plans.clocks import clock_offsets, on_call_clock
+from celltrail.plans.clocks import clock_corrections, on_call_clock
 from celltrail.plans.detection import (
     ANY_HOUR,
     Variant,
@@ -31,6 +31,7 @@ PLAIN_EVENTS = [
     *events("+09876543212", "A54867@39 R92717@40 R29812@41 R66282@42 D43763@57"),
 ]
 
+# These and all further rows are made up for the tests.
 HARD_CALLS = [
     call(1, 100, 200, "retried"),
     call(2, 100, 200, "unclosed"),
@@ -132,7 +133,30 @@ def test_calls_at_a_site_with_a_wrong_clock_are_recovered(spark):
     calls, radio = feeds(spark, legs, events("a", timeline))
 
     assert detect_cells(calls, radio).count() == 0
-    corrected = on_call_clock(radio, clock_offsets(calls, radio))
+    corrected = on_call_clock(radio, clock_corrections(calls, radio))
     assert cells_by_window(detect_cells(calls, corrected)) == {
         (start, start, start + 50): [1, 1] for start in range(100, 600, 100)
     }
+
+
+def test_clocks_far_off_are_found_and_unmeasured_ones_reported(spark, caplog):
+    offsets = {0: [20] * 20, 1: [-900] * 20, 2: [1] * 20, 3: [40] * 2, 4: range(30, 630, 30)}
+    legs, radio = [], []
+    for site, seconds in offsets.items():
+        for number, off in enumerate(seconds):
+            phone, eci = f"{site}-{number}", 256 * site
+            legs.append(call(site, 1_000, 1_050, phone))
+            radio += events(phone, f"A{eci}@{1_000 + off} D{eci}@{1_050 + off}")
+    calls, radio = feeds(spark, legs, radio)
+
+    corrections = clock_corrections(calls, radio)
+    assert sorted(map(tuple, corrections.collect())) == [
+        (0, 20, "corrected"),
+        (1, -900, "corrected"),
+        (2, 1, "on_time"),
+        (3, None, "unknown"),
+        (4, None, "unknown"),
+    ]
+    cells = detect_cells(calls, on_call_clock(radio, corrections))
+    assert rows_of(cells, "call_id") == {(0,): 40, (1,): 40, (2,): 40}
+    assert "2 sites stay uncorrected" in caplog.text
