@@ -8,24 +8,30 @@ import logging
 import math
 from collections import defaultdict
 from collections.abc import Collection
-from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from celltrail.folders import Folder, unique_name
 from celltrail.functions.calls import date_hour
 from celltrail.functions.times import hour_start
-from celltrail.jobs.hours import TRIAL_DATE, TRIAL_HOUR, events_of_hours, legs_of_hours
+from celltrail.jobs.hours import TRIAL_DATE, TRIAL_HOUR, events_of_hours, in_hours, legs_of_hours
 from celltrail.jobs.ingest import ingest_calls, ingest_events
 from celltrail.jobs.loads import calls_table, load_calls, register_events
 from celltrail.operators.rows import stack
 from celltrail.plans.detection import (
     Variant,
+    call_legs,
+    cells_in_windows,
     detect_cells,
     detect_cells_by_number,
     detect_leg_cells,
+    matched_edges,
+    windows_of,
 )
 from celltrail.schemas import CALL_PARTITION, CALLS, DETECTED_CELLS, EVENTS
+from celltrail.scratch import materialise, workspace
 from celltrail.settings import Settings
 from celltrail.sinks.tables import PartitionedTable
 from celltrail.sources.feeds import Inputs, read_calls, read_events, read_feed
@@ -40,10 +46,25 @@ def detection_table(spark: SparkSession, settings: Settings, name: str) -> Parti
 
 
 def replace_hours(
-    table: PartitionedTable, cells: DataFrame, labels: Collection[str], commit: str
+    table: PartitionedTable, cells: DataFrame, labels: Collection[str] | None, commit: str
 ) -> None:
-    """Make `cells` the content of some hours, emptying those that got no rows."""
-    table.replace_and_record(cells, commit, [(label,) for label in labels])
+    """Make `cells` the content of some hours, or of all, emptying those that got no rows."""
+    partitions = None if labels is None else [(label,) for label in labels]
+    table.replace_and_record(cells, commit, partitions)
+
+
+def unrefreshed(table: PartitionedTable) -> Folder:
+    """Notes of the `hours` that were detected from the raw feeds since the last refresh."""
+    return table.warehouse.folder / f"_unrefreshed/{table.name}"
+
+
+def _store_raw(
+    table: PartitionedTable, cells: DataFrame, labels: Collection[str] | None, commit: str
+) -> None:
+    """`replace_hours`, after asking the next refresh to put late events and corrections back."""
+    hours = None if labels is None else sorted(labels)
+    unrefreshed(table).add_note(unique_name(), {"hours": hours})
+    replace_hours(table, cells, labels, commit)
 
 
 def _is_due(table: PartitionedTable, commit: str) -> bool:
@@ -88,6 +109,7 @@ def detect_hour(
     label = f"{settings.date}-{settings.hour}"
     cells = _detect_hours(spark, settings, [label], variant)
     table = detection_table(spark, settings, settings.result_table(variant))
+    unrefreshed(table).add_note(unique_name(), {"hours": [label]})
     table.replace_and_record(cells, f"hourly-{label}")
     return table
 
@@ -101,7 +123,7 @@ def detect_all(
     """Detect every hour of the feeds and make that the whole content of the result table."""
     calls, events = read_calls(spark, settings.inputs), read_events(spark, settings.inputs)
     table = detection_table(spark, settings, settings.result_table(variant))
-    table.replace_and_record(detect_cells(calls, events, variant, settings.tolerance), run_id)
+    _store_raw(table, detect_cells(calls, events, variant, settings.tolerance), None, run_id)
     return table
 
 
@@ -112,23 +134,37 @@ def detect_days(
     last_day: str | None = None,
     variant: Variant = Variant.TIGHTEST,
     run_id: str = "daily",
+    days_per_scan: int = 31,
 ) -> PartitionedTable:
     """Detect each day of a range as one commit, leaving other days as they are.
 
     Days that `run_id` has finished are skipped, which is how a stopped run goes on. To detect
-    finished days again, pass a new `run_id`.
+    finished days again, pass a new `run_id`. The feeds are read once for `days_per_scan` days.
     """
     table = detection_table(spark, settings, settings.result_table(variant))
     labels_by_day = defaultdict(set)
     for label, day in _known_hours(settings, table, first_day, last_day).items():
         labels_by_day[day].add(label)
 
-    for day, labels in sorted(labels_by_day.items()):
-        if _is_due(table, commit := f"{run_id}-{day}"):
-            replace_hours(table, _detect_hours(spark, settings, labels, variant), labels, commit)
+    due = [day for day in sorted(labels_by_day) if _is_due(table, f"{run_id}-{day}")]
+    for start in range(0, len(due), days_per_scan):
+        days = {day: labels_by_day[day] for day in due[start : start + days_per_scan]}
+        cells = _detect_hours(spark, settings, set().union(*days.values()), variant)
+        with workspace(spark):
+            if len(days) > 1:
+                # In order of hours, so that reading one day skips the others.
+                cells = materialise(cells.sortWithinPartitions("date_hour"))
+            for day, labels in days.items():
+                _store_raw(table, cells.where(in_hours(labels)), labels, f"{run_id}-{day}")
     return table
 
 
+def _day_of(seconds: float, days_later: int = 0) -> str | None:
+    if math.isinf(seconds):
+        return None
+    return str(date(1970, 1, 1) + timedelta(days=days_later, seconds=seconds))
+
+
 def backfill(
     spark: SparkSession,
     settings: Settings,
@@ -153,8 +189,10 @@ def backfill(
             return False
 
     table = detection_table(spark, settings, settings.result_table(variant))
-    labels = list(filter(in_range, _known_hours(settings, table)))
-    replace_hours(table, _detect_hours(spark, settings, labels, variant), labels, run_id)
+    # The day before counts too, since its hour 24 is this day's first.
+    known = _known_hours(settings, table, _day_of(first, days_later=-1), _day_of(last))
+    labels = list(filter(in_range, known))
+    _store_raw(table, _detect_hours(spark, settings, labels, variant), labels, run_id)
     return table
 
 
@@ -182,13 +220,16 @@ def load_and_detect(
         CALLS.name: TableSource(calls.sql_name),
         EVENTS.name: TableSource(register_events(spark, settings).sql_name),
     }
-    tables = []
-    for variant in Variant:
-        table = detection_table(spark, settings, settings.result_table(variant))
-        if _is_due(table, run_id):
-            detect_all(spark, replace(settings, inputs=registered), variant, run_id)
-        tables.append(table)
-    return tables
+    tables = {kind: detection_table(spark, settings, settings.result_table(kind)) for kind in Variant}
+    due = {kind: table for kind, table in tables.items() if _is_due(table, run_id)}
+    legs, events = call_legs(read_calls(spark, registered)), read_events(spark, registered)
+    matched = matched_edges(legs, events, settings.tolerance)
+    with workspace(spark):
+        if len(due) > 1:
+            matched = materialise(matched)
+        for kind, table in due.items():
+            _store_raw(table, cells_in_windows(windows_of(matched, kind), events), None, run_id)
+    return list(tables.values())
 
 
 def hourly_summary(table: PartitionedTable) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that bring the raw feeds into registered tables without changing or merging any row."""
 
+import logging
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from celltrail.settings import Settings
 from celltrail.sinks.tables import BucketedTable, ExternalTable, PartitionedTable, Table
 from celltrail.sources.feeds import (
     Inputs,
-    delivery_numbers,
+    delivery_sizes,
     read_calls,
     read_events,
     read_feed,
@@ -32,6 +33,8 @@ from celltrail.sources.feeds import (
 )
 from celltrail.sources.readers import ParquetSource
 
+logger = logging.getLogger(__name__)
+
 #: The commit that starts a table from its initial feed.
 BASE = "base"
 
@@ -45,10 +48,18 @@ _STAMPED_CALLS = StructType(
 
 
 def pending_deliveries(table: Table, rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The commit name and the rows of each delivery that `table` does not hold yet, in order."""
-    for number in delivery_numbers(rows):
-        if not table.has(commit := f"batch-{number}"):
+    """The commit name and the rows of each delivery that `table` does not hold yet, in order.
+
+    A stored delivery whose size has changed since is reported, as its further rows stay outside.
+    """
+    for number, size in delivery_sizes(rows).items():
+        commit, as_seen = f"batch-{number}", f"batch-{number}-of-{size}-rows"
+        if not table.has(commit):
+            table.mark_done(as_seen)
             yield commit, rows.where(F.col("batch_no") == number)
+        elif not table.has(as_seen):
+            message = "%s: delivery %d has changed to %d rows; send new rows under a new batch_no"
+            logger.warning(message, table.sql_name, number, size)
 
 
 def calls_table(
@@ -88,7 +99,8 @@ def append_events(
     table = PartitionedTable(warehouse, table_name, LATE_EVENTS.schema, ["date_hour"])
     if not table.has(BASE):
         events = read_events(spark, settings.inputs).withColumn("batch_no", F.lit(None).cast(LONG))
-        table.append(admit_events(table, events, BASE), BASE)
+        table.replace(admit_events(table, events, BASE))
+        table.mark_done(BASE)
     for commit, late in pending_deliveries(table, read_feed(spark, settings.inputs, LATE_EVENTS)):
         table.append(admit_events(table, late, commit), commit)
     return table
@@ -113,13 +125,14 @@ def append_call_history(
     warehouse = settings.open_warehouse(spark)
     table = PartitionedTable(warehouse, table_name, _STAMPED_CALLS, CALL_PARTITION)
 
-    def append(calls: DataFrame, commit: str) -> None:
-        table.append(stamp_calls(admit_calls(table, calls, commit), commit), commit)
+    def stamped(calls: DataFrame, commit: str) -> DataFrame:
+        return stamp_calls(admit_calls(table, calls.select(*CALLS.columns), commit), commit)
 
     if not table.has(BASE):
-        append(read_calls(spark, settings.inputs), BASE)
+        table.replace(stamped(read_calls(spark, settings.inputs), BASE))
+        table.mark_done(BASE)
     for commit, batch in pending_deliveries(table, read_feed(spark, settings.inputs, CALL_UPDATES)):
-        append(batch.select(*CALLS.columns), commit)
+        table.append(stamped(batch, commit), commit)
     return table
 
 

@@ -1,17 +1,20 @@
 """Bringing a stored detection table up to date after late events and corrected legs.
 
-Only the hours that new deliveries touch are detected again. They are detected with every delivery
-so far, so a later refresh never undoes an earlier one.
+Only the hours that new deliveries touch are detected again, and those that another job has since
+detected from the raw feeds. They are detected with every delivery so far, so a later refresh never
+undoes an earlier one.
 """
 
+import logging
 from collections.abc import Collection, Sequence
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrail.functions.calls import date_hour
-from celltrail.jobs.detection import detect_all, detection_table, replace_hours
+from celltrail.jobs.detection import detect_all, detection_table, replace_hours, unrefreshed
 from celltrail.jobs.hours import events_of_hours, in_hours, labels_of, legs_of_hours
 from celltrail.operators.rows import filled, greatest_per_key, stack
 from celltrail.plans.detection import Variant, call_legs, detect_leg_cells
@@ -19,7 +22,9 @@ from celltrail.schemas import CALL_PARTITION, CALL_UPDATES, CALLS, LATE_EVENTS,
 from celltrail.scratch import materialise
 from celltrail.settings import Settings
 from celltrail.sinks.tables import PartitionedTable
-from celltrail.sources.feeds import Inputs, delivery_numbers, read_feed
+from celltrail.sources.feeds import Inputs, delivery_sizes, read_feed
+
+logger = logging.getLogger(__name__)
 
 
 class Changes(StrEnum):
@@ -30,25 +35,54 @@ class Changes(StrEnum):
     BOTH = "both"
 
 
-def _new_deliveries(table: PartitionedTable, rows: DataFrame, prefix: str) -> dict[int, str]:
-    """The number and the commit name of each delivery that the table has not taken in yet."""
-    commits = {number: f"{prefix}-{number}" for number in delivery_numbers(rows)}
-    return {number: commit for number, commit in commits.items() if not table.has(commit)}
+class _News(NamedTuple):
+    """The deliveries of a feed that a table has not taken in as they are now."""
+
+    numbers: list[int]
+    #: Those of them of which it has taken in a part.
+    grown: list[int]
+    commits: list[str]
+
+
+def _news(table: PartitionedTable, rows: DataFrame, prefix: str) -> _News:
+    news = _News([], [], [])
+    for number, size in delivery_sizes(rows).items():
+        commit, as_seen = f"{prefix}-{number}", f"{prefix}-{number}-of-{size}-rows"
+        if not table.has(as_seen):
+            news.numbers.append(number)
+            news.commits.extend([commit, as_seen])
+            if table.has(commit):
+                logger.warning("%s: %s has changed to %d rows", table.sql_name, commit, size)
+                news.grown.append(number)
+    return news
 
 
 def _newest(updates: DataFrame) -> DataFrame:
-    return greatest_per_key(filled(updates, "call_id"), ["call_id"], ["ts", "batch_no"])
+    return greatest_per_key(updates, ["call_id"], ["ts", "batch_no"])
+
 
+def _of_calls(rows: DataFrame, named_in: DataFrame) -> DataFrame:
+    return rows.join(named_in.select("call_id"), "call_id", "left_semi")
 
-def _corrections(
-    filed: DataFrame, updates: DataFrame, new: Collection[int]
-) -> tuple[DataFrame, set[str]]:
-    """Each call's newest correction, and the hours that `new` deliveries made it leave or enter."""
-    is_new = F.col("batch_no").isin(list(new))
-    newest = materialise(_newest(updates))
-    before, after = stack(filed, _newest(updates.where(~is_new))), newest.where(is_new)
-    moved = stack(before.join(after, "call_id", "left_semi"), after)
-    return newest, labels_of(moved.select(date_hour()))
+
+def _corrected_hours(inputs: Inputs, updates: DataFrame, news: _News) -> set[str]:
+    """The hours that new corrections make a call leave or enter."""
+    batch_no = F.col("batch_no")
+    is_new = batch_no.isin(news.numbers)
+    versions = materialise(_of_calls(updates, updates.where(is_new)))
+    # Where ids grow with time, their range spares reading most of the history.
+    in_range = F.col("call_id").between(*versions.agg(F.min("call_id"), F.max("call_id")).first())
+    filed = read_feed(updates.sparkSession, inputs, CALLS, in_range, ("call_id", *CALL_PARTITION))
+    before = stack(filed, _newest(versions.where(~is_new)), versions.where(batch_no.isin(news.grown)))
+    after = _newest(versions).where(is_new)
+    return labels_of(stack(_of_calls(before, after), after).select(date_hour()))
+
+
+def _corrected_legs(legs: DataFrame, updates: DataFrame, labels: Collection[str]) -> DataFrame:
+    """The legs of some hours after all corrections. Only calls that name such an hour are reduced."""
+    named = call_legs(updates).where(in_hours(labels))
+    corrected = call_legs(_newest(_of_calls(updates, named))).where(in_hours(labels))
+    return stack(legs.join(updates, "call_id", "left_anti"), corrected)
 
 
 def rerun_hours(table: PartitionedTable, commits: Sequence[str] | None = None) -> set[str]:
@@ -57,6 +91,15 @@ def rerun_hours(table: PartitionedTable, commits: Sequence[str] | None = None) -
     return labels_of(table.side_table("reruns", struct(date_hour=TEXT)).read(partitions))
 
 
+def _overwritten_hours(table: PartitionedTable, notes: Sequence[str]) -> set[str]:
+    """The hours that had been refreshed and were then detected from the raw feeds."""
+    refreshed, overwritten = rerun_hours(table) if notes else set(), set()
+    for note in notes:
+        hours = unrefreshed(table).read_note(note)["hours"]
+        overwritten |= refreshed if hours is None else refreshed.intersection(hours)
+    return overwritten
+
+
 def _store(
     table: PartitionedTable, cells: DataFrame, labels: set[str], commits: Sequence[str]
 ) -> None:
@@ -79,36 +122,37 @@ def refresh_hours(
     """Detect again the hours that new late events or new corrections touch.
 
     The newest correction of a `call_id` replaces all its legs, wherever they are filed. The hours
-    are listed in `<table>_reruns`, also those left without rows. Deliveries that `run_id` has taken
-    in are not new, so pass another one after the table has been detected afresh.
+    are listed in `<table>_reruns`, also those left without rows. A delivery that has grown since
+    `run_id` took it in is reported and taken in again.
     """
     table = detection_table(spark, settings, settings.result_table(variant))
-    labels, commits, late, corrections = set(), [], None, None
+    notes = unrefreshed(table).note_names()
+    labels, commits, late, updates = _overwritten_hours(table, notes), [], None, None
     if changes in (Changes.LATE_EVENTS, Changes.BOTH):
         late = read_feed(spark, settings.inputs, LATE_EVENTS)
-        new = _new_deliveries(table, late, f"{run_id}-late")
-        labels |= labels_of(late.where(F.col("batch_no").isin(list(new))))
-        commits += new.values()
+        if (news := _news(table, late, f"{run_id}-late")).numbers:
+            labels |= labels_of(late.where(F.col("batch_no").isin(news.numbers)))
+            commits += news.commits
     if changes in (Changes.CORRECTIONS, Changes.BOTH):
-        updates = read_feed(spark, settings.inputs, CALL_UPDATES)
-        filed = read_feed(spark, settings.inputs, CALLS, columns=("call_id", *CALL_PARTITION))
-        new = _new_deliveries(table, updates, f"{run_id}-corrections")
-        corrections, corrected_hours = _corrections(filed, updates, new)
-        labels |= corrected_hours
-        commits += new.values()
-    if not commits:
-        return table
-    # An attempt that was stopped may have put a leg into an hour that it has since left.
-    labels |= rerun_hours(table, commits)
-
-    events = events_of_hours(spark, settings.inputs, labels)
-    if late is not None:
-        events = stack(events, late.where(in_hours(labels)))
-    legs = legs_of_hours(spark, settings.inputs, labels)
-    if corrections is not None:
-        corrected = call_legs(corrections).where(in_hours(labels))
-        legs = stack(legs.join(corrections, "call_id", "left_anti"), corrected)
-    _store(table, detect_leg_cells(legs, events, variant, settings.tolerance), labels, commits)
+        delivered = read_feed(spark, settings.inputs, CALL_UPDATES)
+        updates = filled(delivered, "call_id")
+        if (news := _news(table, delivered, f"{run_id}-corrections")).numbers:
+            labels |= _corrected_hours(settings.inputs, updates, news)
+            commits += news.commits
+
+    if labels or commits:
+        commits += (f"{run_id}-after-{note}" for note in notes)
+        # An attempt that was stopped may have put a leg into an hour that it has since left.
+        labels |= rerun_hours(table, commits)
+        events = events_of_hours(spark, settings.inputs, labels)
+        if late is not None:
+            events = stack(events, late.where(in_hours(labels)))
+        legs = legs_of_hours(spark, settings.inputs, labels)
+        if updates is not None:
+            legs = _corrected_legs(legs, updates, labels)
+        _store(table, detect_leg_cells(legs, events, variant, settings.tolerance), labels, commits)
+    for note in notes:
+        unrefreshed(table).move_note(note, unrefreshed(table) / "done", note)
     return table
 
 

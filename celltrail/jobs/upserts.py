@@ -1,5 +1,9 @@
 """Jobs that merge deliveries of users and call legs into keyed tables, one commit per delivery."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,20 +44,26 @@ _COMMIT_RECORD = struct(
 )
 
 
-def _checked_users(rows: DataFrame, commit: str) -> DataFrame:
-    users = conform(rows, USERS.schema, f"user batch {commit}")
-    if not users.where(F.col("user_id").isNull()).isEmpty():
-        raise SchemaError(f"user batch {commit} has rows without a user_id")
-    return users
+@contextmanager
+def _checked_users(rows: DataFrame, commit: str) -> Iterator[DataFrame]:
+    """The rows, of which one without a key fails the write that reads it. No scan is added."""
+    problem = f"user batch {commit} has rows without a user_id"
+    key = F.coalesce("user_id", F.raise_error(F.lit(problem)))
+    try:
+        yield conform(rows, USERS.schema, f"user batch {commit}").withColumn("user_id", key)
+    except SparkRuntimeException as error:
+        if problem in str(error):
+            raise SchemaError(problem) from None
+        raise
 
 
 def merge_user_batch(
     table: SnapshotTable, batch: DataFrame, commit: str, policy: Policy = Policy.INCOMING
 ) -> None:
     """Upsert one batch of user rows, read from files or built with `createDataFrame`."""
-    users = _checked_users(batch, commit)
-    merged = upsert(table.read(), users, ["user_id"], ["ts"], policy, measure_batch=True)
-    table.rewrite(merged, commit)
+    with _checked_users(batch, commit) as users:
+        merged = upsert(table.read(), users, ["user_id"], ["ts"], policy, measure_batch=True)
+        table.rewrite(merged, commit)
 
 
 def merge_users(
@@ -65,8 +75,8 @@ def merge_users(
     """Start the user table from the profiles if need be, then upsert each new delivery."""
     table = SnapshotTable(settings.open_warehouse(spark), table_name, USERS.schema)
     if not table.has(BASE):
-        profiles = _checked_users(read_feed(spark, settings.inputs, USERS), BASE)
-        table.rewrite(greatest_per_key(profiles, ["user_id"], ["ts"]), BASE)
+        with _checked_users(read_feed(spark, settings.inputs, USERS), BASE) as profiles:
+            table.rewrite(greatest_per_key(profiles, ["user_id"], ["ts"]), BASE)
     for commit, batch in pending_deliveries(table, read_feed(spark, settings.inputs, USER_UPDATES)):
         merge_user_batch(table, batch, commit, policy)
     return table

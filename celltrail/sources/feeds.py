@@ -76,9 +76,9 @@ def stream_feed(
     return conform(source_of(inputs, feed).stream(spark, feed, options), feed.schema, feed.name)
 
 
-def delivery_numbers(rows: DataFrame) -> list[int]:
-    """The values of `batch_no` in a feed, in the order in which they are to be applied."""
-    numbers = [row.batch_no for row in rows.select("batch_no").distinct().collect()]
-    if None in numbers:
+def delivery_sizes(rows: DataFrame) -> dict[int, int]:
+    """The number of rows of each `batch_no`, in the order in which they are to be applied."""
+    sizes = dict(rows.groupBy("batch_no").count().collect())
+    if None in sizes:
         raise SchemaError("batch_no must be filled in every delivered row")
-    return sorted(numbers)
+    return dict(sorted(sizes.items()))

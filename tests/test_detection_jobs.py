@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from celltrail.jobs import detection, loads
+from celltrail.jobs import detection, loads, refresh
 from celltrail.jobs.grouped_detection import detect_from_groups
 from celltrail.jobs.refresh import Changes, refresh_hours, rerun_hours
 from celltrail.plans.detection import Variant
@@ -150,6 +150,35 @@ def test_a_stopped_refresh_leaves_nothing_behind_when_a_newer_correction_comes(s
     assert rows_per_hour(refresh_hours(spark, settings)) == {"2023-10-01-6": 2, "2023-10-01-7": 4}
 
 
+def test_the_daily_schedule_keeps_what_was_delivered_a_day_early(spark, settings, monkeypatch):
+    deliver_calls(settings, "2023-10-01-5", "2023-10-02-6", "2023-10-02-7")
+    moved = call(7, 100, 102, "a", hour=6, part_date="2023-10-02", ts=1, batch_no=1)
+    late = events("a", "R9@100", "2023-10-02-6", batch_no=1)
+    write_feeds(settings.inputs, ebs_late=late, sip_invite_updates=[moved])
+    for day in ("2023-10-01", "2023-10-02"):
+        detection.detect_days(spark, settings, day, day)
+        table = refresh_hours(spark, settings)
+    assert rows_per_hour(table) == {"2023-10-01-5": 2, "2023-10-02-6": 6}
+
+    # With nothing new, nothing is joined or written.
+    files = data_files(table)
+    monkeypatch.delattr(refresh, "_corrected_hours")
+    monkeypatch.delattr(refresh, "detect_leg_cells")
+    assert data_files(refresh_hours(spark, settings)) == files
+
+
+def test_a_delivery_that_has_grown_is_taken_in_again(spark, settings, caplog):
+    deliver_calls(settings, *(f"2023-10-01-{hour}" for hour in (5, 6, 7)))
+    detection.detect_all(spark, settings)
+    for hour in (6, 7):
+        late = events("a", "R9@100", "2023-10-01-7", batch_no=hour)
+        moved = call(5, 100, 102, "a", hour, ts=hour, batch_no=1)
+        write_feeds(settings.inputs, ebs_late=late, sip_invite_updates=[moved])
+        table = refresh_hours(spark, settings)
+    assert rows_per_hour(table) == {"2023-10-01-6": 2, "2023-10-01-7": 8}
+    assert "refresh-corrections-1 has changed to 2 rows" in caplog.text
+
+
 def test_grouped_detection_needs_the_groups_and_serves_both_variants(spark, settings):
     deliver_calls(settings, "2023-10-01-5")
     with pytest.raises(ValueError, match="first store both feeds in 4 groups"):

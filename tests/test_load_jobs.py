@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from celltrail.folders import Folder
 from celltrail.jobs import ingest, loads, loads_sql, upserts
@@ -80,6 +81,16 @@ def test_late_deliveries_are_appended_once_despite_a_stop(spark, settings):
     assert rows_of(side_table(table, "quarantine"), "eci", "commit_id") == {(3, "batch-10"): 1}
 
 
+def test_a_delivery_that_has_grown_is_reported(spark, settings, caplog):
+    write_feeds(settings.inputs, ebs_late=events("a", "A1@1", batch_no=1))
+    loads.append_events(spark, settings)
+    loads.append_events(spark, settings)
+    assert "has changed" not in caplog.text
+    write_feeds(settings.inputs, ebs_late=events("a", "R2@2", batch_no=1))
+    loads.append_events(spark, settings)
+    assert "delivery 1 has changed to 2 rows" in caplog.text
+
+
 def test_every_stored_leg_can_be_traced_to_its_write(spark, awkward_tables):
     history = loads.call_leg_audit_columns(spark, awkward_tables)
     assert assert_matches_sql(history.drop("commit_seqno"), awkward_tables, loads_sql.CALL_HISTORY)
@@ -121,6 +132,7 @@ def test_an_ingest_accounts_for_every_line_and_can_be_repeated(spark, settings):
     table = ingest.ingest_events(spark, settings)
 
     assert rows_of(table.read()) == {("f", 2, "request", "+007", 1, 2, 3, "hour"): 1}
+    assert rows_of(spark.read.parquet(table.folder.path)) == rows_of(table.read())
     assert rows_of(side_table(table, "quarantine"), "file_name", "line_no", "reason") == Counter(
         [("f", 3, "quoting"), ("f", 4, "field_count"), ("f", 5, "bad_integer")]
     )
@@ -141,6 +153,10 @@ def test_user_batches_may_come_from_memory_and_are_checked(spark, settings):
         upserts.merge_user_batch(table, frame(spark, USERS, [user(None, "nobody", 7)]), "second")
     assert values_of(table.read(), "name") == ["ann", "bea"]
 
+    narrow = frame(spark, USERS, [user(2, "bob", 7)]).withColumn("user_id", F.lit(2).cast("int"))
+    upserts.merge_user_batch(table, narrow, "second")
+    assert rows_of(table.read(), "user_id", "name") == {(1, "ann"): 1, (2, "bob"): 1}
+
 
 def test_user_upserts_go_on_from_the_last_complete_batch(spark, settings):
     updates = [user(1, "amy", 2, batch_no=1), user(1, "ada", 1, batch_no=2)]

@@ -11,7 +11,7 @@ from celltrail.jobs import detection, hours, loads
 from celltrail.schemas import CALLS, EVENT_LINES, EVENTS, LATE_EVENTS, LONG, TEXT, USERS, struct
 from celltrail.session import session_options
 from celltrail.sources.csv_exports import accepted_rows, rejected_lines
-from celltrail.sources.feeds import delivery_numbers, read_feed, stream_feed, within_days
+from celltrail.sources.feeds import delivery_sizes, read_feed, stream_feed, within_days
 from celltrail.sources.readers import JdbcSource, TableSource, TextSource
 from tests.support import (
     HOUR_5,
@@ -127,9 +127,9 @@ def test_unusable_sources_are_named(spark):
 
 def test_deliveries_come_in_order_and_must_be_numbered(spark):
     late = [{"batch_no": number} for number in (10, 2, 10)]
-    assert delivery_numbers(frame(spark, LATE_EVENTS, late)) == [2, 10]
+    assert list(delivery_sizes(frame(spark, LATE_EVENTS, late)).items()) == [(2, 1), (10, 2)]
     with pytest.raises(ValueError, match="batch_no must be filled"):
-        delivery_numbers(frame(spark, LATE_EVENTS, [*late, {"batch_no": None}]))
+        delivery_sizes(frame(spark, LATE_EVENTS, [*late, {"batch_no": None}]))
 
 
 def test_text_lines_keep_their_numbers_across_splits(spark, tmp_path):
@@ -144,6 +144,20 @@ def test_text_lines_keep_their_numbers_across_splits(spark, tmp_path):
     assert all(line == ("" if number % 7 == 0 else f"line {number}") for _, number, line in rows)
 
 
+def test_text_lines_keep_their_numbers_when_executors_come_and_go(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("".join(f"{number}\n" for number in range(1, 5_001)))
+    inputs = {EVENT_LINES.name: TextSource(str(tmp_path))}
+
+    def with_cores(count: int):
+        options = {"leafNodeDefaultParallelism": str(count), "files.openCostInBytes": "1"}
+        return session_options(spark, {f"spark.sql.{name}": text for name, text in options.items()})
+
+    with with_cores(2):
+        lines = read_feed(spark, inputs, EVENT_LINES)
+    with with_cores(5):
+        assert rows_of(lines, "line_no", "line") == {(n, str(n)): 1 for n in range(1, 5_001)}
+
+
 def test_csv_lines_are_typed_strictly(spark):
     accepted = {
         "+007,-007": ("+007", -7),
