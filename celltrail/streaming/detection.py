@@ -1,13 +1,13 @@
 """Streams that match call legs with bearer events as both arrive.
 
 A late edge can narrow a window, or give a cell to a call that was reported without one. A
-stream-stream join cannot take such rows back. So arrivals are added to a table by hour, and the
-hours that a micro-batch touches are matched again and replaced.
+stream-stream join cannot take such rows back. So arrivals are added to a table by hour, and only
+the subscribers and hours that a micro-batch names are matched again.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrail.functions.events import is_activation
@@ -26,10 +26,11 @@ from celltrail.plans.detection import (
     subscriber_events,
 )
 from celltrail.schemas import CALLS, EVENTS, LONG, TEXT, struct
+from celltrail.scratch import materialise
 from celltrail.settings import Settings
 from celltrail.sinks.tables import PartitionedTable
 from celltrail.sources.feeds import Inputs
-from celltrail.streaming.filing import filed_under, filing_of
+from celltrail.streaming.filing import filed_under
 from celltrail.streaming.runner import open_stream, run_stream
 
 _START_CELLS = struct(
@@ -48,25 +49,36 @@ def _follow_hours(
     settings: Settings,
     events: DataFrame,
     result: PartitionedTable,
+    phone: str,
     match: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    """Keep `result`, partitioned by hour, equal to `match(legs, events)` over all arrivals."""
+    """Keep `result`, partitioned by hour, equal to `match(legs, events)` over all arrivals.
+
+    `phone` is its column for the subscriber.
+    """
+
+    def keyed(rows: DataFrame, subscriber: Column | str) -> DataFrame:
+        return rows.withColumn("key", F.xxhash64(subscriber, "date_hour"))
+
     legs = call_legs(open_stream(spark, settings, CALLS))
     labelled = events.where(is_filled("date_hour")).select(*EVENT_COLUMNS)
     both = stack(
-        legs.withColumn("is_leg", F.lit(True)), labelled.withColumn("is_leg", F.lit(False))
-    ).select("*", filed_under())
+        legs.select("*", filed_under("start_ts"), F.lit(True).alias("is_leg")),
+        labelled.select("*", filed_under("event_time"), F.lit(False).alias("is_leg")),
+    )
     arrivals = PartitionedTable(
         result.warehouse, f"{result.name}_arrivals", both.schema, ["filed_under"]
     )
 
     def store(batch: DataFrame, commit: str) -> None:
-        hours = set(arrivals.append(batch, commit))
-        rows = arrivals.read(hours)
-        is_leg = F.col("is_leg")
+        is_leg, subscriber = F.col("is_leg"), F.coalesce("subscriber", "msisdn")
+        hours = arrivals.append(batch, commit)
+        named = materialise(keyed(batch, subscriber).select("key", *result.partition_by).distinct())
+        rows = keyed(arrivals.read(hours), subscriber).join(named, "key", "left_semi")
         matched = match(rows.where(is_leg).select(*LEG), rows.where(~is_leg).select(*EVENT_COLUMNS))
-        outdated = [(label,) for (label,) in result.partitions() if (filing_of(label),) in hours]
-        result.replace(matched.select("*", filed_under()), outdated)
+        partitions = result.partitions_of(named.dropna())
+        others = keyed(result.read(partitions), phone).join(named, "key", "left_anti")
+        result.rewrite(stack(others.drop("key"), matched), partitions, commit)
 
     run_stream(both, result, settings, store)
 
@@ -81,9 +93,9 @@ def follow_detection(
     table = detection_table(spark, settings, table_name)
 
     def detect(legs: DataFrame, events: DataFrame) -> DataFrame:
-        return detect_leg_cells(legs, events, variant, settings.tolerance)
+        return detect_leg_cells(legs, events, variant, settings.tolerance, count_copies=True)
 
-    _follow_hours(spark, settings, open_stream(spark, settings, EVENTS), table, detect)
+    _follow_hours(spark, settings, open_stream(spark, settings, EVENTS), table, "msisdn", detect)
     return table
 
 
@@ -113,10 +125,10 @@ def follow_call_starts(
     table = PartitionedTable(warehouse, table_name, _START_CELLS, ["filed_under"])
 
     def locate(legs: DataFrame, events: DataFrame) -> DataFrame:
-        return start_cells(legs, events, settings.tolerance)
+        return start_cells(legs, events, settings.tolerance).select("*", filed_under("start_ts"))
 
     activations = open_stream(spark, settings, EVENTS).where(is_activation())
-    _follow_hours(spark, settings, activations, table, locate)
+    _follow_hours(spark, settings, activations, table, "subscriber", locate)
     return table
 
 

@@ -1,33 +1,49 @@
 """The partitions that streams keep their state in.
 
-Feeds may hold any label and any time. Whatever cannot be a real hour shares a partition, so that
-junk neither floods the catalog nor ends up in a folder name.
+Feeds may hold any label and any time. Whatever cannot be a real hour shares a few partitions, so
+that junk does not flood the catalog.
 """
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from celltrail.functions.phones import is_filled
 from celltrail.functions.times import HOUR, floor_to
 
-_HOUR_LABEL = "[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{1,2}"
-_ODD_LABELS = "other"
+#: Into how many partitions a table that is looked up by key is hashed, unless a job says otherwise.
+SHARDS = 32
+
+_HOUR_LABEL = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{1,2}\z"
+_ODD_LABEL_SHARDS = 16
 
 # The years 2000 and 2100.
 _EARLIEST, _LATEST = 946_684_800, 4_102_444_800
 
 
-def filed_under() -> Column:
-    """The partition for a row's `date_hour`."""
-    label = F.col("date_hour")
-    is_hour = label.rlike(rf"\A{_HOUR_LABEL}\z")
-    return F.when(is_hour, label).otherwise(_ODD_LABELS).alias("filed_under")
+def shard_column(shards: int) -> str:
+    """The name of the partition column. A table refuses another one, and so another count."""
+    return f"shard_of_{shards}"
+
 
+def shard_of(key: Column | str, shards: int) -> Column:
+    """The partition for a key."""
+    return F.pmod(F.xxhash64(key), F.lit(shards)).alias(shard_column(shards))
 
-def filing_of(label: str) -> str:
-    """What `filed_under` makes of one label."""
-    return label if re.fullmatch(_HOUR_LABEL, label) else _ODD_LABELS
+
+def filed_under(time: str) -> Column:
+    """The partition for a row's `date_hour`.
+
+    Rows without a label come in every batch. They go by their `time`, or their partition would
+    grow for ever and be read again each time.
+    """
+    label = F.col("date_hour")
+    odd = F.format_string("other-%d", shard_of(label, _ODD_LABEL_SHARDS))
+    return (
+        F.when(label.rlike(_HOUR_LABEL), label)
+        .when(is_filled("date_hour"), odd)
+        .otherwise(F.format_string("unlabelled-%d", filing_hour(time)))
+        .alias("filed_under")
+    )
 
 
 def filing_hour(time: str) -> Column:

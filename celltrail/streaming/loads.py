@@ -8,11 +8,21 @@ from celltrail.jobs.quarantine import admit_calls
 from celltrail.jobs.upserts import unversioned
 from celltrail.operators.merge import Policy, upsert
 from celltrail.operators.rows import greatest_per_key, stack
-from celltrail.schemas import CALL_PARTITION, CALL_UPDATES, CALLS, EVENTS, LATE_EVENTS, TEXT, extend
+from celltrail.schemas import (
+    CALL_PARTITION,
+    CALL_UPDATES,
+    CALLS,
+    EVENTS,
+    LATE_EVENTS,
+    LONG,
+    TEXT,
+    extend,
+    struct,
+)
 from celltrail.settings import Settings
 from celltrail.sinks.tables import PartitionedTable
 from celltrail.sources.feeds import Inputs, read_calls
-from celltrail.streaming.filing import filed_under
+from celltrail.streaming.filing import SHARDS, filed_under, shard_column, shard_of
 from celltrail.streaming.runner import open_stream, run_stream
 
 
@@ -34,17 +44,18 @@ def follow_distinct_events(
 ) -> PartitionedTable:
     """Merge the live and the late events into a table that holds each event once.
 
-    Copies of an event have the same label, so a batch is compared only with the stored hours that
-    it names.
+    Copies of an event have the same label and time, so a batch is compared only with the stored
+    hours that it names.
     """
     schema = extend(EVENTS.schema, filed_under=TEXT)
     table = PartitionedTable(settings.open_warehouse(spark), table_name, schema, ["filed_under"])
 
     def store(batch: DataFrame, commit: str) -> None:
-        hours = table.partitions_of(batch.select("date_hour").distinct().select(filed_under()))
+        filing = filed_under("event_time")
+        hours = table.partitions_of(batch.select(filing))
         both = stack(batch, table.read(hours).withColumn("stored", F.lit(True)))
         copies = both.groupBy(*EVENTS.columns).agg(F.count("stored").alias("stored"))
-        table.append(copies.where(F.col("stored") == 0).select("*", filed_under()), commit)
+        table.append(copies.where(F.col("stored") == 0).select("*", filing), commit)
 
     events = stack(*(open_stream(spark, settings, feed) for feed in (EVENTS, LATE_EVENTS)))
     run_stream(events.select(*EVENTS.columns), table, settings, store)
@@ -52,23 +63,38 @@ def follow_distinct_events(
 
 
 def follow_call_corrections(
-    spark: SparkSession, settings: Settings, table_name: str = "sip_invite_current"
+    spark: SparkSession,
+    settings: Settings,
+    table_name: str = "sip_invite_current",
+    shards: int = SHARDS,
 ) -> PartitionedTable:
-    """Keep the newest row of each `call_id`, moving it when a correction changes its hour."""
+    """Keep the newest row of each `call_id`, moving it when a correction changes its hour.
+
+    `<table>_index` lists the hours that each call has been filed under, in `shards` partitions by
+    id. A batch reads the shards of its own calls, and then only the hours that they name.
+    """
     warehouse = settings.open_warehouse(spark)
     table = PartitionedTable(warehouse, table_name, CALL_UPDATES.schema, CALL_PARTITION)
+
+    def entries(calls: DataFrame) -> DataFrame:
+        return calls.select("call_id", *CALL_PARTITION, shard_of("call_id", shards))
+
+    schema = struct(call_id=LONG, part_date=TEXT, part_hour=LONG, **{shard_column(shards): LONG})
+    index = PartitionedTable(warehouse, f"{table_name}_index", schema, [shard_column(shards)])
     # All columns take part, so that equal versions are not decided by their order of arrival.
     version = ["ts", "batch_no", *(name for name in CALLS.columns if name != "call_id")]
     if not table.has(BASE):
         calls = admit_calls(table, unversioned(read_calls(spark, settings.inputs)), BASE)
         table.replace(greatest_per_key(calls, ["call_id"], version))
         table.mark_done(BASE)
+    if not index.has(BASE):
+        index.replace(entries(table.read()))
+        index.mark_done(BASE)
 
     def store(batch: DataFrame, commit: str) -> None:
         batch = admit_calls(table, batch, commit)
-        # Finding where the corrected legs are stored now reads the key column only.
-        corrected = table.read().join(batch.select("call_id").distinct(), "call_id", "left_semi")
-        partitions = table.partitions_of(stack(batch, corrected))
+        listed = index.read(index.append(entries(batch).distinct(), commit))
+        partitions = table.partitions_of(listed.join(batch, "call_id", "left_semi"))
         stored = table.read(partitions)
         merged = upsert(stored, batch, ["call_id"], version, Policy.NEWEST)
         table.rewrite(merged, partitions, commit)

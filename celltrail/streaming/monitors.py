@@ -9,11 +9,11 @@ from celltrail.functions.phones import is_filled
 from celltrail.functions.times import QUARTER_HOUR, floor_to
 from celltrail.operators.rows import filled, stack
 from celltrail.schemas import CALLS, EVENTS, LONG, TEXT, struct
-from celltrail.scratch import checkpoint
+from celltrail.scratch import materialise
 from celltrail.settings import Settings
-from celltrail.sinks.tables import PartitionedTable, SnapshotTable
+from celltrail.sinks.tables import PartitionedTable
 from celltrail.sources.feeds import Inputs
-from celltrail.streaming.filing import filing_hour
+from celltrail.streaming.filing import SHARDS, filing_hour, shard_column, shard_of
 from celltrail.streaming.runner import open_stream, run_stream
 
 _CELL_VISITS = struct(
@@ -30,18 +30,25 @@ _CELL_LOAD = struct(
 
 
 def _keep_current(
-    spark: SparkSession, settings: Settings, table_name: str, aggregate: DataFrame, key: str
-) -> SnapshotTable:
-    """Keep a table equal to a streaming aggregate that has one row per `key`."""
-    table = SnapshotTable(settings.open_warehouse(spark), table_name, aggregate.schema)
+    settings: Settings, table_name: str, aggregate: DataFrame, key: str, shards: int
+) -> PartitionedTable:
+    """Keep a table equal to a streaming aggregate that has one row per `key`.
+
+    A micro-batch rewrites only those of the `shards` that hold one of its keys.
+    """
+    rows = aggregate.select("*", shard_of(key, shards))
+    warehouse = settings.open_warehouse(rows.sparkSession)
+    table = PartitionedTable(warehouse, table_name, rows.schema, [shard_column(shards)])
 
     def store(changed: DataFrame, commit: str) -> None:
         # Running the batch in full, also when its commit is already stored, is what brings the
         # state store up to date.
-        changed = checkpoint(changed)
-        table.rewrite(stack(table.read().join(changed, key, "left_anti"), changed), commit)
+        changed = materialise(changed)
+        touched = table.partitions_of(changed)
+        others = table.read(touched).join(changed, key, "left_anti")
+        table.rewrite(stack(others, changed), touched, commit)
 
-    run_stream(aggregate, table, settings, store)
+    run_stream(rows, table, settings, store)
     return table
 
 
@@ -103,11 +110,14 @@ def last_cells(events: DataFrame) -> DataFrame:
 
 
 def follow_last_cells(
-    spark: SparkSession, settings: Settings, table_name: str = "subscriber_last_cell"
-) -> SnapshotTable:
+    spark: SparkSession,
+    settings: Settings,
+    table_name: str = "subscriber_last_cell",
+    shards: int = SHARDS,
+) -> PartitionedTable:
     """Keep one row per subscriber with their last known cell and bearer state."""
     positions = last_cells(open_stream(spark, settings, EVENTS))
-    return _keep_current(spark, settings, table_name, positions, "msisdn")
+    return _keep_current(settings, table_name, positions, "msisdn", shards)
 
 
 def drop_windows(
@@ -133,10 +143,11 @@ def drop_windows(
 
 def follow_drop_alerts(
     spark: SparkSession, settings: Settings, table_name: str = "drop_alerts"
-) -> SnapshotTable:
+) -> PartitionedTable:
     """Keep the network's drop rate per sliding quarter hour, flagged where it spikes."""
     windows = drop_windows(open_stream(spark, settings, CALLS))
-    return _keep_current(spark, settings, table_name, windows, "window_start")
+    # A year has about 100,000 windows, whatever the traffic.
+    return _keep_current(settings, table_name, windows, "window_start", shards=1)
 
 
 def stream_cell_load(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -152,7 +163,8 @@ def stream_subscriber_last_cell(spark: SparkSession, inputs: Inputs) -> DataFram
 
     A trial run of `follow_last_cells`.
     """
-    return follow_last_cells(spark, Settings.trial(spark, inputs)).read()
+    table = follow_last_cells(spark, Settings.trial(spark, inputs))
+    return table.read().drop(*table.partition_by)
 
 
 def stream_drop_alerts(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -160,4 +172,5 @@ def stream_drop_alerts(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
     A trial run of `follow_drop_alerts`.
     """
-    return follow_drop_alerts(spark, Settings.trial(spark, inputs)).read()
+    table = follow_drop_alerts(spark, Settings.trial(spark, inputs))
+    return table.read().drop(*table.partition_by)

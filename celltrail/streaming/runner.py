@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from celltrail.schemas import Feed
+from celltrail.scratch import workspace
 from celltrail.settings import Settings
 from celltrail.sinks.tables import Table
 from celltrail.sources.feeds import stream_feed
@@ -23,6 +24,11 @@ def run_stream(
     The stream's progress is kept in the warehouse beside `table`, so the two cannot get out of
     step. `store` sees the same rows under the same commit name again if it was interrupted.
     """
+
+    def store_batch(batch: DataFrame, number: int) -> None:
+        with workspace(table.spark):
+            store(batch, f"stream-{number}")
+
     if settings.trigger_seconds is None:
         trigger = {"availableNow": True}
     else:
@@ -30,7 +36,7 @@ def run_stream(
     query = (
         rows.writeStream.outputMode("update")
         .queryName(table.sql_name)
-        .foreachBatch(lambda batch, number: store(batch, f"stream-{number}"))
+        .foreachBatch(store_batch)
         .option("checkpointLocation", (table.warehouse.folder / f"_streams/{table.name}").path)
         .trigger(**trigger)
         .start()

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from celltrail.jobs.loads import register_events
 from celltrail.schemas import CALLS, SchemaError
+from celltrail.sinks.tables import PartitionedTable
 from celltrail.sources.readers import TableSource
 from celltrail.streaming import detection, loads, monitors, results_sql, sessions
 from tests.awkward import awkward_feeds
@@ -38,7 +39,7 @@ STREAMS = [
     (monitors.follow_drop_alerts, ["sip_invite"], results_sql.DROP_WINDOWS),
     (sessions.follow_activity_sessions, ["ebs"], results_sql.ACTIVITY_SESSIONS),
 ]
-FILING_COLUMNS = ("filed_under", "hour_start", "last_hour")
+FILING_COLUMNS = ("filed_under", "hour_start", "last_hour", "shard_of_1", "shard_of_32")
 MIDNIGHT = 1_696_204_800
 
 
@@ -163,8 +164,10 @@ def test_a_late_event_joins_two_sessions_and_reopens_no_others(spark, settings):
     assert untouched and untouched < data_files(table)
 
 
-@pytest.mark.parametrize("job", [loads.follow_distinct_events, monitors.follow_cell_load])
-def test_junk_labels_and_times_share_one_partition(spark, settings, job):
+@pytest.mark.parametrize(
+    ("job", "most"), [(loads.follow_distinct_events, 16), (monitors.follow_cell_load, 1)]
+)
+def test_junk_labels_and_times_share_a_few_partitions(spark, settings, job, most):
     # Made up for the test: times in milliseconds, and labels too long for a folder name.
     junk = [
         {"eci": 1, "event_time": (MIDNIGHT + second) * 1_000, "date_hour": f"{second}" * 300}
@@ -172,4 +175,35 @@ def test_junk_labels_and_times_share_one_partition(spark, settings, job):
     ]
     write_feeds(settings.inputs, ebs=junk)
     table = job(spark, settings)
-    assert (table.read().count(), len(table.partitions())) == (50, 1)
+    assert table.read().count() == 50 and len(table.partitions()) <= most
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        loads.follow_distinct_events,
+        loads.follow_call_corrections,
+        detection.follow_detection,
+        monitors.follow_last_cells,
+    ],
+)
+def test_a_small_batch_reads_and_rewrites_little_of_a_large_table(spark, settings, monkeypatch, job):
+    def traffic(number: int) -> tuple[dict, list[dict]]:
+        hour = number % 20
+        start, phone = MIDNIGHT + 3_600 * hour, str(number)
+        radio = events(phone, f"A1@{start} D2@{start + 9}", f"2023-10-01-{hour}")
+        return call(number, start, start + 9, phone, hour), radio + events(phone, f"R3@{start}", None)
+
+    legs, radio = zip(*map(traffic, range(2_000)))
+    write_feeds(settings.inputs, sip_invite=legs, ebs=[row for rows in radio for row in rows])
+    files, rows_read, read = data_files(job(spark, settings)), [], PartitionedTable.read
+
+    def counting_read(table, partitions=None):
+        rows_read.append(read(table, partitions).count())
+        return read(table, partitions)
+
+    correction = {**legs[7], "part_hour": 8, "ts": 1, "batch_no": 1}
+    write_feeds(settings.inputs, ebs=radio[7][1:], sip_invite_updates=[correction])
+    monkeypatch.setattr(PartitionedTable, "read", counting_read)
+    kept = files & data_files(job(spark, settings))
+    assert 0 < sum(rows_read) < 600 and len(kept) >= 0.9 * len(files)
