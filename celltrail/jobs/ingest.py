@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltrail.schemas import CALL_LINES, CALLS, EVENT_LINES, EVENTS, Feed
 from celltrail.settings import Settings
-from celltrail.sinks.tables import PlainTable
+from celltrail.sinks.tables import PlainTable, store_plain
 from celltrail.sources.csv_exports import accepted_rows, rejected_lines
 from celltrail.sources.feeds import Inputs, read_feed
 
@@ -12,8 +12,7 @@ from celltrail.sources.feeds import Inputs, read_feed
 def _ingest(spark: SparkSession, settings: Settings, export: Feed, typed: Feed) -> PlainTable:
     lines = read_feed(spark, settings.inputs, export)
     rows = accepted_rows(lines, typed.schema)
-    table = PlainTable(settings.open_warehouse(spark), f"{typed.name}_from_csv", rows.schema)
-    table.replace(rows)
+    table = store_plain(settings.open_warehouse(spark), f"{typed.name}_from_csv", rows)
     table.log("quarantine", "ingest", rejected_lines(lines, typed.schema))
     return table
 

@@ -1,11 +1,12 @@
-"""A job that keeps small hourly summaries, from which distinct counts over any period follow."""
+"""Jobs that keep summaries of the events: sketches of each hour's subscribers, and trips."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrail.plans.estimates import area_subscribers, subscriber_sketches
+from celltrail.plans.journeys import MIN_STAY, trip_matrix, trips
 from celltrail.settings import Settings
-from celltrail.sinks.tables import PartitionedTable
+from celltrail.sinks.tables import PartitionedTable, PlainTable, store_plain
 from celltrail.sources.feeds import Inputs, read_events, within_days
 
 _LABEL_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -29,6 +30,23 @@ def sketch_cells(
     return table
 
 
+def store_trips(
+    spark: SparkSession, settings: Settings, min_stay: int = MIN_STAY
+) -> tuple[PlainTable, PlainTable]:
+    """Replace the tables `trips` and `trip_matrix` with the trips between stays of `min_stay`."""
+    warehouse, events = settings.open_warehouse(spark), read_events(spark, settings.inputs)
+    journeys = store_plain(warehouse, "trips", trips(events, min_stay))
+    return journeys, store_plain(warehouse, "trip_matrix", trip_matrix(journeys.read()))
+
+
+def origin_destination_trips(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Trips, SIMs and median travel time between each two sites, by local hour of departure.
+
+    A trial run of `store_trips`.
+    """
+    return store_trips(spark, Settings.trial(spark, inputs))[1].read()
+
+
 def approx_cell_subscribers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimated distinct subscribers per cell, per site and overall, from the stored sketches.
 

@@ -28,6 +28,7 @@ Partition = tuple[str | int, ...]
 
 # The note that says that all files of a write are there.
 _READY = "ready"
+_DESCRIPTIONS = "_tables"
 
 # The least share of a table that makes a key heavy. It bounds the list of them.
 _MIN_HEAVY_SHARE = 0.001
@@ -46,6 +47,13 @@ class Table:
         self._commits = warehouse.folder / f"_commits/{name}"
         self._side_tables: dict[str, PartitionedTable] = {}
 
+    def _describe(self, **arguments) -> None:
+        """Note beside the data how `open_table` can register it again."""
+        notes = self.warehouse.folder / f"{_DESCRIPTIONS}/{self.name}"
+        if notes.read_note(_READY) is None:
+            kind = next(kind for kind, of in _KINDS.items() if of is type(self))
+            notes.add_note(_READY, {"kind": kind, "schema": self.schema.jsonValue(), **arguments})
+
     def read(self) -> DataFrame:
         """The stored rows, read by the table's name, with columns in the declared order."""
         return self.spark.table(self.sql_name).select(*self.schema.fieldNames())
@@ -139,8 +147,9 @@ class PartitionedTable(Table):
             "OPTIONS (partitionOverwriteMode 'dynamic') "
             f"PARTITIONED BY ({column_list(partition_by)})",
         )
+        self._describe(partition_by=self.partition_by)
         if written_before:
-            self.spark.catalog.recoverPartitions(self.sql_name)
+            self.spark.sql(f"REPAIR TABLE {self.sql_name} SYNC PARTITIONS")
         self._publish_staged()
 
     def partitions(self) -> list[Partition]:
@@ -155,6 +164,12 @@ class PartitionedTable(Table):
         """The stored rows of some partitions, by default of all. Others are not scanned."""
         return self._read_stored(None if partitions is None else _as_stored(partitions))
 
+    def files(self) -> DataFrame:
+        """Each data file's partition, `path`, `bytes` and `rows`."""
+        file = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes")
+        located = with_full_values(self.spark.table(self.sql_name).select("*", *file))
+        return located.groupBy(*self.partition_by, "path", "bytes").agg(F.count("*").alias("rows"))
+
     def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Replace the partitions that `rows` fall in, and empty the rest of `partitions`.
 
@@ -312,12 +327,20 @@ class PlainTable(Table):
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType):
         super().__init__(warehouse, name, schema)
         warehouse.register(name, schema, self.folder)
+        self._describe()
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's content. A stop leaves it empty until this is repeated."""
         rows.select(*self.schema.fieldNames()).write.insertInto(self.sql_name, overwrite=True)
 
 
+def store_plain(warehouse: Warehouse, name: str, rows: DataFrame) -> PlainTable:
+    """Make `rows` the content of a plain table, whatever it held before."""
+    table = PlainTable(warehouse, name, rows.schema)
+    table.replace(rows)
+    return table
+
+
 class SnapshotTable(Table):
     """An unpartitioned table that each commit writes anew.
 
@@ -333,6 +356,7 @@ class SnapshotTable(Table):
         location = warehouse.location(name)
         registered = [side for side in self._sides if side.uri == location]
         warehouse.register(name, schema, (registered or self._sides)[0])
+        self._describe()
         self._publish_latest()
 
     def rewrite(self, rows: DataFrame, commit: str) -> None:
@@ -373,6 +397,7 @@ class ExternalTable(Table):
         super().__init__(warehouse, name, schema)
         self.folder = Folder(self.spark, path)
         warehouse.register(name, schema, self.folder)
+        self._describe(path=self.folder.uri)
 
 
 class BucketedTable(Table):
@@ -388,6 +413,7 @@ class BucketedTable(Table):
         column = column_list([key])
         layout = f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {self.groups} BUCKETS"
         warehouse.register(name, schema, self.folder, layout)
+        self._describe(key=key, groups=self.groups)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's content.
@@ -422,3 +448,25 @@ class BucketedTable(Table):
         counts = self.read_files().groupBy(self.key, "_metadata.file_name").count()
         group = F.regexp_extract("file_name", r"_([0-9]+)\.", 1).cast("int")
         return counts.select(self.key, group.alias("group_no"), "count")
+
+
+_KINDS = {
+    "partitioned": PartitionedTable,
+    "side": _SideTable,
+    "plain": PlainTable,
+    "snapshot": SnapshotTable,
+    "external": ExternalTable,
+    "bucketed": BucketedTable,
+}
+
+
+def described_tables(warehouse: Warehouse) -> list[str]:
+    """The names of the tables that any session has made in a warehouse."""
+    notes = warehouse.folder / _DESCRIPTIONS
+    return sorted(name for name in notes.names_in("") if (notes / name).read_note(_READY))
+
+
+def open_table(warehouse: Warehouse, name: str) -> Table:
+    """One of the `described_tables`, registered if the catalog does not know it."""
+    note = (warehouse.folder / f"{_DESCRIPTIONS}/{name}").read_note(_READY)
+    return _KINDS[note.pop("kind")](warehouse, name, StructType.fromJson(note.pop("schema")), **note)

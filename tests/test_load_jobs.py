@@ -161,7 +161,7 @@ def test_user_batches_may_come_from_memory_and_are_checked(spark, settings):
 def test_user_upserts_go_on_from_the_last_complete_batch(spark, settings):
     updates = [user(1, "amy", 2, batch_no=1), user(1, "ada", 1, batch_no=2)]
     write_feeds(settings.inputs, user_profiles=[user(1, "ann", 3)], user_updates=updates)
-    with stopped_at(Folder, "add_note", lambda *arguments: arguments[-1]["commit"] == "batch-2"):
+    with stopped_at(Folder, "add_note", lambda *arguments: "batch-2" in arguments[-1].values()):
         upserts.merge_users(spark, settings)
     assert values_of(spark.table(f"{settings.database}.users"), "name") == ["amy"]
     assert values_of(upserts.merge_users(spark, settings).read(), "name") == ["ada"]

@@ -101,7 +101,7 @@ def test_an_append_to_a_partition_that_was_read_before_is_seen(warehouse, rows):
 @pytest.mark.parametrize(
     ("step", "when"),
     [
-        ("add_note", lambda *_: True),
+        ("add_note", lambda _, __, note: "commit" in note),
         ("move_data_files", lambda _, subfolder, __: subfolder.endswith("hour=2")),
         ("move_note", lambda *_: True),
     ],
