@@ -11,8 +11,19 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from celltrail.graphs import networks
+from celltrail.jobs import (
+    deliveries,
+    erasure,
+    grouped_detection,
+    hours,
+    ingest,
+    loads,
+    refresh,
+    summaries,
+    upkeep,
+    upserts,
+)
 from celltrail.jobs import detection as detection_jobs
-from celltrail.jobs import grouped_detection, hours, ingest, loads, refresh, summaries, upserts
 from celltrail.models import abnormal_callers, call_drops, cell_profiles, load_forecast, next_cell
 from celltrail.plans import (
     calls,
@@ -21,6 +32,7 @@ from celltrail.plans import (
     detection,
     diagnostics,
     estimates,
+    journeys,
     located_calls,
     mobility,
     quality,
@@ -37,9 +49,11 @@ from celltrail.streaming import monitors, sessions
 JOBS = (
     loads.load_calls,
     loads.register_events,
+    loads.load_events,
     loads.append_events,
     loads.append_call_history,
     loads.group_by_subscriber,
+    deliveries.load_deliveries,
     ingest.ingest_calls,
     ingest.ingest_events,
     upserts.merge_users,
@@ -53,6 +67,10 @@ JOBS = (
     detection_jobs.load_and_detect,
     grouped_detection.detect_from_groups,
     summaries.sketch_cells,
+    summaries.store_trips,
+    upkeep.maintain_events,
+    upkeep.restore_tables,
+    erasure.erase_requested,
     load_streams.follow_calls,
     load_streams.follow_distinct_events,
     load_streams.follow_call_corrections,
@@ -93,6 +111,7 @@ REPORTS = (
     located_calls.cell_to_cell_call_flows,
     mobility.cell_handover_matrix,
     mobility.ping_pong_cell_pairs,
+    journeys.co_travelling_sims,
     cells.cell_silence_gaps,
     cells.cell_busy_hours,
     calls.call_quality_rollup,
@@ -143,12 +162,14 @@ def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
     for parameter in _own_parameters(function):
         if parameter.name not in _SETTING_OVERRIDES:
             kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
+            is_required = parameter.default is parameter.empty
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=kind,
                 choices=list(kind) if issubclass(kind, Enum) else None,
                 default=parameter.default,
-                help="default: %(default)s",
+                required=is_required,
+                help=None if is_required else "default: %(default)s",
             )
     return command
 

@@ -14,6 +14,11 @@ def normalise_phone(phone: Column | str) -> Column:
     return F.nullif(F.ltrim(unsigned, F.lit("0")), F.lit(""))
 
 
+def number_in(phone: str) -> Column:
+    """The first digits of any spelling, even a SIP address, without leading zeros; null if none."""
+    return F.nullif(F.ltrim(F.regexp_substr(phone, F.lit("[0-9]+")), F.lit("0")), F.lit(""))
+
+
 def is_digits(phone: str) -> Column:
     """Whether a column holds ASCII digits only, unlike `anonymous` or a SIP address."""
     return F.col(phone).rlike(r"\A[0-9]+\z")

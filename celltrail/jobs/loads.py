@@ -41,6 +41,8 @@ BASE = "base"
 #: The number of subscriber groups, unless a job is given another.
 GROUPS = 4
 
+EVENTS_BY_HOUR = "ebs_by_hour"
+
 _STAMPED_CALLS = StructType(
     struct(commit_id=TEXT, commit_seqno=LONG, record_key=TEXT, partition_path=TEXT).fields
     + CALLS.schema.fields
@@ -91,16 +93,31 @@ def register_events(
     return ExternalTable(settings.open_warehouse(spark), table_name, checked.schema, source.path)
 
 
-def append_events(
-    spark: SparkSession, settings: Settings, table_name: str = "ebs_by_hour"
+def events_table(
+    spark: SparkSession, settings: Settings, table_name: str = EVENTS_BY_HOUR
 ) -> PartitionedTable:
-    """Store the events by hour, then add each late delivery once. Stored files are not touched."""
+    """A table of events by hour, in which late ones have their `batch_no`."""
     warehouse = settings.open_warehouse(spark)
-    table = PartitionedTable(warehouse, table_name, LATE_EVENTS.schema, ["date_hour"])
+    return PartitionedTable(warehouse, table_name, LATE_EVENTS.schema, ["date_hour"])
+
+
+def load_events(
+    spark: SparkSession, settings: Settings, table_name: str = EVENTS_BY_HOUR
+) -> PartitionedTable:
+    """Start the table of events by hour from their feed, unless that has been done."""
+    table = events_table(spark, settings, table_name)
     if not table.has(BASE):
         events = read_events(spark, settings.inputs).withColumn("batch_no", F.lit(None).cast(LONG))
         table.replace(admit_events(table, events, BASE))
         table.mark_done(BASE)
+    return table
+
+
+def append_events(
+    spark: SparkSession, settings: Settings, table_name: str = EVENTS_BY_HOUR
+) -> PartitionedTable:
+    """Store the events by hour, then add each late delivery once. Stored files are not touched."""
+    table = load_events(spark, settings, table_name)
     for commit, late in pending_deliveries(table, read_feed(spark, settings.inputs, LATE_EVENTS)):
         table.append(admit_events(table, late, commit), commit)
     return table

@@ -14,6 +14,9 @@ from celltrail.jobs import (
     loads,
     loads_sql,
     refresh,
+    summaries,
+    upkeep,
+    upkeep_sql,
     upserts,
     upserts_sql,
 )
@@ -28,6 +31,8 @@ from celltrail.plans import (
     detection_sql,
     diagnostics,
     diagnostics_sql,
+    journeys,
+    journeys_sql,
     located_calls,
     located_calls_sql,
     mobility,
@@ -65,6 +70,10 @@ CASES = [
     (loads.load_call_legs, loads_sql.LOADED_CALLS),
     (loads.register_bearer_events, loads_sql.REGISTERED_EVENTS),
     (loads.append_late_events, loads_sql.APPENDED_EVENTS),
+    (summaries.origin_destination_trips, journeys_sql.TRIP_MATRIX),
+    (journeys.co_travelling_sims, journeys_sql.TRAVEL_COMPANIONS),
+    (upkeep.maintain_event_table, upkeep_sql.EVENTS_BY_TIER),
+    (upkeep.restore_catalog, upkeep_sql.STORED_PARTITIONS),
     (upserts.upsert_users, upserts_sql.USERS_BY_LAST_DELIVERY),
     (upserts.upsert_users_newest, upserts_sql.USERS_BY_NEWEST_VERSION),
     (upserts.upsert_call_legs, upserts_sql.MERGED_CALLS),
