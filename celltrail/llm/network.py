@@ -39,8 +39,13 @@ class Network:
         return sigmoid(self.layers(features)[-1] / self.temperature)
 
 
-def fit_network(features: np.ndarray, targets: np.ndarray, seed: int = 0) -> Network:
-    """Learn targets from 0 to 1. Without any example, every probability is one half."""
+def fit_network(
+    features: np.ndarray, targets: np.ndarray, emphasis: np.ndarray | float = 1.0, seed: int = 0
+) -> Network:
+    """Learn targets from 0 to 1. Without any example, every probability is one half.
+
+    Each feature is scaled to a standard deviation of its `emphasis`.
+    """
     random = np.random.default_rng(seed)
     width = features.shape[1]
     first = random.normal(0, 0.1 * width**-0.5, (width, _HIDDEN_UNITS))
@@ -48,7 +53,7 @@ def fit_network(features: np.ndarray, targets: np.ndarray, seed: int = 0) -> Net
     if len(targets) == 0:
         return Network(np.zeros(width), np.ones(width), weights)
 
-    network = Network(features.mean(axis=0), features.std(axis=0) + 1e-3, weights)
+    network = Network(features.mean(axis=0), (features.std(axis=0) + 1e-3) / emphasis, weights)
     by_target = np.argsort(targets, kind="stable")
     set_aside = by_target[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]
     batches = random.choice(np.setdiff1d(by_target, set_aside), (_STEPS, _BATCH_ROWS))

@@ -24,6 +24,8 @@ _DIMENSIONS = 64
 _INDEX_ENTRIES = (1, -1, 1, -1)
 _LAGS = (1, 2)
 _N_FEATURES = _DIMENSIONS + len(_LAGS) + 2
+#: The mean vector's many entries would otherwise drown out the few other features.
+_EMPHASIS = np.where(np.arange(_N_FEATURES) < _DIMENSIONS, 0.25, 1.0)
 #: Means are taken as if a text had so many neutral words more, which steadies very short texts.
 _NEUTRAL_WORDS = 20
 _WORDS_AT_ONCE = 2**14
@@ -122,7 +124,7 @@ def train_quality_model(
         .sort_by("doc_id")
     )
     features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
-    return QualityModel(vectors, fit_network(features, examples["target"].to_numpy()))
+    return QualityModel(vectors, fit_network(features, examples["target"].to_numpy(), _EMPHASIS))
 
 
 def with_quality_score(documents: DataFrame, model: QualityModel) -> DataFrame:
