@@ -54,13 +54,19 @@ def _fits(yes: str, no: str = "(?!)") -> Labeler:
     return lambda text: -1 if rejects(text) else 1 if accepts(text) else 0
 
 
-def _mentions(yes: str, no: str = "") -> Labeler:
-    """Votes by which list has one of the last few words of a text; `no` comes first."""
-    wanted, unwanted = frozenset(yes.split()), frozenset(no.split())
+def _lists(yes: str, no: str = "") -> Labeler:
+    """Votes by which list has a word of a text; `no` comes first."""
+    votes = dict.fromkeys(yes.split(), 1) | dict.fromkeys(no.split(), -1)
+    return lambda text: min(filter(None, map(votes.get, _LETTERS.findall(text.lower()))), default=0)
+
+
+def _follows(yes: str, no: str = "") -> Labeler:
+    """Votes by the nearest of a text's last few words that is in either list."""
+    votes = dict.fromkeys(yes.split(), 1) | dict.fromkeys(no.split(), -1)
 
     def vote(text: str) -> int:
-        words = _LETTERS.findall(text.lower())[-_CONTEXT_WORDS:]
-        return -1 if not unwanted.isdisjoint(words) else 0 if wanted.isdisjoint(words) else 1
+        nearest_first = _LETTERS.findall(text.lower())[: -_CONTEXT_WORDS - 1 : -1]
+        return next(filter(None, map(votes.get, nearest_first)), 0)
 
     return vote
 
@@ -86,7 +92,7 @@ _OTHER_NUMBERS = "order invoice isbn serial tracking part version build page sku
 _SECRET_LABELERS = (
     _fits(r"(?=.*[0-9])(?=.*[A-Za-z]).{8,}|[A-Z]{20}", no=r"[^0-9A-Z]*|[0-9.,:/-]*|.*//.*"),
     _fits(f"{_any_of(KEY_PREFIXES)}.{{12,}}", no=f"(?i)[<${{%].*|[x*]+|{_any_of(PLACEHOLDERS)}.*"),
-    _mentions(
+    _follows(
         "password passwd pwd passphrase passwort contraseña secret token key apikey bearer",
         no="commit sha md checksum hash digest uuid version",
     ),
@@ -110,7 +116,7 @@ _KINDS = (
         _fits(r"\d{4}([ -]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})"),
         # How the numbers of Visa, Mastercard, American Express and Discover begin.
         _fits(r"(?:4|5[1-5]|2[2-7]|3[47]|6011|65).*", no="[0189].*"),
-        _mentions("card visa mastercard amex credit debit karte carte tarjeta", no=_OTHER_NUMBERS),
+        _follows("card visa mastercard amex credit debit karte carte tarjeta", no=_OTHER_NUMBERS),
         is_possible=lambda number: passes_luhn(digits_of(number)),
     ),
     _Kind(
@@ -119,7 +125,7 @@ _KINDS = (
         _fits(r"...-..-...."),
         # Social security numbers are never issued with these areas, groups and serials.
         _fits(r"...\D..\D....", no=r"(?:000|666|9..).*|...\D?00.*|.*0000"),
-        _mentions("ssn social security taxpayer passport", no=_OTHER_NUMBERS),
+        _follows("ssn social security taxpayer passport", no=_OTHER_NUMBERS),
     ),
     _Kind(
         "local_phone",
@@ -127,21 +133,21 @@ _KINDS = (
         _fits(r"\(\d{3}\) ?\d{3}-\d{4}|\d{3}([.-])\d{3}\1\d{4}"),
         # A North American area code, or the trunk prefix 0 of most other countries.
         _fits(r"\(?(?:[2-9][0-8]\d|0[1-9]\d{1,3})\D.*"),
-        _mentions("phone tel telephone mobile fax call telefon teléfono", no=_OTHER_NUMBERS),
+        _follows("phone tel telephone mobile fax call telefon teléfono", no=_OTHER_NUMBERS),
     ),
     _Kind(
         "address",
         re.compile(rf"[0-9](?<![\w.-].)[0-9]{{0,4}}(?: {_CAPITALISED}){{2,4}}"),
         _fits(f"(?i).* {_any_of(STREET_KINDS)}"),
-        _mentions(STREET_KINDS),
-        _mentions("address lives live living resides deliver ship", no="chapter section version"),
+        _lists(STREET_KINDS),
+        _follows("address lives live living resides deliver ship", no="chapter section version"),
     ),
     _Kind(
         "name",
         re.compile(rf"[A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]++(?: [A-Z]\.)?(?: {_CAPITALISED}){{1,3}}(?!\w)"),
         _fits(r"\w+ (?:\w\. )?\w+", no=r".*\b(\w+) \1\b.*"),
-        _mentions(GIVEN_NAMES + FAMILY_NAMES, no=NOT_NAMES),
-        _mentions("mr mrs ms dr prof herr frau mme señor señora name named dear signed patient"),
+        _lists(GIVEN_NAMES + FAMILY_NAMES, no=NOT_NAMES),
+        _follows("mr mrs ms dr prof herr frau mme señor señora name named dear signed patient"),
         may_occur=bool,
     ),
 )

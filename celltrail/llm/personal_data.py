@@ -28,8 +28,10 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 #: What is assumed of a labeler and of a kind's candidates, and how many examples that is worth.
 _PRIOR_ACCURACY, _PRIOR_SHARE, _PRIOR_EXAMPLES = 0.85, 0.1, 50
 #: Agreement alone cannot rule out that most labelers are wrong, so estimates are kept in bounds.
-#: Within these, two unopposed votes always carry, and one only if it has proved more accurate.
-_ACCURACY_BOUNDS, _SHARE_BOUNDS = (0.8, 0.99), (0.07, 0.13)
+#: Within these, two unopposed votes always carry.
+_ACCURACY_BOUNDS, _SHARE_BOUNDS = (0.8, 0.99), (0.07, 0.25)
+#: Runs of capitalised words are so common that one vote must not make a name of them.
+_NAME_SHARE_BOUNDS = (0.07, 0.13)
 _EM_ROUNDS, _NEWTON_STEPS = 200, 25
 
 
@@ -123,8 +125,8 @@ def train_span_classifier(documents: DataFrame) -> SpanClassifier:
     kinds, votes, shapes = _all_patterns()
     reliabilities, chances = {}, np.zeros(len(counts))
     for name, of_kind in zip(labelers.KINDS, kinds.T > 0):
-        seen = votes[of_kind], counts[of_kind]
-        accuracy, chances[of_kind] = estimate_reliabilities(*seen, _SHARE_BOUNDS)
+        bounds = _NAME_SHARE_BOUNDS if name == "name" else _SHARE_BOUNDS
+        accuracy, chances[of_kind] = estimate_reliabilities(votes[of_kind], counts[of_kind], bounds)
         reliabilities[name] = dict(zip(labelers.LABELERS, accuracy.reshape(2, -1).T.tolist()))
 
     votes_by_kind = (kinds[:, :, None] * votes[:, None, :]).reshape(len(counts), -1)
