@@ -168,7 +168,7 @@ def find_leaks(
     benchmark: DataFrame,
     criteria: Criteria = Criteria(),
     rank: int = 128,
-    block_chars: int = 500_000,
+    block_chars: int = 100_000,
 ) -> DataFrame:
     """A row for each `document_key` and `item_id` of `benchmark` that the document gives away.
 
