@@ -54,7 +54,7 @@ def conform_folders(
 def load_deliveries(
     spark: SparkSession, settings: Settings, folder: str, feed: str = EVENTS.name
 ) -> PartitionedTable:
-    """Load each subfolder of `folder` under a feed's declared schema, refusing those that differ."""
+    """Load each subfolder of `folder` under a feed's schema, refusing those that differ."""
     schemas, parent = {known.name: known.schema for known in FEEDS}, Folder(spark, folder)
     if feed not in schemas:
         raise ValueError(f"unknown feed {feed}")

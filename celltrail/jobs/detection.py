@@ -220,7 +220,9 @@ def load_and_detect(
         CALLS.name: TableSource(calls.sql_name),
         EVENTS.name: TableSource(register_events(spark, settings).sql_name),
     }
-    tables = {kind: detection_table(spark, settings, settings.result_table(kind)) for kind in Variant}
+    tables = {
+        kind: detection_table(spark, settings, settings.result_table(kind)) for kind in Variant
+    }
     due = {kind: table for kind, table in tables.items() if _is_due(table, run_id)}
     legs, events = call_legs(read_calls(spark, registered)), read_events(spark, registered)
     matched = matched_edges(legs, events, settings.tolerance)

@@ -29,7 +29,7 @@ def _phones(table: Table) -> list[str]:
 
 
 def _place(table: Table) -> list[Column]:
-    """Rows that were set aside count with their table, under the partition that they name if any."""
+    """Rows that were set aside count with their table, under any partition that they name."""
     if "part_date" in table.schema.names:
         path = F.when(is_filled("part_date"), partition_path())
     else:
@@ -86,7 +86,7 @@ def _tables_with_phones(warehouse: Warehouse) -> list[PartitionedTable]:
 
 
 def erase_numbers(warehouse: Warehouse, requests: DataFrame, run_id: str) -> PartitionedTable:
-    """Erase each `phone` of `requests`, however spelled, from all partitioned tables of a warehouse.
+    """Erase each `phone` of `requests`, however spelled, from a warehouse's partitioned tables.
 
     That includes their quarantines and the detection tables. Only partitions with a requested
     number are rewritten. The returned table `erasures` has the counts, but no phone. A stopped run

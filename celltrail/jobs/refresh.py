@@ -73,13 +73,14 @@ def _corrected_hours(inputs: Inputs, updates: DataFrame, news: _News) -> set[str
     # Where ids grow with time, their range spares reading most of the history.
     in_range = F.col("call_id").between(*versions.agg(F.min("call_id"), F.max("call_id")).first())
     filed = read_feed(updates.sparkSession, inputs, CALLS, in_range, ("call_id", *CALL_PARTITION))
-    before = stack(filed, _newest(versions.where(~is_new)), versions.where(batch_no.isin(news.grown)))
+    partly_applied = versions.where(batch_no.isin(news.grown))
+    before = stack(filed, _newest(versions.where(~is_new)), partly_applied)
     after = _newest(versions).where(is_new)
     return labels_of(stack(_of_calls(before, after), after).select(date_hour()))
 
 
 def _corrected_legs(legs: DataFrame, updates: DataFrame, labels: Collection[str]) -> DataFrame:
-    """The legs of some hours after all corrections. Only calls that name such an hour are reduced."""
+    """The legs of some hours after all corrections. Only calls that name one are reduced."""
     named = call_legs(updates).where(in_hours(labels))
     corrected = call_legs(_newest(_of_calls(updates, named))).where(in_hours(labels))
     return stack(legs.join(updates, "call_id", "left_anti"), corrected)

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from celltrail.folders import unique_name
 from celltrail.functions.calls import partition_path
 from celltrail.functions.times import label_start
-from celltrail.jobs.loads import EVENTS_BY_HOUR, append_events, events_table, load_calls, load_events
+from celltrail.jobs.loads import (
+    EVENTS_BY_HOUR,
+    append_events,
+    events_table,
+    load_calls,
+    load_events,
+)
 from celltrail.operators.rows import stack
 from celltrail.schemas import CALLS, EVENTS, LONG, TEXT, struct
 from celltrail.scratch import materialise, workspace
@@ -86,7 +92,7 @@ def maintain_events(
     """Reduce the hours before `cutoff` to `<table>_summary`, and merge the others' small files.
 
     Hours go by their labels, and those that cannot be read never expire. Events that arrive for an
-    expired hour become summary rows of their own. `<table>_upkeep` lists each hour before and after.
+    expired hour become summary rows of their own. `<table>_upkeep` has each hour before and after.
     """
     table = events_table(spark, settings, table_name)
     is_expired = F.coalesce(F.col("hour_start") < cutoff, F.lit(False))

@@ -57,7 +57,7 @@ def frequent_items(column: str, min_share: float) -> Column:
 def heavy_values(
     rows: DataFrame, column: str, min_share: float, within: Sequence[str] = ()
 ) -> DataFrame:
-    """The `frequent_items` of each group `within`, as `estimated_rows` of its exact `total_rows`."""
+    """The `frequent_items` of each group `within`, as `estimated_rows` of its `total_rows`."""
     return (
         filled(rows, column)
         .groupBy(*within)

@@ -25,7 +25,7 @@ def trips(events: DataFrame, min_stay: int = MIN_STAY) -> DataFrame:
     """Each move of a SIM from a stay at one site to its next stay, if that is at another."""
     time, order, block = F.col("event_time"), ["event_time", "eci"], time_block("event_time")
     ordered = neighbours(_sightings(events).distinct(), ["imsi"], order, block)
-    arrives, leaves = (~site_id().eqNullSafe(site_id(f"{side}.eci")) for side in ("previous", "next"))
+    arrives, leaves = (~site_id().eqNullSafe(site_id(eci)) for eci in ("previous.eci", "next.eci"))
     turns = materialise(ordered.where(arrives | leaves))
     visits = running(turns, ["imsi"], order, block, maxima={"arrival": F.when(arrives, time)})
     # Stays take time, so even the busiest SIM has few enough for a plain window.
@@ -39,7 +39,7 @@ def trips(events: DataFrame, min_stay: int = MIN_STAY) -> DataFrame:
 
 
 def trip_matrix(journeys: DataFrame) -> DataFrame:
-    """The `trips` by sites and local hour of departure, with their SIMs and exact median duration."""
+    """The `trips` by sites and local hour of departure, with their SIMs and median duration."""
     local_hour = F.pmod(floor_div(F.col("departure"), HOUR) + UTC_OFFSET_HOURS, F.lit(24))
     seconds = F.col("arrival") - F.col("departure")
     journeys = journeys.withColumns({"local_hour": local_hour.cast("int"), "seconds": seconds})
@@ -59,7 +59,7 @@ def trip_matrix(journeys: DataFrame) -> DataFrame:
 
 
 def _meetings(own: DataFrame, others: DataFrame, reach: int) -> DataFrame:
-    """The first and last meeting of each two presences, or only with `own`'s `other` if it has one."""
+    """When each two presences first and last meet. If `own` names an `other`, only with it."""
     near = own.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
     others = others.select("eci", "slot", "imsi", "times").toDF("eci", "slot", "other", "theirs")
     keys = [name for name in ("other", "eci", "slot") if name in own.columns]

@@ -123,8 +123,9 @@ def call_traffic(calls: DataFrame, events: DataFrame, tolerance: int = TOLERANCE
     visits = materialise(first_visits(_located_legs(calls, events, tolerance), sightings))
     still_open = F.filter("endings", lambda ending: ending.until >= F.col("event_time")).legs
     legs = F.aggregate(still_open, F.lit(0).cast("long"), lambda total, more: total + more)
+    counted = visits.select("eci", "date_hour", legs.alias("legs"))
     return (
-        stack(visits.select("eci", "date_hour", legs.alias("legs")), _held_seconds(visits, sightings))
+        stack(counted, _held_seconds(visits, sightings))
         .groupBy("eci", "date_hour")
         .agg(F.sum("legs").alias("legs"), F.zeroifnull(F.sum("call_seconds")).alias("call_seconds"))
         .withColumn("erlangs", F.col("call_seconds") / HOUR)

@@ -166,8 +166,8 @@ class PartitionedTable(Table):
 
     def files(self) -> DataFrame:
         """Each data file's partition, `path`, `bytes` and `rows`."""
-        file = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes")
-        located = with_full_values(self.spark.table(self.sql_name).select("*", *file))
+        file = "_metadata.file_path AS path", "_metadata.file_size AS bytes"
+        located = with_full_values(self.spark.table(self.sql_name).selectExpr("*", *file))
         return located.groupBy(*self.partition_by, "path", "bytes").agg(F.count("*").alias("rows"))
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
@@ -469,4 +469,5 @@ def described_tables(warehouse: Warehouse) -> list[str]:
 def open_table(warehouse: Warehouse, name: str) -> Table:
     """One of the `described_tables`, registered if the catalog does not know it."""
     note = (warehouse.folder / f"{_DESCRIPTIONS}/{name}").read_note(_READY)
-    return _KINDS[note.pop("kind")](warehouse, name, StructType.fromJson(note.pop("schema")), **note)
+    kind, schema = _KINDS[note.pop("kind")], StructType.fromJson(note.pop("schema"))
+    return kind(warehouse, name, schema, **note)

@@ -22,7 +22,9 @@ def is_stand_in(value: object) -> bool:
 
 def usable_name(text: str) -> str:
     """The text itself if it can be part of a path, and otherwise its stand-in."""
-    return text if re.fullmatch(_USABLE, text) else _MARK + hashlib.sha256(text.encode()).hexdigest()
+    if re.fullmatch(_USABLE, text):
+        return text
+    return _MARK + hashlib.sha256(text.encode()).hexdigest()
 
 
 def in_full(name: str) -> str:
@@ -34,8 +36,8 @@ def stored_columns(name: str) -> dict[str, Column]:
     """The `usable_name` of a text column, and beside it the true value where that differs."""
     text = F.col(name)
     is_usable = text.rlike(rf"\A{_USABLE}\z")
-    stand_in = F.concat(F.lit(_MARK), F.sha2(text, 256))
-    return {name: F.when(is_usable, text).otherwise(stand_in), in_full(name): F.when(~is_usable, text)}
+    filed_as = F.when(is_usable, text).otherwise(F.concat(F.lit(_MARK), F.sha2(text, 256)))
+    return {name: filed_as, in_full(name): F.when(~is_usable, text)}
 
 
 def with_full_values(stored: DataFrame) -> DataFrame:

@@ -187,12 +187,13 @@ def test_junk_labels_and_times_share_a_few_partitions(spark, settings, job, most
         monitors.follow_last_cells,
     ],
 )
-def test_a_small_batch_reads_and_rewrites_little_of_a_large_table(spark, settings, monkeypatch, job):
+def test_a_small_batch_reads_and_rewrites_little_of_a_table(spark, settings, monkeypatch, job):
     def traffic(number: int) -> tuple[dict, list[dict]]:
         hour = number % 20
         start, phone = MIDNIGHT + 3_600 * hour, str(number)
         radio = events(phone, f"A1@{start} D2@{start + 9}", f"2023-10-01-{hour}")
-        return call(number, start, start + 9, phone, hour), radio + events(phone, f"R3@{start}", None)
+        unlabelled = events(phone, f"R3@{start}", None)
+        return call(number, start, start + 9, phone, hour), radio + unlabelled
 
     legs, radio = zip(*map(traffic, range(2_000)))
     write_feeds(settings.inputs, sip_invite=legs, ebs=[row for rows in radio for row in rows])

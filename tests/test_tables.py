@@ -32,7 +32,8 @@ def by_hour(warehouse, **options) -> PartitionedTable:
 
 def test_partition_values_come_back_unchanged(warehouse, rows):
     days = ["2023-10-01", "007", "a/b=c%20 'd'", " padded ", "line\n", "[*]{?}:", "%" * 64]
-    days += ["x" * 300, "__HIVE_DEFAULT_PARTITION__", "", "\0", "é", usable_name("é"), "a._COPYING_"]
+    days += ["x" * 300, "__HIVE_DEFAULT_PARTITION__", "a._COPYING_"]
+    days += ["", "\0", "é", usable_name("é")]
     stored = [(day, hour, 1) for day in days for hour in (-1, 2**40)]
     table = by_hour(warehouse)
     table.replace(rows(*stored[::2]))

@@ -102,6 +102,6 @@ def test_every_kind_of_table_is_found_again_from_storage(spark, settings, caplog
     calls.replace(loads.read_calls(spark, settings.inputs).where("call_id = 2").replace(6, 7))
     upkeep.restore_tables(spark, elsewhere)
     for table in tables:
-        restored, first = spark.table(f"{elsewhere.database}.{table.name}"), spark.table(table.sql_name)
+        restored, first = map(spark.table, (f"{elsewhere.database}.{table.name}", table.sql_name))
         assert (restored.dtypes, rows_of(restored)) == (first.dtypes, rows_of(first))
     assert "stray holds no complete table" in caplog.text

@@ -102,7 +102,10 @@ EXAMPLES = {
     ),
     diagnostics.orphan_bearer_edges: (LOST, [(1, 3, 2, 2, 0), (300, 1, 0, 0, 0)]),
     clocks.site_clock_offsets: (LOST, [(0, 2, 3, 1), (1, 1, 0, 0)]),
-    calls.overlapping_call_legs: (OVERLAPPING, [(1, "a", 105, 200, 1, 0), (2, "a", 141, 160, 1, 1)]),
+    calls.overlapping_call_legs: (
+        OVERLAPPING,
+        [(1, "a", 105, 200, 1, 0), (2, "a", 141, 160, 1, 1)],
+    ),
     calls.call_quality_rollup: (
         {
             "sip_invite": [
@@ -127,7 +130,7 @@ EXAMPLES = {
         [(1, 100, "a", "b", None, None), (2, 103, "a", "b", 3, -1)],
     ),
     calls.peak_concurrent_calls: (
-        {"sip_invite": [call(1, 3_590, 3_620, "a"), call(2, 3_610, 3_630, "b"), call(3, 0, 9, "c")]},
+        {"sip_invite": [call(1, *span, "a") for span in [(3_590, 3_620), (3_610, 3_630), (0, 9)]]},
         [(0, 1, 3_590, 10), (HOUR, 2, 3_610, 40)],
     ),
     cells.cell_silence_gaps: (
@@ -158,7 +161,7 @@ EXAMPLES = {
         {
             "ebs_csv": [
                 {"file_name": "f", "line_no": number, "line": line}
-                for number, line in enumerate(["x", '"a,b",,"1",,,', 'a"b', "", ",,1.0,,,"], start=1)
+                for number, line in enumerate(["x", '"a,b",,"1",,,', 'a"b', "", ",,1.0,,,"], 1)
             ]
         },
         [
