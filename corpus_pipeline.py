@@ -22,7 +22,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once. Texts without words form no group."""
+    """Keep the smallest id of each group of near copies, once. Texts without words all stay."""
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
