@@ -56,7 +56,7 @@ class ChatTemplate:
         return re.compile("|".join([r"\\", *starts]))
 
     def escape(self, text: str) -> str:
-        """Put a backslash after each backslash and after the first character of a control string."""
+        """Put a backslash after each backslash and each control string's first character."""
         return self._control_starts.sub(r"\g<0>\\", text)
 
     def compile(self) -> Callable[..., Iterator[Fragment]]:

@@ -49,7 +49,7 @@ def _add_contexts(table: np.ndarray, texts: pa.Array) -> None:
 
 
 def word_vectors(documents: DataFrame) -> np.ndarray:
-    """A table of unit vectors from all texts, less what the contexts of all words have in common."""
+    """A table of unit vectors from all texts, less what all words' contexts have in common."""
 
     def unit(vectors: np.ndarray) -> np.ndarray:
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)

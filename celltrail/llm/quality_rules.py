@@ -56,7 +56,7 @@ PROSE_RULES = (
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once. Spark would redo it for each element in a lambda."""
+    """`body(value)` with `value` computed once. A lambda would redo it for each element."""
     return F.transform(F.array(value), body)[0]
 
 

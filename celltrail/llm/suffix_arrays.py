@@ -27,8 +27,8 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     order = _induce(text, is_smaller, leftmost[np.argsort(text[leftmost])])
     by_substring = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[order[is_leftmost[order]]]
     names = _name_substrings(text, leftmost, by_substring)
-    all_differ = names.max() + 1 == len(names)
-    return _induce(text, is_smaller, leftmost[by_substring if all_differ else _sort_suffixes(names)])
+    by_suffix = by_substring if names.max() + 1 == len(names) else _sort_suffixes(names)
+    return _induce(text, is_smaller, leftmost[by_suffix])
 
 
 def _classify(text: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Compiling a template's syntax tree: constants are folded, and each node left becomes a closure."""
+"""Compiling a template's syntax tree: constants are folded, and the rest becomes closures."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import chain, pairwise
@@ -106,7 +106,7 @@ def _closure(node: Node, generated: bool) -> Callable[[Scope], object]:
             return lambda scope: chain.from_iterable(part(scope) for part in parts)
 
 
-def _assignment(name: str, compute: Callable) -> Callable[[Scope], Iterable[Fragment]]:
+def _assignment(name: str, compute: Callable) -> Callable:
     def assign(scope: Scope) -> Iterable[Fragment]:
         scope[name] = compute(scope)
         return ()
@@ -114,7 +114,7 @@ def _assignment(name: str, compute: Callable) -> Callable[[Scope], Iterable[Frag
     return assign
 
 
-def _repetition(name: str, items: Callable, body: Callable) -> Callable[[Scope], Iterator[Fragment]]:
+def _repetition(name: str, items: Callable, body: Callable) -> Callable:
     end = object()
 
     def repeat(scope: Scope) -> Iterator[Fragment]:

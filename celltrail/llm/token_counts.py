@@ -16,9 +16,9 @@ _TABLE = "prefix_tokens"
 
 
 def with_prefix_tokens(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Add or replace `prefix_tokens`, whose k-th entry counts the tokens of k code points of `text`.
+    """Add or replace `prefix_tokens`, whose k-th entry counts the tokens of k code points.
 
-    Each is what the `tokenizers` library gives for that prefix alone, without added special
+    Each is what the `tokenizers` library gives for that prefix of `text`, without added special
     tokens. Counts can fall, as when "th" becomes "the". A null or empty text has no entries. Every
     row is handled by itself, whatever its other columns hold.
     """

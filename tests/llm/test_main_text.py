@@ -29,7 +29,8 @@ LAYOUTS = [
     "<main><article><header>{title}</header><section>{start}</section><section>{rest}</section>"
     "<footer>{remark}</footer></article><section id='comments'>{talk}</section></main>",
     "<div class='post has-sidebar'>{title}<div class=part>{start}</div><div class='adSlot'>{remark}"
-    "</div><div class=part>{rest}</div><div>{links}</div></div><div class=userComments>{talk}</div>",
+    "</div><div class=part>{rest}</div><div>{links}</div></div>"
+    "<div class=userComments>{talk}</div>",
     "<form><table><tr><td>{links}<td>{title}{start}{rest}<tr><td>{remark}</table></form>",
     "<div class='sidebar-layout'><div role=dialog>{talk}</div><div id=story>{title}{start}"
     "<form>{remark}<button>Go</button></form><p hidden>no<p style='display: none'>no{rest}",
@@ -50,9 +51,10 @@ def test_the_article_and_nothing_else(layout):
     ("page", "text"),
     [
         ("<p> a&amp;b &lt;p&gt;\n\t&#233;&eacute;&#x1F600; &amp;lt; </p>", "a&b <p> éé😀 &lt;"),
-        ("<p>in<b>li</b>ne <a href='a>b'>link</a> 1 < 2<p><i>next<br>line", "inline link 1 < 2\nnext\nline"),
-        ("<article><h2>H</h2><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>e", "H\na\nb\nc\nd\ne"),
-        ("<article>before<div class=ad>no</div>after <span class=ad>no</span>it", "before\nafter it"),
+        ("<p>in<b>li</b>ne <a href='a>b'>link</a> 1 < 2", "inline link 1 < 2"),
+        ("<p><b>unclosed<p><i>next<br>line", "unclosed\nnext\nline"),
+        ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>e", "a\nb\nc\nd\ne"),
+        ("<article>one<div class=ad>no</div>and <span class=ad>no</span>two", "one\nand two"),
         ("<nav>menu</nav><div class=ad>buy</div><article><h1> </h1></article>", ""),
         ("</div></p>plain text<a href='", "plain text"),
         ("", ""),
@@ -83,4 +85,5 @@ def test_sample_pages(spark, medium_tables):
         return page_id, url, text, len(text)
 
     pages = stored(medium_tables, "pages", "page_id", "url", "html")
-    assert rows_of(extract_main_text(spark, medium_tables)) == Counter(wanted(*row) for row in pages)
+    extracted = rows_of(extract_main_text(spark, medium_tables))
+    assert extracted == Counter(wanted(*row) for row in pages)

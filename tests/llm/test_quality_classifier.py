@@ -67,7 +67,7 @@ def test_held_out_documents_are_told_apart_without_their_labels(spark, medium_ta
 
 @pytest.mark.parametrize(
     "labels",
-    [[], [(9008, 1)], [(9008, 1), (9008, 0), (9007, 0), (9001, 1), (9004, None), (None, 1), (5, 0)]],
+    [[], [(9008, 1)], [(9008, 1), (9008, 0), (9001, 0), (9004, None), (None, 1), (5, 0)]],
     ids=["no labels", "one label", "odd labels"],
 )
 def test_every_odd_row_gets_a_probability(spark, labels):

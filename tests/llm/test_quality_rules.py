@@ -6,7 +6,15 @@ import re
 from celltrail.llm.quality_rules import Rule, with_rule_verdict
 from celltrail.llm.queries import apply_quality_rules
 from celltrail.llm.queries_sql import BASE_QUALITY_MEASURES
-from tests.llm.support import VOCABULARY, documents, odd_rows, prose, sql_rows, stored, write_documents
+from tests.llm.support import (
+    VOCABULARY,
+    documents,
+    odd_rows,
+    prose,
+    sql_rows,
+    stored,
+    write_documents,
+)
 from tests.support import plan_of, rows_of
 
 

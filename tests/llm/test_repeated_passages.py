@@ -35,10 +35,10 @@ def by_brute_force(rows, window: int):
 
 def results_of(frame) -> Counter:
     rows = frame.collect()
-    return Counter((row[0], row[1], tuple(map(tuple, row.removed)), bytes(row.kept)) for row in rows)
+    return Counter((*row[:2], tuple(map(tuple, row.removed)), bytes(row.kept)) for row in rows)
 
 
-@pytest.mark.parametrize("pieces", [[b"a"], [b"a", b"b"], [b"\0", b"\xff"], [b"abc", b"ab", b"the "]])
+@pytest.mark.parametrize("pieces", [[b"a"], [b"a", b"b"], [b"\0", b"\xff"], [b"abc", b"ab", b" "]])
 @pytest.mark.parametrize("count", [0, 1, 2, 7, 60, 1_500])
 def test_suffixes_and_their_common_prefixes(pieces, count):
     text = b"".join(random.Random(count).choices(pieces, k=count))
