@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celltrail.graphs.contraction import relabel, without_loops
 from celltrail.graphs.traversal import connected_components
 from celltrail.llm.corpus import KEY, document_key, keyed_rows
 from celltrail.llm.metric_join import metric_join
@@ -45,10 +46,15 @@ def _profiles(size: int, similarity: Fraction, texts: pa.Array) -> pa.Array:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """The `component` of each `node` that is linked with another."""
-    links = materialise(links.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    return connected_components(nodes, links)
+    """The `component` of each `node` that is a `src`, as every `dst` must be too.
+
+    Most groups are a star around their least node already, so only what joins stars is traversed.
+    """
+    stars = materialise(links.groupBy("src").agg(F.min("dst")).toDF("node", "cluster"))
+    bridges = materialise(without_loops(relabel(links.withColumn("weight", F.lit(1)), stars)))
+    if not bridges.isEmpty():
+        stars = connected_components(stars.toDF("member", "node"), bridges).drop("node")
+    return stars.toDF("node", "component")
 
 
 @frees_scratch
@@ -65,8 +71,9 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
         .agg(F.slice(rarest_first, 1, n_needed).alias("signatures"))
         .select(F.col("node").alias("src"), F.explode("signatures").alias("signature"))
     )
-    hubs = telling.groupBy("signature").agg(F.min("src").alias("dst"))
-    return _components(lookup(telling, hubs, ["signature"], "inner")).toDF("node", "region")
+    hubs = telling.groupBy("signature").agg(F.min("src").alias("dst"), F.count("*").alias("n_sets"))
+    links = telling.join(materialise(hubs.where("n_sets > 1")), "signature").select("src", "dst")
+    return _components(materialise(links.distinct())).toDF("node", "region")
 
 
 @frees_scratch
