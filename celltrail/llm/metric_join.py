@@ -2,11 +2,10 @@
 
 A table of *members* says in which `region` a set is a resident or a candidate; see `voronoi`. It
 holds no shingles, so a split that turns out not to pay has cost little. A large region that pivots
-cannot split, such as a crowd of near copies, is dealt out in tiles instead. Links are never listed:
-a task returns how many each set has, and one link per set that keeps the same sets connected.
+cannot split, such as a crowd of copies that are all about `radius` apart, is dealt out in tiles.
+Links are never listed: each set gets their number, and one link that keeps its group connected.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -25,7 +24,9 @@ from celltrail.scratch import materialise
 #: A set weighs so much more than its shingles, which also bounds the number of sets in a task.
 _SET_WEIGHT = 256
 _ROLES = ("is_resident", "is_candidate")
-_MEMBERS = "region long, node long, weight long, is_resident boolean, is_candidate boolean"
+_SET = ("region", "node", "copies", "weight")
+_PLACED = """region long, node long, copies long, weight long,
+    is_resident boolean, is_candidate boolean, in_core boolean, pivot long"""
 
 
 def _share(n_shares: Column | int) -> Column:
@@ -37,7 +38,7 @@ def _with_part_counts(members: DataFrame, task_weight: int) -> DataFrame:
     """Add into how many parts a region's residents, and its candidates, must be cut for a task."""
     parts = (F.ceil(F.sum(F.when(F.col(role), F.col("weight"))) / task_weight) for role in _ROLES)
     regions = members.groupBy("region").agg(*parts).toDF("region", "n_rows", "n_columns").dropna()
-    return materialise(lookup(members, regions, ["region"], "inner"))
+    return materialise(members.join(materialise(regions), "region"))
 
 
 def _place_members(similarity: Fraction, shares: pa.RecordBatch) -> Batches:
@@ -47,13 +48,18 @@ def _place_members(similarity: Fraction, shares: pa.RecordBatch) -> Batches:
         if len(members) == 0:
             continue
         sets, pivot_sets = (Ragged.of_lists(rows["shingles"]).lists() for rows in (members, pivots))
-        placed = zip(voronoi.place(sets, pivot_sets, similarity), numbers(members, *_ROLES))
-        lives, visits = (where & role[:, None] for where, role in placed)
-        member, pivot = np.nonzero(lives | visits)
+        is_nearest, in_window, in_core = voronoi.place(sets, pivot_sets, similarity)
+        is_resident, is_candidate = numbers(members, *_ROLES)
+        lives, visits = is_nearest & is_resident[:, None], in_window & is_candidate[:, None]
+        member, pivot = places = np.nonzero(lives | visits)
         yield pa.record_batch(
-            {name: members[name].take(member) for name in ("region", "node", "weight")}
-            | dict(zip(_ROLES, (lives[member, pivot], visits[member, pivot])))
-            | {"pivot": pivots["node"].take(pivot)}
+            {
+                **{name: members[name].take(member) for name in _SET},
+                "is_resident": lives[places],
+                "is_candidate": visits[places],
+                "in_core": in_core[places],
+                "pivot": pivots["node"].take(pivot),
+            }
         )
 
 
@@ -67,42 +73,54 @@ def _split(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFra
         .select("region", "node", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
         .toDF("region", "node", "share")
     )
-    dealt = members.select("region", "node", "weight", *_ROLES, _share(F.col("n_shares")))
+    dealt = members.select(*_SET, *_ROLES, _share(F.col("n_shares")).alias("share"))
     shares = (
-        stack(dealt.toDF(*dealt.columns[:-1], "share"), pivots)
+        stack(dealt, pivots)
         .withColumns({"task": F.xxhash64("region", "share"), "is_pivot": F.isnull("weight")})
         .join(sets.select("node", "shingles"), "node")
     )
     place = partial(_place_members, similarity)
-    return materialise(map_groups(shares, "task", place, f"{_MEMBERS}, pivot long"))
-
-
-def _final_regions(sets: DataFrame, similarity: Fraction, task_weight: int) -> Iterator[DataFrame]:
-    """The members of all regions that are not split any further."""
-    weight = (F.col("n_shingles") + _SET_WEIGHT).alias("weight")
-    members = sets.select("region", "node", weight, *(F.lit(True).alias(role) for role in _ROLES))
-    fits = F.col("n_rows") * F.col("n_columns") == 1
-    n_pairs = F.count_if("is_resident").cast("double") * F.count_if("is_candidate")
-    while True:
-        members = _with_part_counts(members, task_weight)
-        yield members.where(fits)
-        if (large := members.where(~fits)).isEmpty():
-            return
-        split = _split(large, sets, similarity)
-        gains = stack(
-            large.groupBy("region").agg((n_pairs * voronoi.WORTHWHILE_SHARE).alias("gain")),
-            split.groupBy("region", "pivot").agg((-n_pairs).alias("gain")),
-        )
-        totals = gains.groupBy("region").agg(F.sum("gain").alias("gain"))
-        paying = materialise(totals.where(F.col("gain") > 0).select("region"))
-        yield large.join(paying, "region", "left_anti")
-        if paying.isEmpty():
-            return
-        members = (
-            split.join(paying, "region", "left_semi")
-            .withColumn("region", F.xxhash64("region", "pivot"))
-            .drop("pivot")
+    return materialise(map_groups(shares, "task", place, _PLACED))
+
+
+def _paying_regions(members: DataFrame, split: DataFrame) -> DataFrame:
+    """The regions whose subregions leave clearly fewer pairs to compare."""
+
+    def n_pairs(among: Column) -> Column:
+        residents, candidates = (F.count_if(F.col(role) & among) for role in _ROLES)
+        return residents.cast("double") * candidates
+
+    allowed = members.groupBy("region").agg(n_pairs(F.lit(True)) * voronoi.WORTHWHILE_SHARE)
+    spent = split.groupBy("region", "pivot").agg(n_pairs(F.col("in_core")) - n_pairs(F.lit(True)))
+    balance = allowed.union(spent.drop("pivot")).toDF("region", "pairs")
+    gains = balance.groupBy("region").agg(F.sum("pairs").alias("gain"))
+    return materialise(gains.where("gain > 0").select("region"))
+
+
+def _core_links(split: DataFrame) -> DataFrame:
+    """The links within each core, which follow from counting it."""
+    core, offered = split.where("in_core"), F.col("copies") * F.col("is_candidate").cast("long")
+    totals = core.groupBy("region", "pivot").agg(F.sum(offered).alias("total"))
+    n_links = F.when(F.col("is_resident"), F.col("total") - offered).otherwise(0)
+    linked = lookup(core, totals, ["region", "pivot"]).select("node", "pivot", n_links)
+    return linked.toDF("src", "dst", "n_links")
+
+
+def _subregions(split: DataFrame) -> DataFrame:
+    """Two per pivot: its core's residents with the other candidates, and the others with all."""
+    of_core, in_core = F.col("of_core"), F.col("in_core")
+    return (
+        split.withColumn("of_core", F.explode(F.lit([True, False])))
+        .withColumns(
+            {
+                "region": F.xxhash64("region", "pivot", of_core),
+                "is_resident": F.col("is_resident") & (in_core == of_core),
+                "is_candidate": F.col("is_candidate") & ~(in_core & of_core),
+            }
         )
+        .where("is_resident OR is_candidate")
+        .select(*_SET, *_ROLES)
+    )
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -145,8 +163,24 @@ def metric_join(sets: DataFrame, similarity: Fraction, task_weight: int) -> Data
     The rows' `src` and `dst` connect exactly the nodes that chains of links connect. The `n_links`
     of a `src` add up to the `copies` of all other sets that it links with.
     """
-    tiles = _tiles(stack(*_final_regions(sets, similarity, task_weight)))
-    loaded = tiles.join(sets.select("node", "copies", "shingles"), "node")
-    loaded = loaded.withColumn("draw", F.xxhash64("node"))
-    schema = "src long, dst long, n_links long"
-    return materialise(map_groups(loaded, "task", partial(_join_tiles, similarity), schema))
+    everything = {role: F.lit(True) for role in _ROLES}
+    weighed = sets.withColumns({"weight": F.col("n_shingles") + _SET_WEIGHT, **everything})
+    members, final, links = weighed.select(*_SET, *_ROLES), [], []
+    fits = F.col("n_rows") * F.col("n_columns") == 1
+    while True:
+        members = _with_part_counts(members, task_weight)
+        if (large := members.where(~fits)).isEmpty():
+            break
+        split = _split(large, sets, similarity)
+        if (paying := _paying_regions(large, split)).isEmpty():
+            break
+        split = split.join(paying, "region", "left_semi")
+        final.append(members.join(paying, "region", "left_anti"))
+        links.append(_core_links(split))
+        members = _subregions(split)
+
+    loaded = _tiles(stack(members, *final)).join(sets.select("node", "copies", "shingles"), "node")
+    shuffled = loaded.withColumn("draw", F.xxhash64("node"))
+    join = partial(_join_tiles, similarity)
+    links.append(map_groups(shuffled, "task", join, "src long, dst long, n_links long"))
+    return materialise(stack(*links))

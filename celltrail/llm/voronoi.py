@@ -3,7 +3,8 @@
 Jaccard distance obeys the triangle inequality. If a set's nearest pivot is p, whatever lies within
 `radius` of it is at most 2 * `radius` further from p than from its own nearest pivot (Jacox and
 Samet, 2008). So a region's *residents*, the sets nearest to its pivot, find all their partners
-among its *candidates*: themselves, and the sets in that window beyond the region's boundary.
+among its *candidates*: themselves, and the sets in that window beyond the region's boundary. Those
+within half the `radius` of the pivot, its *core*, all link with each other without being compared.
 """
 
 from collections.abc import Iterator, Sequence
@@ -67,13 +68,14 @@ def are_similar(rows: Sets, columns: Sets, similarity: Fraction) -> np.ndarray:
     return shared_counts(rows, columns) >= needed
 
 
-def place(sets: Sets, pivots: Sets, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """For each set and pivot: whether it is the set's nearest, and whether its window has the set."""
+def place(sets: Sets, pivots: Sets, similarity: Fraction) -> tuple[np.ndarray, ...]:
+    """For each set and pivot: whether the set is nearest to it, in its window, and in its core."""
     shared = shared_counts(sets, pivots)
     distances = 1 - shared / (np.add.outer(_sizes(sets), _sizes(pivots)) - shared)
     is_nearest = distances.argmin(axis=1)[:, None] == np.arange(len(pivots))
-    reach = distances.min(axis=1, keepdims=True) + 2 * float(1 - similarity) + _ROUNDING
-    return is_nearest, distances <= reach
+    radius = float(1 - similarity)
+    reach = distances.min(axis=1, keepdims=True) + 2 * radius
+    return is_nearest, distances <= reach + _ROUNDING, distances <= radius / 2 - _ROUNDING
 
 
 def join_region(
@@ -90,7 +92,7 @@ def join_region(
     if len(residents) > _FEW_RESIDENTS:
         everyone = np.union1d(residents, candidates)
         pivots = pick(residents[: min(N_PIVOTS, len(residents) // 4)])
-        is_nearest, in_window = place(pick(everyone), pivots, similarity)
+        is_nearest, in_window, _ = place(pick(everyone), pivots, similarity)
         lives = is_nearest[everyone.searchsorted(residents)].T
         visits = in_window[everyone.searchsorted(candidates)].T
         n_pairs = lives.sum(axis=1) @ visits.sum(axis=1)

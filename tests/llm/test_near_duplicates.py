@@ -78,6 +78,20 @@ def test_regions_too_large_for_a_task_are_split_and_tiled(spark, monkeypatch):
     assert len(splits) > 1
 
 
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    text, dealt, tiles = " ".join(words(random.Random(4), 100)), [], metric_join._tiles
+
+    def counted_tiles(members):
+        dealt.append(tiles(members).count())
+        return tiles(members)
+
+    monkeypatch.setattr(metric_join, "_tiles", counted_tiles)
+    crowd = documents(spark, [(doc_id, f"{text} {doc_id // 2}") for doc_id in range(4_000)])
+    groups = near_duplicate_groups(crowd, task_weight=12_000)
+    assert rows_of(groups, "component_id", "n_links") == {(0, 3_999): 4_000}
+    assert dealt == [0]
+
+
 def test_sample_and_odd_documents_equal_their_sql(spark, medium_tables, tmp_path):
     twelve = [f"w{number}" for number in range(12)]
     short = ["One  TWO", "one two", "two one", "ONE", "É", "é", "a a a", "a a a a", "a a"]
