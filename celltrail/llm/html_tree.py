@@ -37,6 +37,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+#: A number that is no character, and may be too long for Python to read.
+_ABSURD_CHARACTER = re.compile("&#[0-9]{100,};?")
 
 
 @dataclass(slots=True, eq=False)
@@ -62,7 +64,7 @@ class Page:
         self._open: dict[str, list[Element]] = defaultdict(list)
         self.elements = [root]
         self.runs: list[tuple[str | None, Element]] = []
-        done = 0
+        html, done = _ABSURD_CHARACTER.sub("\ufffd", html), 0
         for markup in _MARKUP.finditer(html):
             if markup.start() > done:
                 self.runs.append((unescape(html[done : markup.start()]), self._current))

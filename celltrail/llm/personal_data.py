@@ -32,7 +32,7 @@ _PRIOR_ACCURACY, _PRIOR_SHARE, _PRIOR_EXAMPLES = 0.85, 0.1, 50
 _ACCURACY_BOUNDS, _SHARE_BOUNDS = (0.8, 0.99), (0.07, 0.25)
 #: Runs of capitalised words are so common that one vote must not make a name of them.
 _NAME_SHARE_BOUNDS = (0.07, 0.13)
-_EM_ROUNDS, _NEWTON_STEPS = 200, 25
+_EM_STEPS, _NEWTON_STEPS = 200, 25
 
 
 def _all_patterns() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,7 +54,7 @@ def estimate_reliabilities(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each labeler's accuracy, and for each row of `votes` the chance that the truth is yes."""
     accuracy, share = np.full(votes.shape[1], _PRIOR_ACCURACY), _PRIOR_SHARE
-    for _ in range(_EM_ROUNDS):
+    for _ in range(_EM_STEPS):
         chance = sigmoid(_log_odds(share) + votes @ _log_odds(accuracy))
         n_right = (counts * chance) @ (votes > 0) + (counts * (1 - chance)) @ (votes < 0)
         n_right += _PRIOR_ACCURACY * _PRIOR_EXAMPLES

@@ -133,7 +133,7 @@ def compile_template(
 ) -> Callable[..., Iterator[Fragment]]:
     """A function from variables to the template's output, which it yields as it goes.
 
-    Names that are not given are `none`. What a loop's body sets lasts for one round.
+    Names that are not given are `none`. What a loop's body sets lasts for one item.
     """
     tree = fold(parse(source, {**STANDARD_FILTERS, **(filters or {})}), constants or {})
     run = _closure(tree, generated=False)

@@ -57,6 +57,7 @@ def test_the_article_and_nothing_else(layout):
         ("<article>one<div class=ad>no</div>and <span class=ad>no</span>two", "one\nand two"),
         ("<nav>menu</nav><div class=ad>buy</div><article><h1> </h1></article>", ""),
         ("</div></p>plain text<a href='", "plain text"),
+        pytest.param("&#" + "9" * 5_000 + ";", "\ufffd", id="absurd character"),
         ("", ""),
     ],
 )
