@@ -23,7 +23,7 @@ from celltrail.sources.feeds import Inputs, read_calls, read_events
 
 logger = logging.getLogger(__name__)
 
-_MAX_ROUNDS = 200
+_MAX_STEPS = 200
 _LEG = ("call_id", "answer_ts", "subscriber")
 _RISK_KEYS = ("subscriber", "eci", "site_id")
 _FEATURES = [f"{key}_risk" for key in _RISK_KEYS]
@@ -56,9 +56,9 @@ def _with_risk(legs: DataFrame, history: DataFrame, key: str, base_rate: float)
 def _fitted_log_odds(training: DataFrame) -> Column:
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(training)
     labelled = vectors.withColumn("label", F.col("dropped").cast("double"))
-    model = LogisticRegression(regParam=0.02, maxIter=_MAX_ROUNDS, tol=1e-4).fit(labelled)
-    if model.summary.totalIterations >= _MAX_ROUNDS:
-        logger.warning("the drop model had not converged after %d rounds", _MAX_ROUNDS)
+    model = LogisticRegression(regParam=0.02, maxIter=_MAX_STEPS, tol=1e-4).fit(labelled)
+    if model.summary.totalIterations >= _MAX_STEPS:
+        logger.warning("the drop model had not converged after %d steps", _MAX_STEPS)
     weights = zip(_FEATURES, model.coefficients, strict=True)
     return sum((F.col(name) * float(weight) for name, weight in weights), F.lit(model.intercept))
 

@@ -16,7 +16,7 @@ logger = logging.getLogger(__name__)
 
 _HOURS = range(24)
 _STARTS = 10
-_MAX_ROUNDS = 300
+_MAX_STEPS = 300
 
 
 def daily_profiles(events: DataFrame) -> DataFrame:
@@ -43,13 +43,13 @@ def _assigned(cells: DataFrame, clusters: int, first_seed: int) -> DataFrame:
         return cells.withColumn("cluster_no", F.lit(0))
     for seed in range(first_seed, first_seed + _STARTS):
         k_means = KMeans(k=wanted, predictionCol="cluster_no", seed=seed, tol=5e-4)
-        model = k_means.setMaxIter(_MAX_ROUNDS).fit(cells)
+        model = k_means.setMaxIter(_MAX_STEPS).fit(cells)
         if all(model.summary.clusterSizes):
             break
     else:
         logger.warning("each of %d starts left a cluster empty", _STARTS)
-    if model.summary.numIter >= _MAX_ROUNDS:
-        logger.warning("the clusters were still moving after %d rounds", _MAX_ROUNDS)
+    if model.summary.numIter >= _MAX_STEPS:
+        logger.warning("the clusters were still moving after %d steps", _MAX_STEPS)
     return model.transform(cells)
 
 
