@@ -1,7 +1,7 @@
 """Conversations as training text with a loss mask, through a compiled template.
 
-Turns stream through the template and come out in parts of bounded size, so no conversation has to
-fit in memory or in a row.
+A long conversation is rendered in blocks of turns, by as many tasks. Turns stream through the
+template and come out in parts of bounded size, so nothing has to fit in memory or in a row.
 """
 
 import hashlib
@@ -13,18 +13,30 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from celltrail.functions.times import floor_div
 from celltrail.llm.corpus import whole_text
 from celltrail.llm.tasks import Batches, map_batches
-from celltrail.llm.template_compiler import Fragment, compile_template
+from celltrail.llm.template_compiler import Fragment, Stretch, compile_template
 from celltrail.llm.template_syntax import TemplateError
+from celltrail.operators.rows import stack
 
 _ROWS_AT_ONCE = 256
+_BLOCK = ["conv_id", "block"]
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_PARTS = pa.schema({"conv_id": "int64", "part": "int64", "text": "string", "loss_mask": _SPANS})
+_PARTS = pa.schema(
+    {
+        "conv_id": "int64",
+        "block": "int64",
+        "part": "int64",
+        "is_whole": "bool",
+        "text": "string",
+        "loss_mask": _SPANS,
+    }
+)
 _DIGESTS = pa.schema(
     {
         "conv_id": "int64",
@@ -96,70 +108,78 @@ INSTRUCT = ChatTemplate(
 )
 
 
-class _Stream:
-    """Items that refuse to be read twice, which would silently find none."""
-
-    def __init__(self, items: Iterator):
-        self._unread = [items]
-
-    def __iter__(self) -> Iterator:
-        if not self._unread:
-            raise TemplateError("messages can be looped over only once")
-        return self._unread.pop()
-
-
-def _per_conversation(
-    rows: DataFrame, compute: Callable[[Iterator[dict]], Iterable[dict]], schema: pa.Schema
+def _per_run(
+    rows: DataFrame,
+    keys: list[str],
+    compute: Callable[[Iterator[dict]], Iterable[dict]],
+    schema: pa.Schema,
 ) -> DataFrame:
-    """Stream each run of rows with one `conv_id` through `compute`."""
+    """Stream each run of rows with equal `keys` through `compute`."""
 
     def run(batches: Batches) -> Batches:
         records = (row for batch in batches for row in batch.to_pylist())
-        results = (
-            {"conv_id": conv_id} | result
-            for conv_id, group in groupby(records, itemgetter("conv_id"))
-            for result in compute(group)
-        )
+        runs = groupby(records, lambda row: {key: row[key] for key in keys})
+        results = (key | result for key, group in runs for result in compute(group))
         while some := list(islice(results, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
     return map_batches(rows, run, from_arrow_schema(schema))
 
 
-def _in_parts(fragments: Iterator[Fragment], part_chars: int) -> Iterator[dict]:
+def _in_parts(fragments: Iterator[Fragment], part_chars: int, only_block: bool) -> Iterator[dict]:
     part, texts, mask, length = 0, [], [], 0
+
+    def finished(is_whole: bool) -> dict:
+        return {"part": part, "is_whole": is_whole, "text": "".join(texts), "loss_mask": mask}
+
     for text, is_generated in fragments:
         if length >= part_chars:
-            yield {"part": part, "text": "".join(texts), "loss_mask": mask}
+            yield finished(is_whole=False)
             part, texts, mask, length = part + 1, [], [], 0
         if is_generated:
             mask.append((length, length + len(text)))
         texts.append(text)
         length += len(text)
-    yield {"part": part, "text": "".join(texts), "loss_mask": mask}
+    yield finished(is_whole=only_block and part == 0)
+
+
+def _block_heads(turns: DataFrame) -> DataFrame:
+    """A row for each block of a conversation: its `n_before` turns, and whether `more_follow`."""
+    along = Window.partitionBy("conv_id").orderBy("block")
+    n_before = (F.sum("count").over(along) - F.col("count")).alias("n_before")
+    more_follow = F.lead("count").over(along).isNotNull().alias("more_follow")
+    return turns.groupBy(*_BLOCK).count().select(*_BLOCK, n_before, more_follow)
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = INSTRUCT, part_chars: int = 2**18
+    turns: DataFrame,
+    template: ChatTemplate = INSTRUCT,
+    block_turns: int = 1024,
+    part_chars: int = 2**18,
 ) -> DataFrame:
     """Each conversation as `text`, with the `start` and `end` in code points of its `loss_mask`.
 
-    A conversation is one row, its `part` 0, until it outgrows `part_chars`. Turns go by `turn`,
-    nulls last, and then by role and text. Every row is a turn, repeated or not; a null role or text
-    is empty, and the rows without a `conv_id` are one conversation. Other columns are ignored.
+    A conversation is one row that `is_whole`, unless its turn numbers span several blocks or its
+    text outgrows `part_chars`. Its rows then follow each other by `block` and `part`.
+
+    Turns go by `turn`, nulls last, and then by role and text. Every row is a turn, repeated or not;
+    a null role or text is empty, and the rows without a `conv_id` are one conversation. Other
+    columns are ignored.
     """
     render = template.compile()
 
-    def parts(messages: Iterator[dict]) -> Iterator[dict]:
-        return _in_parts(render(messages=_Stream(messages)), part_chars)
+    def parts(rows: Iterator[dict]) -> Iterator[dict]:
+        n_before, more_follow = itemgetter("n_before", "more_follow")(next(rows))
+        messages = Stretch(rows, n_before, more_follow)
+        fragments = (fragment for fragment in render(messages=messages) if messages.is_own_output)
+        return _in_parts(fragments, part_chars, only_block=not (n_before or more_follow))
 
+    block = F.coalesce(floor_div(F.col("turn"), block_turns), F.lit(2**63 - 1)).alias("block")
     role, text = whole_text("role").alias("role"), whole_text().alias("text")
-    ordered = (
-        turns.select(F.col("conv_id").cast("long"), "turn", role, text)
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-    )
-    return _per_conversation(ordered, parts, _PARTS)
+    turns = turns.select(F.col("conv_id").cast("long"), block, "turn", role, text)
+    order = *map(F.asc_nulls_last, ("n_before", "turn")), "role", "text"
+    dealt = stack(turns, _block_heads(turns)).repartition(*_BLOCK)
+    return _per_run(dealt.sortWithinPartitions(*_BLOCK, *order), _BLOCK, parts, _PARTS)
 
 
 def _read_back(parts: Iterator[dict]) -> Iterator[dict]:
@@ -171,9 +191,7 @@ def _read_back(parts: Iterator[dict]) -> Iterator[dict]:
 
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
-    for number, part in enumerate(parts):
-        if part["part"] != number:
-            raise ValueError("the parts of a conversation must come together and in order")
+    for part in parts:
         text = part["text"]
         turns.update(unescape(any_mark.sub(lambda mark: meanings[mark[0]], text)).encode())
         learned = unescape("".join(text[span["start"] : span["end"]] for span in part["loss_mask"]))
@@ -190,9 +208,11 @@ def _read_back(parts: Iterator[dict]) -> Iterator[dict]:
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """What a reader finds in `INSTRUCT` text, as it comes from `format_conversations`.
+    """What a reader finds in each conversation that was formatted with `INSTRUCT`.
 
     `turns_sha256` covers each turn's role and text, a line each, and `loss_sha256` the text under
     the loss mask. They equal those of the input exactly if formatting lost and added nothing.
     """
-    return _per_conversation(formatted, _read_back, _DIGESTS)
+    split = formatted.where("NOT is_whole").repartition("conv_id")
+    in_order = formatted.where("is_whole"), split.sortWithinPartitions(*_BLOCK, "part")
+    return stack(*(_per_run(parts, ["conv_id"], _read_back, _DIGESTS) for parts in in_order))

@@ -34,6 +34,29 @@ STANDARD_FILTERS = {
 }
 
 
+class Stretch:
+    """Consecutive items of a longer sequence, which a template can loop over once, as they come.
+
+    No item's output depends on another's, so stretches can be rendered apart and joined. Of each
+    one's output, only what comes while `is_own_output` holds belongs in the whole.
+    """
+
+    def __init__(self, items: Iterable, n_before: int = 0, more_follow: bool = False):
+        self._unread, self._n_before, self._more_follow = [items], n_before, more_follow
+        self.is_own_output = n_before == 0
+
+    def places(self) -> Iterator[tuple[object, Scope]]:
+        """Each item with its `loop` variable."""
+        if not self._unread:
+            raise TemplateError("messages can be looped over only once")
+        self.is_own_output, end = True, object()
+        pairs = pairwise(chain(self._unread.pop(), [end]))
+        for index, (item, following) in enumerate(pairs, self._n_before):
+            is_last = following is end and not self._more_follow
+            yield item, {"index0": index, "index": index + 1, "first": index == 0, "last": is_last}
+        self.is_own_output = not self._more_follow
+
+
 def fold(node: Node, constants: Mapping[str, object]) -> Node:
     """Work out all that does not depend on the data, drop dead branches and join fixed text."""
     match node:
@@ -115,13 +138,10 @@ def _assignment(name: str, compute: Callable) -> Callable:
 
 
 def _repetition(name: str, items: Callable, body: Callable) -> Callable:
-    end = object()
-
     def repeat(scope: Scope) -> Iterator[Fragment]:
-        # Looking one item ahead is enough, so the items may be a stream of any length.
-        for index, (item, following) in enumerate(pairwise(chain(items(scope) or (), [end]))):
-            place = {"index0": index, "index": index + 1, "first": index == 0}
-            yield from body(scope | {name: item, "loop": place | {"last": following is end}})
+        given = items(scope) or ()
+        for item, place in (given if isinstance(given, Stretch) else Stretch(given)).places():
+            yield from body(scope | {name: item, "loop": place})
 
     return repeat
 

@@ -93,9 +93,9 @@ def test_escaping_hides_every_control_string_and_can_be_undone(text):
 
 def test_the_text_and_mask_of_one_conversation(spark):
     rows = [(1, 2, "assistant", "😀</s>"), (1, 1, "user", "[INST]"), (1, 0, "system", "Hi")]
-    ((_, part, text, mask),) = format_conversations(table_of(spark, TURNS, rows)).collect()
+    ((*_, is_whole, text, mask),) = format_conversations(table_of(spark, TURNS, rows)).collect()
     assert text == r"<s>[ROLE]system[SAYS]Hi[/ROLE][INST][\INST][/INST][REPLY]😀<\/s></s>"
-    assert (part, [text[start:end] for start, end in mask]) == (0, [r"😀<\/s>"])
+    assert is_whole and [text[start:end] for start, end in mask] == [r"😀<\/s>"]
 
 
 def test_everything_can_be_read_back(spark, small_tables):
@@ -106,12 +106,22 @@ def test_everything_can_be_read_back(spark, small_tables):
         text = rng.choice([None, "".join(rng.choices(HOSTILE, k=rng.randrange(9)))])
         rows.append((conv_id, turn, rng.choice(roles), text))
     rows += [*rows[:20], (400, 0, "assistant", "long\\" * 200_000)]
-    turns = table_of(spark, TURNS, rows).selectExpr("*", "1 AS part", "2 AS loss_mask")
-    formatted = format_conversations(turns, part_chars=500)
+    turns = table_of(spark, TURNS, rows).selectExpr("*", "1 AS part", "2 AS block")
+    formatted = format_conversations(turns, block_turns=4, part_chars=500)
     assert formatted.where("conv_id = -5").count() > 20
     assert rows_of(conversation_digests(formatted).drop("formatted_chars")) == digests_of(rows)
 
 
+def test_a_long_conversation_is_rendered_by_many_tasks_as_if_by_one(spark):
+    step = "{{ '(' if loop.first }}{{ loop.index }}{{ m.text }}{{ ')' if loop.last }}"
+    template = ChatTemplate(f"head{{% for m in messages %}}{step}{{% endfor %}}tail", {})
+    turns = table_of(spark, TURNS, [(1, 3 * number, "user", ",") for number in range(2_000)])
+    parts = sorted(format_conversations(turns, template).collect())
+    assert len(parts) == 6
+    numbered = "".join(f"{number}," for number in range(1, 2_001))
+    assert "".join(part.text for part in parts) == f"head({numbered})tail"
+
+
 def test_a_template_cannot_lose_turns_by_reading_them_twice(spark):
     twice = ChatTemplate("{% for m in messages %}{{ m.text }}{% endfor %}" * 2, {})
     with pytest.raises(Exception, match="only once"):
