@@ -9,6 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Collection
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from celltrail.plans.detection import (
 )
 from celltrail.schemas import CALL_PARTITION, CALLS, DETECTED_CELLS, EVENTS
 from celltrail.scratch import materialise, workspace
+from celltrail.session import side_by_side
 from celltrail.settings import Settings
 from celltrail.sinks.tables import PartitionedTable
 from celltrail.sources.feeds import Inputs, read_calls, read_events, read_feed
@@ -223,14 +225,16 @@ def load_and_detect(
     tables = {
         kind: detection_table(spark, settings, settings.result_table(kind)) for kind in Variant
     }
-    due = {kind: table for kind, table in tables.items() if _is_due(table, run_id)}
+    due = [kind for kind, table in tables.items() if _is_due(table, run_id)]
     legs, events = call_legs(read_calls(spark, registered)), read_events(spark, registered)
-    matched = matched_edges(legs, events, settings.tolerance)
-    with workspace(spark):
-        if len(due) > 1:
-            matched = materialise(matched)
-        for kind, table in due.items():
-            _store_raw(table, cells_in_windows(windows_of(matched, kind), events), None, run_id)
+
+    def store(matched: DataFrame, kind: Variant) -> None:
+        _store_raw(tables[kind], cells_in_windows(windows_of(matched, kind), events), None, run_id)
+
+    if due:
+        with workspace(spark):
+            matched = materialise(matched_edges(legs, events, settings.tolerance))
+            side_by_side(spark, *(partial(store, matched, kind) for kind in due))
     return list(tables.values())
 
 

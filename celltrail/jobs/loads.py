@@ -21,6 +21,7 @@ from celltrail.schemas import (
     extend,
     struct,
 )
+from celltrail.session import side_by_side
 from celltrail.settings import Settings
 from celltrail.sinks.tables import BucketedTable, ExternalTable, PartitionedTable, Table
 from celltrail.sources.feeds import (
@@ -177,8 +178,11 @@ def group_by_subscriber(
     raise `groups` with the data.
     """
     events, calls = subscriber_groups(spark, settings, groups)
-    events.replace(read_events(spark, settings.inputs))
-    calls.replace(read_calls(spark, settings.inputs).select("*", subscriber()))
+    side_by_side(
+        spark,
+        lambda: events.replace(read_events(spark, settings.inputs)),
+        lambda: calls.replace(read_calls(spark, settings.inputs).select("*", subscriber())),
+    )
     return events, calls
 
 

@@ -1,8 +1,10 @@
 """The Spark session that the jobs run in."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 #: Results do not depend on any of these.
@@ -17,6 +19,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # By default a merge join never spills the rows of a hot key.
     "spark.sql.sortMergeJoinExec.buffer.in.memory.threshold": "500000",
+    # Listing a few days of hourly folders is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A stream's state has a row per subscriber, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,6 +54,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    """Run independent writes at once, so that one uses the cores that another leaves idle.
+
+    A failure is raised after all of them have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in started:
+        step.result()
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Change SQL options for the actions that run in the enclosed block."""
