@@ -56,6 +56,7 @@ _TITLE_FACTOR = 3
 _SIBLING_SHARE = 0.2
 _MOSTLY_LINKS = 0.5
 _SENTENCE_CHARS = 80
+_ARTICLE_CHARS = 250
 
 
 @dataclass(slots=True)
@@ -118,7 +119,8 @@ def _clutter(page: Page) -> set[Element]:
             clutter.add(element)
             continue
         names = _names(element)
-        if element.parent in in_article or not names.isdisjoint(("article", "entry", "post")):
+        is_article = element.tag == "main" or not names.isdisjoint(("article", "entry", "post"))
+        if is_article or element.parent in in_article:
             in_article.add(element)
         is_marked = (
             "form" in names
@@ -126,7 +128,9 @@ def _clutter(page: Page) -> set[Element]:
             or not names.isdisjoint(_CLUTTER_WORDS)
         )
         # Some sites wrap everything in a form, or in a layout that is named after its sidebar.
-        wraps_page = 2 * prose[element] > prose[root] and element in landmarks
+        is_weighty = prose[element] > min(prose[root] / 2, _ARTICLE_CHARS)
+        is_page_form = element.tag == "form" and prose[element] > 0.9 * prose[root] > _ARTICLE_CHARS
+        wraps_page = is_page_form or (is_weighty and element in landmarks)
         if (
             (is_marked and not (wraps_page and "header" not in names))
             or element.attributes.get("role") in _CLUTTER_ROLES
@@ -202,7 +206,7 @@ def _kept_elements(page: Page, scores: _Scores) -> set[Element]:
 
     def continues_article(sibling: Element) -> bool:
         if container.tag in ("article", "main"):
-            return sibling.tag == "h1"
+            return sibling.tag == "h1" and not scores.titles[container]
         if sibling.tag in _PARAGRAPHS or sibling.tag in _ARRANGEMENTS:
             return sibling.tag in HEADINGS or scores.chars[sibling] >= _SENTENCE_CHARS
         own_class, other_class = (each.attributes.get("class") for each in (container, sibling))

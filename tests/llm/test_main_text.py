@@ -37,6 +37,9 @@ LAYOUTS = [
     "<HTML><HEAD><TITLE>no</TITLE><style>p{{}}</style><script>a='</p><p>no'</script><BODY>"
     "<!-- <p>no</p> -->{title}{start}<noscript><p>no</p></noscript>{rest}<script>cut off",
     "<div><div>{title}</div><div><div>{start}</div></div><div><div>{rest}</div></div></div>{links}",
+    "<h1>Site</h1><main><header>{title}</header>{start}{rest}</main>",
+    "<form><div>{links}</div><div><h2>A title</h2>{start}{rest}</div></form>",
+    "<div class='sidebar-left'>{title}{start}{rest}</div><div class=comments>{talk}</div>",
     "<div id=a>{links}</div><div id=b>{title}{start}{rest}</div>"
     "<div id=c><h3>5 Comments</h3><div>{talk}</div></div>",
 ]
