@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.graphs.contraction import relabel, without_loops
@@ -24,6 +24,7 @@ from celltrail.llm.metric_join import metric_join
 from celltrail.llm.shingles import bucket_signatures, shingle_sets
 from celltrail.llm.tasks import from_text
 from celltrail.operators.joins import lookup
+from celltrail.operators.rows import stack
 from celltrail.scratch import frees_scratch, materialise
 
 _PROFILE = "struct<set_key:binary,n_shingles:long,signatures:array<long>,spare:long>"
@@ -45,6 +46,28 @@ def _profiles(size: int, similarity: Fraction, texts: pa.Array) -> pa.Array:
     return pa.record_batch(fields).to_struct_array()
 
 
+def _document() -> Column:
+    return F.struct(*KEY, "doc_id")
+
+
+@frees_scratch
+def _rows_and_nodes(texts: DataFrame, size: int, similarity: Fraction) -> DataFrame:
+    """Each row with its `set_key`, and a `node` for each distinct set that is not empty.
+
+    Only the nodes keep their signatures, which are most of the bytes.
+    """
+    profile = from_text(texts.sparkSession, partial(_profiles, size, similarity), _PROFILE)
+    rows = materialise(texts.withColumn("profile", profile).select("doc_id", *KEY, "profile.*"))
+    nodes = (
+        rows.where(F.col("n_shingles") > 0)
+        .groupBy("set_key", "n_shingles", "spare")
+        .agg(F.min(_document()), F.count("*"), F.first("signatures"))
+        .toDF("set_key", "n_shingles", "spare", "first", "copies", "signatures")
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    return stack(rows.drop("signatures"), nodes)
+
+
 def _components(links: DataFrame) -> DataFrame:
     """The `component` of each `node` that is a `src`, as every `dst` must be too.
 
@@ -83,17 +106,10 @@ def _grouped(documents: DataFrame, size: int, threshold: float, task_weight: int
         raise ValueError("shingles need a word or more, and the threshold must be in (0, 1]")
     spark, similarity = documents.sparkSession, Fraction(threshold).limit_denominator(10**6)
     texts = documents.select(F.col("doc_id").cast("long"), *document_key(), "text")
-    profile = from_text(spark, partial(_profiles, size, similarity), _PROFILE).alias("profile")
-    rows = materialise(texts.select("doc_id", *KEY, profile).select("doc_id", *KEY, "profile.*"))
+    both = _rows_and_nodes(texts, size, similarity)
+    rows = both.where("node IS NULL").select("doc_id", *KEY, "set_key", "n_shingles")
+    nodes = both.where("node IS NOT NULL")
 
-    document = F.struct(*KEY, "doc_id")
-    nodes = materialise(
-        rows.where(F.col("n_shingles") > 0)
-        .groupBy("set_key", "n_shingles", "spare")
-        .agg(F.min(document), F.count("*"), F.first("signatures"))
-        .toDF("set_key", "n_shingles", "spare", "first", "copies", "signatures")
-        .withColumn("node", F.monotonically_increasing_id())
-    )
     shingles = from_text(spark, lambda texts: _as_longs(shingle_sets(texts, size)), "array<long>")
     sets = materialise(
         nodes.join(_neighbourhoods(nodes), "node")
@@ -119,7 +135,7 @@ def _grouped(documents: DataFrame, size: int, threshold: float, task_weight: int
     return rows.join(results, "set_key", "left").select(
         "doc_id",
         "n_shingles",
-        F.coalesce("first", document).alias("first"),
+        F.coalesce("first", _document()).alias("first"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
