@@ -22,7 +22,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _SLICE_BYTES = 2**20
 _GROUP_BYTES = 2**21
-_SLAB_VALUES = 2**15
+_SLAB_VALUES = 2**11
 _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts: WeakSet = WeakSet()
 
