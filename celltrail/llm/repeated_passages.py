@@ -37,9 +37,11 @@ from celltrail.operators.rows import stack
 from celltrail.scratch import frees_scratch, materialise
 
 _ALONE, _CONTESTED, _COPY = range(3)
+#: A text that is cut into segments is a document's bytes from `origin` on: at first, all of them.
+_TEXT = [*KEY, "origin"]
 _PLACE = [*KEY, "start"]
 _SPANS = "position long, variant long, start int, length int"
-_SEGMENTS = f"{_SPANS}, anchor long, state byte"
+_SEGMENTS = f"{_SPANS}, origin int, anchor long, state byte"
 _SHORTEST_ANCHOR = 8
 #: Hashing makes a dozen passes over its text, which are fast while that stays in the cache.
 _HASHED_AT_ONCE = 2**16
@@ -81,13 +83,14 @@ def _cut(window: int, anchor_bytes: int, texts: pa.RecordBatch) -> pa.RecordBatc
     text = np.searchsorted(bounds, cuts[:-1], "right") - 1
     inside = np.flatnonzero(cuts[:-1] < window_ends[text])
     text, starts, lengths = text[inside], cuts[inside], np.diff(cuts)[inside] + window - 1
-    position, variant, text_start = (column[text] for column in numbers(texts, *_PLACE))
+    position, variant, origin = (column[text] for column in numbers(texts, *_TEXT))
     return pa.record_batch(
         {
             "position": position,
             "variant": variant,
-            "start": (text_start + starts - bounds[text]).astype(np.int32),
+            "start": (origin + starts - bounds[text]).astype(np.int32),
             "length": lengths.astype(np.int32),
+            "origin": origin,
             "anchor": anchors[starts].view(np.int64),
             "state": state[inside],
             "digest": digest_spans(data, starts, lengths).view(np.int64),
@@ -163,20 +166,19 @@ def _search_shards(window: int, shard_bytes: int, segments: pa.RecordBatch) -> B
 
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = F.collect_list(F.struct("start", "length", "anchor")).alias("wanted")
-    content = F.substring("bytes", F.col("start") + 1, F.col("length"))
+    content = F.substring("bytes", F.col("start") - F.col("origin") + 1, F.col("length"))
     return (
-        texts.drop("start")
-        .join(segments.groupBy(*KEY).agg(wanted), KEY)
-        .select(*KEY, "bytes", F.inline("wanted"))
-        .withColumn("bytes", content)
+        texts.join(segments.groupBy(*_TEXT).agg(wanted), _TEXT)
+        .select(*_TEXT, "bytes", F.inline("wanted"))
+        .select(*_PLACE, "length", "anchor", content.alias("bytes"))
     )
 
 
 def _spans_by_level(texts: DataFrame, window: int, shard_bytes: int) -> Iterator[DataFrame]:
-    unsettled, anchor_bytes = texts, max(_SHORTEST_ANCHOR, (window - 4) // 3)
+    anchor_bytes = max(_SHORTEST_ANCHOR, (window - 4) // 3)
     while True:
         routed = f"{_SEGMENTS}, digest long, route long"
-        segments = map_batches(unsettled, partial(_segments, window, anchor_bytes), routed)
+        segments = map_batches(texts, partial(_segments, window, anchor_bytes), routed)
         segments = materialise(map_groups(segments, "route", _not_alone, _SEGMENTS))
         yield segments.where(F.col("state") == _COPY).select(*_PLACE, "length")
 
@@ -189,7 +191,7 @@ def _spans_by_level(texts: DataFrame, window: int, shard_bytes: int) -> Iterator
         yield map_groups(contested.join(crowded, "anchor", "left_anti"), "anchor", search, _SPANS)
         if crowded.isEmpty():
             return
-        unsettled = contested.join(crowded, "anchor", "left_semi")
+        texts = contested.join(crowded, "anchor").select(*_PLACE, "bytes").toDF(*_TEXT, "bytes")
         anchor_bytes = window - (window - anchor_bytes) // 4
 
 
@@ -209,12 +211,12 @@ def _cut_out(texts: pa.RecordBatch) -> pa.RecordBatch:
 
     run_bounds = np.searchsorted(text, np.arange(len(bounds))).astype(np.int32)
     kept_bounds = bounds - bounds_of(ends - starts)[run_bounds]
-    runs = pa.StructArray.from_arrays([starts - bounds[text], ends - bounds[text]], ["start", "end"])
+    runs = pa.record_batch({"start": starts - bounds[text], "end": ends - bounds[text]})
     return pa.record_batch(
         {
             "doc_id": texts["doc_id"],
             "n_bytes": np.diff(bounds),
-            "removed": pa.ListArray.from_arrays(run_bounds, runs),
+            "removed": pa.ListArray.from_arrays(run_bounds, runs.to_struct_array()),
             "kept": Ragged(np.delete(data, ranges(starts, ends - starts)), kept_bounds).to_binary(),
         }
     )
@@ -240,6 +242,7 @@ def remove_repeated_passages(
 
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("bytes")
     texts = documents.select(F.col("doc_id").cast("long"), *document_key(), content)
-    spans = _repeated_spans(texts.drop("doc_id").withColumn("start", F.lit(0)), window, shard_bytes)
+    whole = texts.select(*KEY, F.lit(0).alias("origin"), "bytes")
+    spans = _repeated_spans(whole, window, shard_bytes)
     schema = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
     return map_batches(texts.join(spans, KEY, "left").drop(*KEY), cut_out, schema)
