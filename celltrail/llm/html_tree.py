@@ -1,7 +1,8 @@
 """A forgiving reader for HTML as found on the web, in linear time and without recursion."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -9,19 +10,28 @@ from html import unescape
 _RAW = "script style title textarea noscript noframes iframe template xmp".split()
 #: Elements without content or end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that run on within a line. Every other one begins and ends a block of text.
+#: Elements that run on within a line.
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big button cite code data del dfn em font i img input ins kbd label
     mark nobr picture q rp rt ruby s samp select small source span strike strong sub sup svg time
     tt u var wbr""".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold a paragraph.
+PARAGRAPHS = HEADINGS | frozenset("p pre li dd dt figcaption address".split())
+#: Elements that begin and end a block of text. Unknown ones do so too, except in a paragraph.
+_BLOCKS = PARAGRAPHS | frozenset(
+    """article aside blockquote br caption center details dialog div dl fieldset figure footer form
+    header hgroup hr legend main menu nav ol section summary table tbody td tfoot th thead tr
+    ul""".split()
+)
 #: The open elements that a start tag closes, unless one of the second group has opened since.
 _IMPLIED_ENDS = {
     "a": (["a"], ["td", "th"]),
     "li": (["li"], ["ul", "ol", "menu"]),
     "dd": (["dd", "dt"], ["dl"]),
     "dt": (["dd", "dt"], ["dl"]),
+    "main": (["nav", "header", "aside", "footer"], []),
     "tr": (["tr"], ["table"]),
     "td": (["td", "th"], ["table"]),
     "th": (["td", "th"], ["table"]),
@@ -29,7 +39,8 @@ _IMPLIED_ENDS = {
 _MARKUP = re.compile(
     rf"""<(?:
         !--(?:-?>|.*?(?:--!?>|\Z))
-      | (?P<raw>{"|".join(_RAW)})(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
+      | (?P<raw>{"|".join(_RAW)})(?=[\s/>])
+        (?:[^>]*+(?<=/)>|.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z))
       | (?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)
         (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
       | [!?/][^>]*+>?
@@ -51,6 +62,13 @@ class Element:
     block: "Element | None" = None
     in_link: bool = False
 
+    def lineage(self) -> Iterator["Element"]:
+        """This element and then its ancestors."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 class Page:
     """A page's `elements`, parents first, and its `runs` of text, each with the element it is in.
@@ -71,16 +89,41 @@ class Page:
             done, tag = markup.end(), (markup["tag"] or "").lower()
             if tag in ("", "html", "head", "body"):
                 continue
-            if tag not in _INLINE:
+            if is_block := self._is_block(tag, is_end=bool(markup["slash"])):
                 self.runs.append((None, self._current))
             if markup["slash"]:
                 self._end(tag)
             else:
-                self._start(tag, markup["attributes"])
+                self._start(tag, markup["attributes"], is_block)
         self.runs += (unescape(html[done:]), self._current), (None, root)
 
-    def _start(self, tag: str, attribute_text: str) -> None:
-        if tag not in _INLINE and tag != "br":
+    def summed_upwards(self, own: Counter) -> Counter:
+        """For each element, its own number plus those of all elements inside it."""
+        sums = own.copy()
+        for element in reversed(self.elements):
+            if element in sums:
+                sums[element.parent] += sums[element]
+        return sums
+
+    def nearest(self, tags: Collection[str]) -> dict[Element, Element]:
+        """For each element that is or lies in one with these tags, the innermost such."""
+        found = {}
+        for element in self.elements:
+            if element.tag in tags:
+                found[element] = element
+            elif element.parent in found:
+                found[element] = found[element.parent]
+        return found
+
+    def _is_block(self, tag: str, is_end: bool) -> bool:
+        if tag in _BLOCKS or tag in _INLINE:
+            return tag in _BLOCKS
+        if is_end:
+            return any(element.block is element for element in self._open[tag][-1:])
+        return self._current.block.tag not in PARAGRAPHS
+
+    def _start(self, tag: str, attribute_text: str, is_block: bool) -> None:
+        if is_block and tag != "br":
             block = self._current.block
             if block.tag == "p" or block.tag in HEADINGS and (tag == "p" or tag in HEADINGS):
                 self._close(block)
@@ -94,7 +137,7 @@ class Page:
         attributes = {name.lower(): "".join(values) for name, *values in found}
         parent = self._current
         self._current = element = Element(tag, parent, parent.depth + 1, attributes)
-        element.block = parent.block if tag in _INLINE else element
+        element.block = element if is_block else parent.block
         element.in_link = parent.in_link or tag == "a" and "href" in attributes
         self.elements.append(element)
         self._open[tag].append(element)

@@ -6,49 +6,23 @@ Scores are discounted by the share of an element's text that is links. The best
 along with those of its siblings that read like more of the same.
 """
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from celltrail.llm.html_tree import HEADINGS, Element, Page
+from celltrail.llm.html_tree import HEADINGS, PARAGRAPHS, Element, Page
+from celltrail.llm.page_clutter import clutter_of, names_of
 from celltrail.llm.tasks import from_text
 
-#: The elements, ARIA roles, and words in a class or id that mark what surrounds an article.
-_CLUTTER_TAGS = frozenset(
-    "nav aside footer menu dialog button select svg canvas audio video object".split()
-)
-_CLUTTER_ROLES = frozenset(
-    "navigation banner contentinfo complementary search menu dialog alertdialog alert".split()
-)
-_CLUTTER_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo banner
-    nav navbar navigation menu breadcrumb breadcrumbs pager pagination toolbar topbar masthead
-    footer foot sidebar side aside rail widget related recommended share sharing social cookie
-    cookies consent gdpr notice alert popup modal overlay newsletter subscribe signup login comment
-    comments reply replies disqus discussion""".split()
-)
 #: The words in a class, id, role or item property that mark the article itself.
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
-#: A class such as "has-sidebar" or "tag-social" says nothing of what the element is.
-_QUALIFIERS = ("has", "with", "no", "without", "tag", "category")
-#: Elements that hold a paragraph, and those that only arrange paragraphs within a text.
-_PARAGRAPHS = HEADINGS | frozenset("p pre li dd dt figcaption address".split())
+#: Elements that only arrange paragraphs within a text.
 _ARRANGEMENTS = frozenset("ul ol dl blockquote figure hgroup header".split())
-_SUBHEADINGS = HEADINGS - {"h1"}
-
-#: A heading such as "12 comments", under which readers have their say.
-_COMMENTS_HEADING = re.compile(
-    r"[\W\d]*+(?:reader |leave a )?(?:comments?|replies|reply|kommentare|commentaires|comentarios)"
-    r"[\W\d]*+",
-    re.IGNORECASE,
-)
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+#: These may be all link, as long as the text, list or table around them is not.
+_MAY_BE_LINKS = PARAGRAPHS | {"tr", "td", "th"}
 #: The share of a paragraph's points that reaches its container, and each level above that.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 10
@@ -56,7 +30,6 @@ _TITLE_FACTOR = 3
 _SIBLING_SHARE = 0.2
 _MOSTLY_LINKS = 0.5
 _SENTENCE_CHARS = 80
-_ARTICLE_CHARS = 250
 
 
 @dataclass(slots=True)
@@ -66,82 +39,12 @@ class _Block:
     element: Element
 
 
-@lru_cache(maxsize=2**12)
-def _name_words(names: str) -> frozenset[str]:
-    words = set()
-    for name in names.split():
-        for word in map(str.lower, _NAME_WORD.findall(name)):
-            if word in _QUALIFIERS:
-                break
-            words.add(word)
-    return frozenset(words)
-
-
-def _names(element: Element) -> frozenset[str]:
-    names = (element.attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    return _name_words(" ".join([element.tag, *names]))
-
-
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    return (
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or "style" in attributes
-        and bool(_HIDING_STYLE.search(attributes["style"]))
-    )
-
-
-def _summed_upwards(page: Page, own: Counter) -> Counter:
-    """For each element, its own number plus those of all elements inside it."""
-    for element in reversed(page.elements):
-        if element in own:
-            own[element.parent] += own[element]
-    return own
-
-
-def _clutter(page: Page) -> set[Element]:
-    """The elements that lie in something other than the article."""
-    prose, comment_headings = Counter(), set()
-    for text, element in page.runs:
-        if text and not element.in_link:
-            prose[element] += len(text.strip())
-            if element.tag in _SUBHEADINGS and _COMMENTS_HEADING.fullmatch(text):
-                comment_headings.add(element)
-    prose = _summed_upwards(page, prose)
-    landmarks = Counter(element for element in page.elements if element.tag in ("main", "h1"))
-    landmarks = _summed_upwards(page, landmarks)
-
-    root, clutter, in_article, ended = page.elements[0], set(), set(), set()
-    for element in page.elements[1:]:
-        if element in comment_headings:
-            ended.add(element.parent)
-        if element.parent in clutter or element.parent in ended or element.tag in _CLUTTER_TAGS:
-            clutter.add(element)
-            continue
-        names = _names(element)
-        is_article = element.tag == "main" or not names.isdisjoint(("article", "entry", "post"))
-        if is_article or element.parent in in_article:
-            in_article.add(element)
-        is_marked = (
-            "form" in names
-            or ("header" in names and element not in in_article)
-            or not names.isdisjoint(_CLUTTER_WORDS)
-        )
-        # Some sites wrap everything in a form, or in a layout that is named after its sidebar.
-        is_weighty = prose[element] > min(prose[root] / 2, _ARTICLE_CHARS)
-        is_page_form = element.tag == "form" and prose[element] > 0.9 * prose[root] > _ARTICLE_CHARS
-        wraps_page = is_page_form or (is_weighty and element in landmarks)
-        if (
-            (is_marked and not (wraps_page and "header" not in names))
-            or element.attributes.get("role") in _CLUTTER_ROLES
-            or _is_hidden(element.attributes)
-        ):
-            clutter.add(element)
-    return clutter
+def _is_part(element: Element) -> bool:
+    return element.tag in PARAGRAPHS or element.tag in _ARRANGEMENTS
 
 
 def _blocks(page: Page) -> Iterator[_Block]:
-    clutter, texts, link_chars, holder = _clutter(page), [], 0, None
+    clutter, texts, link_chars, holder = clutter_of(page), [], 0, None
     for text, element in page.runs:
         if text is not None and element not in clutter:
             texts.append(text)
@@ -158,8 +61,7 @@ class _Scores:
     def __init__(self, page: Page, blocks: list[_Block]):
         chars, link_chars, self._points, containers = Counter(), Counter(), Counter(), {}
         for element in page.elements:
-            is_part = element.tag in _PARAGRAPHS or element.tag in _ARRANGEMENTS
-            containers[element] = containers[element.parent] if is_part else element
+            containers[element] = containers[element.parent] if _is_part(element) else element
         for block in blocks:
             chars[block.element] += len(block.text)
             link_chars[block.element] += block.link_chars
@@ -169,18 +71,18 @@ class _Scores:
             for share in _SHARES[: ancestor.depth + 1]:
                 self._points[ancestor] += share * points
                 ancestor = ancestor.parent
-        self.chars = _summed_upwards(page, chars)
-        self._link_chars = _summed_upwards(page, link_chars)
+        self.chars = page.summed_upwards(chars)
+        self._link_chars = page.summed_upwards(link_chars)
         titles = [block.element for block in blocks if block.element.tag == "h1"]
         self._titled = {containers[title] for title in titles}
-        self.titles = _summed_upwards(page, Counter(titles))
+        self.titles = page.summed_upwards(Counter(titles))
 
     def link_density(self, element: Element) -> float:
         return self._link_chars[element] / max(self.chars[element], 1)
 
     def score(self, element: Element) -> float:
         points = self._points[element]
-        if points and not _names(element).isdisjoint(_ARTICLE_WORDS):
+        if points and not names_of(element).isdisjoint(_ARTICLE_WORDS):
             points = 1.5 * points + _ARTICLE_BONUS
         if element in self._titled:
             points *= _TITLE_FACTOR
@@ -192,22 +94,24 @@ class _Scores:
 
 def _whole_container(best: Element, scores: _Scores) -> Element:
     """The `article` that the best element is part of, or else the element with its wrappers."""
-    ancestor = best
-    while ancestor and ancestor.tag != "article":
-        ancestor = ancestor.parent
-    while not ancestor and best.parent and scores.chars[best.parent] == scores.chars[best]:
+    if article := next((each for each in best.lineage() if each.tag == "article"), None):
+        return article
+    while best.parent and scores.chars[best.parent] == scores.chars[best]:
         best = best.parent
-    return ancestor or best
+    return best
 
 
-def _kept_elements(page: Page, scores: _Scores) -> set[Element]:
+def _article_parts(page: Page, scores: _Scores) -> set[Element]:
+    """The best container and the siblings that continue it."""
     best = scores.best()
     container = _whole_container(best, scores)
 
     def continues_article(sibling: Element) -> bool:
+        if sibling is container:
+            return True
         if container.tag in ("article", "main"):
             return sibling.tag == "h1" and not scores.titles[container]
-        if sibling.tag in _PARAGRAPHS or sibling.tag in _ARRANGEMENTS:
+        if _is_part(sibling):
             return sibling.tag in HEADINGS or scores.chars[sibling] >= _SENTENCE_CHARS
         own_class, other_class = (each.attributes.get("class") for each in (container, sibling))
         if own_class and own_class == other_class:
@@ -218,15 +122,28 @@ def _kept_elements(page: Page, scores: _Scores) -> set[Element]:
         is_weighty = scores.score(sibling) >= _SIBLING_SHARE * scores.score(best)
         return is_weighty or scores.titles[sibling] > scores.titles[container]
 
-    kept = set()
+    siblings = [
+        element
+        for element in filter(scores.chars.__contains__, page.elements)
+        if element is container
+        or (element.parent is container.parent and scores.link_density(element) <= _MOSTLY_LINKS)
+    ]
+    places = [at for at, each in enumerate(siblings) if continues_article(each)]
+    # Between two parts of the article, a paragraph needs no length to belong to it.
+    return {siblings[at] for at in places}.union(
+        each
+        for each in siblings[places[0] : places[-1]]
+        if _is_part(each) or (each.tag, each.attributes) == (container.tag, container.attributes)
+    )
+
+
+def _kept_elements(page: Page, scores: _Scores) -> set[Element]:
+    """What lies in the article's parts, less the lists and boxes there that are mostly links."""
+    parts, kept = _article_parts(page, scores), set()
     for element in filter(scores.chars.__contains__, page.elements):
-        if element is container or element.parent in kept:
-            is_wanted, may_link = True, element.tag == "p" or element.tag in HEADINGS
-        else:
-            is_wanted = element.parent is container.parent and continues_article(element)
-            may_link = False
-        if is_wanted and (may_link or scores.link_density(element) <= _MOSTLY_LINKS):
-            kept.add(element)
+        if element in parts or element.parent in kept:
+            if element.tag in _MAY_BE_LINKS or scores.link_density(element) <= _MOSTLY_LINKS:
+                kept.add(element)
     return kept
 
 

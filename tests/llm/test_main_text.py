@@ -42,6 +42,27 @@ LAYOUTS = [
     "<div class='sidebar-left'>{title}{start}{rest}</div><div class=comments>{talk}</div>",
     "<div id=a>{links}</div><div id=b>{title}{start}{rest}</div>"
     "<div id=c><h3>5 Comments</h3><div>{talk}</div></div>",
+    # Readers' comments that outweigh the article.
+    "<article>{title}{start}{rest}<section><article>{talk}</article></section></article>",
+    "<main><article>{title}{start}{rest}</article><article>{talk}{talk}{talk}</article></main>",
+    "<div><div class=body>{title}{start}{rest}</div><div class=responses>{talk}{talk}{talk}</div>",
+    "<div><div>{title}{start}{rest}</div><ol class=commentlist><li>{talk}<li>{talk}<li>{talk}</ol>",
+    "<div>{title}{start}{rest}</div><div><h2>3 thoughts on “A title”</h2>{talk}{talk}{talk}</div>",
+    "<div>{title}{start}{rest}<h3>12 Responses to A title</h3><div>{talk}</div></div>",
+    # Articles within something that looks like clutter.
+    "<div class='post comments-open'><h2>A title</h2>{start}{rest}</div><footer>{remark}</footer>",
+    "<div class=content-sidebar-wrap><article><h2>A title</h2>{start}{rest}</article>"
+    "<div class=sidebar>{remark}</div></div>",
+    "<div class='widget Blog'><div class='post hentry'><h3>A title</h3><div class=entry-content>"
+    "{start}{rest}</div></div></div><div class=widget>{links}</div>",
+    "<div aria-hidden=true><main>{title}{start}{rest}</main></div><div role=dialog>{remark}</div>",
+    "<nav>{links}<main>{title}{start}{rest}</main>",
+    "<header>{links}<article>{title}{start}{rest}</article><footer>{remark}</footer>",
+    "<article>{title}<svg><title/></svg>{start}<iframe src='a' />{rest}</article>",
+    # Names without a hyphen, and paragraphs without a `p`.
+    "<div>{title}{start}<div class=adbox>{remark}</div>{rest}<div id=sitefooter>{remark}</div>"
+    "<div class=cookiebar>{remark}</div><div class=copyright>{remark}</div></div>",
+    "{links}<div><h2>A title</h2>" + "".join(f"<div>{block}</div>" for block in BLOCKS[1:]),
 ]
 
 
@@ -62,13 +83,27 @@ def test_the_article_and_nothing_else(layout):
         ("</div></p>plain text<a href='", "plain text"),
         pytest.param("&#" + "9" * 5_000 + ";", "\ufffd", id="absurd character"),
         ("", ""),
+        ("<main><h2 id=side-effects>Side effects</h2><p>none", "Side effects\nnone"),
+        ("<article><section id=related-work><h2>Related work</h2><p>none", "Related work\nnone"),
+        ("<article><p>text<section id=related-posts><h2>Related posts</h2><p>no", "text"),
+        ("<article><h2>5 thoughts on tea</h2><p>hot", "5 thoughts on tea\nhot"),
+        ("<article><p class=commentary>text", "text"),
+        ("<pre><code>x = 1 <span class='token comment'># one</span></code></pre>", "x = 1 # one"),
+        ("<p>a <x-term>b</x-term> <math><mi>c</mi></math> <svg><path/></svg>d", "a b c d"),
+        ("<article><x-card><p>one</x-card>two", "one\ntwo"),
+        ("<article><ul><li><a href=x>Oslo</a><li>a northern city", "Oslo\na northern city"),
+        ("<article><table><tr><td><a href=x>Oslo</a><td>a northern city", "Oslo\na northern city"),
+        pytest.param(f"<div id=comments><article>{PARTS['talk']}", "", id="comments alone"),
+        pytest.param(f"<aside><article>{PARTS['talk']}", "", id="a teaser alone"),
     ],
 )
 def test_text_within_blocks(page, text):
     assert main_text(page) == text
 
 
-@pytest.mark.parametrize("unit", ["<div>", "<b>", "<p><b>", "<li>", "</b>", "<a href=x>", "<!--"])
+@pytest.mark.parametrize(
+    "unit", ["<div>", "<b>", "<p><b>", "<li>", "</b>", "<a href=x>", "<!--", "<x-y>", "<script "]
+)
 def test_deep_or_broken_markup_takes_linear_time(unit):
     assert main_text("<p>text</p>" + unit * 50_000) == "text"
 
