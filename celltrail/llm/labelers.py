@@ -4,6 +4,7 @@ Each kind has a loose pattern that proposes spans, and three labelers: a strict
 and the words before the span. Each votes 1 (personal), -1 (not) or 0 (no opinion).
 """
 
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -33,6 +34,11 @@ NOT_NAMES = """
     university college institute company corporation inc ltd gmbh foundation software version new
     united states north south east west street road avenue city river lake bank department
 """
+#: Forms of address, and other words that announce a name.
+TITLES = "mr mrs ms dr prof herr frau mme señor señora"
+NAME_CUES = f"{TITLES} name named dear signed patient"
+#: The country codes of the commonest international bank account numbers.
+IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR IE IT LU NL NO PL PT SE"
 #: The kinds of street that end an English address.
 STREET_KINDS = "street st avenue ave road rd boulevard blvd lane ln drive dr court way place square"
 #: How the access keys of widely used services begin.
@@ -44,6 +50,7 @@ _CONTEXT_CHARS = 48
 _CONTEXT_WORDS = 4
 _LETTERS = re.compile(r"[^\W\d_]+")
 _CAPITALISED = "[A-ZÀ-Þ][a-zß-ÿ]++"
+_NAME_PART = f"(?:Ma?c|O['’])?{_CAPITALISED}(?:-{_CAPITALISED})?"
 
 Labeler = Callable[[str], int]
 
@@ -75,6 +82,19 @@ def _any_of(words: str) -> str:
     return f"(?:{'|'.join(words.split())})"
 
 
+def _passes_mod_97(iban: str) -> bool:
+    compact = iban.replace(" ", "")
+    return int("".join(str(int(char, 36)) for char in compact[4:] + compact[:4])) % 97 == 1
+
+
+def _is_ipv6(text: str) -> bool:
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return False
+    return True
+
+
 class _Kind(NamedTuple):
     name: str
     #: Its last group is the candidate, or the whole match if it has none.
@@ -83,9 +103,11 @@ class _Kind(NamedTuple):
     gazetteer: Labeler
     context: Labeler
     #: A quick test that every text with a candidate passes.
-    may_occur: Callable[[str], bool] = has_digit
+    may_occur: Callable[[str], object] = has_digit
     #: What fails this is no candidate, whatever the labelers would say.
     is_possible: Callable[[str], bool] = bool
+    #: What this matches at the start of a candidate belongs to its context instead.
+    opener: re.Pattern = re.compile("")
 
 
 _OTHER_NUMBERS = "order invoice isbn serial tracking part version build page sku ticket"
@@ -97,6 +119,8 @@ _SECRET_LABELERS = (
         no="commit sha md checksum hash digest uuid version",
     ),
 )
+_NAME_LABELERS = (_lists(GIVEN_NAMES + FAMILY_NAMES, no=NOT_NAMES), _follows(NAME_CUES))
+_GIVEN_NAME = _any_of(GIVEN_NAMES.title())
 _KINDS = (
     _Kind(
         "secret",
@@ -119,6 +143,24 @@ _KINDS = (
         _follows("card visa mastercard amex credit debit karte carte tarjeta", no=_OTHER_NUMBERS),
         is_possible=lambda number: passes_luhn(digits_of(number)),
     ),
+    _Kind(
+        "iban",
+        re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
+        _fits(r"\w+|(?:\w{4} )+\w{1,4}"),
+        _fits(f"{_any_of(IBAN_COUNTRIES)}.*"),
+        _follows("iban account bank konto compte cuenta", no=_OTHER_NUMBERS),
+        is_possible=_passes_mod_97,
+    ),
+    _Kind(
+        "ipv6",
+        re.compile(r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}(?![\w:])"),
+        _fits(r"\w+(?:::?\w+){2,}"),
+        # How global, private and link-local addresses begin.
+        _fits(r"(?i)(?:[23]...|f[cd]..|fe80):.*"),
+        _follows("ip address host client server", no=_OTHER_NUMBERS),
+        may_occur=lambda text: "::" in text or text.count(":") >= 7,
+        is_possible=_is_ipv6,
+    ),
     _Kind(
         "national_id",
         re.compile(r"[0-9](?<![\w.-].)[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
@@ -144,11 +186,24 @@ _KINDS = (
     ),
     _Kind(
         "name",
-        re.compile(rf"[A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]++(?: [A-Z]\.)?(?: {_CAPITALISED}){{1,3}}(?!\w)"),
-        _fits(r"\w+ (?:\w\. )?\w+", no=r".*\b(\w+) \1\b.*"),
-        _lists(GIVEN_NAMES + FAMILY_NAMES, no=NOT_NAMES),
-        _follows("mr mrs ms dr prof herr frau mme señor señora name named dear signed patient"),
+        re.compile(
+            rf"[A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]++(?:-{_CAPITALISED})?(?: [A-Z]\.)?"
+            rf"(?: {_NAME_PART}){{1,3}}(?!\w)"
+        ),
+        _fits(r"\S+ (?:\w\. )?\S+", no=r".*\b(\w+) \1\b.*"),
+        *_NAME_LABELERS,
         may_occur=bool,
+        # A title or the first word of a sentence has a capital too.
+        opener=re.compile(
+            rf"{_any_of(NAME_CUES.title())} |(?!{_GIVEN_NAME} )\w+ (?={_GIVEN_NAME}[ -])|"
+        ),
+    ),
+    _Kind(
+        "name",
+        re.compile(rf"\b{_any_of(TITLES.title())}\.? ({_NAME_PART})(?![\w-]| [A-ZÀ-Þ])"),
+        _fits(r"\S{3,}"),
+        *_NAME_LABELERS,
+        may_occur=re.compile(rf"{_any_of(TITLES.title())}\.? ").search,
     ),
 )
 KINDS = tuple(dict.fromkeys(kind.name for kind in _KINDS))
@@ -162,6 +217,7 @@ def candidates(text: str) -> Iterator[tuple[Span, Evidence]]:
     for kind in _KINDS:
         for found in kind.proposer.finditer(text) if kind.may_occur(text) else ():
             start, end = found.span(kind.proposer.groups)
+            start = kind.opener.match(text, start, end).end()
             value, before = text[start:end], text[max(0, start - _CONTEXT_CHARS) : start]
             if not kind.is_possible(value):
                 continue
