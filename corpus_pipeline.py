@@ -1,10 +1,11 @@
-"""From raw documents to the layout of packed training sequences.
+"""From raw documents to packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder that holds the tables
 `labels` and `benchmark`. All but the last return the columns that they were given.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from celltrail.llm.corpus import read_table
 from celltrail.llm.decontamination import drop_contaminated
 from celltrail.llm.near_duplicates import drop_near_duplicates
+from celltrail.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from celltrail.llm.personal_data import masked_text, train_span_classifier
 from celltrail.llm.quality_classifier import keep_good_documents, train_quality_model
 from celltrail.llm.queries import packing_layout, training_labels
@@ -58,24 +60,35 @@ STAGES = [
 
 
 @frees_scratch
-def _through_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
-    for _, stage in STAGES:
+def _through(docs: DataFrame, stages: Sequence[tuple[str, Callable]], sf_dir: str) -> DataFrame:
+    for _, stage in stages:
         docs = materialise(stage(docs.sparkSession, docs, sf_dir))
     return docs
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each one's result is stored as Parquet and read again."""
-    return _through_stages(read_table(spark, sf_dir, "documents"), sf_dir)
+    return _through(read_table(spark, sf_dir, "documents"), STAGES, sf_dir)
+
+
+def write_training_data(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Store the cleaned `documents` and their padded `sequences` of token ids under `output`.
+
+    `run` gives the same pieces with checksums in place of their ids. Nothing is overwritten.
+    """
+    cleaned = _through(read_table(spark, sf_dir, "documents"), STAGES[:-1], sf_dir)
+    cleaned.write.parquet(f"{output}/documents.parquet")
+    pieces = pack_pieces(cut_pieces(read_table(spark, output, "documents")))
+    assemble_sequences(pieces).write.parquet(f"{output}/sequences.parquet")
 
 
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder that holds documents, labels and benchmark")
-    parser.add_argument("output", help="a new folder for the result")
+    parser.add_argument("output", help="a new folder for the cleaned documents and the sequences")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
+    write_training_data(build_session("corpus pipeline"), arguments.tables, arguments.output)
 
 
 if __name__ == "__main__":
