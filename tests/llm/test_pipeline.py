@@ -19,7 +19,9 @@ LABELS = {"doc_id": "int64", "quality": "int32"}
 BENCHMARK = {"item_id": "int64", "text": "string"}
 
 
-def test_each_stage_takes_effect(spark, tmp_path):
+@pytest.fixture
+def planted_corpus(tmp_path) -> tuple[str, dict[int, str]]:
+    """A folder of tables, and the texts that should come through."""
     rng = random.Random(1)
     texts = {doc_id: prose(rng, rng.randint(150, 300)) for doc_id in range(150)}
     junk = {doc_id: prose(rng, 150).replace(" ", "$$$ ") for doc_id in range(200, 240)}
@@ -34,15 +36,37 @@ def test_each_stage_takes_effect(spark, tmp_path):
     write_table(tmp_path, "labels", LABELS, labels)
     write_table(tmp_path, "benchmark", BENCHMARK, [(1, item)])
     folder = write_documents(tmp_path, (texts | junk | planted).items())
+    return folder, texts | {303: letter.format("[EMAIL]")}
 
+
+def token_ids(texts: dict[int, str]) -> dict[int, list[int]]:
     library = Tokenizer.from_str(read_definition())
+    return {doc_id: [*library.encode(text).ids, 1] for doc_id, text in texts.items()}
+
+
+def test_each_stage_takes_effect(spark, planted_corpus):
+    folder, survivors = planted_corpus
     wanted = {
-        (doc_id, zlib.crc32(np.array([*library.encode(text).ids, 1], "<u4").tobytes())): 1
-        for doc_id, text in (texts | {303: letter.format("[EMAIL]")}).items()
+        (doc_id, zlib.crc32(np.array(ids, "<u4").tobytes())): 1
+        for doc_id, ids in token_ids(survivors).items()
     }
     assert rows_of(corpus_pipeline.run(spark, folder), "doc_id", "ids_crc32") == wanted
 
 
+def test_the_stored_sequences_spell_the_cleaned_documents(spark, planted_corpus, tmp_path):
+    (folder, survivors), output = planted_corpus, str(tmp_path / "output")
+    corpus_pipeline.write_training_data(spark, folder, output)
+    cleaned = read_table(spark, output, "documents")
+    assert rows_of(cleaned, "doc_id", "text") == dict.fromkeys(survivors.items(), 1)
+
+    found = []
+    for sequence in read_table(spark, output, "sequences").collect():
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert len(ids) == 2048 and not any(ids[sequence.n_tokens :])
+        found += ((each.doc_id, ids[each.offset :][: each.length]) for each in sequence.pieces)
+    assert sorted(found) == sorted(token_ids(survivors).items())
+
+
 def test_masking_corrects_lengths_and_changes_nothing_else(spark, tmp_path):
     folder = write_documents(tmp_path, [(1, "to someone@example.com"), *odd_rows()])
     docs = read_table(spark, folder, "documents")
