@@ -51,7 +51,8 @@ def _merge_for_modularity(edges: DataFrame, level: int, total: float) -> DataFra
         edges = lookup(edges, volumes.toDF(end, f"{end}_volume"), [end], "inner")
     product = F.col("src_volume").cast("double") * F.col("dst_volume")
     gain = F.col("weight") - product / total
-    return merge_with_favourites(edges.where(gain > 0), gain / F.sqrt(product), level)
+    merges = merge_with_favourites(edges.where(gain > 0), gain / F.sqrt(product), level)
+    return merges.drop("centre")
 
 
 def _merge_clusters(edges: DataFrame, members: DataFrame, total: float) -> DataFrame | None:
@@ -127,6 +128,50 @@ def communities(edges: DataFrame) -> DataFrame:
     return lookup(members, names, ["cluster"]).drop("cluster")
 
 
+def _path_step(node: str, lean: Column | float = 0.0, seat: Column | int = 0) -> Column:
+    order = F.lit(lean).alias("lean"), F.lit(seat).alias("seat"), F.col(node).alias("node")
+    return F.array(F.struct(*order))
+
+
+def _with_path(rows: DataFrame, key: str, paths: DataFrame) -> DataFrame:
+    """Add the `path` of each row's `key`. One that has no neighbours begins a path of its own."""
+    found = lookup(rows, paths.toDF(key, "path"), [key])
+    return found.withColumn("path", F.coalesce("path", _path_step(key)))
+
+
+def _paths_below(paths: DataFrame, merges: DataFrame, edges: DataFrame) -> DataFrame:
+    """Extend the clusters' paths to their members, by how far these lean to later clusters.
+
+    Ties keep the seating in which the cluster formed, with each node beside the one that it joined,
+    turned so as to agree with the leaning members.
+    """
+    members = _with_path(merges, "cluster", paths)
+    own, other, weight = F.col("path"), F.col("other_path"), F.col("weight")
+    direction = F.when(other > own, 1).when(other < own, -1).otherwise(0)
+    leaning = (
+        edges.withColumnRenamed("src", "node")
+        .join(members.select("node", "path").toDF("dst", "other_path"), "dst")
+        .join(members, "node")
+        .groupBy(*members.columns)
+        .agg((F.sum(direction * weight) / F.sum(weight)).alias("lean"))
+    )
+    lean, half = F.col("lean"), F.when(F.col("centre") == F.col("cluster"), -1).otherwise(1)
+    seat = half * F.when(F.col("node") == F.col("centre"), 1).otherwise(2)
+    turns = leaning.groupBy("cluster").agg((F.sum(seat * lean) < 0).alias("is_turned"))
+    step = _path_step("node", lean, F.when(F.col("is_turned"), -seat).otherwise(seat))
+    return lookup(leaning, turns, ["cluster"]).select("node", F.concat(own, step).alias("path"))
+
+
+def _line_up(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add to each `node` a `path`, by which nodes sort into a line that keeps neighbours close."""
+    steps = list(coarsen(edges, lambda at, step: merge_with_favourites(at, F.col("weight"), step)))
+    graphs = [edges, *(merged for _, merged in steps)]
+    paths = nodes.select("node", _path_step("node")).limit(0)
+    for (merges, _), graph in reversed(list(zip(steps, graphs))):
+        paths = materialise(_paths_below(paths, merges, graph))
+    return _with_path(nodes, "node", paths)
+
+
 def _crossing_weight(edges: DataFrame, members: DataFrame) -> int:
     return without_loops(relabel(edges, members)).agg(F.sum("weight")).first()[0] or 0
 
@@ -182,8 +227,7 @@ def balanced_parts(
         return nodes.withColumn("part", F.lit(0).cast("long"))
     mean_load = total / -(-node_count // nodes_per_part)
 
-    steps = coarsen(edges, lambda at, level: merge_with_favourites(at, F.col("weight"), level))
-    paths = materialise(ancestry(nodes, [merges for merges, _ in steps]))
+    paths = materialise(_line_up(nodes, edges))
     line = materialise(paths.repartitionByRange("path").withColumn("block", F.spark_partition_id()))
     along = running(line, [], ["path"], F.col("block"), sums={"so_far": F.col("load")})
     middle = F.col("so_far") - F.col("load") / 2

@@ -84,7 +84,8 @@ def merge_with_favourites(edges: DataFrame, affinity: Column, level: int) -> Dat
 
     Two nodes that choose each other merge, and a node that nobody chooses joins its choice. The
     others wait for the next level, which keeps clusters compact. A little noise, the same in both
-    directions, breaks ties and long chains of ever greater affinity.
+    directions, breaks ties and long chains of ever greater affinity. A node's `centre` is the node
+    that it joined, or else itself.
     """
     noise = chance(level, F.least("src", "dst"), F.greatest("src", "dst"))
     choices = (
@@ -108,7 +109,7 @@ def merge_with_favourites(edges: DataFrame, affinity: Column, level: int) -> Dat
     cluster = F.when(suitor == favourite, F.least(node, favourite)).otherwise(node)
     centres = roles.select(node.alias("centre"), cluster.alias("cluster"))
     members = roles.select(node.alias("node"), centre.alias("centre"))
-    return lookup(members, centres, ["centre"]).drop("centre")
+    return lookup(members, centres, ["centre"])
 
 
 def ancestry(nodes: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise, product
+from itertools import groupby, pairwise, product
 
 import pytest
 
@@ -111,6 +111,19 @@ def test_a_chain_that_takes_many_levels_is_cut_in_few_places(spark):
     assert [weight for first, second, weight in links if part[first] != part[second]] == [2]
 
 
+def test_each_part_of_a_road_is_one_stretch_whatever_its_cells_are_numbered(spark):
+    road = random.Random(6).sample(range(9_000), 120)
+    parts = balanced_parts(
+        table_of(spark, "node long, load long", [(node, 1) for node in road]),
+        undirected(
+            table_of(spark, "src long, dst long, weight long", [(*at, 1) for at in pairwise(road)])
+        ),
+        nodes_per_part=24,
+    )
+    part = dict(parts.select("node", "part").collect())
+    assert [len(list(stretch)) for _, stretch in groupby(road, part.get)] == [24] * 5
+
+
 def test_tracking_areas_on_a_grid_are_balanced_and_compact(spark):
     side = 16
     cell_ids = random.Random(3).sample(range(1, 9_000), side * side)
