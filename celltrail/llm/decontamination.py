@@ -1,6 +1,7 @@
 """Finding benchmark items in documents, word for word or reworded.
 
 Every passage of every document is compared with the items' passages by cosine in a latent space.
+A short quote weighs too little for that, so every run of words is also looked up in an exact index.
 Around each candidate the item is then aligned with the document's words by their longest common
 subsequence, and a loose match must also give the item's answer away.
 """
@@ -27,6 +28,7 @@ from celltrail.llm.latent_space import (
     inverse_frequencies,
 )
 from celltrail.llm.tasks import Batches, map_batches, portions, text_slices
+from celltrail.llm.word_runs import RunIndex
 from celltrail.llm.words import bare_words
 from celltrail.operators.rows import stack
 from celltrail.scratch import materialise
@@ -41,8 +43,8 @@ class Criteria:
 
     #: A candidate has this cosine with an item's passage, and this share of its TF-IDF weight.
     min_cosine: float = 0.3
-    #: With this share of an item's words in order, a match is a `copy`; of one of its passages'
-    #: words, an `excerpt`.
+    #: With this share of an item's words in order, a match is a `copy`; of a passage that begins
+    #: at any of its words, an `excerpt`.
     copy_overlap: float = 0.8
     #: With this share it is a `paraphrase`, if `answer_share` of the answer's weight is near it.
     #: An item without an answer stands in for its own, so that its rare words must be there.
@@ -50,6 +52,9 @@ class Criteria:
     answer_share: float = 0.5
     #: Fewer words in common than this happen by chance, so shorter items match nothing.
     min_words: int = 6
+    #: So many of an item's words in a row, or all of a shorter item, match whatever their cosine
+    #: and weight: as an `excerpt` at least.
+    quote_words: int = 13
 
 
 def common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
@@ -72,6 +77,25 @@ def _best_alignment(wanted: list[int], words: np.ndarray, start: int) -> tuple[i
     return max((common_subsequence(wanted, words[at : at + width].tolist()), at) for at in starts)
 
 
+def _excerpt_place(
+    item: list[int], offset: int, words: np.ndarray, start: int, share: float
+) -> int | None:
+    """Where, near `start`, `share` of a passage stands that begins within a block of `offset`."""
+    size = 2 * BLOCK_WORDS
+    first = max(0, offset - BLOCK_WORDS)
+    last = max(offset, min(offset + BLOCK_WORDS, len(item) - size))
+    # No passage has more in common with its surroundings than all of them have together.
+    surroundings = words[max(0, start - 2 * size) : start + 4 * size].tolist()
+    most = common_subsequence(item[first : last + size], surroundings)
+    for shift in sorted(range(first - offset, last - offset + 1), key=abs):
+        passage = item[offset + shift : offset + shift + size]
+        if most >= share * len(passage):
+            common, at = _best_alignment(passage, words, start + shift)
+            if common >= share * len(passage):
+                return at
+    return None
+
+
 def _one_of(lists: Ragged, number: int) -> np.ndarray:
     return lists.values[lists.bounds[number] : lists.bounds[number + 1]]
 
@@ -87,21 +111,36 @@ class _Searcher:
         vectors = space.embed(self._items)
         self._lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
         self._directions = (vectors / self._lengths[:, None]).T
+        run_lengths = np.minimum(self._items.words.lengths, rule.quote_words)
+        run_lengths[self._items.words.lengths < rule.min_words] = 0
+        self._quotes = [
+            RunIndex(self._items.words, np.flatnonzero(run_lengths == length), length)
+            for length in np.unique(run_lengths[run_lengths > 0]).tolist()
+        ]
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple]:
         """The best match of each text and item: text number, item id, first word, overlap, kind."""
         passages, best = Passages(texts), {}
-        for found, wanted in self._candidates(passages):
-            pair = int(passages.text[found]), int(self._items.text[wanted])
+        for text, start, item, offset, is_quote in self._places(passages):
+            pair = text, item
             overlap, *_ = best.get(pair, [0])
             if overlap < 1:
-                words = _one_of(passages.words, pair[0])
-                match = self._verify(words, int(passages.first_word[found]), wanted)
+                match = self._verify(_one_of(passages.words, text), start, item, offset, is_quote)
                 if match and match[0] > overlap:
                     best[pair] = match
         for (text, item), (overlap, first_word, kind) in best.items():
             yield text, self._item_ids[item], first_word, overlap, kind
 
+    def _places(self, passages: Passages) -> Iterator[tuple[int, int, int, int, bool]]:
+        """A text and a word in it, an item and a word in it, and whether a quote begins there."""
+        for found, wanted in self._candidates(passages):
+            in_text = int(passages.text[found]), int(passages.first_word[found])
+            in_item = int(self._items.text[wanted]), int(self._items.first_word[wanted])
+            yield *in_text, *in_item, False
+        for index in self._quotes:
+            for place in index.shared_with(passages.words):
+                yield *place, True
+
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int]]:
         vectors, least = self._space.embed(passages), self._rule.min_cosine
         lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
@@ -119,9 +158,10 @@ class _Searcher:
             real = (weight * is_held).sum(axis=1) >= least * weight.sum(axis=1)
             yield from zip(found[real].tolist(), wanted[real].tolist())
 
-    def _verify(self, words: np.ndarray, start: int, wanted: int) -> tuple[float, int, str] | None:
-        rule, item, offset = self._rule, self._items.text[wanted], self._items.first_word[wanted]
-        question = _one_of(self._items.words, item)
+    def _verify(
+        self, words: np.ndarray, start: int, item: int, offset: int, is_quote: bool
+    ) -> tuple[float, int, str] | None:
+        rule, question = self._rule, _one_of(self._items.words, item)
         common, at = _best_alignment(question.tolist(), words, start - offset)
         overlap = common / len(question)
         if common < rule.min_words:
@@ -135,9 +175,10 @@ class _Searcher:
             weight = self._weights[np.maximum(answer % N_TERMS, 1)] ** 2
             if weight[np.isin(answer, nearby)].sum() >= rule.answer_share * weight.sum():
                 return overlap, at, "paraphrase"
-        excerpt = question[offset : offset + 2 * BLOCK_WORDS].tolist()
-        common, at = _best_alignment(excerpt, words, start)
-        return (overlap, at, "excerpt") if common >= rule.copy_overlap * len(excerpt) else None
+        if is_quote:
+            return overlap, start, "excerpt"
+        at = _excerpt_place(question.tolist(), offset, words, start, rule.copy_overlap)
+        return None if at is None else (overlap, at, "excerpt")
 
 
 def _search(searcher: _Searcher, batches: Batches) -> Batches:

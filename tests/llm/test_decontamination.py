@@ -13,6 +13,7 @@ from tests.llm.support import documents, odd_rows, prose, stored, words
 from tests.support import rows_of, table_of
 
 ITEMS = "item_id long, text string"
+CLEAN = (0, None, None)
 
 
 def planted(rng: random.Random, passage: list[str]) -> str:
@@ -23,6 +24,12 @@ def reworded(item: list[str]) -> list[str]:
     return ["otherwise" if at % 4 == 1 else word for at, word in enumerate(item)]
 
 
+def closest(spark, texts: list[str], items: list[tuple], columns: str = ITEMS) -> list[tuple]:
+    corpus = documents(spark, list(enumerate(texts)))
+    flags = decontamination.flag_contaminated(corpus, table_of(spark, columns, items))
+    return [(row.n_items, row.item_id, row.kind) for row in sorted(flags.collect())]
+
+
 def test_common_subsequences_equal_the_full_table():
     rng = random.Random(1)
     for _ in range(200):
@@ -75,6 +82,34 @@ def test_copies_paraphrases_and_excerpts_are_caught_and_nothing_else(spark, bloc
     assert found == [case[1:] for case in cases]
 
 
+def test_quotes_of_thirteen_words_or_more_are_caught_at_every_offset(spark):
+    rng = random.Random(6)
+    item = words(rng, 100)
+    quotes = [item[at : at + length] for length in range(12, 35) for at in range(16)]
+    texts = [planted(rng, ["quote", *quote, "unquote"]) for quote in quotes]
+    wanted = [(1, 7, "excerpt") if len(quote) >= 13 else CLEAN for quote in quotes]
+    found = closest(spark, texts + [prose(rng, 300) for _ in range(200)], [(7, " ".join(item))])
+    assert Counter(found) == Counter(wanted + [CLEAN] * 200)
+    assert found[: len(wanted)] == wanted
+
+
+def test_a_quote_needs_no_rare_word(spark):
+    rng = random.Random(7)
+    plain = "it is that it was in the and of to a that is".split()
+    item = [*(f"rarity{n}" for n in range(35)), *plain]
+    texts = [planted(rng, plain), " ".join(plain), *(prose(rng, 300) for _ in range(50))]
+    assert closest(spark, texts, [(7, " ".join(item))]) == [(1, 7, "excerpt")] * 2 + [CLEAN] * 50
+
+
+def test_lightly_edited_excerpts_are_caught_at_every_offset(spark):
+    rng = random.Random(8)
+    item = words(rng, 100)
+    # The edits are made up for the test, and leave no run of more than seven words.
+    edited = ["otherwise" if at % 8 == 4 else word for at, word in enumerate(item)]
+    texts = [planted(rng, edited[at : at + 32]) for at in range(69)]
+    assert Counter(closest(spark, texts, [(7, " ".join(item))])) == {(1, 7, "excerpt"): 69}
+
+
 def test_a_reworded_question_leaks_only_with_its_answer(spark):
     rng = random.Random(4)
     question = words(rng, 24)
