@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +51,8 @@ class Criteria:
     #: An item without an answer stands in for its own, so that its rare words must be there.
     paraphrase_overlap: float = 0.5
     answer_share: float = 0.5
-    #: Fewer words in common than this happen by chance, so shorter items match nothing.
+    #: Fewer words in common than this happen by chance, so shorter items match nothing. The words
+    #: of a question and of its answer count together.
     min_words: int = 6
     #: So many of an item's words in a row, or all of a shorter item, match whatever their cosine
     #: and weight: as an `excerpt` at least.
@@ -100,11 +102,22 @@ def _one_of(lists: Ragged, number: int) -> np.ndarray:
     return lists.values[lists.bounds[number] : lists.bounds[number + 1]]
 
 
+def _wordings(items: pa.Table) -> pa.Table:
+    """Each question alone and, under the same `number`, followed by its answer if it has one."""
+    items = items.append_column("number", pa.array(np.arange(len(items))))
+    answered = items.filter(bare_words(items["answer"].combine_chunks()).lengths > 0)
+    space = pa.scalar(" ", items["text"].type)
+    joined = pc.binary_join_element_wise(answered["text"], answered["answer"], space)
+    answered = answered.set_column(items.column_names.index("text"), items.field("text"), joined)
+    return pa.concat_tables([items, answered])
+
+
 class _Searcher:
-    """One block of benchmark items, ready to be looked for in texts."""
+    """The `_wordings` of one block of benchmark items, ready to be looked for in texts."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, weights: np.ndarray, rule: Criteria):
         self._item_ids = items["item_id"].to_pylist()
+        self._numbers = items["number"].to_pylist()
         self._items = Passages(items["text"].combine_chunks())
         self._answers = bare_words(items["answer"].combine_chunks())
         self._space, self._weights, self._rule = space, weights, rule
@@ -122,7 +135,7 @@ class _Searcher:
         """The best match of each text and item: text number, item id, first word, overlap, kind."""
         passages, best = Passages(texts), {}
         for text, start, item, offset, is_quote in self._places(passages):
-            pair = text, item
+            pair = text, self._numbers[item]
             overlap, *_ = best.get(pair, [0])
             if overlap < 1:
                 match = self._verify(_one_of(passages.words, text), start, item, offset, is_quote)
@@ -215,7 +228,8 @@ def find_leaks(
 
     It has the match's `kind`, about which word of the document is its `first_word`, and as
     `overlap` the share of the item's words that come in order. Items are `text` and, if there is
-    such a column, `answer`. Null and empty texts, on either side, match nothing.
+    such a column, `answer`. A question is sought alone and together with its answer, and the closer
+    match counts. Nulls count as empty, and documents and items without words match nothing.
 
     Tasks hold `block_chars` of the benchmark at a time. Each such block has its own latent space of
     `rank` dimensions and takes two passes over all documents, which are never shuffled.
@@ -223,10 +237,10 @@ def find_leaks(
     weights = inverse_frequencies(documents)
     texts = documents.select(*document_key(), whole_text().alias("text"))
     found = [documents.sparkSession.createDataFrame([], _LEAKS).limit(0)]
-    for items in _item_blocks(benchmark, block_chars):
-        questions = items["text"].combine_chunks()
-        if len(bare_words(questions).values):
-            space = fit_latent_space(documents, questions, weights, rank)
+    for items in map(_wordings, _item_blocks(benchmark, block_chars)):
+        sought = items["text"].combine_chunks()
+        if len(bare_words(sought).values):
+            space = fit_latent_space(documents, sought, weights, rank)
             search = partial(_search, _Searcher(items, space, weights, criteria))
             found.append(materialise(map_batches(texts, search, _LEAKS).distinct()))
     return stack(*found)

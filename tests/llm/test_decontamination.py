@@ -119,6 +119,30 @@ def test_a_reworded_question_leaks_only_with_its_answer(spark):
     assert rows_of(decontamination.drop_contaminated(corpus, benchmark), "doc_id") == {(1,): 1}
 
 
+def test_a_question_and_its_answer_count_together(spark):
+    rng = random.Random(9)
+    # These questions and answers are made up for the test.
+    items = [
+        (0, "Who founded Kalomi?", prose(rng, 40)),
+        (1, "Where is Renvu?", "Beside Lake Stodil"),
+        (2, "Who sang?", "Quifen did"),
+        (3, None, prose(rng, 20)),
+        (4, prose(rng, 8), prose(rng, 90)),
+    ]
+    whole = [f"{question or ''} {answer}".split() for _, question, answer in items]
+    cases = [(whole[n], (1, n, "copy")) for n in (0, 1, 3, 4)] + [
+        (reworded(whole[0]), (1, 0, "paraphrase")),
+        (whole[0][:13], (1, 0, "excerpt")),
+        (whole[4][:8], (1, 4, "copy")),
+        (whole[0][:3], CLEAN),
+        (whole[1][3:], CLEAN),
+        (whole[2], CLEAN),
+        *((words(rng, 100), CLEAN) for _ in range(50)),
+    ]
+    texts = [planted(rng, passage) for passage, _ in cases]
+    assert closest(spark, texts, items, f"{ITEMS}, answer string") == [case[1] for case in cases]
+
+
 @pytest.mark.parametrize("has_item", [True, False])
 def test_odd_rows_on_both_sides(spark, has_item):
     item = prose(random.Random(5), 30)
