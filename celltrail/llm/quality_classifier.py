@@ -2,7 +2,7 @@
 
 Every word has a fixed sparse index vector, drawn from its hash. A word's own vector is the sum of
 the index vectors of its neighbours throughout the corpus (Kanerva et al., 2000), so it needs no
-labels and one pass. Words share the rows of a fixed table by hash, which bounds the model's size.
+labels and one pass. Words share a table's `table_rows` rows by hash, which bounds the model's size.
 """
 
 from dataclasses import dataclass
@@ -31,8 +31,8 @@ _NEUTRAL_WORDS = 20
 _WORDS_AT_ONCE = 2**14
 
 
-def _table_rows(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % _TABLE_ROWS).view(np.int64)
+def _rows_in(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return (hashes % len(table)).view(np.int64)
 
 
 def _add_contexts(table: np.ndarray, texts: pa.Array) -> None:
@@ -42,19 +42,26 @@ def _add_contexts(table: np.ndarray, texts: pa.Array) -> None:
     after = np.flatnonzero(follows_word)
     first, second = hashes[after - 1], hashes[after]
     for words, neighbours in ((first, second), (second, first)):
-        row_starts = _table_rows(words) * _DIMENSIONS
+        row_starts = _rows_in(table, words) * _DIMENSIONS
         hash_bytes = neighbours.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)
         for byte, entry in enumerate(_INDEX_ENTRIES, start=4):
             np.add.at(table.reshape(-1), row_starts + hash_bytes[:, byte] % _DIMENSIONS, entry)
 
 
-def word_vectors(documents: DataFrame) -> np.ndarray:
-    """A table of unit vectors from all texts, less what all words' contexts have in common."""
+def word_vectors(documents: DataFrame, table_rows: int = _TABLE_ROWS) -> np.ndarray:
+    """A table of unit vectors from all texts, less what all words' contexts have in common.
+
+    Words whose hashes fall in one of the `table_rows` rows share a vector, which the commonest of
+    them dominate. Of n distinct words, a share of about exp(-n / `table_rows`) have a row to
+    themselves. A row takes 512 bytes in each task while summing, and 256 in the result.
+    """
+    if table_rows < 1:
+        raise ValueError(f"table_rows must be at least 1, not {table_rows}")
 
     def unit(vectors: np.ndarray) -> np.ndarray:
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
-    contexts = sum_over_texts(documents, _add_contexts, (_TABLE_ROWS, _DIMENSIONS), np.int64)
+    contexts = sum_over_texts(documents, _add_contexts, (table_rows, _DIMENSIONS), np.int64)
     vectors = contexts.astype(np.float32)
     common = unit(vectors.sum(axis=0, keepdims=True))
     return unit(vectors - vectors @ common.T * common)
@@ -64,7 +71,7 @@ def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
     """For each text: its mean word vector, how alike words near each other are, and two lengths."""
     hashes, bounds = words_and_marks(texts)
     features = np.zeros((len(texts), _N_FEATURES))
-    for sums, rows in zip(features, Ragged(_table_rows(hashes), bounds).lists()):
+    for sums, rows in zip(features, Ragged(_rows_in(vectors, hashes), bounds).lists()):
         for start in range(0, len(rows), _WORDS_AT_ONCE):
             words = vectors.take(rows[start : start + _WORDS_AT_ONCE + max(_LAGS)], axis=0)
             sums[:_DIMENSIONS] += np.einsum("ij->j", words[:_WORDS_AT_ONCE])
@@ -85,7 +92,7 @@ def _pooled_lists(vectors: np.ndarray, texts: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """All that scoring needs: about 8 MB, whatever the size of the corpus."""
+    """All that scoring needs: 256 bytes per row of `vectors`, by default about 8 MB."""
 
     vectors: np.ndarray
     network: Network
@@ -95,15 +102,18 @@ class QualityModel:
 
 
 def train_quality_model(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000
+    documents: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 20_000,
+    table_rows: int = _TABLE_ROWS,
 ) -> QualityModel:
     """Learn word vectors from all documents, and `labels.quality` from `max_examples` of them.
 
     Examples are chosen by a hash of `doc_id`, and only their texts are seen. Null labels and labels
     without a document are ignored; several labels of one document are averaged. With no example at
-    all, every score is 0.5.
+    all, every score is 0.5. With more `table_rows`, fewer words share a vector: see `word_vectors`.
     """
-    vectors = word_vectors(documents)
+    vectors = word_vectors(documents, table_rows)
     draw = F.xxhash64("doc_id")
     chosen = (
         labels.where(F.col("quality").isNotNull())

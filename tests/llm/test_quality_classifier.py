@@ -28,6 +28,24 @@ def test_words_with_the_same_neighbours_get_like_vectors(spark):
     assert np.array_equal(table, in_one_task)
 
 
+def test_a_larger_table_parts_a_rare_word_from_a_common_one(spark):
+    names = np.array([f"word{n}" for n in range(2**18)])
+    hashes = words_and_marks(pa.array(names.tolist())).values
+    is_parted = (hashes % 2**15 == hashes[0] % 2**15) & (hashes % 50_000 != hashes[0] % 50_000)
+    common, rare = names[0], names[is_parted][0]
+    texts = [f"seven {common} broke"] * 50 + [f"red {rare} runs", "red dog runs"]
+    corpus = documents(spark, list(enumerate([*texts, prose(random.Random(1), 5_000)])))
+    shared = vectors_of(quality_classifier.word_vectors(corpus), f"{common} {rare}")
+    assert np.array_equal(*shared)
+
+    labels = table_of(spark, "doc_id long, quality int", [(0, 0), (51, 1)])
+    model = quality_classifier.train_quality_model(corpus, labels, table_rows=50_000)
+    of_common, of_rare, of_dog = vectors_of(model.vectors, f"{common} {rare} dog")
+    assert of_rare @ of_dog == pytest.approx(1) and of_rare @ of_common < 0.5
+    pooled = quality_classifier.pool(model.vectors, pa.array([rare]))
+    assert pooled[0, :64] == pytest.approx(of_rare / 21)
+
+
 def test_pooling_covers_the_whole_of_a_long_text():
     table = np.random.default_rng(1).normal(size=(2**15, 64)).astype(np.float32)
     text = prose(random.Random(1), 40_000)
