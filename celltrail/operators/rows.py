@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from celltrail.functions.times import floor_div
 
+#: How many different rows one task is given to remember. So many events take under 200 MB.
+ROWS_PER_TASK = 500_000
+
 
 def filled(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows in which none of `columns` is null. Unlike `dropna`, this reaches the file scan."""
@@ -67,6 +70,38 @@ def heavy_values(
     )
 
 
+def much_copied(rows: DataFrame, min_share: float = 0.001) -> Column:
+    """A condition that holds for the rows whose copies make up `min_share` of all. Never null.
+
+    It costs one scan through a sketch. A few other rows may meet it too, so it can choose a row's
+    route but must not decide its result.
+    """
+    digest = F.xxhash64(*rows.columns)
+    heavy = heavy_values(rows.select(digest.alias("digest")), "digest", min_share)
+    return digest.isin([row.digest for row in heavy.where("estimated_rows > 1").collect()])
+
+
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct `rows` that are not among `seen`. Nulls equal each other.
+
+    Reducing before the shuffle would make each scan task remember all that it reads, and save
+    next to nothing. So only much-copied rows are reduced there, and all are then compared in as
+    many tasks as their number calls for.
+    """
+    marked = seen.select(*rows.columns, F.lit(True).alias("_seen"))
+    needed = math.ceil(stack(rows, marked).count() / ROWS_PER_TASK)
+    tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+    crowded = much_copied(rows)
+    return (
+        stack(rows.where(~crowded), rows.where(crowded).distinct(), marked)
+        .repartition(tasks, *rows.columns)
+        .groupBy(*rows.columns)
+        .agg(F.count("_seen").alias("_seen"))
+        .where(F.col("_seen") == 0)
+        .drop("_seen")
+    )
+
+
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:
     """Each row as often as its column `times` says, without that column.
 

@@ -1,13 +1,12 @@
 """Streams that load, deduplicate and correct the feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from celltrail.jobs.loads import BASE, calls_table
 from celltrail.jobs.quarantine import admit_calls
 from celltrail.jobs.upserts import unversioned
 from celltrail.operators.merge import Policy, upsert
-from celltrail.operators.rows import greatest_per_key, stack
+from celltrail.operators.rows import greatest_per_key, stack, unseen_rows
 from celltrail.schemas import (
     CALL_PARTITION,
     CALL_UPDATES,
@@ -53,9 +52,7 @@ def follow_distinct_events(
     def store(batch: DataFrame, commit: str) -> None:
         filing = filed_under("event_time")
         hours = table.partitions_of(batch.select(filing))
-        both = stack(batch, table.read(hours).withColumn("stored", F.lit(True)))
-        copies = both.groupBy(*EVENTS.columns).agg(F.count("stored").alias("stored"))
-        table.append(copies.where(F.col("stored") == 0).select("*", filing), commit)
+        table.append(unseen_rows(batch, table.read(hours)).select("*", filing), commit)
 
     events = stack(*(open_stream(spark, settings, feed) for feed in (EVENTS, LATE_EVENTS)))
     run_stream(events.select(*EVENTS.columns), table, settings, store)

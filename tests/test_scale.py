@@ -14,6 +14,7 @@ from celltrail.jobs import grouped_detection, hours, loads
 from celltrail.operators import joins
 from celltrail.operators.joins import interval_join, lookup
 from celltrail.operators.merge import upsert
+from celltrail.operators.rows import unseen_rows
 from celltrail.plans import (
     calls,
     cells,
@@ -29,7 +30,8 @@ from celltrail.schemas import ACTIVATE, CALLS, DEACTIVATE, EVENTS
 from celltrail.session import session_options
 from celltrail.sinks.tables import PartitionedTable
 from celltrail.sources.feeds import read_calls, read_events
-from tests.support import HOUR_5, call, events, frame, plan_of
+from celltrail.streaming.loads import follow_distinct_events
+from tests.support import HOUR_5, call, events, frame, plan_of, values_of
 
 CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -224,3 +226,23 @@ def test_grouped_tables_are_shuffled_for_their_heavy_subscribers_only(
     assert ordinary.count("SortMergeJoin") == 2 and "Exchange" not in ordinary
     assert "Not(EqualTo(msisdn,0))" in ordinary or "NOT (msisdn" in ordinary
     assert "Exchange" in heavy
+
+
+def test_a_large_batch_is_deduplicated_in_more_tasks(spark, settings, hot_tables, monkeypatch):
+    sizes = []
+    monkeypatch.setattr("celltrail.operators.rows.ROWS_PER_TASK", 1_000)
+    monkeypatch.setattr(PartitionedTable, "append", lambda _, new, __: sizes.extend(shuffles(new)))
+    read_events(spark, hot_tables).write.parquet(f"{settings.inputs}/ebs.parquet", "append")
+    follow_distinct_events(spark, settings)
+    assert max(map(max, sizes)) < max(map(sum, sizes)) * 1_250 / (3 * LEGS)
+
+
+def test_the_copies_of_one_row_are_reduced_before_they_are_compared(spark):
+    value = F.when(F.col("id") % 3 > 0, F.col("id")).alias("value")
+    rows = spark.range(LEGS).select(value)
+    assert sum(map(sum, shuffles(unseen_rows(rows, rows.limit(0))))) < 1.1 * sum(
+        map(sum, shuffles(unseen_rows(rows.dropna(), rows.limit(0))))
+    )
+    once = [number for number in range(LEGS) if number % 3]
+    assert values_of(unseen_rows(rows.union(rows), rows.limit(0)), "value") == [None, *once]
+    assert values_of(unseen_rows(rows, spark.range(3).select(value)), "value") == once[2:]
