@@ -15,7 +15,7 @@ from celltrail.functions.calls import date_hour, subscriber
 from celltrail.functions.events import is_activation, is_edge
 from celltrail.functions.phones import normalise_phone
 from celltrail.operators.joins import band_join, interval_join
-from celltrail.operators.rows import repeat_rows
+from celltrail.operators.rows import repeat_rows, stack
 from celltrail.schemas import DETECTED_CELLS
 from celltrail.sources.feeds import Inputs, read_calls, read_events
 
@@ -179,13 +179,19 @@ def cells_in_windows(
     windows: DataFrame,
     events: DataFrame,
     keys: Sequence[str] = SAME_HOUR,
-    count_copies: bool = False,
+    count_copies: bool | Column = False,
 ) -> DataFrame:
     """The detection rows of some windows.
 
     `count_copies` joins equal events as one row and repeats them afterwards. That is worth its two
     shuffles for stored tables, where all copies of a row lie together and one task reads them.
+    As a condition, never null, it names the events to treat so, and spares the others that cost.
     """
+    if isinstance(count_copies, Column):
+        return stack(
+            cells_in_windows(windows, events.where(~count_copies), keys),
+            cells_in_windows(windows, events.where(count_copies), keys, count_copies=True),
+        )
     if count_copies:
         counted = events.groupBy("event_id", "eci", "msisdn", "event_time", "date_hour").count()
         cells = repeat_rows(events_in_windows(windows, counted, keys), "count")
@@ -215,12 +221,12 @@ def detect_leg_cells(
     variant: Variant = Variant.TIGHTEST,
     tolerance: int = TOLERANCE,
     keys: Sequence[str] = SAME_HOUR,
-    count_copies: bool = False,
+    count_copies: bool | Column = False,
 ) -> DataFrame:
     """`detect_cells` for rows that `call_legs` has already reduced to legs."""
     find_windows = pair_windows if Variant(variant) == Variant.PAIRS else tightest_windows
     legs = legs.select(*CALL_TIMES, *keys)
-    if count_copies and find_windows is tightest_windows:
+    if count_copies is not False and find_windows is tightest_windows:
         legs = legs.distinct()
     return cells_in_windows(find_windows(legs, events, tolerance, keys), events, keys, count_copies)
 

@@ -15,7 +15,7 @@ from celltrail.functions.phones import is_filled
 from celltrail.jobs.detection import detection_table
 from celltrail.jobs.hours import EVENT_COLUMNS
 from celltrail.operators.joins import band_join
-from celltrail.operators.rows import repeat_rows, stack
+from celltrail.operators.rows import much_copied, repeat_rows, stack
 from celltrail.plans.detection import (
     LEG,
     SAME_HOUR,
@@ -72,11 +72,18 @@ def _follow_hours(
 
     def store(batch: DataFrame, commit: str) -> None:
         is_leg, subscriber = F.col("is_leg"), F.coalesce("subscriber", "msisdn")
-        hours = arrivals.append(batch, commit)
-        named = materialise(keyed(batch, subscriber).select("key", *result.partition_by).distinct())
-        rows = keyed(arrivals.read(hours), subscriber).join(named, "key", "left_semi")
+        known = set(arrivals.partitions())
+        hours = set(arrivals.append(batch, commit))
+        # An hour that this batch opens holds only its rows, so there is nobody to sift out. When a
+        # batch is repeated after a stop, all of its hours are known.
+        revisits = batch.where(F.col("filed_under").isin([hour for (hour,) in hours & known]))
+        named = materialise(keyed(revisits, subscriber).select("key").distinct())
+        rows = arrivals.read(hours - known)
+        if hours & known:
+            earlier = keyed(arrivals.read(hours & known), subscriber)
+            rows = stack(rows, earlier.join(named, "key", "left_semi"))
         matched = match(rows.where(is_leg).select(*LEG), rows.where(~is_leg).select(*EVENT_COLUMNS))
-        partitions = result.partitions_of(named.dropna())
+        partitions = result.partitions_of(batch.dropna(subset=result.partition_by))
         others = keyed(result.read(partitions), phone).join(named, "key", "left_anti")
         result.rewrite(stack(others.drop("key"), matched), partitions, commit)
 
@@ -93,7 +100,8 @@ def follow_detection(
     table = detection_table(spark, settings, table_name)
 
     def detect(legs: DataFrame, events: DataFrame) -> DataFrame:
-        return detect_leg_cells(legs, events, variant, settings.tolerance, count_copies=True)
+        crowded = much_copied(events)
+        return detect_leg_cells(legs, events, variant, settings.tolerance, count_copies=crowded)
 
     _follow_hours(spark, settings, open_stream(spark, settings, EVENTS), table, "msisdn", detect)
     return table

@@ -30,6 +30,7 @@ from celltrail.schemas import ACTIVATE, CALLS, DEACTIVATE, EVENTS
 from celltrail.session import session_options
 from celltrail.sinks.tables import PartitionedTable
 from celltrail.sources.feeds import read_calls, read_events
+from celltrail.streaming.detection import follow_detection
 from celltrail.streaming.loads import follow_distinct_events
 from tests.support import HOUR_5, call, events, frame, plan_of, values_of
 
@@ -102,6 +103,13 @@ def worst_share(result) -> float:
     return max(map(max, sizes)) / max(map(sum, sizes))
 
 
+def one_call_in_much_traffic(spark):
+    """A leg that changes cell once, with many events in its window and many outside."""
+    timeline = ["A1@0", *(f"R1@{second}" for second in range(LEGS)), "R2@4999", "D2@5000"]
+    radio = events("a", " ".join(item for item in timeline if item != "R1@5000"))
+    return frame(spark, CALLS, [call(1, 0, 5_000, "a")]), frame(spark, EVENTS, radio)
+
+
 def test_the_measure_notices_a_shuffle_by_subscriber(spark, hot_tables):
     assert worst_share(read_events(spark, hot_tables).repartition("msisdn")) > 0.25
 
@@ -246,3 +254,15 @@ def test_the_copies_of_one_row_are_reduced_before_they_are_compared(spark):
     once = [number for number in range(LEGS) if number % 3]
     assert values_of(unseen_rows(rows.union(rows), rows.limit(0)), "value") == [None, *once]
     assert values_of(unseen_rows(rows, spark.range(3).select(value)), "value") == once[2:]
+
+
+def test_a_stream_shuffles_the_events_of_new_hours_once_to_match_them(
+    spark, settings, monkeypatch
+):
+    legs, radio = one_call_in_much_traffic(spark)
+    legs.write.parquet(f"{settings.inputs}/sip_invite.parquet", "append")
+    radio.write.parquet(f"{settings.inputs}/ebs.parquet", "append")
+    sizes = []
+    monkeypatch.setattr(PartitionedTable, "rewrite", lambda *call: sizes.extend(shuffles(call[1])))
+    follow_detection(spark, settings)
+    assert 0 < sum(map(sum, sizes)) < 1.5 * sum(*shuffles(radio.repartition("msisdn")))

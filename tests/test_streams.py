@@ -136,6 +136,23 @@ def test_a_late_edge_takes_back_the_rows_of_a_wider_window(spark, settings):
     assert values_of(detection.follow_detection(spark, settings).read(), "eci") == [3, 4]
 
 
+def test_a_batch_may_open_one_hour_revisit_another_and_repeat_events(spark, settings):
+    def traffic(phone: str, hour: int) -> list[dict]:
+        requests = " ".join(f"R2@{second}" for second in range(100, 2_000))
+        return events(phone, f"A1@99 {requests} D3@2000", f"2023-10-01-{hour}")
+
+    legs = [call(1, 100, 2_000, "a"), call(2, 100, 2_000, "b")]
+    write_feeds(settings.inputs, sip_invite=legs, ebs=traffic("a", 5) + traffic("b", 5))
+    detection.follow_detection(spark, settings)
+
+    late = events("a", "A4@101") * 2 + events("a", "R5@150") * 500
+    write_feeds(
+        settings.inputs, sip_invite=[call(3, 100, 2_000, "b", 6)], ebs=late + traffic("b", 6)
+    )
+    stored = detection.follow_detection(spark, settings).read()
+    assert assert_matches_sql(stored, settings.inputs, results_sql.LIVE_CELLS) == 3 * 1_902 + 500
+
+
 def test_a_moved_leg_leaves_nothing_in_its_old_hour(spark, settings):
     write_feeds(
         settings.inputs,
