@@ -1,6 +1,6 @@
 """What located calls say about cells: paths, voice load, drops and flows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from celltrail.functions.calls import OUTGOING, date_hour, is_answered, is_dropped, subscriber
@@ -22,6 +22,11 @@ from celltrail.plans.detection import (
 from celltrail.scratch import materialise
 from celltrail.sources.feeds import Inputs, read_calls, read_events
 
+# Sightings are sifted in slots of 256 seconds. These are numbered around a ring, which bounds the
+# copies of a faulty window that lasts for years.
+_SLOT_BITS = 8
+_RING_SLOTS = 1_024
+
 
 def _located_legs(calls: DataFrame, events: DataFrame, tolerance: int) -> DataFrame:
     windows = tightest_windows(call_legs(calls), events, tolerance)
@@ -34,6 +39,45 @@ def _sightings(events: DataFrame) -> DataFrame:
     return materialise(filled(subscriber_events(events), *columns).select(*columns).distinct())
 
 
+def telling_sightings(legs: DataFrame, events: DataFrame) -> DataFrame:
+    """The distinct seconds and cells of each subscriber, as far as they can matter to `legs`.
+
+    Most events lie outside every window, or repeat the cell of the sighting before them in every
+    window that holds them. One shuffle drops these, slot by slot, and keeps any that is in doubt.
+    """
+    first, last, own = (
+        F.shiftright(time, _SLOT_BITS)
+        for time in ("activate_time", "deactivate_time", "event_time")
+    )
+    covered = F.explode(F.sequence(first, F.least(last, first + _RING_SLOTS - 1)))
+    windows = legs.select(*SAME_HOUR, covered.alias("slot"), "activate_time", "deactivate_time")
+    sightings = filled(subscriber_events(events), *SAME_HOUR, "event_time", "eci").select(
+        *SAME_HOUR, own.alias("slot"), F.struct("event_time", "eci").alias("seen")
+    )
+
+    def tells(sighting: Column, at: Column) -> Column:
+        time, before = sighting.event_time, F.get("seen", at - 1)
+        repeats = (
+            (before.eci == sighting.eci)
+            & (before.event_time >= F.col("all_open"))
+            & (F.shiftright(before.event_time, _SLOT_BITS) == F.shiftright(time, _SLOT_BITS))
+        )
+        return time.between(F.col("since"), F.col("until")) & ((at == 0) | ~repeats)
+
+    return (
+        stack(sightings, windows)
+        .groupBy(F.pmod("slot", F.lit(_RING_SLOTS)), *SAME_HOUR)
+        .agg(
+            F.sort_array(F.collect_set("seen")).alias("seen"),
+            F.min("activate_time").alias("since"),
+            F.max("activate_time").alias("all_open"),
+            F.max("deactivate_time").alias("until"),
+        )
+        .where(F.isnotnull("since"))
+        .select(*SAME_HOUR, F.inline(F.filter("seen", tells)))
+    )
+
+
 def cell_paths(calls: DataFrame, events: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """Each located leg with the cells it passed through, in order.
 
@@ -119,8 +163,9 @@ def _held_seconds(visits: DataFrame, sightings: DataFrame) -> DataFrame:
 
 def call_traffic(calls: DataFrame, events: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """Legs and bearer seconds per cell and hour. A cell holds a leg until its next sighting."""
-    sightings = _sightings(events)
-    visits = materialise(first_visits(_located_legs(calls, events, tolerance), sightings))
+    located = _located_legs(calls, events, tolerance)
+    sightings = materialise(telling_sightings(located, events))
+    visits = materialise(first_visits(located, sightings))
     still_open = F.filter("endings", lambda ending: ending.until >= F.col("event_time")).legs
     legs = F.aggregate(still_open, F.lit(0).cast("long"), lambda total, more: total + more)
     counted = visits.select("eci", "date_hour", legs.alias("legs"))

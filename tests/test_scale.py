@@ -266,3 +266,14 @@ def test_a_stream_shuffles_the_events_of_new_hours_once_to_match_them(
     monkeypatch.setattr(PartitionedTable, "rewrite", lambda *call: sizes.extend(shuffles(call[1])))
     follow_detection(spark, settings)
     assert 0 < sum(map(sum, sizes)) < 1.5 * sum(*shuffles(radio.repartition("msisdn")))
+
+
+@pytest.mark.parametrize("report", [located_calls.call_traffic])
+def test_events_that_change_nothing_for_a_call_are_shuffled_once(spark, monkeypatch, report):
+    sizes, store = [], located_calls.materialise
+    monkeypatch.setattr(
+        located_calls, "materialise", lambda rows: sizes.extend(shuffles(rows)) or store(rows)
+    )
+    legs, radio = one_call_in_much_traffic(spark)
+    sizes.extend(shuffles(report(legs, radio)))
+    assert sum(map(sum, sizes)) < sum(*shuffles(radio.repartition("msisdn")))
