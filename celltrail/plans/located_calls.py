@@ -33,12 +33,6 @@ def _located_legs(calls: DataFrame, events: DataFrame, tolerance: int) -> DataFr
     return materialise(windows.where(F.col("activate_time") <= F.col("deactivate_time")))
 
 
-def _sightings(events: DataFrame) -> DataFrame:
-    """The distinct seconds and cells in which each subscriber was seen."""
-    columns = (*SAME_HOUR, "event_time", "eci")
-    return materialise(filled(subscriber_events(events), *columns).select(*columns).distinct())
-
-
 def telling_sightings(legs: DataFrame, events: DataFrame) -> DataFrame:
     """The distinct seconds and cells of each subscriber, as far as they can matter to `legs`.
 
@@ -83,7 +77,8 @@ def cell_paths(calls: DataFrame, events: DataFrame, tolerance: int = TOLERANCE)
 
     A leg meets only its first sighting and the changes of cell, so no more rows than its path has.
     """
-    legs, sightings = _located_legs(calls, events, tolerance), _sightings(events)
+    legs = _located_legs(calls, events, tolerance)
+    sightings = materialise(telling_sightings(legs, events))
     ordered = neighbours(sightings, SAME_HOUR, ["event_time", "eci"], time_block("event_time"))
     changes = ordered.where(~F.col("eci").eqNullSafe(F.col("previous.eci")))
 

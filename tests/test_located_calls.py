@@ -29,3 +29,9 @@ def tangled_tables(tmp_path_factory):
 def test_traffic_of_tangled_windows(spark, tangled_tables):
     traffic = located_calls.cell_call_traffic(spark, tangled_tables)
     assert assert_matches_sql(traffic, tangled_tables, located_calls_sql.CALL_TRAFFIC) == 3
+
+
+def test_paths_of_tangled_windows(spark, tangled_tables):
+    paths = located_calls.call_cell_paths(spark, tangled_tables)
+    assert assert_matches_sql(paths, tangled_tables, located_calls_sql.CELL_PATHS) > 250
+    assert paths.where("subscriber = 'long'").first().cell_path == [1, 2, 1, 3, 1]

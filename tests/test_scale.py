@@ -268,7 +268,7 @@ def test_a_stream_shuffles_the_events_of_new_hours_once_to_match_them(
     assert 0 < sum(map(sum, sizes)) < 1.5 * sum(*shuffles(radio.repartition("msisdn")))
 
 
-@pytest.mark.parametrize("report", [located_calls.call_traffic])
+@pytest.mark.parametrize("report", [located_calls.call_traffic, located_calls.cell_paths])
 def test_events_that_change_nothing_for_a_call_are_shuffled_once(spark, monkeypatch, report):
     sizes, store = [], located_calls.materialise
     monkeypatch.setattr(
