@@ -1,6 +1,7 @@
 """Splitting an undirected graph into parts that keep most of the weight inside."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,7 @@ from celltrail.graphs.contraction import (
     coarsen,
     merge_with_favourites,
     relabel,
+    summed,
     without_loops,
 )
 from celltrail.operators.joins import lookup
@@ -22,6 +24,9 @@ from celltrail.scratch import frees_scratch, materialise
 #: Sums of the same terms in another order may differ by this much.
 _ROUNDING = 1e-13
 
+#: Up to so many node ids are broadcast to pick out their rows. Beyond that, all rows are shuffled.
+_FEW_NODES = 200_000
+
 
 def _volumes(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("volume"))
@@ -36,13 +41,13 @@ def _modularity(between_clusters: DataFrame, total: float) -> float:
     return terms.agg(F.sum("term")).first()[0]
 
 
-def _pulls(edges: DataFrame, members: DataFrame) -> DataFrame:
-    """Each member with the `weight` of its edges into every adjacent `target` and its own."""
+def _pulls(edges: DataFrame, members: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each `asked` member with the `weight` of its edges into each adjacent or own `target`."""
     targets = members.select(F.col("node").alias("dst"), F.col("cluster").alias("target"))
     adjacent = without_loops(edges).join(targets, "dst").withColumnRenamed("src", "node")
-    own = targets.select(F.col("dst").alias("node"), "target", F.lit(0).alias("weight"))
+    own = asked.select("node", F.col("cluster").alias("target"), F.lit(0).alias("weight"))
     pulls = stack(adjacent, own).groupBy("node", "target").agg(F.sum("weight").alias("weight"))
-    return pulls.join(members, "node")
+    return pulls.join(asked.drop("target"), "node")
 
 
 def _merge_for_modularity(edges: DataFrame, level: int, total: float) -> DataFrame:
@@ -55,9 +60,8 @@ def _merge_for_modularity(edges: DataFrame, level: int, total: float) -> DataFra
     return merges.drop("centre")
 
 
-def _merge_clusters(edges: DataFrame, members: DataFrame, total: float) -> DataFrame | None:
+def _merge_clusters(between: DataFrame, members: DataFrame, total: float) -> DataFrame | None:
     """The members at the best level of merging, or None if no level beats what they have."""
-    between = materialise(relabel(edges, members))
     levels, qualities = [], [_modularity(between, total) + _ROUNDING]
     for merges, merged in coarsen(between, lambda at, step: _merge_for_modularity(at, step, total)):
         levels.append(merges)
@@ -69,47 +73,126 @@ def _merge_clusters(edges: DataFrame, members: DataFrame, total: float) -> DataF
     return materialise(merged.toDF("node", "volume", "cluster"))
 
 
-def _wishes(edges: DataFrame, members: DataFrame, total: float) -> DataFrame:
-    """Each `node` that would raise modularity by moving alone, with its best `target`."""
+def _weigh(pulls: DataFrame, members: DataFrame, total: float) -> DataFrame:
+    """The standing of each node in `pulls`: its weight `inside` its cluster and its best `target`.
+
+    The target is its own cluster unless moving alone would raise modularity. `lead` says by how
+    much the sizes of two clusters must drift apart before that changes. It is negative where a move
+    gains already, and null where no other cluster is adjacent.
+    """
     sizes = members.groupBy(F.col("cluster").alias("target")).agg(F.sum("volume").alias("size"))
     stays = F.col("target") == F.col("cluster")
     others = F.col("size") - F.when(stays, F.col("volume")).otherwise(0)
     gain = F.col("weight") * total - F.col("volume").cast("double") * others
+    margin = F.max(F.when(stays, gain)) - F.max(F.when(~stays, gain))
     return (
-        lookup(_pulls(edges, members), sizes, ["target"], "inner")
-        .groupBy("node", "cluster")
-        .agg(F.max_by("target", F.struct(gain, stays, "target")).alias("target"))
-        .where(~stays)
-        .drop("cluster")
+        lookup(pulls, sizes, ["target"], "inner")
+        .groupBy("node", "volume", "cluster")
+        .agg(
+            F.max_by("target", F.struct(gain, stays, "target")).alias("target"),
+            F.max(F.when(stays, F.col("weight"))).alias("inside"),
+            F.try_divide(margin, "volume").alias("lead"),
+        )
     )
 
 
+def _quality(standings: DataFrame, total: float) -> float:
+    """The modularity of a grouping, less the share of the loops, which no move changes."""
+    term = F.sum("inside") / total - (F.sum("volume") / total) ** 2
+    return standings.groupBy("cluster").agg(term.alias("term")).agg(F.sum("term")).first()[0]
+
+
+def _drift(moves: DataFrame) -> float:
+    """The most that some moves change the difference between the sizes of two clusters."""
+    volume = F.col("volume").cast("double")
+    ends = F.stack(F.lit(2), "cluster", -volume, "target", volume).alias("cluster", "change")
+    changes = moves.select(ends).groupBy("cluster").agg(F.sum("change").alias("change"))
+    return changes.agg(F.max("change") - F.min("change")).first()[0] or 0.0
+
+
+def _picked(rows: DataFrame, key: str, few: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose `key` is, or is not, the `node` of one of a `few`, without a shuffle."""
+    return rows.join(F.broadcast(few.select(F.col("node").alias(key))), key, how)
+
+
+@dataclass(frozen=True)
+class _Ledger:
+    """The standings as last `stored` in full, with the few `revised` and the `drift` since."""
+
+    stored: DataFrame
+    revised: DataFrame
+    drift: float
+
+    @classmethod
+    def of(cls, standings: DataFrame) -> "_Ledger":
+        stored = materialise(standings)
+        return cls(stored, stored.limit(0), 0.0)
+
+    def standings(self) -> DataFrame:
+        kept = _picked(self.stored, "node", self.revised, "left_anti")
+        return stack(kept.withColumn("lead", F.col("lead") - self.drift), self.revised)
+
+
+def _after_moves(edges: DataFrame, ledger: _Ledger, goes: Column, total: float) -> _Ledger:
+    """The standings once each node that `goes` has moved to its target.
+
+    Only the movers' neighbours and the nodes without a lead can stand differently. While those are
+    few, no others are weighed or stored again, so the many late sweeps shuffle next to nothing.
+    """
+    standings, lead = ledger.standings(), F.col("lead")
+    moves = standings.where(goes)
+    moved = standings.withColumn("cluster", F.coalesce(F.when(goes, F.col("target")), "cluster"))
+    if moves.count() > _FEW_NODES:
+        return _Ledger.of(_weigh(_pulls(edges, moved, moved), moved, total))
+
+    drift = _drift(moves)
+    adjacent = _picked(edges, "dst", moves).select(F.col("src").alias("node"))
+    shaken = materialise(stack(adjacent, moved.where(lead < drift + 1).select("node")).distinct())
+    if (n_shaken := shaken.count()) > _FEW_NODES:
+        return _Ledger.of(_weigh(_pulls(edges, moved, moved), moved, total))
+
+    their_edges = _picked(edges, "src", shaken)
+    far_ends = their_edges.select(F.col("dst").alias("node"))
+    near = moved if far_ends.count() > _FEW_NODES else _picked(moved, "node", far_ends)
+    weighed = _weigh(_pulls(their_edges, near, _picked(moved, "node", shaken)), moved, total)
+
+    def updated(rows: DataFrame) -> DataFrame:
+        settled = _picked(rows, "node", shaken, "left_anti")
+        return stack(settled.withColumn("lead", lead - drift), weighed)
+
+    if ledger.revised.count() + n_shaken > _FEW_NODES:
+        return _Ledger.of(updated(standings))
+    revised = materialise(updated(ledger.revised).hint("rebalance"))
+    return _Ledger(ledger.stored, revised, ledger.drift + drift)
+
+
 def _moved(members: DataFrame, moves: DataFrame) -> DataFrame:
     moved = members.join(moves.select("node", "target"), "node", "left")
     return moved.withColumn("cluster", F.coalesce("target", "cluster")).drop("target")
 
 
-def _ever_fewer(wishes: DataFrame, n_wishes: int, sweep: int) -> Iterator[DataFrame]:
+def _ever_fewer(n_wishes: int, sweep: int) -> Iterator[Column]:
     """Random parts of the wishes. Even the first leaves some out, so that pairs do not swap."""
     share = 0.8
     while share * n_wishes > 1:
-        yield wishes.where(chance(sweep, "node") < share)
+        yield chance(sweep, "node") < share
         share /= 2
 
 
 def _move_nodes(edges: DataFrame, members: DataFrame, total: float) -> DataFrame:
     """Move nodes until none can gain. Where moves spoil each other, fewer are made at a time."""
-    quality = _modularity(relabel(edges, members), total)
+    ledger = _Ledger.of(_weigh(_pulls(edges, members, members), members, total))
+    quality, wishes = _quality(ledger.standings(), total), F.col("target") != F.col("cluster")
     for sweep in count():
-        wishes = materialise(_wishes(edges, members, total))
-        if not (n_wishes := wishes.count()):
-            return members
+        n_wishes, least = ledger.standings().where(wishes).agg(F.count("*"), F.min("node")).first()
+        if not n_wishes:
+            return materialise(_moved(members, ledger.standings()))
         # A single move cannot lose, so every sweep gains and the sweeps come to an end.
-        for moves in (*_ever_fewer(wishes, n_wishes, sweep), wishes.orderBy("node").limit(1)):
-            moved = materialise(_moved(members, moves))
-            if (reached := _modularity(relabel(edges, moved), total)) > quality + _ROUNDING:
+        for chosen in (*_ever_fewer(n_wishes, sweep), F.col("node") == least):
+            moved = _after_moves(edges, ledger, wishes & chosen, total)
+            if (reached := _quality(moved.standings(), total)) > quality + _ROUNDING:
                 break
-        members, quality = moved, reached
+        ledger, quality = moved, reached
 
 
 @frees_scratch
@@ -119,11 +202,12 @@ def communities(edges: DataFrame) -> DataFrame:
     Neighbours merge while that raises modularity. Single nodes then move between communities,
     which undoes early mistakes. The two take turns until neither can gain any more.
     """
-    edges = materialise(edges)
+    edges = between = materialise(summed(edges))
     total = edges.agg(F.sum("weight").cast("double")).first()[0]
     members = materialise(_volumes(edges).withColumn("cluster", F.col("node")))
-    while total and (merged := _merge_clusters(edges, members, total)) is not None:
+    while total and (merged := _merge_clusters(between, members, total)) is not None:
         members = _move_nodes(edges, merged, total)
+        between = materialise(relabel(edges, members))
     names = members.groupBy("cluster").agg(F.min("node").alias("community"))
     return lookup(members, names, ["cluster"]).drop("cluster")
 
@@ -186,7 +270,7 @@ def _move_across_borders(
     part, target = F.col("cluster"), F.col("target")
     best = F.max(F.when(target > part if upwards else target < part, F.struct("weight", target)))
     wishes = (
-        _pulls(edges, members)
+        _pulls(edges, members, members)
         .groupBy("node", "load", part)
         .agg(
             best.target.alias("target"),

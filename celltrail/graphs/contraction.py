@@ -22,7 +22,7 @@ def _both_directions() -> Column:
 
 def undirected(edges: DataFrame) -> DataFrame:
     """Each link in both directions, with the weights of both directions added."""
-    return _summed(edges.select(F.inline(_both_directions()), "weight"))
+    return summed(edges.select(F.inline(_both_directions()), "weight"))
 
 
 def without_loops(edges: DataFrame) -> DataFrame:
@@ -54,10 +54,11 @@ def relabel(edges: DataFrame, clusters: DataFrame) -> DataFrame:
             .withColumn(end, F.coalesce("cluster", end))
             .drop("cluster")
         )
-    return _summed(edges)
+    return summed(edges)
 
 
-def _summed(edges: DataFrame) -> DataFrame:
+def summed(edges: DataFrame) -> DataFrame:
+    """One edge in place of parallel ones, with their weights added."""
     return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 

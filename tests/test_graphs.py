@@ -6,7 +6,7 @@ from itertools import groupby, pairwise, product
 
 import pytest
 
-from celltrail.graphs import networks
+from celltrail.graphs import clustering, networks
 from celltrail.graphs.clustering import balanced_parts, communities
 from celltrail.graphs.contraction import undirected
 from celltrail.graphs.ranking import page_rank
@@ -98,6 +98,27 @@ def test_large_communities_are_found_although_they_gain_slowly(spark):
     assert modularity(pairs, found.get) >= 0.4
 
 
+def test_sweeps_weigh_only_nodes_that_may_move_and_miss_none(spark, monkeypatch):
+    rng, size = random.Random(8), 100
+    pairs = [
+        (first + rng.randrange(size), rng.randrange(*reach))
+        for first in range(0, 8 * size, size)
+        for reach in rng.choices([(first, first + size), (8 * size,)], [9, 1], k=2 * size)
+    ]
+    links = table_of(spark, "src long, dst long, weight long", [(*pair, 1) for pair in pairs])
+    edges, weighed, pulls = undirected(links), [], clustering._pulls
+    monkeypatch.setattr(
+        clustering, "_pulls", lambda *sides: weighed.append(sides[0].count()) or pulls(*sides)
+    )
+    monkeypatch.setattr(clustering, "_FEW_NODES", 5 * size, raising=False)
+    found, sweeps = sorted(communities(edges).collect()), len(weighed)
+    assert sweeps > 3 and sum(weighed) < sweeps * edges.count() * 2 / 3
+
+    monkeypatch.setattr(clustering, "_FEW_NODES", -1)
+    assert sorted(communities(edges).collect()) == found
+    assert weighed[sweeps:] == [edges.count()] * sweeps
+
+
 def test_a_chain_that_takes_many_levels_is_cut_in_few_places(spark):
     # Weights like the marks of a ruler, so that each of the eleven levels merges just pairs.
     chain = random.Random(5).sample(range(9_000), 2**11)
