co_travelling_sims: form each meeting once and reread far less

Symptom: The report scanned all presences six times, and formed every meeting in both directions, stored it and read it back twice.
Evidence: On 5.1M events it read 28.9M rows in 14 scans and 26 stages and shuffled 669 MB; the self-join made 3.59M rows and the largest task peaked at 143 MB.
Fix: Both sides of the self-join share one scan and shuffle, only the totals of pairs that can still reach enough sites are stored, and the lookup reads just the presences at crowded sites.
Effect: at 1 GB of input CPU 1179 -> 741 s, shuffle 8.35 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.35 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 386 -> 268 MB; at 6 GB of input CPU 5046 -> 2809 s, shuffle 50.56 -> 19.22 GB, spill 0.00 -> 0.00 GB, read 22.37 -> 10.04 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 10482 -> 1017 s, shuffle 46.53 -> 3.26 GB, spill 426.26 -> 0.00 GB, read 3.37 -> 1.40 GB, longest task 1642 -> 29 s, peak JVM execution memory of a task 1850 -> 268 MB.

@@ -15,6 +15,7 @@ from celltrail.sources.feeds import Inputs, read_events
 MIN_STAY = 1_800
 
 _ROUTE = ("from_site", "to_site", "local_hour")
+_PAIR = ("low_imsi", "high_imsi")
 
 
 def _sightings(events: DataFrame) -> DataFrame:
@@ -58,26 +59,75 @@ def trip_matrix(journeys: DataFrame) -> DataFrame:
     )
 
 
-def _meetings(own: DataFrame, others: DataFrame, reach: int) -> DataFrame:
-    """When each two presences first and last meet. If `own` names an `other`, only with it."""
+def _close_presences(presences: DataFrame) -> DataFrame:
+    """Each two SIMs' presences in one cell that may be close enough in time to meet, once.
+
+    They are paired in blocks of two slots, into which the slot before is carried over. Both sides
+    of the join are the same rows under the same names, so Spark scans and shuffles them once.
+    """
+    blocks = F.sequence(floor_div(F.col("slot"), 2), floor_div(F.col("slot") + 1, 2))
+    rows = presences.select("eci", "imsi", "times", F.posexplode(blocks).alias("carried", "block"))
+    return (
+        rows.alias("a")
+        .join(rows.alias("b"), ["eci", "block"])
+        .where("a.imsi < b.imsi AND (a.carried = 0 OR b.carried = 0)")
+        .selectExpr("eci", "a.imsi", "a.times", "b.imsi AS other", "b.times AS theirs")
+    )
+
+
+def _looked_up(wanted: DataFrame, presences: DataFrame) -> DataFrame:
+    """The close presences of each `imsi` and `other` of `wanted`, at its `site_id` only."""
+    own = presences.join(wanted, ["imsi", "site_id"])
     near = own.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
-    others = others.select("eci", "slot", "imsi", "times").toDF("eci", "slot", "other", "theirs")
-    keys = [name for name in ("other", "eci", "slot") if name in own.columns]
+    others = presences.select("eci", "slot", "imsi", "times").toDF("eci", "slot", "other", "theirs")
+    return near.join(others, ["other", "eci", "slot"])
+
+
+def _meetings(close: DataFrame, reach: int) -> DataFrame:
+    """When each two close presences first and last meet, if they do."""
     earlier, later = F.least("times", "theirs"), F.greatest("times", "theirs")
     first_met = F.get(F.filter(earlier, lambda time: time >= later[0] - reach), 0)
-    return (
-        near.join(others, keys)
-        .where((F.col("imsi") != F.col("other")) & (F.array_max(earlier) >= later[0] - reach))
-        .select(
-            F.least("imsi", "other").alias("low_imsi"),
-            F.greatest("imsi", "other").alias("high_imsi"),
-            "eci",
-            first_met.alias("first_met"),
-            F.least(F.array_max("times"), F.array_max("theirs")).alias("last_met"),
-        )
+    return close.where(F.array_max(earlier) >= later[0] - reach).select(
+        F.least("imsi", "other").alias("low_imsi"),
+        F.greatest("imsi", "other").alias("high_imsi"),
+        "eci",
+        first_met.alias("first_met"),
+        F.least(F.array_max("times"), F.array_max("theirs")).alias("last_met"),
+    )
+
+
+def _pair_totals(meetings: DataFrame) -> DataFrame:
+    """Meetings are shuffled first, so that the task that joins a crowd need not hold its output."""
+    cells = F.collect_set("eci")
+    sites = F.array_distinct(F.transform(cells, lambda eci: site_id(eci)))
+    by_pair = meetings.repartition(*_PAIR).groupBy(*_PAIR)
+    return by_pair.agg(
+        F.size(sites).alias("sites"),
+        F.size(cells).alias("cells"),
+        F.min("first_met").alias("first_met"),
+        F.max("last_met").alias("last_met"),
     )
 
 
+def _spared_sites(crowded: DataFrame, most: int) -> DataFrame:
+    """For each SIM, the `most` sites with the highest `peak` that it visits, as a list."""
+    rank = F.row_number().over(Window.partitionBy("imsi").orderBy(F.desc("peak"), "site_id"))
+    visited = crowded.select("imsi", "site_id", "peak").distinct()
+    highest = visited.withColumn("rank", rank).where(F.col("rank") <= most)
+    return highest.groupBy("imsi").agg(F.collect_list("site_id").alias("spared"))
+
+
+def _candidates(totals: DataFrame, spared: DataFrame, min_sites: int) -> DataFrame:
+    """The pairs that have `min_sites` or can still get there, with the sites spared to either SIM.
+
+    A pair cannot meet at more of those sites than the shorter of the two lists has.
+    """
+    for side in ("low", "high"):
+        totals = totals.join(spared.toDF(f"{side}_imsi", f"{side}_spared"), f"{side}_imsi", "left")
+    sizes = (F.zeroifnull(F.array_size(name)) for name in ("low_spared", "high_spared"))
+    return totals.where(F.col("sites") + F.least(*sizes) >= min_sites)
+
+
 @frees_scratch
 def travel_companions(
     events: DataFrame, reach: int = 300, min_sites: int = 3, crowd: int = 100
@@ -95,22 +145,24 @@ def travel_companions(
     )
     crowds = presences.groupBy("site_id", "eci", "slot").count().where(F.col("count") > crowd)
     peaks = materialise(crowds.groupBy("site_id").agg(F.max("count").alias("peak")))
-    rank = F.row_number().over(Window.partitionBy("imsi").orderBy(F.desc("peak"), "site_id"))
-    visited = presences.join(peaks, "site_id").select("imsi", "site_id", "peak").distinct()
-    spared = materialise(visited.withColumn("rank", rank).where(F.col("rank") < min_sites))
-    quiet, busy = (presences.join(spared, ["imsi", "site_id"], how) for how in ("anti", "semi"))
-
-    met = materialise(_meetings(quiet, quiet, reach))
-    both_ways = F.stack(F.lit(2), "low_imsi", "high_imsi", "high_imsi", "low_imsi")
-    pairs = met.select(both_ways.alias("imsi", "other")).join(spared, "imsi", "semi").distinct()
+    crowded = materialise(presences.join(peaks, "site_id"))
+    spared = materialise(_spared_sites(crowded, min_sites - 1))
+    spared_site = F.explode("spared").alias("site_id")
+
+    quiet = presences.join(spared.select("imsi", spared_site), ["imsi", "site_id"], "anti")
+    met = _pair_totals(_meetings(_close_presences(quiet), reach))
+    pairs = materialise(_candidates(met, spared, min_sites))
+
+    both_ways = F.stack(F.lit(2), *_PAIR, "low_spared", *reversed(_PAIR), "high_spared")
+    sides = pairs.select(both_ways.alias("imsi", "other", "spared"))
+    in_crowds = _meetings(_looked_up(sides.select("imsi", "other", spared_site), crowded), reach)
+    # No site of a pair is in both parts, so their counts add up.
     return (
-        stack(met, _meetings(busy.join(pairs, "imsi"), presences, reach))
-        .groupBy("low_imsi", "high_imsi", "eci")
-        .agg(F.min("first_met").alias("first_met"), F.max("last_met").alias("last_met"))
-        .groupBy("low_imsi", "high_imsi")
+        stack(pairs, _pair_totals(in_crowds))
+        .groupBy(*_PAIR)
         .agg(
-            F.count_distinct(site_id()).alias("sites"),
-            F.count("*").alias("cells"),
+            F.sum("sites").alias("sites"),
+            F.sum("cells").alias("cells"),
             F.min("first_met").alias("first_met"),
             F.max("last_met").alias("last_met"),
         )

@@ -1,9 +1,14 @@
 """Travel companions in crowds. All SIMs and cells are made up."""
 
+import random
+
+import pytest
+
 from celltrail.plans import journeys, journeys_sql
 from celltrail.schemas import EVENTS
+from celltrail.session import session_options
 from celltrail.sources.feeds import read_events
-from tests.support import assert_matches_sql, events, frame, rows_of
+from tests.support import assert_matches_sql, events, frame, plan_of, rows_of, write_feeds
 
 
 def test_sparing_crowded_sites_loses_no_pair(spark, awkward_tables):
@@ -25,3 +30,37 @@ def test_a_crowd_in_one_cell_is_not_paired_up(spark, monkeypatch):
     pairs = journeys.travel_companions(frame(spark, EVENTS, radio))
     assert rows_of(pairs) == {(1, 2, 3, 3, 1_000, 3_000): 1}
     assert sum(formed) < 20
+
+
+def test_each_meeting_is_formed_once_from_one_shuffle(spark, monkeypatch):
+    # In an even slot, in an odd one, and across the end of either.
+    radio = events("a", "R1@10 R300@400 R600@900 R900@1200", imsi=1)
+    radio += events("a", "R1@20 R300@410 R600@910 R900@1210", imsi=2)
+    formed, meetings = [], journeys._meetings
+
+    def recorded(*arguments):
+        found = meetings(*arguments)
+        formed.append((len(found.collect()), plan_of(found)))
+        return found
+
+    monkeypatch.setattr(journeys, "_meetings", recorded)
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = journeys.travel_companions(frame(spark, EVENTS, radio))
+    assert rows_of(pairs) == {(1, 2, 4, 4, 10, 1_200): 1}
+    count, plan = formed[0]
+    assert count == 4 and "ReusedExchange" in plan
+
+
+@pytest.mark.parametrize(("min_sites", "crowd"), [(1, 2), (2, 0), (3, 4), (4, 2)])
+def test_nulls_repeats_and_odd_values_pair_alike_in_any_crowd(spark, tmp_path, min_sites, crowd):
+    pick = random.Random(min_sites).choice
+    cells = [None, -257, -1, 0, 0, 0, 1, 255, 256, 256, 512, 513, 768, 1_024]
+    times = [None, 0, -5, 1, 300, 301, 601, 602, 902, 903, 1_203, 1_204, 1_505, 2**62]
+    radio = [
+        {"imsi": pick([None, *range(-2, 20)]), "eci": pick(cells), "event_time": pick(times)}
+        for _ in range(400)
+    ]
+    tables = write_feeds(tmp_path, ebs=radio + radio[::3])
+    pairs = journeys.travel_companions(read_events(spark, tables), 300, min_sites, crowd)
+    statement = journeys_sql.TRAVEL_COMPANIONS.replace("sites >= 3", f"sites >= {min_sites}")
+    assert assert_matches_sql(pairs, tables, statement) > 0
