@@ -15,7 +15,7 @@ from celltrail.functions.phones import is_filled
 from celltrail.jobs.detection import detection_table
 from celltrail.jobs.hours import EVENT_COLUMNS
 from celltrail.operators.joins import band_join
-from celltrail.operators.rows import much_copied, repeat_rows, stack
+from celltrail.operators.rows import filled, much_copied, repeat_rows, stack
 from celltrail.plans.detection import (
     LEG,
     SAME_HOUR,
@@ -28,9 +28,9 @@ from celltrail.plans.detection import (
 from celltrail.schemas import CALLS, EVENTS, LONG, TEXT, struct
 from celltrail.scratch import materialise
 from celltrail.settings import Settings
-from celltrail.sinks.tables import PartitionedTable
+from celltrail.sinks.tables import Partition, PartitionedTable
 from celltrail.sources.feeds import Inputs
-from celltrail.streaming.filing import filed_under
+from celltrail.streaming.filing import filed_under, is_hour_label
 from celltrail.streaming.runner import open_stream, run_stream
 
 _START_CELLS = struct(
@@ -44,6 +44,19 @@ _START_CELLS = struct(
 )
 
 
+def _result_partitions(
+    result: PartitionedTable, hours: set[Partition], arrived: DataFrame
+) -> list[Partition]:
+    """The partitions of `result` for rows that `arrived` under `hours`.
+
+    An hour's label names its partition, so only the rows with an odd label or none are read.
+    """
+    odd = [hour for (hour,) in hours if not is_hour_label(hour)]
+    strays = arrived.where(F.col("filed_under").isin(odd))
+    labelled = [(hour,) for (hour,) in hours if is_hour_label(hour)]
+    return labelled + result.partitions_of(filled(strays, *result.partition_by))
+
+
 def _follow_hours(
     spark: SparkSession,
     settings: Settings,
@@ -83,7 +96,7 @@ def _follow_hours(
             earlier = keyed(arrivals.read(hours & known), subscriber)
             rows = stack(rows, earlier.join(named, "key", "left_semi"))
         matched = match(rows.where(is_leg).select(*LEG), rows.where(~is_leg).select(*EVENT_COLUMNS))
-        partitions = result.partitions_of(batch.dropna(subset=result.partition_by))
+        partitions = _result_partitions(result, hours, rows)
         others = keyed(result.read(partitions), phone).join(named, "key", "left_anti")
         result.rewrite(stack(others.drop("key"), matched), partitions, commit)
 

@@ -46,6 +46,11 @@ def filed_under(time: str) -> Column:
     )
 
 
+def is_hour_label(partition: str) -> bool:
+    """Whether a value of `filed_under` is the very `date_hour` of the rows that it holds."""
+    return not partition.startswith(("other-", "unlabelled-"))
+
+
 def filing_hour(time: str) -> Column:
     """The partition for a time: the first second of its hour, or of the nearest plausible one."""
     return floor_to(F.greatest(F.lit(_EARLIEST), F.least(F.col(time), F.lit(_LATEST))), HOUR)

@@ -16,6 +16,7 @@ from celltrail.sources.readers import TableSource
 from celltrail.streaming import detection, loads, monitors, results_sql, sessions
 from tests.awkward import awkward_feeds
 from tests.support import (
+    HOUR_5,
     assert_matches_sql,
     call,
     data_files,
@@ -43,6 +44,10 @@ FILING_COLUMNS = ("filed_under", "hour_start", "last_hour", "shard_of_1", "shard
 MIDNIGHT = 1_696_204_800
 
 
+def stored_rows(table):
+    return table.read().drop(*FILING_COLUMNS)
+
+
 def fail_after_storing(monkeypatch, batch_number: int):
     """Make streams die when a batch is in its tables but not yet noted as consumed."""
     foreach_batch = DataStreamWriter.foreachBatch
@@ -153,6 +158,37 @@ def test_a_batch_may_open_one_hour_revisit_another_and_repeat_events(spark, sett
     assert assert_matches_sql(stored, settings.inputs, results_sql.LIVE_CELLS) == 3 * 1_902 + 500
 
 
+@pytest.mark.parametrize(
+    ("job", "statement", "searched"),
+    [
+        (detection.follow_detection, results_sql.LIVE_CELLS, [4, 5]),
+        (detection.follow_call_starts, results_sql.START_CELLS, [5, 4]),
+    ],
+    ids=["follow_detection", "follow_call_starts"],
+)
+def test_only_oddly_labelled_rows_are_searched_for_their_partitions(
+    spark, settings, monkeypatch, job, statement, searched
+):
+    sizes, partitions_of, odd = [], PartitionedTable.partitions_of, "é-5"
+
+    def counting_partitions_of(table, rows):
+        if "is_leg" in rows.columns:
+            sizes.append(rows.count())
+        return partitions_of(table, rows)
+
+    monkeypatch.setattr(PartitionedTable, "partitions_of", counting_partitions_of)
+    legs = [call(1, 100, 101, "a"), call(1, 100, 101, "a", part_date="é")]
+    legs += [call(None, 100, 101, None), call(3, 100, 101, "a", hour=None)]
+    radio = [row for label in (HOUR_5, odd, "", None) for row in events("a", "A1@99 D2@101", label)]
+    write_feeds(settings.inputs, sip_invite=legs * 2, ebs=radio + events(None, "A1@99"))
+    assert assert_matches_sql(stored_rows(job(spark, settings)), settings.inputs, statement) > 0
+
+    # These reverse both windows, so that their hours lose every detection row.
+    write_feeds(settings.inputs, ebs=events("a", "A3@103") + events("a", "A3@103", odd))
+    assert_matches_sql(stored_rows(job(spark, settings)), settings.inputs, statement)
+    assert sizes == searched
+
+
 def test_a_moved_leg_leaves_nothing_in_its_old_hour(spark, settings):
     write_feeds(
         settings.inputs,
