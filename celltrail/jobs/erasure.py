@@ -56,8 +56,21 @@ def _erased(
 
 
 def _counts_before(table: PartitionedTable, numbers: DataFrame) -> DataFrame:
+    """The counts by place and by stored partition, which is the column `in_<table name>`."""
     counts = F.count("*"), F.count_if("deleted"), F.count_if("masked")
-    return _erased(table, numbers).groupBy(_place(table)).agg(*counts).toDF(*_PLACE, *_BEFORE)
+    return (
+        _erased(table, numbers)
+        .groupBy(*_place(table), *table.partition_by)
+        .agg(*(count.alias(name) for count, name in zip(counts, _BEFORE, strict=True)))
+        .select(*_PLACE, *_BEFORE, F.struct(*table.partition_by).alias(f"in_{table.name}"))
+    )
+
+
+def _touched(table: PartitionedTable, before: DataFrame) -> list[Partition]:
+    """The table's partitions with a requested number, from the `_counts_before` of all tables."""
+    stored_in = f"in_{table.name}"
+    hits = filled(before, stored_in).where("rows_deleted > 0 OR rows_masked > 0")
+    return table.partitions_of(hits.select(f"{stored_in}.*"))
 
 
 def _counts_after(tables: list[PartitionedTable]) -> DataFrame:
@@ -98,11 +111,10 @@ def erase_numbers(warehouse: Warehouse, requests: DataFrame, run_id: str) -> Par
     with workspace(warehouse.spark):
         numbers = requests.select(number_in("phone").alias("number"))
         numbers = materialise(filled(numbers, "number").distinct())
-        before = stack(*(_counts_before(table, numbers) for table in tables))
+        before = materialise(stack(*(_counts_before(table, numbers) for table in tables)))
         _add_counts(record, run_id, "before", before)
         for table in tables:
-            erased = _erased(table, numbers)
-            if touched := table.partitions_of(erased.where("deleted OR masked")):
+            if touched := _touched(table, before):
                 kept = _erased(table, numbers, touched).where(~F.col("deleted"))
                 table.rewrite(kept.select(*table.schema.names), touched, f"erase-{run_id}")
     _add_counts(record, run_id, "after", _counts_after(tables))

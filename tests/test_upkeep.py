@@ -89,6 +89,35 @@ def test_a_stopped_erasure_leaves_the_number_in_no_file(spark, settings):
         assert "555123" not in str(pq.ParquetFile(file).read().to_pylist())
 
 
+def test_one_pass_counts_an_erasure_and_finds_its_partitions(spark, settings, monkeypatch):
+    gone, stays = "+0555123", "+777"
+    legs = [call(1, 1, 2, gone, part_date="é")] * 2 + [call(1, 1, 2, stays, to_phone_enc=gone)]
+    legs += [call(2, 1, 2, None, hour=6), call(2, 1, 2, "", hour=6), call(None, 1, 2, gone, hour=6)]
+    write_feeds(settings.inputs, sip_invite=legs + [call(3, 1, 2, stays, hour=None)])
+    calls = loads.load_calls(spark, settings)
+    loads.load_events(spark, settings)
+    untouched = data_files(calls, "part_date=2023-10-01/part_hour=6")
+    read_whole, read = [], PartitionedTable.read
+
+    def noting_read(table, partitions=None):
+        if partitions is None:
+            read_whole.append(table.name)
+        return read(table, partitions)
+
+    monkeypatch.setattr(PartitionedTable, "read", noting_read)
+    record = erase_numbers(calls.warehouse, table_of(spark, "phone string", [(gone,)]), "first")
+
+    assert set(rows_of(record.read().drop("run_id"))) == {
+        ("sip_invite", "é/5", 2, 2, 0, 0, 0),
+        ("sip_invite", "2023-10-01/5", 1, 0, 1, 1, 1),
+        ("sip_invite", "2023-10-01/6", 3, 1, 0, 2, 0),
+        ("sip_invite", None, 1, 0, 0, 1, 1),
+    }
+    assert untouched and untouched < data_files(calls)
+    # Once before the erasure, and once to read back what is left.
+    assert read_whole.count("sip_invite") == read_whole.count("sip_invite_quarantine") == 2
+
+
 def test_every_kind_of_table_is_found_again_from_storage(spark, settings, caplog):
     legs = [call(1, 1, 2, "a", part_date="007"), call(2, 1, 2, "a", hour=6)]
     write_feeds(settings.inputs, sip_invite=legs, user_profiles=[{"user_id": 1}])
